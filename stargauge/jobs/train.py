@@ -14,6 +14,7 @@ from stargauge.operators import architectures
 from stargauge.operators.architectures import Architecture
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.cleaning import TextCleaner
+from stargauge.operators.evaluation import score_first
 from stargauge.operators.features import AUTOMATIC
 from stargauge.operators.labels import label_of
 from stargauge.operators.training import TrainingSet
@@ -79,7 +80,7 @@ def fit_on_pool(
     """
     examples = clean_pool(train_lines, test_lines, cleaner, f"{output}/cleaned", read_cache).examples
     training = TrainingSet.prepare(examples, cleaner)
-    model = training.fit(architectures.compact(training.width))
+    model = training.fit_compact()
     save_model(train_lines.sparkSession, model, f"{output}/model", overwrite=True)
     probe = score_first(examples, model, "line_id").first()
     log.info("smoke check: rating %s predicted as %s", probe.stars, probe.predicted_stars)
@@ -94,8 +95,3 @@ def fit_on_pool(
         )
     )
     return PooledReport(model, fit, probe.stars == probe.predicted_stars)
-
-
-def score_first(tokenized: DataFrame, model: TextClassifier, key: str, n: int = 1) -> DataFrame:
-    """Score only the ``n`` rows with the lowest key, to see that a model runs at all."""
-    return model.score(tokenized.orderBy(key).limit(n))

@@ -45,7 +45,8 @@ def reliability_bins(usable: DataFrame, n_bins: int = 10) -> DataFrame:
 def one_against_rest_auc(usable: DataFrame) -> DataFrame:
     """The exact area under the ROC curve of each run and class, with ties counting one half.
 
-    No pairs are formed: each distinct score's positives beat the running count of negatives.
+    No pairs are formed. At each distinct score, the positives win against all negatives so far and
+    the negatives against all positives so far, so that ties cancel out of the lead.
     """
     keys = ["run_tag", "class_no"]
     scores = usable.select("run_tag", "label", F.posexplode("probabilities").alias("class_no", "score"))
@@ -55,16 +56,16 @@ def one_against_rest_auc(usable: DataFrame) -> DataFrame:
         .groupBy(*keys, "block", "score")
         .agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
     )
-    so_far = per_score.withColumn("negatives_so_far", F.col("negatives"))
-    wins = F.sum(F.expr("positives * (negatives_so_far - negatives / 2)"))
+    so_far = {f"{name}_so_far": F.col(name).cast("double") for name in ("positives", "negatives")}
+    lead = F.sum(F.expr("positives * negatives_so_far - negatives * positives_so_far"))
     n_positive, n_negative = F.sum("positives"), F.sum("negatives")
     return (
-        running_aggregates(so_far, keys, "score", {"negatives_so_far": F.sum})
+        running_aggregates(per_score.withColumns(so_far), keys, "score", dict.fromkeys(so_far, F.sum))
         .groupBy(*keys)
         .agg(
             n_positive.alias("n_positive"),
             n_negative.alias("n_negative"),
-            F.try_divide(wins, n_positive.cast("double") * n_negative).alias("auc"),
+            (0.5 + F.try_divide(lead, 2.0 * n_positive * n_negative)).alias("auc"),
         )
     )
 

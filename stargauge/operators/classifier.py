@@ -9,6 +9,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.execution import once
 from stargauge.operators.cleaning import TextCleaner, has_words
 from stargauge.operators.features import hash_terms
 from stargauge.operators.network import Network, SparseRows, arrow_lists, softmax
@@ -69,7 +70,7 @@ def with_scores(tokenized: DataFrame, models: Sequence[TextClassifier]) -> DataF
     for width in sorted({model.width for model in models}):
         hashed = hash_terms(hashed, width, output_col=f"tf_{width}")
     scores = [_score(model, F.unwrap_udt(f"tf_{model.width}")) for model in models]
-    return hashed.select(*tokenized.columns, F.array(*scores).alias("scores"))
+    return hashed.select(*tokenized.columns, once(F.array(*scores)).alias("scores"))
 
 
 def _score(model: TextClassifier, counts: Column) -> Column:

@@ -1,6 +1,8 @@
 """Text cleaning: from raw rows to the rows worth classifying, with their tokens."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +53,15 @@ class TextCleaner:
         found = collect_bounded(words, MAX_STOP_WORDS, "stop words")
         return cls(frozenset(row.word for row in found), language=language)
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> "TextCleaner":
+        """The cleaner that :meth:`settings` describes."""
+        return cls(**{**settings, "stop_words": frozenset(settings["stop_words"])})
+
+    def settings(self) -> dict[str, Any]:
+        """The cleaner as plain values, to be stored with a model."""
+        return {**asdict(self), "stop_words": sorted(self.stop_words)}
+
     def keeping(self, *words: str) -> "TextCleaner":
         """The same cleaner with some words exempt from the stop list."""
         return replace(self, stop_words=self.stop_words - set(words))

@@ -34,6 +34,11 @@ def accuracy_of(model: TextClassifier, examples: DataFrame) -> float | None:
     return model.score(examples).agg(share_correct()).first()[0]
 
 
+def score_first(tokenized: DataFrame, model: TextClassifier, key: str, n: int = 1) -> DataFrame:
+    """Score only the ``n`` rows with the lowest key, as a smoke check of a model."""
+    return model.score(tokenized.orderBy(key).limit(n))
+
+
 def _accuracy_figures() -> list[Column]:
     return [
         F.count("*").alias("n_examples"),
@@ -77,7 +82,6 @@ def compare_models(
     only_old, only_new = F.col("only_production"), F.col("only_candidate")
     return (
         with_scores(examples, [production, candidate])
-        .withColumn("scores", once(F.col("scores")))
         .groupBy(group)
         .agg(
             F.count_if((old == stars) & (new == stars)).alias("both_right"),
@@ -106,7 +110,7 @@ def accuracy_per_slice(examples: DataFrame, model: TextClassifier) -> DataFrame:
     }
     memberships = F.map_from_arrays(F.lit(list(slices)), F.array(*slices.values()))
     return (
-        model.score(examples.select("stars", "words", memberships.alias("slices")))
+        model.score(examples.select("stars", "words", once(memberships).alias("slices")))
         .select("stars", "predicted_stars", F.explode("slices").alias("dimension", "slice"))
         .groupBy("dimension", "slice")
         .agg(*_accuracy_figures())

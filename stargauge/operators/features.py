@@ -83,7 +83,10 @@ class FeatureSpace:
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the count vector ``tf`` and the TF-IDF vector ``features``, not normalised."""
-        return idf_stage(self.idf).transform(hash_terms(rows, self.width))
+        hashed = hash_terms(rows, self.width)
+        if not self.width:
+            return hashed.withColumn("features", F.col("tf"))
+        return idf_stage(self.idf).transform(hashed)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Vectorise and add ``label``."""

@@ -1,5 +1,7 @@
 """Queries that check saved models, score with them and judge their predictions."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from stargauge.jobs.score import PredictionTable, score_lines
 from stargauge.operators import evaluation
 from stargauge.operators.explain import strongest_terms
 from stargauge.operators.feed import score_messages
+from stargauge.operators.spark_ml import to_spark_ml
 from stargauge.plans.dataset import Dataset
 from stargauge.sources.models import check_models, sound_models
 from stargauge.sources.storage import work_folder
@@ -37,6 +40,23 @@ def mlp_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the kept test review with the lowest id, to see that the production model runs."""
+    data = Dataset(spark, data_dir)
+    kept = data.cleaner.tokenize(data.reviews("test"))
+    scored = evaluation.score_first(kept, data.model(), "review_id")
+    return scored.select("review_id", "stars", "predicted_stars", "confidence")
+
+
+def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the production model in Spark ML's own format, and score the test reviews with that."""
+    data, location = Dataset(spark, data_dir), work_folder(spark, "model")
+    to_spark_ml(spark, data.model()).save(location)
+    scored = PipelineModel.load(location).transform(data.reviews("test"))
+    probability = vector_to_array(F.col("probability")).alias("probability")
+    return scored.select("review_id", "predicted_stars", probability)
+
+
 def batch_score_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all raw files with the production model, write the result file and read it back."""
     data = Dataset(spark, data_dir)

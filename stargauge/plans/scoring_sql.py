@@ -47,6 +47,12 @@ SELECT review_id, class_no, labels[class_no + 1] AS class_stars, raw_scores[clas
 FROM (SELECT *, unnest(range(5))::INT AS class_no FROM {_SCORED_REVIEWS})
 """
 
+FIRST_PREDICTION = f"""
+SELECT review_id, stars, predicted_stars, confidence FROM {_SCORED_REVIEWS} ORDER BY review_id LIMIT 1
+"""
+
+CLASS_PROBABILITIES = f"SELECT review_id, predicted_stars, probability FROM {_SCORED_REVIEWS}"
+
 _SOUND_MODELS = f"""(
     SELECT saved_models.* FROM saved_models JOIN ({MODEL_VERDICTS}) USING (model_name)
     WHERE verdict = 'sound')"""

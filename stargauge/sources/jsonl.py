@@ -94,4 +94,4 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Data
 
 def parse_records(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """The lines that are records, with the requested typed fields."""
-    return parse_lines(lines, fields).where(F.col("kind") == RECORD).drop("kind", "line")
+    return parse_lines(lines, fields).where(F.col("kind") == RECORD).drop("kind")

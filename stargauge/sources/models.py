@@ -5,7 +5,6 @@ cleaning settings with the stop list, so their folder alone is enough to score r
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
 from datetime import datetime, timezone
 
 import numpy as np
@@ -145,13 +144,13 @@ def _catalogue_row(name: str, model: TextClassifier) -> dict:
         "layers": model.network.layers,
         "weights": model.network.weights,
         "saved_at": datetime.now(timezone.utc),
-        "cleaner": {**asdict(model.cleaner), "stop_words": sorted(model.cleaner.stop_words)},
+        "cleaner": model.cleaner.settings(),
     }
 
 
 def _classifier(row: Row, cleaner: TextCleaner | None) -> TextClassifier:
     stored = row.asDict().get("cleaner")
     if stored is not None:
-        cleaner = TextCleaner(**{**stored.asDict(), "stop_words": frozenset(stored.stop_words)})
+        cleaner = TextCleaner.from_settings(stored.asDict())
     network = Network(tuple(row.layers), np.array(row.weights))
     return TextClassifier(cleaner or TextCleaner(), tuple(row.labels), np.array(row.idf), network)

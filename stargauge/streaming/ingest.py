@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stargauge.execution import cached
+from stargauge.execution import cached, once
 from stargauge.jobs import ingest
 from stargauge.operators.cleaning import TextCleaner, cleaned_text, has_words
 from stargauge.operators.features import buckets_hit, hash_terms, idf_table, idf_weight
@@ -71,9 +71,10 @@ class LiveIdf(StreamJob):
                     )
                 )
 
+        buckets = F.array_append(buckets_hit(), self._ALL_DOCUMENTS)
         counts = (
             hash_terms(cleaner.tokenize(messages), width)
-            .select("message_id", F.array_append(buckets_hit(), self._ALL_DOCUMENTS).alias("buckets"))
+            .select("message_id", once(buckets).alias("buckets"))
             .dropDuplicates(["message_id"])
             .select(F.explode("buckets").alias("bucket"))
             .groupBy("bucket")
