@@ -29,7 +29,7 @@ def parse_fields(line: Column | str, names: Sequence[str]) -> Column:
 
 
 def parse_members(line: Column | str) -> Column:
-    """An envelope with all top-level keys, for :func:`member_types`.
+    """An envelope with all top-level keys, for :func:`members`.
 
     Values come back as text, so each string gets a mark first that tells ``"4"`` from ``4``.
     """
@@ -53,29 +53,20 @@ def content(envelope: Column) -> Column:
     return F.get(envelope[_ITEMS], 0)
 
 
-def member_types(envelope: Column) -> Column:
-    """Each distinct key of an object with its value's JSON type, as ``(field, json_type)``."""
-    members = content(envelope)
-    return F.transform(
-        F.array_distinct(F.map_keys(members)),
-        lambda key: F.struct(
-            F.substr(key, F.lit(len(_STRING_MARK) + 1)).alias("field"),
-            _json_type(F.element_at(members, key)).alias("json_type"),
-        ),
-    )
-
-
-def is_blank(line: Column | str) -> Column:
-    """Whether the line holds nothing but JSON white space."""
-    return F.btrim(line, F.lit(" \t\r\n")) == ""
+def members(envelope: Column) -> Column:
+    """An object's marked ``(key, value)`` pairs. Of a repeated key, only the first is listed."""
+    keys, entries = F.map_keys(content(envelope)), F.map_entries(content(envelope))
+    firsts = F.filter(entries, lambda entry, k: F.array_position(keys, entry["key"]) == k + 1)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(firsts)
 
 
-def _parse(line: Column | str, item_type: str) -> Column:
-    envelope = F.concat(F.lit(f'{{"{_ITEMS}":['), line, F.lit(f',{{"{_END}":""}}]}}'))
-    return F.from_json(envelope, f"{_ITEMS} array<{item_type}>, {_ERROR} string", _STANDARD_JSON)
+def member_name(key: Column) -> Column:
+    """A marked key as it was written."""
+    return F.substr(key, F.lit(len(_STRING_MARK) + 1))
 
 
-def _json_type(value: Column) -> Column:
+def member_type(value: Column) -> Column:
+    """The JSON type of a marked value. A number is an integer only if it is written as one."""
     return (
         F.when(value.startswith(_STRING_MARK), "string")
         .when(value.rlike(r"^-?\d++\z"), "integer")
@@ -85,3 +76,13 @@ def _json_type(value: Column) -> Column:
         .when(value.startswith("{"), "object")
         .otherwise("float")
     )
+
+
+def is_blank(line: Column | str) -> Column:
+    """Whether the line holds nothing but JSON white space."""
+    return F.btrim(line, F.lit(" \t\r\n")) == ""
+
+
+def _parse(line: Column | str, item_type: str) -> Column:
+    envelope = F.concat(F.lit(f'{{"{_ITEMS}":['), line, F.lit(f',{{"{_END}":""}}]}}'))
+    return F.from_json(envelope, f"{_ITEMS} array<{item_type}>, {_ERROR} string", _STANDARD_JSON)

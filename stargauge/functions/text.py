@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from string import ascii_letters
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ def expand_negation(text: Column | str) -> Column:
 
 def letters_only(text: Column | str) -> Column:
     """Turn every code point other than A-Z and a-z into one space."""
-    # The POSIX class is ASCII-only in Java, and much faster there than a union of ranges.
-    return F.regexp_replace(text, r"\P{Alpha}", " ")
+    # Java tests listed characters with one table lookup, several times faster than it tests ranges.
+    return F.regexp_replace(text, f"[^{ascii_letters} ]", " ")
 
 
 def collapse_whitespace(text: Column | str) -> Column:

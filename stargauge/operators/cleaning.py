@@ -49,7 +49,7 @@ class TextCleaner:
     @classmethod
     def from_table(cls, stop_words: DataFrame, language: str = "en") -> "TextCleaner":
         """A cleaner for one language of a ``(word, language)`` table of stop lists."""
-        words = stop_words.where(F.col("language") == language).select("word").distinct()
+        words = stop_words.where(F.col("language") == language).select("word")
         found = collect_bounded(words, MAX_STOP_WORDS, "stop words")
         return cls(frozenset(row.word for row in found), language=language)
 

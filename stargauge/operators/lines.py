@@ -41,12 +41,14 @@ def profile_schema(lines: DataFrame) -> DataFrame:
     """Per folder, how many records have each top-level key with each JSON type, or lack it."""
     envelope = F.col("envelope")
     # One more member without a key counts the record itself, in the same pass.
-    whole_record = F.lit(None).cast("struct<field: string, json_type: string>")
+    whole_record = F.lit(None).cast("struct<key: string, value: string>")
+    field = json_objects.member_name(F.col("key")).alias("field")
+    json_type = json_objects.member_type(F.col("value")).alias("json_type")
     counts = materialize(
         lines.select("folder", once(json_objects.parse_members("line")).alias("envelope"))
         .where(json_objects.is_object(envelope))
-        .select("folder", F.inline(F.array_append(json_objects.member_types(envelope), whole_record)))
-        .groupBy("folder", "field", "json_type")
+        .select("folder", F.inline(F.array_append(json_objects.members(envelope), whole_record)))
+        .groupBy("folder", field, json_type)
         .agg(F.count("*").alias("n_records"))
     )
     folders = counts.where("field IS NULL").select("folder", F.col("n_records").alias("n_in_folder"))

@@ -24,7 +24,7 @@ from stargauge.operators.network import Network
 BLOCK_SIZE = 128
 
 # Rows times weights below which a task costs more to schedule than to run.
-_MIN_WORK_PER_TASK = 25_000_000
+_MIN_WORK_PER_TASK = 50_000_000
 _MAX_DENSE_BYTES_PER_TASK = 256 << 20
 
 

@@ -135,8 +135,10 @@ def _buckets_at(rows: DataFrame, widths: Sequence[int], carried: Column | str) -
         rows = hash_terms(rows, width).withColumn(f"hit_{width}", buckets_hit()).drop("tf")
 
     def at(width: int) -> Column:
-        folded = F.transform(f"hit_{source[width]}", lambda bucket: bucket % width)
-        return F.struct(F.lit(width).alias("feature_width"), F.array_distinct(folded).alias("buckets"))
+        buckets = F.col(f"hit_{source[width]}")
+        if width != source[width]:
+            buckets = F.array_distinct(F.transform(buckets, lambda bucket: bucket % width))
+        return F.struct(F.lit(width).alias("feature_width"), buckets.alias("buckets"))
 
     per_width = rows.select(carried, F.inline(F.array(*map(at, source))))
     return per_width.withColumn("bucket", F.explode("buckets")).drop("buckets")

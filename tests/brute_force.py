@@ -64,8 +64,8 @@ def probabilities(model, words: list[str]) -> np.ndarray:
     for inputs, outputs in pairwise(model.network.layers):
         matrix, bias, weights = np.split(weights, [inputs * outputs, (inputs + 1) * outputs])
         sums = values @ matrix.reshape(inputs, outputs) + bias
-        values = 1 / (1 + np.exp(-sums))
-    return np.exp(sums) / np.exp(sums).sum()
+        values = (1 + np.tanh(sums / 2)) / 2
+    return np.exp(sums - np.logaddexp.reduce(sums))
 
 
 def predicted(model, words: list[str]) -> str:
