@@ -170,8 +170,8 @@ def _pool(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score raw files with a saved model."""
     model = load_model(spark, args.model, args.model_name)
-    predictions = score.score_lines(read_lines(spark, args.input), model, args.output)
-    log.info("%d predictions", predictions.count())
+    written = score.score_lines(read_lines(spark, args.input), model, args.output)
+    log.info("%d predictions, %d bad lines", written.accepted.count(), written.quarantined.count())
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -47,6 +47,16 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
+def broadcast_if_small(rows: DataFrame, n_rows: int, limit: int) -> DataFrame:
+    """Mark a join side of at most ``limit`` rows for broadcast. A larger one is left to shuffle."""
+    return F.broadcast(rows) if n_rows <= limit else rows
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, which its owner has sized for the data."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few summary rows as a DataFrame. Arrow hands them over without starting Python tasks."""
     struct = StructType.fromDDL(schema)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.errors import BadLineError
-from stargauge.operators.cleaning import TextCleaner
+from stargauge.operators.cleaning import TextCleaner, has_words
 from stargauge.operators.results import OK, parse_results
 from stargauge.sources.jsonl import RECORD, RECORD_FIELDS, parse_lines
 from stargauge.sources.versioned import VersionedFolder
@@ -21,7 +21,7 @@ QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "reason", "line")
 
 
 @dataclass(frozen=True)
-class Sorted:
+class Outcomes:
     """The two parts of a written table, as read back."""
 
     accepted: DataFrame
@@ -54,38 +54,48 @@ def quarantined(table: DataFrame) -> DataFrame:
     return table.where(F.col("outcome") == QUARANTINED)
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """The blank and malformed lines, found without decoding any field."""
-    sorted_lines = with_outcome(parse_lines(lines, fields=()), bad_line_reason())
-    return quarantined(sorted_lines).select(*QUARANTINE_COLUMNS)
+def quarantined_lines(table: DataFrame) -> DataFrame:
+    """The quarantined part of a table of lines: where each stood, why it is here, and its text."""
+    return quarantined(table).select(*QUARANTINE_COLUMNS)
 
 
-def ingest_lines(lines: DataFrame, location: str, strict: bool = False) -> Sorted:
+def kept_or_quarantined(lines: DataFrame, cleaner: TextCleaner) -> DataFrame:
+    """Parse and tokenise lines, and leave the kept records and the bad lines, with their outcome."""
+    parsed = parse_lines(lines, ["review_id", "stars", *cleaner.input_columns])
+    rows = cleaner.with_words(with_outcome(parsed, bad_line_reason()))
+    return rows.where(has_words() | (F.col("outcome") == QUARANTINED))
+
+
+def require_records(lines: DataFrame) -> None:
+    """Fail on the first blank or malformed line."""
+    bad = parse_lines(lines, fields=()).where(F.col("kind") != RECORD)
+    if first := bad.select("file_name", "line_no", "kind").orderBy("file_name", "line_no").first():
+        raise BadLineError(f"{first.file_name}, line {first.line_no}: {first.kind} line")
+
+
+def ingest_lines(lines: DataFrame, location: str, strict: bool = False) -> Outcomes:
     """Publish the typed records of a line table, partitioned by split, and its bad lines.
 
     With ``strict``, a blank or malformed line fails the job before anything is written.
     """
-    if strict and (bad := bad_lines(lines).orderBy("file_name", "line_no").first()):
-        raise BadLineError(f"{bad.file_name}, line {bad.line_no}: {bad.reason} line")
+    if strict:
+        require_records(lines)
     rows = with_outcome(parse_lines(lines), bad_line_reason()).drop("kind")
     # Partitioning by a copy keeps values that a folder name cannot hold, such as the empty text.
     table = VersionedFolder(lines.sparkSession, location).publish(
         rows.withColumn("split", F.col("folder")), partition_by=["outcome", "split"]
     )
-    return Sorted(
-        accepted(table).select("line_id", "folder", *RECORD_FIELDS),
-        quarantined(table).select(*QUARANTINE_COLUMNS),
-    )
+    return Outcomes(accepted(table).select("line_id", "folder", *RECORD_FIELDS), quarantined_lines(table))
 
 
-def convert_results(results: DataFrame, location: str) -> Sorted:
+def convert_results(results: DataFrame, location: str) -> Outcomes:
     """Publish result rows with typed probabilities, partitioned by run, and the unusable ones."""
     rows = with_outcome(parse_results(results), F.nullif("verdict", F.lit(OK)), "probability")
     table = VersionedFolder(results.sparkSession, location).publish(
         rows.drop("reason").withColumn("run", F.col("run_tag")), partition_by=["outcome", "run"]
     )
     columns = ["run_tag", "prediction", "label", "probabilities", "verdict"]
-    return Sorted(accepted(table).select(*columns), quarantined(table).select(*columns, "probability"))
+    return Outcomes(accepted(table).select(*columns), quarantined(table).select(*columns, "probability"))
 
 
 def clean_with_cache(

@@ -1,39 +1,35 @@
 """Batch scoring with a saved model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.probability import format_probabilities
-from stargauge.jobs.ingest import bad_lines
+from stargauge.jobs import ingest
 from stargauge.operators import feed
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.labels import label_of
 from stargauge.operators.splits import cut_into_batches
-from stargauge.sources.jsonl import parse_records
 from stargauge.sources.versioned import MergedTable, VersionedFolder
 
 
-def publish_predictions(scored: DataFrame, location: str) -> DataFrame:
-    """Publish scored, labelled records as a result file and return it as read back."""
-    results = scored.select(
-        "line_id",
-        "review_id",
-        "stars",
-        "label",
+def result_columns() -> list[Column]:
+    """The columns of a result file, from scored records that have a ``label``."""
+    return [
+        *map(F.col, ("line_id", "review_id", "stars", "label")),
         F.col("prediction").cast("double"),
-        "predicted_stars",
-        "confidence",
+        F.col("predicted_stars"),
+        F.col("confidence"),
         format_probabilities("probability").alias("probability"),
-    )
-    return VersionedFolder(scored.sparkSession, location).publish(results)
+    ]
 
 
-def score_lines(lines: DataFrame, model: TextClassifier, output: str) -> DataFrame:
-    """Score the kept records of a line table into ``predictions``, and fill ``quarantine``."""
-    VersionedFolder(lines.sparkSession, f"{output}/quarantine").publish(bad_lines(lines))
-    records = parse_records(lines, ["review_id", "stars", *model.cleaner.input_columns])
-    scored = model.predict(records).withColumn("label", label_of(model.labels))
-    return publish_predictions(scored, f"{output}/predictions")
+def score_lines(lines: DataFrame, model: TextClassifier, location: str) -> ingest.Outcomes:
+    """Publish the results for the kept records of a line table, and its bad lines, in one pass."""
+    scored = model.score_or_null(ingest.kept_or_quarantined(lines, model.cleaner))
+    trace = ["file_name", "line_no", "reason", "line", "outcome"]
+    rows = scored.withColumn("label", label_of(model.labels)).select(*result_columns(), *trace)
+    table = VersionedFolder(lines.sparkSession, location).publish(rows, partition_by=["outcome"])
+    return ingest.Outcomes(ingest.accepted(table).drop(*trace), ingest.quarantined_lines(table))
 
 
 class PredictionTable:

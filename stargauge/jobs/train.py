@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.ratings import is_correct
 from stargauge.jobs.prepare import EncodedSplits, clean_pool, encode_splits, label_accuracy
-from stargauge.jobs.score import publish_predictions
+from stargauge.jobs.score import result_columns
 from stargauge.operators import architectures
 from stargauge.operators.architectures import Architecture
 from stargauge.operators.classifier import TextClassifier
@@ -19,6 +19,7 @@ from stargauge.operators.features import AUTOMATIC
 from stargauge.operators.labels import label_of
 from stargauge.operators.training import TrainingSet
 from stargauge.sources.models import save_model
+from stargauge.sources.versioned import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -55,12 +56,14 @@ def train_and_export(
 
     Publishes ``cleaned`` (examples and quarantine), ``model`` and ``predictions`` under ``output``.
     """
+    spark = train_lines.sparkSession
     pool = clean_pool(train_lines, test_lines, cleaner, f"{output}/cleaned")
     splits = encode_splits(pool, width, refit_on_test)
     training = splits.training_set()
     model = training.fit(preset(training.width))
-    save_model(train_lines.sparkSession, model, f"{output}/model", overwrite=True)
-    predictions = publish_predictions(splits.score_test(model), f"{output}/predictions")
+    save_model(spark, model, f"{output}/model", overwrite=True)
+    results = splits.score_test(model).select(result_columns())
+    predictions = VersionedFolder(spark, f"{output}/predictions").publish(results)
     accuracy = label_accuracy(predictions)
     log.info("test accuracy %s", accuracy)
     return TrainingReport(splits, model, predictions, accuracy)

@@ -58,10 +58,10 @@ class TextClassifier:
         """Clean raw rows and score those that are kept. No rating column is needed."""
         return self.score(self.cleaner.tokenize(rows))
 
-    def predict_or_null(self, rows: DataFrame) -> DataFrame:
-        """Like :meth:`predict`, but rows that are not kept stay, with null scores."""
-        scored = self.score(self.cleaner.with_words(rows))
-        return scored.withColumns({name: F.when(has_words(), F.col(name)) for name in _SCORE_TYPES})
+    def score_or_null(self, tokenized: DataFrame) -> DataFrame:
+        """Like :meth:`score`, but a row without tokens gets null scores."""
+        only_kept = {name: F.when(has_words(), F.col(name)) for name in _SCORE_TYPES}
+        return self.score(tokenized).withColumns(only_kept)
 
 
 def with_scores(tokenized: DataFrame, models: Sequence[TextClassifier]) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.execution import broadcast_if_small
 from stargauge.functions.dates import hours_after
 from stargauge.functions.ratings import is_correct, is_rating, star_value
 from stargauge.operators.classifier import TextClassifier
-from stargauge.operators.grouping import latest_per_key
+from stargauge.operators.grouping import drop_copies, latest_per_key
 from stargauge.operators.splits import stars_as_text
 
 VERSION_SCHEMA = """review_id bigint, message_id bigint, product_id bigint, written_at timestamp,
@@ -16,6 +17,7 @@ PRODUCT_TOTALS_SCHEMA = "product_id bigint, n_reviews bigint, n_negative bigint,
 MATCH_HOURS = 168
 MAX_NEGATIVE_STARS = 2
 
+_MAX_BROADCAST_IDS = 5_000_000
 _VERSION_ORDER = ("written_at", "message_id")
 _TOTALS = ("n_reviews", "n_negative", "star_sum")
 
@@ -31,24 +33,22 @@ def score_messages(messages: DataFrame, model: TextClassifier, *columns: str) ->
     Redeliveries are dropped after scoring, so the text is never shuffled.
     """
     scored = model.predict(messages).select("message_id", *columns, "predicted_stars", "confidence")
-    return scored.dropDuplicates(["message_id"])
+    return drop_copies(scored, "message_id")
 
 
 def score_versions(messages: DataFrame, model: TextClassifier) -> DataFrame:
     """Score every message. One that is not kept stays, without a prediction, to mark a deletion."""
-    return model.predict_or_null(messages).select(
+    return model.score_or_null(model.cleaner.with_words(messages)).select(
         "review_id", "message_id", "product_id", "written_at", "predicted_stars", "confidence"
     )
 
 
 def with_best_rating(versions: DataFrame, late_ratings: DataFrame) -> DataFrame:
     """Set ``stars`` to a review's own valid rating, or else to its latest valid late rating."""
-    valid = late_ratings.where(is_rating()).select("review_id", "stars", "rated_at", "rating_id")
-    latest = latest_per_key(valid, ["review_id"], ["rated_at", "rating_id"]).select(
-        "review_id", F.col("stars").cast("string").alias("late_stars")
-    )
+    latest = latest_per_key(_valid_ratings(late_ratings), ["review_id"], ["rated_at", "rating_id"])
+    late = latest.select("review_id", F.col("stars").alias("late_stars"))
     stars = F.when(is_rating(), F.col("stars").cast("string")).otherwise(F.col("late_stars"))
-    return versions.join(latest, "review_id", "left").withColumn("stars", stars).drop("late_stars")
+    return versions.join(late, "review_id", "left").withColumn("stars", stars).drop("late_stars")
 
 
 def match_late_ratings(
@@ -70,9 +70,7 @@ def match_late_ratings(
     )
     rated_week = F.floor(F.unix_seconds("rated_at") / week)
     ratings = (
-        stars_as_text(late_ratings.where(is_rating()))
-        .select("rating_id", "review_id", "stars", "rated_at")
-        .dropDuplicates(["rating_id"])
+        drop_copies(_valid_ratings(late_ratings), "rating_id")
         .withColumn("week", F.explode(F.array(rated_week - 1, rated_week)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
@@ -90,7 +88,8 @@ def product_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     For every review that ``arrived`` touches, the version that was current in ``stored`` counts
     minus one and the version that is current now plus one. A stale arrival thus cancels out.
     """
-    earlier = stored.join(arrived, "review_id", "left_semi").withColumn("is_new", F.lit(False))
+    touched = broadcast_if_small(arrived.select("review_id"), arrived.count(), _MAX_BROADCAST_IDS)
+    earlier = stored.join(touched, "review_id", "left_semi").withColumn("is_new", F.lit(False))
     version = F.struct(*_VERSION_ORDER, "product_id", star_value("predicted_stars").alias("stars"))
     before, now = F.max(F.when(~F.col("is_new"), version)), F.max(version)
     sign, stars = F.col("sign"), F.col("stars")
@@ -114,3 +113,8 @@ def sum_product_totals(changes: DataFrame) -> DataFrame:
     """Add up changes per product, and drop the products for which they cancel out."""
     totals = changes.groupBy("product_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
     return totals.where(" OR ".join(f"{name} != 0" for name in _TOTALS))
+
+
+def _valid_ratings(late_ratings: DataFrame) -> DataFrame:
+    valid = stars_as_text(late_ratings.where(is_rating()))
+    return valid.select("rating_id", "review_id", "stars", "rated_at")

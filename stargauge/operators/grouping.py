@@ -1,14 +1,19 @@
 """Per-group operations that stay parallel when one group holds much of the data."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stargauge.execution import shuffle_partitions
+
 Aggregate = Callable[[str], Column]
 
 _BLOCKS_PER_PARTITION = 4
+_MAX_BLOCKS = 4096
 
 
 def latest_per_key(
@@ -34,6 +39,23 @@ def latest_per_key(
     )
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per value of a ``key`` that is never null, from a batch or a stream.
+
+    On a batch, Spark drops copies inside each task before it shuffles. On a stream it would send all
+    copies of a row to one task, so they are thinned out first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates([key])
+
+
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[Column | str],
@@ -51,8 +73,7 @@ def top_per_group(
 
 def with_quantile_blocks(rows: DataFrame, order: str) -> DataFrame:
     """Add a ``block`` that rises with a numeric column and cuts the rows into even shares."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = _BLOCKS_PER_PARTITION * partitions
+    n_blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows), _MAX_BLOCKS)
     cuts = rows.approxQuantile(order, [k / n_blocks for k in range(1, n_blocks)], 0.25 / n_blocks)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     return Bucketizer(splits=splits, inputCol=order, outputCol="block").transform(rows)

@@ -11,7 +11,7 @@ TRIAL_KEY = ("run_id", "trial_no")
 STATE_SCHEMA = f"{SCHEMAS['trial_log']}, first_logged_at timestamp"
 
 _ENTRY_ORDER = ("logged_at", "entry_id")
-_TRIALS_PER_BLOCK = 65_536
+_TRIALS_PER_BLOCK = 4096
 
 
 def finite_loss() -> Column:

@@ -1,4 +1,4 @@
-"""Queries that check saved models, score with them and judge their predictions."""
+"""Queries that check saved models, score with them and assess their predictions."""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -61,7 +61,7 @@ def batch_score_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all raw files with the production model, write the result file and read it back."""
     data = Dataset(spark, data_dir)
     output = work_folder(spark, "scored")
-    return score_lines(data.text_table("review_lines"), data.model(), output).drop("stars")
+    return score_lines(data.text_table("review_lines"), data.model(), output).accepted.drop("stars")
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

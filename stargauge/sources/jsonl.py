@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stargauge.execution import once
+from stargauge.execution import broadcast_if_small, once
 from stargauge.functions import json_objects
 
 # The declared schema of a review record. Ratings are text, so that 4 and "4" agree.
@@ -62,8 +62,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         (F.sum("n_lines").over(in_file) - F.col("last_position")).alias("to_line_no"),
         (F.sum("n_lines").over(overall) - F.col("last_position")).alias("to_line_id"),
     )
-    if len(text.inputFiles()) + text.rdd.getNumPartitions() <= _MAX_BROADCAST_SPLITS:
-        shifts = F.broadcast(shifts)
+    most_splits = len(text.inputFiles()) + text.rdd.getNumPartitions()
+    shifts = broadcast_if_small(shifts, most_splits, _MAX_BROADCAST_SPLITS)
     return lines.join(shifts, ["file_name", "split_start"]).select(
         (F.col("position") + F.col("to_line_id")).alias("line_id"),
         "file_name",

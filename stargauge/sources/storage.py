@@ -40,6 +40,12 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def is_local(spark: SparkSession, location: str) -> bool:
+    """Whether a location lies on a local or mounted disk."""
+    file_system, _ = _resolve(spark, location)
+    return file_system.getUri().getScheme() == "file"
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -28,7 +28,7 @@ SCHEMAS = {
 
 # Compressed text that is worth a task of its own, and the least that a Spark scan gives to one.
 _BYTES_PER_TEXT_TASK = 256 << 10
-SMALLEST_SPLIT = 4 << 20
+_SMALLEST_SPLIT = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,17 +37,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(
-    spark: SparkSession, data_dir: str, name: str, split_bytes: int = SMALLEST_SPLIT
+    spark: SparkSession, data_dir: str, name: str, split_bytes: int = _SMALLEST_SPLIT
 ) -> DataFrame:
     """Read a table whose text will be parsed or cleaned, so that this work uses all cores.
 
-    Only a table too small to give every core a split of ``split_bytes`` is redistributed. A larger
-    one is processed where it is read.
+    A table is redistributed only if it has so few splits of ``split_bytes`` that this at least
+    doubles the tasks. A larger one is processed where it is read.
     """
     rows = read_table(spark, data_dir, name)
     size = size_in_bytes(spark, _table_path(data_dir, name))
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TEXT_TASK)
-    return rows.repartition(tasks) if tasks > size // split_bytes + 1 else rows
+    return rows.repartition(tasks) if tasks >= 2 * (size // split_bytes + 1) else rows
 
 
 def _table_path(data_dir: str, name: str) -> str:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stargauge.execution import cached, once
+from stargauge.execution import cached
 from stargauge.jobs import ingest
-from stargauge.operators.cleaning import TextCleaner, cleaned_text, has_words
+from stargauge.operators.cleaning import TextCleaner, cleaned_text
 from stargauge.operators.features import buckets_hit, hash_terms, idf_table, idf_weight
-from stargauge.sources.jsonl import parse_lines
+from stargauge.operators.grouping import drop_copies
 from stargauge.sources.versioned import VersionedFolder
 from stargauge.streaming.runner import StreamJob
 
@@ -21,12 +21,10 @@ class CleanedLines(StreamJob):
 
     def start(self, lines: DataFrame, cleaner: TextCleaner) -> StreamingQuery:
         """Follow a stream of line table rows."""
-        parsed = parse_lines(lines, ["review_id", "stars", *cleaner.input_columns])
-        rows = cleaner.with_words(ingest.with_outcome(parsed, ingest.bad_line_reason()))
-        wanted = rows.where(has_words() | F.col("reason").isNotNull()).select(
+        rows = ingest.kept_or_quarantined(lines, cleaner).select(
             *ingest.QUARANTINE_COLUMNS, "folder", "review_id", "stars", cleaned_text(), "outcome"
         )
-        return self._start_appending(wanted, "outcome")
+        return self._start_appending(rows, "outcome")
 
     def read(self) -> DataFrame:
         """The kept reviews so far."""
@@ -35,8 +33,7 @@ class CleanedLines(StreamJob):
 
     def read_quarantine(self) -> DataFrame:
         """The blank and malformed lines so far."""
-        bad = ingest.quarantined(self._read_appended(self.SCHEMA))
-        return bad.select(*ingest.QUARANTINE_COLUMNS)
+        return ingest.quarantined_lines(self._read_appended(self.SCHEMA))
 
 
 class LiveIdf(StreamJob):
@@ -71,11 +68,10 @@ class LiveIdf(StreamJob):
                     )
                 )
 
-        buckets = F.array_append(buckets_hit(), self._ALL_DOCUMENTS)
+        buckets = F.array_append(buckets_hit(), self._ALL_DOCUMENTS).alias("buckets")
+        hits = hash_terms(cleaner.tokenize(messages), width).select("message_id", buckets)
         counts = (
-            hash_terms(cleaner.tokenize(messages), width)
-            .select("message_id", once(buckets).alias("buckets"))
-            .dropDuplicates(["message_id"])
+            drop_copies(hits, "message_id")
             .select(F.explode("buckets").alias("bucket"))
             .groupBy("bucket")
             .count()

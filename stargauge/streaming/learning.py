@@ -7,6 +7,7 @@ from stargauge.execution import local_table
 from stargauge.operators import descent
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.evaluation import rank_models
+from stargauge.operators.grouping import drop_copies
 from stargauge.sources.storage import materialize
 from stargauge.sources.versioned import VersionedFolder
 from stargauge.streaming.runner import StreamJob
@@ -56,7 +57,7 @@ class OnlineTraining(StreamJob):
             self._updates().write(batch_no, local_table(self.spark, [update], self.SCHEMA))
 
         rated = original.cleaner.examples(messages).select("message_id", "stars", "words")
-        return self._start(rated.dropDuplicates(["message_id"]).writeStream.foreachBatch(learn))
+        return self._start(drop_copies(rated, "message_id").writeStream.foreachBatch(learn))
 
     def current_model(self, original: TextClassifier) -> TextClassifier:
         """The starting model with the weights after the last learned batch."""

@@ -9,15 +9,22 @@ from pyspark.sql.types import StructType
 
 from stargauge.operators.splits import cut_into_batches
 from stargauge.session import default_settings
-from stargauge.sources.storage import list_paths, work_folder
+from stargauge.sources.storage import is_local, list_paths, work_folder
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the default manager starts several shell processes for each file that it renames.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -38,7 +45,8 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with default_settings(self.spark, _STATE_SETTINGS):
+        disk_settings = _LOCAL_DISK_SETTINGS if is_local(self.spark, self.location) else {}
+        with default_settings(self.spark, _STATE_SETTINGS | disk_settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.location}/checkpoint")
 
     def _start_appending(self, rows: DataFrame, *partition_by: str) -> StreamingQuery:

@@ -91,7 +91,7 @@ def entry(entry_id: int, run_id: int, trial_no: int, status: str, loss=None, log
     return {**keys, **sizes, "loss": loss, "status": status, "logged_at": at(logged)}
 
 
-def lines(texts: list[str], folder: str = "train", first_id: int = 0, file_name: str = "a.json") -> list[dict]:
+def lines(texts: list[str], folder="train", first_id=0, file_name="a.json") -> list[dict]:
     place = {"file_name": f"{folder}/{file_name}", "folder": folder}
     return [
         {"line_id": first_id + len(texts) - k, **place, "line_no": k + 1, "line": text}
@@ -105,6 +105,10 @@ def classifier(layers=(32, 4, 3, 5), seed: int = 0) -> TextClassifier:
     return TextClassifier(TextCleaner(), tuple("41523"), rng.uniform(0, 2, layers[0]), network)
 
 
+def production_model() -> TextClassifier:
+    return classifier((128, 4, 3, 5))
+
+
 def model_row(name: str, model: TextClassifier | None = None, **changes) -> dict:
     model = model or classifier()
     parts = {
@@ -159,7 +163,7 @@ def learnable_tables() -> dict[str, list[dict]]:
         ],
         "late_ratings": [rating(1, 5002, 4, 5), rating(2, 5002, 0, 9), rating(3, 9999, 3, 5)],
         "stop_words": [{"word": word, "language": "en"} for word in ENGLISH_STOP_WORDS],
-        "saved_models": [model_row("production", classifier((128, 4, 3, 5)))],
+        "saved_models": [model_row("production", production_model())],
     }
 
 
@@ -236,7 +240,9 @@ def odd_rows() -> dict[str, list[dict]]:
             rating(6, 1, None, 150),
             *(rating(10 + k, 9, 1 + k % 5, 50 * k, 900 - 90 * k) for k in range(10)),
         ],
-        "stop_words": [{"word": word, "language": "en"} for word in ["", "Good", "a b", "x')--", "go.d", "\\"]],
+        "stop_words": [
+            {"word": word, "language": "en"} for word in ["", "Good", "a b", "x')--", "go.d", "\\"]
+        ],
         "saved_models": [
             model_row("no hidden layer", classifier((7, 5))),
             model_row("Tied", classifier((7, 5))),

@@ -32,9 +32,9 @@ def test_train_then_score_from_files(spark, run, files, tmp_path, caplog):
     assert "feature width 64" in caplog.text and "test accuracy" in caplog.text
     assert "label orders differ" not in caplog.text
     assert "not" not in load_model(spark, f"{tmp_path}/model").cleaner.stop_words
-    scored = tmp_path / "scored"
-    assert run("score", "--model", tmp_path / "model", "--input", files / "test.json", "--output", scored) == 0
-    predictions = VersionedFolder(spark, f"{scored}/predictions").current()
+    model, scored = tmp_path / "model", tmp_path / "scored"
+    assert run("score", "--model", model, "--input", files / "test.json", "--output", scored) == 0
+    predictions = VersionedFolder(spark, str(scored)).current().where("outcome = 'accepted'")
     assert predictions.where("predicted_stars = stars").count() > 0.9 * predictions.count()
 
 

@@ -30,7 +30,8 @@ def test_labels_rank_by_frequency_then_text_and_width_is_the_longest_text(spark)
 
 
 def test_idf_mutes_rare_buckets_in_both_of_its_forms(spark):
-    rows = [{"stars": "1", "words": ["good"] + ["bad"] * 2 * (k < 5) + ["great"] * (k < 4)} for k in range(10)]
+    texts = ["good bad bad great"] * 4 + ["good bad"] + ["good"] * 5
+    rows = [{"stars": "1", "words": text.split()} for text in texts]
     corpus = local_table(spark, rows, TOKENIZED)
     space = FeatureSpace.fit(corpus, width=16)
     table = idf_table(corpus, 16, 10).orderBy("bucket").collect()

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from stargauge.errors import ModelError
+from stargauge.jobs.ingest import accepted, quarantined
 from stargauge.jobs.score import PredictionTable, score_lines
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.descent import descent_inputs, measure_slope
@@ -39,7 +40,8 @@ def test_ties_go_to_the_first_class_and_an_unnamed_class_to_null(spark):
     flat = made_up.classifier((1, 5)).with_weights(np.zeros(10))
     assert flat.predict(reviews).first().predicted_stars == flat.labels[0]
     last_wins = replace(flat.with_weights([0] * 9 + [900.0]), labels=("1", "2"))
-    assert last_wins.predict(reviews).select("prediction", "predicted_stars", "confidence").first() == (4, None, 1)
+    row = last_wins.predict(reviews).first()
+    assert (row.prediction, row.predicted_stars, row.confidence) == (4, None, 1)
 
 
 @pytest.mark.parametrize("layers", [(6, 5), (6, 4, 3, 5)])
@@ -93,28 +95,30 @@ def test_exported_scores_parse_back_and_a_rerun_replaces_them(spark, tmp_path):
     lines = made_up.table(spark, "review_lines", made_up.lines([*map(json.dumps, records), "{cut"]))
     score_lines(lines, model, str(tmp_path))
     score_lines(lines, model, str(tmp_path))
-    found = VersionedFolder(spark, f"{tmp_path}/predictions").current().orderBy("review_id").collect()
+    table = VersionedFolder(spark, str(tmp_path)).current()
+    found = accepted(table).orderBy("review_id").collect()
     for row, record in zip(found, brute_force.kept(records), strict=True):
         expected = brute_force.probabilities(model, record["words"])
         assert json.loads(row.probability) == pytest.approx(list(expected)) and " " not in row.probability
         assert row.prediction == expected.argmax()
         assert row.label == (record["stars"] and model.labels.index(str(record["stars"])))
-    assert VersionedFolder(spark, f"{tmp_path}/quarantine").current().first().line == "{cut"
+    assert quarantined(table).select("line", "probability").collect() == [("{cut", None)]
 
 
 def test_export_query_scores_the_kept_records_of_every_folder(spark, learnable, learnable_dir):
     texts = [row["line"] for row in learnable["review_lines"]]
     kept = brute_force.kept([json.loads(line) for line in texts if brute_force.line_kind(line) == "record"])
-    model = made_up.classifier((128, 4, 3, 5))
+    model = made_up.production_model()
     found = scoring.batch_score_export(spark, learnable_dir).select("review_id", "predicted_stars").collect()
-    assert sorted(found) == sorted((row["review_id"], brute_force.predicted(model, row["words"])) for row in kept)
+    expected = [(row["review_id"], brute_force.predicted(model, row["words"])) for row in kept]
+    assert sorted(found) == sorted(expected)
 
 
 def test_sampled_accuracy_is_exact_on_few_examples(spark, learnable, learnable_dir):
     examples = brute_force.examples(learnable["reviews_test"])
     row = scoring.sampled_accuracy(spark, learnable_dir).first()
     assert row.n_examples == row.n_sampled == len(examples)
-    assert row.accuracy == pytest.approx(brute_force.accuracy(made_up.classifier((128, 4, 3, 5)), examples))
+    assert row.accuracy == pytest.approx(brute_force.accuracy(made_up.production_model(), examples))
 
 
 def test_sampled_accuracy_is_close_on_many_examples(spark, data_root):
@@ -126,7 +130,7 @@ def test_sampled_accuracy_is_close_on_many_examples(spark, data_root):
 
 
 def test_prediction_table_catches_up_from_where_it_stopped(spark, tmp_path):
-    early = [message(1, 1, "good", 5, 5), message(2, 2, "good", 5, 6), message(3, 3, "", 9, 9), message(4, 4, "ok")]
+    early = [message(1, 1, "good", 5), message(2, 2, "good", 6), message(3, 3, "", 9), message(4, 4, "ok")]
     later = [message(5, 1, "junk", 20), message(6, 2, None, 21), message(7, 3, "revived?", 1, 22), early[0]]
     first_model, second_model = made_up.classifier(), made_up.classifier(seed=1)
     PredictionTable(spark, str(tmp_path)).catch_up(made_up.table(spark, "review_feed", early), first_model, 1)

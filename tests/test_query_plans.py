@@ -37,7 +37,9 @@ def test_several_models_share_one_scan_and_one_arrow_pass(plan_of, query):
     assert plan.count("ArrowEvalPython") == plan.count("FileScan") == plan.count("regexp_replace") == 1
 
 
-@pytest.mark.parametrize("query", [scoring.confident_errors, vocabulary.rating_terms, vocabulary.bucket_top_terms])
+@pytest.mark.parametrize(
+    "query", [scoring.confident_errors, vocabulary.rating_terms, vocabulary.bucket_top_terms]
+)
 def test_top_lists_are_cut_before_the_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query))
 

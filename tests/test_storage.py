@@ -51,7 +51,8 @@ def test_merged_table_counts_each_batch_once_through_compactions(spark, tmp_path
     table = MergedTable(spark, str(tmp_path), TOTALS, add_up, compact_every=2)
     assert table.read().collect() == [] and table.last_batch() is None
     for batch_no in (-5, 1, 1, 2, 4, 2):
-        table.apply(batch_no, local_table(spark, [{"key": 0, "total": 1}, {"key": batch_no, "total": 1}], TOTALS))
+        rows = [{"key": 0, "total": 1}, {"key": batch_no, "total": 1}]
+        table.apply(batch_no, local_table(spark, rows, TOTALS))
     assert dict(table.read().collect()) == {0: 4, -5: 1, 1: 1, 2: 1, 4: 1}
     assert dict(add_up(table.unmerged(before=2)).collect()) == {0: 2, -5: 1, 1: 1}
     assert len({Path(name).parent for name in table.unmerged().inputFiles()}) == 2

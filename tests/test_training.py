@@ -48,11 +48,12 @@ def few_reviews(spark, rows):
 
 def test_pool_quarantines_bad_lines_and_ratings_and_can_be_reused(data, learnable, tmp_path):
     pool = clean_pool(data.lines("train"), data.lines("test"), data.cleaner, str(tmp_path))
-    assert pool.n_records == {"train": len(learnable["reviews_train"]), "test": len(learnable["reviews_test"])}
+    assert pool.n_records == {split: len(learnable[f"reviews_{split}"]) for split in ("train", "test")}
     reasons = Counter(row.reason for row in pool.quarantined.collect())
     assert reasons == {"blank": 1, "malformed": 2, "invalid_rating": 4}
     nothing = data.lines("no such folder")
-    assert clean_pool(nothing, nothing, data.cleaner, str(tmp_path), read_cache=True).n_records == pool.n_records
+    reused = clean_pool(nothing, nothing, data.cleaner, str(tmp_path), read_cache=True)
+    assert reused.n_records == pool.n_records
     assert clean_pool(nothing, nothing, data.cleaner, str(tmp_path)).examples.count() == 0
 
 
@@ -70,7 +71,8 @@ def test_deep_network_exports_each_test_example(spark, learnable_dir, held_out,
 
 def test_pooled_fit_shares_labels_and_fits(spark, learnable_dir, train, held_out):
     rows = training.pooled_corpus_fit(spark, learnable_dir).collect()
-    expected = Counter([("train", row["stars"]) for row in train] + [("test", row["stars"]) for row in held_out])
+    expected = Counter(("train", row["stars"]) for row in train)
+    expected.update(("test", row["stars"]) for row in held_out)
     assert {(row.model_set, row.stars): row.n_examples for row in rows} == expected
     assert all((row.label, row.feature_width) == (TRAIN_ORDER.index(row.stars), WIDTH) for row in rows)
     assert sum(row.n_correct for row in rows) > 0.9 * expected.total()
@@ -106,7 +108,9 @@ def test_text_variants_keep_different_rows(spark, learnable_dir, train, held_out
 def test_width_sweep_counts_active_buckets_and_marks_the_narrowest_best(spark, learnable_dir, train):
     rows = sorted(training.feature_width_sweep(spark, learnable_dir).collect())
     for row, width in zip(rows, training.SWEEP_WIDTHS, strict=True):
-        hits = Counter(b for example in train for b in {brute_force.bucket(w, width) for w in example["words"]})
+        hits = Counter()
+        for example in train:
+            hits.update({brute_force.bucket(word, width) for word in example["words"]})
         assert row.n_active == sum(count >= 5 for count in hits.values())
         assert row.n_weights == 7 * width + 90 and row.accuracy > 0.9
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.accuracy)]
@@ -133,9 +137,9 @@ def test_category_is_learned_and_predicted_where_missing(spark, learnable_dir):
 
 
 def test_one_class_cannot_be_learned(spark):
-    reviews = few_reviews(spark, [made_up.review(1, "lamp", product_category="home"), made_up.review(2, "box")])
+    rows = [made_up.review(1, "lamp", product_category="home"), made_up.review(2, "box")]
     with pytest.raises(TrainingError, match="1 distinct"):
-        experiments.fit_other_label(reviews, TextCleaner(), "product_category", 16)
+        experiments.fit_other_label(few_reviews(spark, rows), TextCleaner(), "product_category", 16)
 
 
 def test_large_categories_get_a_saved_model_of_their_own(spark, data, train, held_out, tmp_path):
@@ -143,9 +147,10 @@ def test_large_categories_get_a_saved_model_of_their_own(spark, data, train, hel
     rows = experiments.compare_group_models(*splits, data.cleaner, str(tmp_path)).collect()
     assert {row.product_category for row in rows} == set(made_up.CATEGORY_CUES)
     overall, home = load_model(spark, f"{tmp_path}/global"), load_model(spark, f"{tmp_path}/groups", "home")
+    n_train = Counter(example.get("product_category") for example in train)
     for row in rows:
         tested = [example for example in held_out if example.get("product_category") == row.product_category]
-        assert row.n_train == sum(example.get("product_category") == row.product_category for example in train)
+        assert row.n_train == n_train[row.product_category]
         assert (row.n_test, row.has_own_model) == (len(tested), row.product_category == "home")
         assert row.global_accuracy == pytest.approx(brute_force.accuracy(overall, tested))
         assert row.own_accuracy == (brute_force.accuracy(home, tested) if row.has_own_model else None)
@@ -172,7 +177,8 @@ def test_descent_after_a_stop_matches_brute_force(spark, train, tmp_path):
     original, examples = made_up.classifier((5, 2, 5)), train[:12] * 2
     rows = original.cleaner.examples(few_reviews(spark, examples))
     refresh.continue_descent(rows, original, str(tmp_path), n_steps=1)
-    steps = sorted(refresh.continue_descent(rows.repartition(3), original, str(tmp_path), n_steps=3).collect())
+    resumed = refresh.continue_descent(rows.repartition(3), original, str(tmp_path), n_steps=3)
+    steps = sorted(resumed.collect())
     assert [step.step_no for step in steps] == [0, 1, 2, 3]
     following = original
     for step in steps:
@@ -188,12 +194,13 @@ def test_descent_after_a_stop_matches_brute_force(spark, train, tmp_path):
 
 def test_descent_without_examples_has_no_steps(spark, tmp_path):
     model = made_up.classifier()
-    assert refresh.continue_descent(model.cleaner.examples(few_reviews(spark, [])), model, str(tmp_path)).isEmpty()
+    nothing = model.cleaner.examples(few_reviews(spark, []))
+    assert refresh.continue_descent(nothing, model, str(tmp_path)).isEmpty()
 
 
 def test_retraining_adds_the_rated_current_versions_and_wins(spark, learnable_dir, train, held_out):
     production, retrained = sorted(training.retrain_and_promote(spark, learnable_dir).collect())
-    assert production.accuracy == pytest.approx(brute_force.accuracy(made_up.classifier((128, 4, 3, 5)), held_out))
+    assert production.accuracy == pytest.approx(brute_force.accuracy(made_up.production_model(), held_out))
     assert (production.n_train, production.is_current) == (None, False)
     assert (retrained.n_train, retrained.is_current) == (len(train) + 2, True)
 

@@ -77,12 +77,15 @@ def test_a_narrow_feature_space_cannot_be_searched(examples, tmp_path):
 
 def test_zero_sizes_fall_back_to_one_network(spark, learnable_dir):
     rows = training.trial_objective(spark, learnable_dir).collect()
-    assert [row.layers for row in rows] == [[47, 10, 10, 5], [47, 10, 10, 5], [47, 20, 40, 5], [47, 100, 50, 5]]
+    hidden = [(10, 10), (10, 10), (20, 40), (100, 50)]
+    assert [row.layers for row in rows] == [[47, *pair, 5] for pair in hidden]
     assert rows[0].loss == rows[1].loss and rows[0].n_weights == 645
 
 
-@pytest.mark.parametrize(("query", "n_trials"), [(training.tune_validate_refit, 10), (training.adaptive_search, 16)])
-def test_winner_of_the_validation_fold_is_refitted_and_tested(spark, learnable, learnable_dir, query, n_trials):
+@pytest.mark.parametrize(
+    ("query", "n_trials"), [(training.tune_validate_refit, 10), (training.adaptive_search, 16)]
+)
+def test_validation_winner_is_refitted_and_tested(spark, learnable, learnable_dir, query, n_trials):
     *trials, final = sorted(query(spark, learnable_dir).collect())
     assert [(row.fit_no, row.stage) for row in trials] == [(k, "search") for k in range(n_trials)]
     assert {row.n_train + row.n_scored for row in trials} == {final.n_train}
