@@ -29,6 +29,7 @@ from stargauge.session import build_session
 from stargauge.sources.jsonl import read_lines
 from stargauge.sources.models import DEFAULT_NAME, load_model
 from stargauge.sources.versioned import VersionedFolder
+from stargauge.streaming.ingest import CleanedFiles
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--input", required=True, help="JSON Lines file, folder or pattern")
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--output", required=True, help="folder to publish into")
-    splits = _split_options()
+    splits, cleaning = _split_options(), _cleaning_options()
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument(
         "--shared-features",
@@ -88,15 +89,17 @@ def build_parser() -> argparse.ArgumentParser:
     add("check", _check, source)
     command = add("ingest", _ingest, source, target)
     command.add_argument("--strict", action="store_true", help="fail on a blank or malformed line")
-    command = add("train", _train, splits, target, shared)
+    command = add("watch", _watch, source, target, cleaning)
+    command.add_argument("--interval", help="such as '1 minute'; by default, stop when caught up")
+    command = add("train", _train, splits, target, cleaning, shared)
     command.add_argument("--network", choices=PRESETS, default="deep")
     command.add_argument("--width", type=int, default=AUTOMATIC, help="hash buckets; 0: automatic")
-    command = add("tune", _tune, splits, target, shared)
+    command = add("tune", _tune, splits, target, cleaning, shared)
     command.add_argument("--history", help="folder of the trial history; default OUTPUT/history")
     command.add_argument("--trials", type=int, default=tune.N_TRIALS)
     command.add_argument("--run-name", default=tune.RUN_NAME)
     command.add_argument("--resume", type=int, metavar="RUN_ID", help="finish a stopped search")
-    command = add("pool", _pool, splits, target)
+    command = add("pool", _pool, splits, target, cleaning)
     command.add_argument("--read-cache", action="store_true", help="reuse the cleaned pool")
     command = add("score", _score, source, target)
     command.add_argument("--model", required=True, help="model folder, or Parquet table of models")
@@ -113,6 +116,11 @@ def _split_options() -> argparse.ArgumentParser:
     options.add_argument("--train", required=True, help="JSON Lines of the training split")
     options.add_argument("--test", required=True, help="JSON Lines of the test split")
     options.add_argument("--head", type=int, help="trial run on this many records per file")
+    return options
+
+
+def _cleaning_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--stop-words", help="Parquet table of (word, language)")
     options.add_argument("--keep", nargs="+", default=[], metavar="WORD", help="stop words to keep")
     options.add_argument("--with-title", action="store_true", help="classify title and body")
@@ -132,6 +140,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("%d records, %d bad lines", written.accepted.count(), written.quarantined.count())
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean the raw files that have landed in a folder since the last start."""
+    job = CleanedFiles(spark, args.output, args.interval)
+    job.start(args.input, _cleaner(spark, args)).awaitTermination()
+    written = job.read()
+    log.info("%d kept reviews, %d bad lines", written.accepted.count(), written.quarantined.count())
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a classifier, report its test accuracy, and export it with its predictions."""
     train.train_and_export(

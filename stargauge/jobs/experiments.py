@@ -17,7 +17,7 @@ from stargauge.operators.architectures import Architecture
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.evaluation import accuracy_of, share_correct
-from stargauge.operators.features import MIN_DOC_FREQ, document_frequencies
+from stargauge.operators.features import MIN_DOC_FREQ, CorpusProfile, document_frequencies
 from stargauge.operators.labels import class_position
 from stargauge.operators.search_space import Sizes
 from stargauge.operators.splits import hold_out, stage_examples
@@ -28,6 +28,9 @@ from stargauge.sources.storage import materialize
 MIN_GROUP_EXAMPLES = 200
 MAX_GROUP_MODELS = 10_000
 
+# Groups share the examples out among them, so many of their fits take little more memory than one.
+_CONCURRENT_GROUP_FITS = 16
+
 _SUMMARY_SCHEMA = "layers array<int>, n_weights bigint, n_train bigint, n_test bigint"
 
 
@@ -51,6 +54,26 @@ def cross_validation(folds: DataFrame, cleaner: TextCleaner) -> DataFrame:
     return local_table(spark, concurrently(spark, validate, range(N_FOLDS)), schema)
 
 
+def compare_training_sizes(folds: DataFrame, test: DataFrame, cleaner: TextCleaner) -> DataFrame:
+    """The accuracy of a compact classifier fitted on one fold, on two, and so on up to all.
+
+    All fits have the width of the whole training split, so that only the amount of data differs.
+    """
+    spark, n_test, width = folds.sparkSession, test.count(), CorpusProfile.of(folds).longest
+
+    def attempt(n_folds: int) -> dict:
+        train = folds.where(F.col("fold") < n_folds)
+        training = TrainingSet.prepare(train, cleaner, width)
+        row = {"n_folds": n_folds, "n_train": training.n_examples, "n_test": n_test}
+        if training.n_examples:
+            model = training.fit_compact()
+            row.update(train_accuracy=accuracy_of(model, train), test_accuracy=accuracy_of(model, test))
+        return row
+
+    schema = "n_folds int, n_train bigint, n_test bigint, train_accuracy double, test_accuracy double"
+    return local_table(spark, concurrently(spark, attempt, range(1, N_FOLDS + 1)), schema)
+
+
 def compare_cleaners(
     train_reviews: DataFrame, test_reviews: DataFrame, variants: Mapping[str, TextCleaner]
 ) -> DataFrame:
@@ -199,7 +222,7 @@ def compare_group_models(
         model = training.subset(own_train.where(in_group), n_own[name]).fit_compact()
         return model, accuracy_of(model, own_test.where(in_group))
 
-    (global_model, _), *outcomes = concurrently(spark, attempt, [None, *names])
+    (global_model, _), *outcomes = concurrently(spark, attempt, [None, *names], _CONCURRENT_GROUP_FITS)
     own_models = {name: model for name, (model, _) in zip(names, outcomes)}
     save_model(spark, global_model, f"{output}/global", overwrite=True)
     save_models(spark, own_models, f"{output}/groups", overwrite=True)

@@ -1,6 +1,7 @@
 """How well classifiers predict ratings. Examples carry ``stars`` as text and ``words``."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from stargauge.functions.dates import utc_week_start
 from stargauge.functions.probability import log_loss
 from stargauge.functions.ratings import N_CLASSES, RATINGS, is_correct, star_error, star_value
 from stargauge.operators.classifier import TextClassifier, with_scores
+from stargauge.operators.features import FeatureSpace
 from stargauge.operators.grouping import top_per_group
 from stargauge.operators.labels import class_position
 from stargauge.operators.splits import draw_sample
@@ -94,6 +96,33 @@ def compare_models(
     )
 
 
+def accuracy_after_refits(examples: DataFrame, model: TextClassifier) -> DataFrame:
+    """The accuracy reported for staged examples if they get their own idf, label order, or both.
+
+    With their own label order, a prediction counts as right if its index equals their label. The
+    row without any refit is the model's true accuracy, and ``gap`` is each row's distance from it.
+    """
+    own = FeatureSpace.fit(examples, model.width)
+
+    def hit_rate(refits_idf: bool, refits_labels: bool) -> Column:
+        label = class_position(own.labels if refits_labels else model.labels)
+        return F.avg(F.col("scores")[int(refits_idf)]["prediction"].eqNullSafe(label).cast("double"))
+
+    outcomes = [
+        F.struct(
+            F.lit(idf).alias("refits_idf"),
+            F.lit(labels).alias("refits_labels"),
+            F.count("*").alias("n_examples"),
+            hit_rate(idf, labels).alias("accuracy"),
+            (hit_rate(idf, labels) - hit_rate(False, False)).alias("gap"),
+        )
+        for idf in (False, True)
+        for labels in (False, True)
+    ]
+    scored = with_scores(examples, [model, replace(model, idf=own.idf)])
+    return scored.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def accuracy_per_slice(examples: DataFrame, model: TextClassifier) -> DataFrame:
     """Accuracy overall and by category, rating, token count and use of "not", in one pass."""
     length = F.size("words")

@@ -83,6 +83,12 @@ def accuracy_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy_per_slice(data.examples("test"), data.model())
 
 
+def refit_accuracy_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how refitting idf or labels on the test split distorts the production model's accuracy."""
+    data = Dataset(spark, data_dir)
+    return evaluation.accuracy_after_refits(data.staged_examples("test"), data.model())
+
+
 def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List per category the ten most confident predictions that miss by two stars or more."""
     data = Dataset(spark, data_dir)

@@ -10,6 +10,7 @@ from stargauge.plans.shared_sql import (
     all_words,
     examples,
     forward_pass,
+    idf,
     kept,
     scored,
     token_buckets,
@@ -96,6 +97,31 @@ FROM (
 GROUP BY dimension, slice
 """
 
+_PRODUCTION_WIDTH = f"(SELECT len(idf) FROM {PRODUCTION_MODEL})"
+
+ACCURACY_AFTER_REFITS = f"""
+WITH test AS MATERIALIZED (SELECT review_id, stars, words FROM {examples(TEST_REVIEWS)}),
+test_idf AS (
+    SELECT list({idf("(SELECT count(*) FROM test)", "doc_freq")} ORDER BY bucket) AS own_idf
+    FROM (SELECT bucket, count(DISTINCT review_id) AS doc_freq
+          FROM (SELECT unnest(range({_PRODUCTION_WIDTH})) AS bucket)
+          LEFT JOIN {token_buckets("test", _PRODUCTION_WIDTH)} USING (bucket) GROUP BY bucket)),
+test_labels AS (
+    SELECT list(stars ORDER BY n DESC, stars) AS own_labels
+    FROM (SELECT stars, count(*) AS n FROM test GROUP BY stars)),
+variants AS MATERIALIZED (
+    SELECT unnest(['saved', 'refitted']) AS model_name, unnest([idf, own_idf]) AS idf, labels, layers, weights
+    FROM {PRODUCTION_MODEL}, test_idf),
+outcomes AS (
+    SELECT model_name = 'refitted' AS refits_idf, refits_labels, count(*) AS n_examples,
+           avg((answer IS NOT DISTINCT FROM stars)::INT) AS accuracy
+    FROM (SELECT model_name, stars, unnest([false, true]) AS refits_labels,
+                 unnest([predicted_stars, own_labels[prediction + 1]]) AS answer
+          FROM {scored("test", "review_id", "variants")}, test_labels)
+    GROUP BY ALL)
+SELECT *, accuracy - first(accuracy) OVER (ORDER BY refits_idf, refits_labels) AS gap FROM outcomes
+"""
+
 WORST_MISSES = f"""
 SELECT product_category,
        (row_number() OVER (
@@ -120,7 +146,7 @@ WITH whole AS MATERIALIZED (
     SELECT review_id, words, prediction AS chosen, predicted_stars, confidence FROM {_SCORED_REVIEWS}),
 terms AS MATERIALIZED (
     SELECT review_id, term, bucket, count(*) AS n
-    FROM {token_buckets("whole", f"(SELECT len(idf) FROM {PRODUCTION_MODEL})")} GROUP BY ALL),
+    FROM {token_buckets("whole", _PRODUCTION_WIDTH)} GROUP BY ALL),
 removals AS MATERIALIZED (SELECT review_id, term AS removed, row_number() OVER () AS row_key FROM terms),
 remainders AS (
     SELECT 'production' AS model_name, row_key, bucket, sum(if(term = removed, 0, n)) AS tf

@@ -20,7 +20,7 @@ def stream_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and clean raw lines as they land, appending the kept reviews to a table."""
     data, job = Dataset(spark, data_dir), CleanedLines(spark, work_folder(spark, "cleaned"))
     job.start(replay(data.text_table("review_lines"), "line_id"), data.cleaner).awaitTermination()
-    return job.read()
+    return job.read().accepted
 
 
 def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

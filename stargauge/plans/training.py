@@ -101,6 +101,12 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.cross_validation(_folds(data), data.cleaner)
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on one to all five folds, to see whether more reviews would still raise test accuracy."""
+    data = Dataset(spark, data_dir)
+    return experiments.compare_training_sizes(_folds(data), data.staged_examples("test"), data.cleaner)
+
+
 def text_variant_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether keeping "not" or adding the title makes the classifier better."""
     data = Dataset(spark, data_dir)

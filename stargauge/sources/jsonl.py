@@ -39,18 +39,24 @@ def read_json(spark: SparkSession, location: str, schema: str | None = None) ->
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read text files as a line table; ``folder`` is the name of each file's parent folder.
+    """Read text files as a line table; ``folder`` is the name of each file's parent folder."""
+    text = spark.read.text(location, recursiveFileLookup=True)
+    return number_lines(_with_origin(text), n_files=len(text.inputFiles()))
+
+
+def watch_text(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
+    """A stream of the text files that land in a folder. :func:`number_lines` takes its batches."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _with_origin(reader.text(location, recursiveFileLookup=True))
+
+
+def number_lines(text: DataFrame, n_files: int) -> DataFrame:
+    """Make a line table of at most ``n_files`` whole files, straight from their scan.
 
     Large files are read in parallel splits. Each split numbers its own lines and adds the line
     counts of the splits before it, so only those counts are shuffled and no text is.
     """
-    text = spark.read.text(location, recursiveFileLookup=True)
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
+    lines = text.withColumn("position", F.monotonically_increasing_id())
     splits = lines.groupBy("file_name", "split_start").agg(
         F.max("position").alias("last_position"), F.count("*").alias("n_lines")
     )
@@ -62,7 +68,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         (F.sum("n_lines").over(in_file) - F.col("last_position")).alias("to_line_no"),
         (F.sum("n_lines").over(overall) - F.col("last_position")).alias("to_line_id"),
     )
-    most_splits = len(text.inputFiles()) + text.rdd.getNumPartitions()
+    most_splits = n_files + text.rdd.getNumPartitions()
     shifts = broadcast_if_small(shifts, most_splits, _MAX_BROADCAST_SPLITS)
     return lines.join(shifts, ["file_name", "split_start"]).select(
         (F.col("position") + F.col("to_line_id")).alias("line_id"),
@@ -95,3 +101,11 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Data
 def parse_records(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """The lines that are records, with the requested typed fields."""
     return parse_lines(lines, fields).where(F.col("kind") == RECORD).drop("kind")
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    )

@@ -9,31 +9,60 @@ from stargauge.jobs import ingest
 from stargauge.operators.cleaning import TextCleaner, cleaned_text
 from stargauge.operators.features import buckets_hit, hash_terms, idf_table, idf_weight
 from stargauge.operators.grouping import drop_copies
+from stargauge.sources.jsonl import number_lines, watch_text
 from stargauge.sources.versioned import VersionedFolder
 from stargauge.streaming.runner import StreamJob
 
+_CLEANED_COLUMNS = ("line_id", "folder", "review_id", "stars", "feat_review_body")
+_CLEANED_SCHEMA = """line_id bigint, file_name string, line_no bigint, reason string, line string,
+    folder string, review_id bigint, stars string, feat_review_body string, outcome string"""
+
+
+def _clean(lines: DataFrame, cleaner: TextCleaner) -> DataFrame:
+    return ingest.kept_or_quarantined(lines, cleaner).select(
+        *ingest.QUARANTINE_COLUMNS, "folder", "review_id", "stars", cleaned_text(), "outcome"
+    )
+
+
+def _outcomes(table: DataFrame) -> ingest.Outcomes:
+    return ingest.Outcomes(ingest.accepted(table).select(*_CLEANED_COLUMNS), ingest.quarantined_lines(table))
+
 
 class CleanedLines(StreamJob):
     """Parses and cleans incoming lines into one table of kept reviews and quarantined lines."""
 
-    SCHEMA = """line_id bigint, file_name string, line_no bigint, reason string, line string,
-        folder string, review_id bigint, stars string, feat_review_body string, outcome string"""
-
     def start(self, lines: DataFrame, cleaner: TextCleaner) -> StreamingQuery:
         """Follow a stream of line table rows."""
-        rows = ingest.kept_or_quarantined(lines, cleaner).select(
-            *ingest.QUARANTINE_COLUMNS, "folder", "review_id", "stars", cleaned_text(), "outcome"
-        )
-        return self._start_appending(rows, "outcome")
+        return self._start_appending(_clean(lines, cleaner), "outcome")
 
-    def read(self) -> DataFrame:
-        """The kept reviews so far."""
-        kept = ingest.accepted(self._read_appended(self.SCHEMA))
-        return kept.select("line_id", "folder", "review_id", "stars", "feat_review_body")
+    def read(self) -> ingest.Outcomes:
+        """The kept reviews and the bad lines so far."""
+        return _outcomes(self._read_appended(_CLEANED_SCHEMA))
+
+
+class CleanedFiles(StreamJob):
+    """Like :class:`CleanedLines`, for JSON Lines files whose lines have no numbers yet."""
+
+    # Each batch has this many line ids to itself.
+    _IDS_PER_BATCH = 1 << 38
+
+    def start(self, landing: str, cleaner: TextCleaner, files_per_batch: int = 1000) -> StreamingQuery:
+        """Follow a folder into which complete files are moved."""
+
+        def append(text: DataFrame, batch_no: int) -> None:
+            if batch_no not in self._batches().versions():
+                line_id = F.col("line_id") + batch_no * self._IDS_PER_BATCH
+                lines = number_lines(text, files_per_batch).withColumn("line_id", line_id)
+                self._batches().write(batch_no, _clean(lines, cleaner))
+
+        return self._start(watch_text(self.spark, landing, files_per_batch).writeStream.foreachBatch(append))
+
+    def read(self) -> ingest.Outcomes:
+        """The kept reviews and the bad lines so far."""
+        return _outcomes(self._batches().history())
 
-    def read_quarantine(self) -> DataFrame:
-        """The blank and malformed lines so far."""
-        return ingest.quarantined_lines(self._read_appended(self.SCHEMA))
+    def _batches(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.table_path, _CLEANED_SCHEMA)
 
 
 class LiveIdf(StreamJob):

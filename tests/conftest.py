@@ -11,6 +11,8 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark():
+    # The tests are many short jobs, which finish sooner without the JVM's optimising compiler.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     # A zone far from UTC, with daylight saving time, shows results that depend on the session.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Los_Angeles"}
     session = build_session("local[*]", settings)

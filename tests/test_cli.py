@@ -45,6 +45,12 @@ def test_tune_on_the_head_of_each_file(run, files, tmp_path, caplog):
     assert len(list(tmp_path.glob("trials/model_run/*/*/_SUCCESS"))) == 2
 
 
+def test_ingest_and_watch_set_the_same_lines_aside(run, files, tmp_path, caplog):
+    for command in ("ingest", "watch"):
+        assert run(command, "--input", files, "--output", tmp_path / command) == 0
+    assert caplog.text.count(", 3 bad lines") == 2
+
+
 def test_bad_input_fails_before_anything_is_written(run, files, tmp_path, caplog):
     source, output = ["--input", files / "test.json"], ["--output", tmp_path / "out"]
     assert run("score", "--model", tmp_path / "none", *source, *output) == 1

@@ -58,6 +58,7 @@ BATCH_QUERIES = [
     (scoring.evaluate_saved_models, scoring_sql.MODEL_RANKING),
     (scoring.compare_saved_models, scoring_sql.MODEL_COMPARISON),
     (scoring.accuracy_by_slice, scoring_sql.SLICE_ACCURACY),
+    (scoring.refit_accuracy_gap, scoring_sql.ACCURACY_AFTER_REFITS),
     (scoring.confident_errors, scoring_sql.WORST_MISSES),
     (scoring.product_rating_rollup, scoring_sql.PRODUCT_RATINGS),
     (scoring.explain_predictions, scoring_sql.STRONGEST_TERMS),

@@ -7,8 +7,9 @@ import pytest
 
 from stargauge.plans import streams, streams_sql
 from stargauge.plans.dataset import Dataset
+from stargauge.session import default_settings
 from stargauge.sources.tables import SCHEMAS
-from stargauge.streaming.ingest import CleanedLines, LiveIdf
+from stargauge.streaming.ingest import CleanedFiles, CleanedLines, LiveIdf
 from stargauge.streaming.learning import OnlineTraining
 from stargauge.streaming.runner import watch_folder
 from stargauge.streaming.scoring import DailyAccuracy, LateRatingMatches, ProductRatings, ScoredMessages
@@ -45,6 +46,13 @@ DELIVERIES = {
 }
 
 
+def forget_last_batch(location: str) -> None:
+    commits = Path(location, "checkpoint", "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 class Interrupted:
     """Feeds a job its two deliveries, and makes it go through the first one twice."""
 
@@ -69,12 +77,11 @@ class Interrupted:
             query = start()
             query.awaitTermination()
             if part == 0:
-                for record in Path(self.location, "checkpoint", "commits").iterdir():
-                    record.unlink()
+                forget_last_batch(self.location)
         assert [progress.batchId for progress in query.recentProgress] == [0, 1]
 
-    def assert_result(self, job, sql: str) -> None:
-        rows = job.read().toArrow()
+    def assert_result(self, result, sql: str) -> None:
+        rows = result.toArrow()
         assert rows.num_rows
         assert_same_table(rows, run_sql(sql, self.data_dir))
 
@@ -95,27 +102,52 @@ def setup(spark, tmp_path):
 def test_scoring_jobs_survive_a_stop(spark, setup, kind, sql):
     job = kind(spark, setup.location)
     setup.run(lambda: job.start(setup.stream("review_feed"), MODEL))
-    setup.assert_result(job, sql)
+    setup.assert_result(job.read(), sql)
 
 
 def test_ratings_match_across_a_stop_whichever_side_is_late(spark, setup):
     job = LateRatingMatches(spark, setup.location)
     setup.run(lambda: job.start(setup.stream("review_feed"), setup.stream("late_ratings"), MODEL))
-    setup.assert_result(job, streams_sql.LATE_RATING_MATCHES)
+    setup.assert_result(job.read(), streams_sql.LATE_RATING_MATCHES)
     assert job.read().count() == 3
 
 
 def test_idf_survives_a_stop(spark, setup):
     job, base = LiveIdf(spark, setup.location), Dataset(spark, setup.data_dir).examples("train")
     setup.run(lambda: job.start(setup.stream("review_feed"), base, MODEL.cleaner, 4096))
-    setup.assert_result(job, streams_sql.REFRESHED_IDF)
+    setup.assert_result(job.read(), streams_sql.REFRESHED_IDF)
 
 
 def test_cleaning_and_its_quarantine_survive_a_stop(spark, setup):
     job = CleanedLines(spark, setup.location)
     setup.run(lambda: job.start(setup.stream("review_lines"), MODEL.cleaner))
-    setup.assert_result(job, streams_sql.CLEANED_RECORDS)
-    assert sorted(row.line_no for row in job.read_quarantine().collect()) == [2, 5]
+    setup.assert_result(job.read().accepted, streams_sql.CLEANED_RECORDS)
+    assert sorted(row.line_no for row in job.read().quarantined.collect()) == [2, 5]
+
+
+def test_landed_files_are_numbered_and_cleaned_once(spark, tmp_path):
+    job, landing = CleanedFiles(spark, str(tmp_path / "job")), tmp_path / "landing" / "train"
+    landing.mkdir(parents=True)
+    for name in ("first.json", "second.json"):
+        (landing / name).write_text("\n".join(row["line"] for row in LINES))
+        with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+            job.start(str(landing.parent), MODEL.cleaner).awaitTermination()
+        forget_last_batch(job.location)
+    kept, bad = job.read().accepted.collect(), job.read().quarantined.collect()
+    assert [(row.folder, row.feat_review_body) for row in kept] == [("train", "good")] * 4
+    assert len({row.line_id for row in kept + bad}) == 8
+    places = sorted((Path(row.file_name).stem, row.line_no) for row in bad)
+    assert places == [("first", 2), ("first", 5), ("second", 2), ("second", 5)]
+
+
+def test_copies_of_one_message_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    copies = [message(1, 1, "good")] * 5000 + [message(2, 2, "bad")]
+    made_up.write_rows(tmp_path / "feed" / "0.parquet", "review_feed", copies)
+    job = ScoredMessages(spark, str(tmp_path / "job"))
+    query = job.start(watch_folder(spark, str(tmp_path / "feed"), SCHEMAS["review_feed"]), MODEL)
+    query.awaitTermination()
+    assert job.read().count() == 2
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
 
 
 def test_online_training_tests_before_it_learns_and_learns_each_message_once(spark, setup):

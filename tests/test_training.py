@@ -98,6 +98,12 @@ def test_cross_validation_of_one_text_has_no_accuracy(spark):
     assert Counter(row[1:] for row in rows) == {(3, 0, 1, None): 4, (0, 3, 0, None): 1}
 
 
+def test_learning_curve_grows_fold_by_fold_to_all_examples(spark, learnable_dir, train):
+    rows = sorted(training.learning_curve(spark, learnable_dir).collect())
+    assert [row.n_train for row in rows] == [sum(fold_of(row) < n for row in train) for n in range(1, 6)]
+    assert rows[-1].n_train == len(train) and rows[-1].test_accuracy > 0.9
+
+
 def test_text_variants_keep_different_rows(spark, learnable_dir, train, held_out):
     rows = training.text_variant_ablation(spark, learnable_dir).collect()
     extra = {row.variant: (row.n_train - len(train), row.n_test - len(held_out)) for row in rows}
