@@ -15,9 +15,11 @@ _AFTER_HAD = f"{_AFTER_HAS}|better"
 # Patterns and their expansions, applied in order: irregular forms first, then regular endings.
 _RULES = (
     (r"^(w)on't\b", "$1ill not"),
-    (r"^(can)'t\b", "$1 not"),
+    (r"^(can)(?:'t|not)\b", "$1 not"),
     (r"^(sha)n't\b", "$1ll not"),
-    (r"^(a)in't\b", "$1re not"),
+    (r"^(i) ain't\b", "$1 am not"),
+    (r"^(you|we|they) ain't\b", "$1 are not"),
+    (r"^ain't\b", "is not"),
     (r"^(let)'s\b", "$1 us"),
     (r"^(y)'all\b", "$1ou all"),
     (rf"^({_SUBJECTS})'s(?= (?:{_AFTER_HAS}))", "$1 has"),
@@ -31,8 +33,12 @@ _RULES = (
     (r"'ve\b", " have"),
 )
 
-# A word with inner apostrophes, and the next word if that decides its meaning.
-_CANDIDATE = rf"(?i)\b\p{{Alpha}}++(?:{_APOSTROPHE}\p{{Alpha}}++)++(?: (?:{_AFTER_HAD}))?\b"
+# A word with inner apostrophes, together with a neighbouring word if that decides its meaning.
+_CANDIDATE = (
+    r"(?i)\b(?:(?:i|you|we|they) (?=ain't))?"
+    r"(?:\p{Alpha}++(?:'\p{Alpha}++)++|cannot)"
+    rf"(?: (?:{_AFTER_HAD}))?\b"
+).replace("'", _APOSTROPHE)
 
 
 def expand_contractions(text: Column | str) -> Column:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 _ITEMS, _END, _ERROR = "__items", "__end", "__error"
 
+# No extensions to the standard, and no size limits that would pass a valid line off as malformed.
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
     "columnNameOfCorruptRecord": _ERROR,
 }
 

@@ -15,6 +15,7 @@ VERSION_SCHEMA = """review_id bigint, message_id bigint, product_id bigint, writ
 PRODUCT_TOTALS_SCHEMA = "product_id bigint, n_reviews bigint, n_negative bigint, star_sum bigint"
 
 MATCH_HOURS = 168
+MATCH_SALTS = 4
 MAX_NEGATIVE_STARS = 2
 
 _MAX_BROADCAST_IDS = 5_000_000
@@ -52,7 +53,7 @@ def with_best_rating(versions: DataFrame, late_ratings: DataFrame) -> DataFrame:
 
 
 def match_late_ratings(
-    messages: DataFrame, late_ratings: DataFrame, model: TextClassifier, salts: int = 4
+    messages: DataFrame, late_ratings: DataFrame, model: TextClassifier, salts: int = MATCH_SALTS
 ) -> DataFrame:
     """Pair each prediction with the ratings of its review that came within a week of its writing.
 

@@ -5,7 +5,7 @@ Terms are counted inside each task before any shuffle, so a frequent word is one
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.execution import once
@@ -14,17 +14,20 @@ from stargauge.functions.dates import utc_week_start
 from stargauge.functions.ratings import RATINGS, is_rating, star_value
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.features import (
+    AUTOMATIC,
     MIN_DOC_FREQ,
-    CorpusProfile,
     buckets_hit,
     hash_terms,
     with_term_bucket,
 )
 from stargauge.operators.grouping import top_per_group
+from stargauge.sources.storage import materialize
 
+# No token is empty. Added to every text, this term counts the texts in the same pass as the terms.
+_IN_EVERY_TEXT = ""
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 _SKETCH_BITS = 15
-# Percentiles are off by at most this fraction's reciprocal in rank.
+# A percentile is off by at most one row in this many.
 _PERCENTILE_ACCURACY = 10_000
 
 
@@ -82,9 +85,19 @@ def length_percentiles(pool: DataFrame, percentiles: Sequence[int]) -> DataFrame
     )
 
 
-def top_terms_per_bucket(rows: DataFrame, width: int, k: int) -> DataFrame:
-    """The ``k`` most frequent terms of each used bucket, with their share of it."""
-    terms = with_term_bucket(term_counts(rows), width).withColumn("bucket", once(F.col("bucket")))
+def top_terms_per_bucket(rows: DataFrame, k: int, width: int = AUTOMATIC) -> DataFrame:
+    """The ``k`` most frequent terms of each used bucket, with their share of it.
+
+    Each term carries the length of its longest text, so one pass yields the automatic width too.
+    """
+    vocabulary = materialize(
+        rows.withColumn("length", F.size("words"))
+        .select("length", F.explode("words").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n_occurrences"), F.max("length").alias("longest"))
+    )
+    width = width or vocabulary.agg(F.zeroifnull(F.max("longest"))).first()[0]
+    terms = with_term_bucket(vocabulary, width).withColumn("bucket", once(F.col("bucket")))
     buckets = terms.groupBy("bucket").agg(
         F.sum("n_occurrences").alias("n_in_bucket"), F.count("*").alias("n_terms")
     )
@@ -147,19 +160,22 @@ def _buckets_at(rows: DataFrame, widths: Sequence[int], carried: Column | str) -
 def indicative_terms(examples: DataFrame, k: int, min_examples: int = MIN_DOC_FREQ) -> DataFrame:
     """Per rating, the ``k`` terms that go with it most strongly, by chi-square.
 
-    Takes two passes over ``examples``. Values that agree to four decimals rank by term.
+    Values that agree to four decimals rank by term.
     """
-    profile = CorpusProfile.of(examples)
-    per_term = (
-        examples.select("stars", F.explode(F.array_distinct("words")).alias("term"))
+    per_rating = F.array(*(F.count_if(F.col("stars") == stars) for stars in RATINGS))
+    per_term = materialize(
+        examples.select("stars", F.explode(_present_terms()).alias("term"))
         .groupBy("term")
-        .agg(
-            F.count("*").alias("n_with_term"),
-            F.array(*(_rating_counts(stars, profile) for stars in RATINGS)).alias("ratings"),
-        )
+        .agg(F.count("*").alias("n_with_term"), per_rating.alias("n_with_rating"))
         .where(F.col("n_with_term") >= min_examples)
     )
-    n = profile.n_rows
+    totals = per_term.where(F.col("term") == _IN_EVERY_TEXT).first()
+    n, n_of_rating = (totals.n_with_term, totals.n_with_rating) if totals else (0, [])
+    ratings = F.arrays_zip(
+        F.lit(list(RATINGS)).alias("stars"),
+        "n_with_rating",
+        F.lit(n_of_rating).cast("array<bigint>").alias("n_of_rating"),
+    )
     # Products of counts pass 64 bits on a large corpus, and the sign of this one must be exact.
     excess = (
         F.col("n_with_rating").cast("decimal(19)") * n
@@ -168,7 +184,7 @@ def indicative_terms(examples: DataFrame, k: int, min_examples: int = MIN_DOC_FR
     with_term, of_rating = F.col("n_with_term").cast("double"), F.col("n_of_rating").cast("double")
     margins = with_term * (n - with_term) * of_rating * (n - of_rating)
     pairs = (
-        per_term.select("term", "n_with_term", F.inline("ratings"))
+        per_term.select("term", "n_with_term", F.inline(ratings))
         .where(excess > 0)
         .withColumn("chi_square", n * excess * excess / margins)
     )
@@ -176,36 +192,43 @@ def indicative_terms(examples: DataFrame, k: int, min_examples: int = MIN_DOC_FR
     return ranked.select("stars", "rank_no", "term", "n_with_rating", "n_with_term", "chi_square")
 
 
-def _rating_counts(stars: str, profile: CorpusProfile) -> Column:
-    return F.struct(
-        F.lit(stars).alias("stars"),
-        F.count_if(F.col("stars") == stars).alias("n_with_rating"),
-        F.lit(profile.class_counts.get(stars, 0)).cast("bigint").alias("n_of_rating"),
-    )
-
-
 def rating_by_stop_word(reviews: DataFrame, cleaner: TextCleaner) -> DataFrame:
     """The mean rating of reviews with and without each stop word, even if cleaning empties them."""
-    rated = reviews.where(cleaner.in_language() & is_rating() & F.col(cleaner.text_col).isNotNull())
-    n_rated, all_stars = rated.agg(F.count("*"), F.sum(star_value())).first()
-    found = rated.select(
-        star_value().alias("stars"), text.split_words(cleaner.source_text()).alias("words")
-    ).select("stars", once(text.only_stop_words("words", cleaner.stop_words)).alias("words"))
     # A review's distinct words lead its full list, and count the review once each.
-    listed = found.withColumn("distinct", F.array_distinct("words")).select(
-        "stars",
-        F.size("distinct").alias("n_distinct"),
-        F.posexplode(F.concat("distinct", "words")).alias("position", "word"),
-    )
-    leads = F.col("position") < F.col("n_distinct")
-    n_reviews, stars = F.count_if(leads), F.sum(F.when(leads, F.col("stars")))
-    return listed.groupBy("word").agg(
-        F.count_if(~leads).alias("n_occurrences"),
-        n_reviews.alias("n_reviews"),
-        (stars / n_reviews).alias("mean_stars_with"),
-        F.try_divide((all_stars or 0) - stars, n_rated - n_reviews).alias("mean_stars_without"),
+    leads = F.col("position") < F.col("n_present")
+    per_word = (
+        reviews.where(cleaner.in_language() & is_rating() & F.col(cleaner.text_col).isNotNull())
+        .select(star_value().alias("stars"), text.split_words(cleaner.source_text()).alias("words"))
+        .withColumn("words", once(text.only_stop_words("words", cleaner.stop_words)))
+        .withColumn("present", _present_terms())
+        .withColumn("n_present", F.size("present"))
+        .select("stars", "n_present", F.posexplode(F.concat("present", "words")).alias("position", "word"))
+        .groupBy("word")
+        .agg(
+            F.count_if(~leads).alias("n_occurrences"),
+            F.count_if(leads).alias("n_reviews"),
+            F.sum(F.when(leads, F.col("stars"))).alias("star_sum"),
+        )
     )
 
+    def of_other_reviews(name: str) -> Column:
+        """The window holds one row per stop word at most."""
+        total = F.max(F.when(F.col("word") == _IN_EVERY_TEXT, F.col(name))).over(Window.partitionBy())
+        return total - F.col(name)
+
+    mean_without = F.try_divide(of_other_reviews("star_sum"), of_other_reviews("n_reviews"))
+    return per_word.select(
+        "word",
+        "n_occurrences",
+        "n_reviews",
+        (F.col("star_sum") / F.col("n_reviews")).alias("mean_stars_with"),
+        mean_without.alias("mean_stars_without"),
+    ).where(F.col("word") != _IN_EVERY_TEXT)
+
+
+def _present_terms() -> Column:
+    return F.array_append(F.array_distinct("words"), _IN_EVERY_TEXT)
+
 
 def unseen_terms_by_week(messages: DataFrame, examples: DataFrame) -> DataFrame:
     """Per week, how many tokens of the messages occur in none of the examples.

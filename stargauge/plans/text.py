@@ -65,10 +65,10 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_contractions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out the contractions in every English training review."""
-    english = Dataset(spark, data_dir).reviews("train").where(TextCleaner().in_language())
+    """Spell out the English contractions in every training review, ahead of any filter."""
+    reviews = Dataset(spark, data_dir).reviews("train")
     expanded = contractions.expand_contractions("review_body").alias("expanded_body")
-    return english.select("review_id", "review_body", expanded).withColumn(
+    return reviews.select("review_id", "language", "review_body", expanded).withColumn(
         "changed", ~F.col("expanded_body").eqNullSafe(F.col("review_body"))
     )
 

@@ -79,8 +79,10 @@ def tune_validate_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def adaptive_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run eight random trials and two waves of four that earlier ones steer, then test the best."""
     data, output = Dataset(spark, data_dir), work_folder(spark, "tuning")
-    strategy = partial(tune.LayerSearch.run_adaptive, n_trials=16, n_random=8, wave_size=4)
-    return tune.tune_and_refit(_folds(data), data.examples("test"), data.cleaner, output, strategy)
+    n_trials, n_random = 16, 8
+    strategy = partial(tune.LayerSearch.run_adaptive, n_trials=n_trials, n_random=n_random, wave_size=4)
+    fits = tune.tune_and_refit(_folds(data), data.examples("test"), data.cleaner, output, strategy)
+    return fits.withColumn("steered", F.col("fit_no").between(n_random, n_trials - 1))
 
 
 def train_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,12 @@ def hash_collision_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the three most frequent words behind each feature at the automatic width."""
-    examples = Dataset(spark, data_dir).staged_examples("train")
-    return vocabulary.top_terms_per_bucket(examples, CorpusProfile.of(examples).longest, k=3)
+    return vocabulary.top_terms_per_bucket(Dataset(spark, data_dir).examples("train"), k=3)
 
 
 def rating_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the twenty words that point most strongly to each rating."""
-    return vocabulary.indicative_terms(Dataset(spark, data_dir).staged_examples("train"), k=20)
+    return vocabulary.indicative_terms(Dataset(spark, data_dir).examples("train"), k=20)
 
 
 def stop_word_signal(spark: SparkSession, data_dir: str) -> DataFrame:

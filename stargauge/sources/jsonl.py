@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stargauge.execution import broadcast_if_small, once
 from stargauge.functions import json_objects
+from stargauge.sources.storage import file_stream
 
 # The declared schema of a review record. Ratings are text, so that 4 and "4" agree.
 RECORD_TYPES = {
@@ -46,8 +47,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def watch_text(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
     """A stream of the text files that land in a folder. :func:`number_lines` takes its batches."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(location, recursiveFileLookup=True))
+    return _with_origin(file_stream(spark, files_per_batch).text(location, recursiveFileLookup=True))
 
 
 def number_lines(text: DataFrame, n_files: int) -> DataFrame:

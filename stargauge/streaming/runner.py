@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stargauge.operators.splits import cut_into_batches
 from stargauge.session import default_settings
-from stargauge.sources.storage import is_local, list_paths, work_folder
+from stargauge.sources.storage import file_stream, is_local, list_paths, work_folder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -62,8 +62,7 @@ def watch_folder(
     spark: SparkSession, location: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A stream of the Parquet files that land in a folder, oldest first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(location)
 
 
 def replay(rows: DataFrame, order: str, n_batches: int = 3) -> DataFrame:

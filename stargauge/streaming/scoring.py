@@ -67,10 +67,14 @@ class LateRatingMatches(StreamJob):
         predicted_stars string, is_correct boolean"""
 
     def start(
-        self, messages: DataFrame, late_ratings: DataFrame, model: TextClassifier
+        self,
+        messages: DataFrame,
+        late_ratings: DataFrame,
+        model: TextClassifier,
+        salts: int = feed.MATCH_SALTS,
     ) -> StreamingQuery:
-        """Follow the feed and the stream of ratings."""
-        return self._start_appending(feed.match_late_ratings(messages, late_ratings, model))
+        """Follow the feed and the stream of ratings. ``salts`` must stay the same across starts."""
+        return self._start_appending(feed.match_late_ratings(messages, late_ratings, model, salts))
 
     def read(self) -> DataFrame:
         """The pairs so far."""

@@ -33,6 +33,8 @@ CONTRACTION_CASES = {
     "Won’t fit; DON'T BUY\nCAN’T": "Will not fit; DO NOT BUY\nCAN NOT",
     "It's fine, it's been fine, that's gotten old": "It is fine, it has been fine, that has gotten old",
     "I'd call, you'd better go, it's better": "I would call, you had better go, it is better",
+    "I ain't, we ain’t, it ain't; I Cannot": "I am not, we are not, it is not; I Can not",
+    "l'eau d'été, geht's": "l'eau d'été, geht's",
     "it's gothic": "it is gothic",
     "I'm sure they're here and we'll see": "I am sure they are here and we will see",
     "Let's say y'all shouldn't've": "Let us say you all should not have",
@@ -102,7 +104,7 @@ def test_cleaner_can_expand_contractions_first(spark):
 
 def test_expansion_query_changes_only_texts_with_contractions(spark, learnable, learnable_dir):
     rows = text.expand_contractions(spark, learnable_dir).collect()
-    assert len(rows) == sum(row["language"] == "en" for row in learnable["reviews_train"])
+    assert len(rows) == len(learnable["reviews_train"])
     for row in rows:
         assert row.expanded_body == (row.review_body and row.review_body.replace("isn't", "is not"))
         assert row.changed == (row.expanded_body != row.review_body)

@@ -4,6 +4,7 @@ import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from stargauge.errors import BadLineError
 from stargauge.jobs.ingest import ingest_lines
@@ -62,6 +63,14 @@ def test_fields_are_typed_and_a_wrong_type_keeps_the_row(spark):
     assert list(map(tuple, rows)) == [("4", -(2**63), " 🙂 "), ("4", None, None), (None, None, "12")]
 
 
+def test_size_does_not_make_a_record_malformed(spark):
+    length = 21_000_000
+    opening = '{"deep": ' + "[" * 2000 + "]" * 2000 + ', "long": ' + "7" * 2000 + ', "review_body": "'
+    line = F.concat(F.lit(opening), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"}'))
+    records = parse_records(spark.range(length, length + 1).select(line.alias("line")), ["review_body"])
+    assert records.select(F.length("review_body")).collect() == [(length,)]
+
+
 def test_json_types_follow_the_spelling(spark):
     members = {
         "1" + "0" * 40: "integer",

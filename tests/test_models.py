@@ -1,8 +1,11 @@
 import json
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from stargauge.errors import ModelError
 from stargauge.jobs.ingest import accepted, quarantined
@@ -35,6 +38,12 @@ def test_scores_agree_with_spark_ml_and_brute_force(spark, layers):
         assert (row.predicted_stars, row.confidence) == (other.predicted_stars, max(row.probability))
 
 
+def test_a_network_unpickles_where_the_library_is_not_installed(tmp_path):
+    script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'stargauge' not in sys.modules"
+    shipped = cloudpickle.dumps(made_up.classifier().network)
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_ties_go_to_the_first_class_and_an_unnamed_class_to_null(spark):
     reviews = made_up.table(spark, "reviews_train", [made_up.review(1, "good")])
     flat = made_up.classifier((1, 5)).with_weights(np.zeros(10))

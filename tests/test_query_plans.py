@@ -5,6 +5,8 @@ import re
 import pytest
 
 from stargauge.plans import results, scoring, searches, text, vocabulary
+from stargauge.session import default_settings
+from tests import made_up
 
 
 @pytest.fixture
@@ -53,3 +55,19 @@ def test_running_totals_scan_once_and_never_put_a_whole_run_in_one_window(plan_o
     plan = plan_of(query)
     assert plan.count("FileScan") == 1
     assert all("block" in line for line in plan.splitlines() if " Window " in line)
+
+
+def test_a_hot_run_is_split_when_run_names_are_too_many_to_broadcast(spark, tmp_path, capsys):
+    entries = [made_up.entry(k, max(k - 4000, 0), k, "running") for k in range(6000)]
+    folder = made_up.write_tables(tmp_path, trial_log=entries, search_runs=[{"run_id": 0, "run_name": "hot"}])
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with default_settings(spark, scaled_down):
+        history = searches.trial_history(spark, folder)
+        assert sum(row.run_name == "hot" for row in history.collect()) == 4001
+    history.explain()
+    assert "skew=true" in capsys.readouterr().out

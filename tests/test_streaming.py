@@ -1,5 +1,6 @@
 """Each job is stopped after writing a batch but before recording it, and then started again."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -128,8 +129,10 @@ def test_cleaning_and_its_quarantine_survive_a_stop(spark, setup):
 def test_landed_files_are_numbered_and_cleaned_once(spark, tmp_path):
     job, landing = CleanedFiles(spark, str(tmp_path / "job")), tmp_path / "landing" / "train"
     landing.mkdir(parents=True)
-    for name in ("first.json", "second.json"):
+    # The second file lands later, but bears a date of years before.
+    for name, modified in (("first.json", 1.7e9), ("second.json", 1.0e9)):
         (landing / name).write_text("\n".join(row["line"] for row in LINES))
+        os.utime(landing / name, (modified, modified))
         with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
             job.start(str(landing.parent), MODEL.cleaner).awaitTermination()
         forget_last_batch(job.location)

@@ -93,3 +93,6 @@ def test_validation_winner_is_refitted_and_tested(spark, learnable, learnable_di
     assert sizes([final]) == sizes([max(trials, key=lambda row: row.accuracy)])
     assert (final.fit_no, final.n_scored) == (n_trials, len(brute_force.examples(learnable["reviews_test"])))
     assert final.accuracy > 0.9
+    steered = [row for row in trials if row.asDict().get("steered")]
+    assert len(steered) == (8 if query is training.adaptive_search else 0)
+    assert all(sizes(trials).count(pair) == 1 for pair in sizes(steered))
