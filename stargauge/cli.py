@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -68,9 +69,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one spark-submit sets")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser):
-        about = command.__doc__
-        subparser = commands.add_parser(name, parents=parents, help=about, description=about)
+    def add(name: str, command: Command, *parents: argparse.ArgumentParser, epilog: str | None = None):
+        subparser = commands.add_parser(
+            name,
+            parents=parents,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         return subparser
 
@@ -104,13 +111,21 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("score", _score, source, target)
     command.add_argument("--model", required=True, help="model folder, or Parquet table of models")
     command.add_argument("--model-name", default=DEFAULT_NAME)
-    command = add("query", _query)
+    command = add("query", _query, epilog=_query_guide())
     command.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
     command.add_argument("--data", required=True, help="folder with the Parquet tables")
     command.add_argument("--output", help="folder to publish into; by default, show the first rows")
     return parser
 
 
+def _query_guide() -> str:
+    entries = (
+        f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}"
+        for name, query in ready_made_queries().items()
+    )
+    return "\n\n".join(["queries:", *entries])
+
+
 def _split_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--train", required=True, help="JSON Lines of the training split")

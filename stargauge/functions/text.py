@@ -22,6 +22,10 @@ ENGLISH_STOP_WORDS = frozenset(
     """.split()
 )
 
+# Java tests listed characters with one table lookup, several times faster than it tests ranges.
+_OTHER_CHARACTER = f"[^{ascii_letters} ]"
+_PHRASE = f"[{ascii_letters}][{ascii_letters} ]*"
+
 
 def join_title_and_body(title: Column | str, body: Column | str) -> Column:
     """Title, a space, then the body. A null part is skipped together with the space."""
@@ -35,8 +39,7 @@ def expand_negation(text: Column | str) -> Column:
 
 def letters_only(text: Column | str) -> Column:
     """Turn every code point other than A-Z and a-z into one space."""
-    # Java tests listed characters with one table lookup, several times faster than it tests ranges.
-    return F.regexp_replace(text, f"[^{ascii_letters} ]", " ")
+    return F.regexp_replace(text, _OTHER_CHARACTER, " ")
 
 
 def collapse_whitespace(text: Column | str) -> Column:
@@ -45,11 +48,13 @@ def collapse_whitespace(text: Column | str) -> Column:
 
 
 def split_words(text: Column | str) -> Column:
-    """Lower-case words of raw text, with stop words and with an empty string per extra gap.
+    """Lower-case words of raw text, with stop words and with some empty strings. Never null.
 
     Letters are picked before lower-casing, because a few non-ASCII letters lower-case into ASCII.
+    They are picked a phrase at a time, which takes far fewer matches than a word at a time.
     """
-    return F.split(F.lower(letters_only(expand_negation(text))), " ")
+    phrases = F.regexp_extract_all(expand_negation(text), F.lit(_PHRASE), 0)
+    return F.split(F.lower(F.concat_ws(" ", phrases)), " ")
 
 
 def drop_stop_words(column: str, stop_words: Iterable[str]) -> Column:

@@ -110,7 +110,7 @@ def clean_with_cache(
     when ``read_cache`` is unset or no complete cache exists. The cache is then replaced.
     """
     cache = VersionedFolder(spark, location)
-    hit = read_cache and bool(cache.versions())
+    hit = read_cache and cache.latest() is not None
     if hit:
         cleaned = cache.current()
     else:

@@ -79,7 +79,7 @@ def clean_pool(
     With ``read_cache``, a complete pool that is already there is used and the lines stay unread.
     """
     folder = VersionedFolder(train_lines.sparkSession, location, _POOL_SCHEMA)
-    if read_cache and folder.versions():
+    if read_cache and folder.latest():
         table = folder.current()
     else:
         lines = stack_splits(train=train_lines, test=test_lines).drop("folder")

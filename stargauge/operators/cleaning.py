@@ -88,7 +88,7 @@ class TextCleaner:
 
     def with_words(self, rows: DataFrame) -> DataFrame:
         """Add ``words`` to every row: its tokens, or an empty array if the row is not kept."""
-        source = F.coalesce(F.when(self.in_language(), self.source_text()), F.lit(""))
+        source = F.when(self.in_language(), self.source_text())
         return rows.withColumn("words", text.split_words(source)).withColumn(
             "words", once(text.drop_stop_words("words", self.stop_words))
         )

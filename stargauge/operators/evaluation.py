@@ -119,8 +119,12 @@ def accuracy_after_refits(examples: DataFrame, model: TextClassifier) -> DataFra
         for idf in (False, True)
         for labels in (False, True)
     ]
-    scored = with_scores(examples, [model, replace(model, idf=own.idf)])
-    return scored.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return (
+        with_scores(examples, [model, replace(model, idf=own.idf)])
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .where(F.col("n_examples") > 0)
+    )
 
 
 def accuracy_per_slice(examples: DataFrame, model: TextClassifier) -> DataFrame:

@@ -31,7 +31,10 @@ _ROW_GROUP_BYTES = 128 << 20
 
 
 def auto_feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the width that the longest training example sets, and each network's size at it."""
+    """Find the width that the longest training example sets, and each network's size at it.
+
+    One row per network preset. A preset is not ``usable`` if the width leaves one of its layers empty.
+    """
     width = CorpusProfile.of(Dataset(spark, data_dir).examples("train")).longest
     shapes = {name: preset(width) for name, preset in NETWORK_PRESETS.items()}
     rows = [
@@ -49,12 +52,18 @@ def auto_feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each rating its label, by its frequency among the training examples."""
+    """Give each rating its label, by its frequency among the training examples.
+
+    The commonest rating gets label 0. Networks number their outputs in this order.
+    """
     return labels.label_index(Dataset(spark, data_dir).examples("train"))
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the kept test reviews with the training label order, and flag what it cannot."""
+    """Encode the kept test reviews with the training label order, and flag what it cannot.
+
+    ``status`` is ``missing`` for a null rating and ``unseen`` for one that no training example has.
+    """
     data = Dataset(spark, data_dir)
     order = CorpusProfile.of(data.examples("train")).labels
     encoded = labels.encode_labels(data.cleaner.tokenize(data.reviews("test")), order)
@@ -62,13 +71,19 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_order_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether indexing the splits separately gives a rating two different labels."""
+    """Show whether indexing the splits separately gives a rating two different labels.
+
+    One row per rating. Where ``agrees`` is false, accuracy measured on label indexes is wrong.
+    """
     data = Dataset(spark, data_dir)
     return labels.compare_label_orders(data.cleaner.examples(data.pool()))
 
 
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each training example's tokens per hash bucket, at the automatic width."""
+    """Count each training example's tokens per hash bucket, at the automatic width.
+
+    One row per example and bucket that it hits. Terms that collide add up.
+    """
     examples = Dataset(spark, data_dir).staged_examples("train", "review_id")
     width = CorpusProfile.of(examples).longest
     cells = vector_cells(hash_terms(examples, width), "review_id", tf="tf")
@@ -76,7 +91,10 @@ def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn every bucket's document frequency and idf, at the automatic and at a fixed width."""
+    """Learn every bucket's document frequency and idf, at the automatic and at a fixed width.
+
+    One row per bucket of each fit, unused ones too. A ``requested_width`` of 0 is the automatic one.
+    """
     examples = Dataset(spark, data_dir).staged_examples("train")
     profile = CorpusProfile.of(examples)
     fits = (
@@ -89,13 +107,19 @@ def idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idf_refit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each bucket's weight moves if idf is fitted on the test split or on both."""
+    """Show how each bucket's weight moves if idf is fitted on the test split or on both.
+
+    One row per bucket. It is ``lost`` if training gives it a weight and the test split mutes it.
+    """
     data = Dataset(spark, data_dir)
     return compare_idf(stage_examples(data.pool(), data.cleaner, "model_set"))
 
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectorise the kept test reviews with the training split's width and idf."""
+    """Vectorise the kept test reviews with the training split's width and idf.
+
+    One row per review and bucket that it hits. No test review affects another's features.
+    """
     data = Dataset(spark, data_dir)
     space = FeatureSpace.fit(data.staged_examples("train"))
     vectors = space.vectorize(data.cleaner.tokenize(data.reviews("test")))
@@ -104,7 +128,10 @@ def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vectorize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and vectorise the unlabelled English documents, and list their non-zero features."""
+    """Clean and vectorise the unlabelled English documents, and list their non-zero features.
+
+    This is the review vectoriser on another corpus: other column names, long texts and no labels.
+    """
     cleaner = replace(Dataset(spark, data_dir).cleaner, text_col="text", language_col="lang")
     documents = read_text_table(spark, data_dir, "documents", _ROW_GROUP_BYTES)
     kept = materialize(cleaner.tokenize(documents).select("doc_id", "words"))
@@ -114,7 +141,10 @@ def vectorize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn both raw splits into labelled features, each with its own label order and idf."""
+    """Turn both raw splits into labelled features, each with its own label order and idf.
+
+    One row per example and bucket that it hits. Both splits have the training split's automatic width.
+    """
     data = Dataset(spark, data_dir)
     location = work_folder(spark, "cleaned")
     pool = clean_pool(data.lines("train"), data.lines("test"), data.cleaner, location)

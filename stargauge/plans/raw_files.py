@@ -11,23 +11,38 @@ HEAD_RECORDS = 1000
 
 
 def jsonl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all records into a typed Parquet table, set bad lines aside, and read it back."""
+    """Load all records into a typed Parquet table, set bad lines aside, and read it back.
+
+    One row per line that is exactly one standard JSON object. Missing keys are null, and a numeric
+    rating becomes text.
+    """
     lines = read_text_table(spark, data_dir, "review_lines")
     return ingest_lines(lines, work_folder(spark, "records")).accepted
 
 
 def jsonl_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each file whether it would load strictly, and how many records cannot train."""
+    """Tell for each file whether it would load strictly, and how many records cannot train.
+
+    One row per file. ``n_incomplete`` counts records without a body, language or rating, and
+    ``n_bad_stars`` those whose rating is there but invalid.
+    """
     return check_files(read_text_table(spark, data_dir, "review_lines"))
 
 
 def jsonl_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the keys and JSON types that occur in each split."""
+    """Count the keys and JSON types that occur in each split.
+
+    One row per folder, top-level key and type. ``n_missing`` counts the folder's records that lack the
+    key, which shows drift in the export format.
+    """
     return profile_schema(read_text_table(spark, data_dir, "review_lines"))
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the first thousand records of every file, for a quick trial run."""
+    """Take the first thousand records of every file, for a quick trial run.
+
+    Bad lines take up no place, and nothing else is filtered. ``record_no`` is the place in the file.
+    """
     fields = ["review_id", "stars", "language", "review_body"]
     head = first_records(read_table(spark, data_dir, "review_lines"), HEAD_RECORDS, fields)
     return head.select("line_id", "file_name", "record_no", *fields)

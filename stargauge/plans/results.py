@@ -11,49 +11,79 @@ TARGET_PERCENTS = (60, 70, 80, 90)
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's accuracy, beside that of always guessing the commonest class."""
+    """Give each run's accuracy, beside that of always guessing the commonest class.
+
+    Only rows whose prediction and label are both class indexes count as scored.
+    """
     return results.accuracy_per_run(read_table(spark, data_dir, "past_results"))
 
 
 def probability_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the results with typed probabilities, and return every row with its verdict."""
+    """Rewrite the results with typed probabilities, and return every row with its verdict.
+
+    Defects are ``bad_text``, ``bad_sum`` and ``bad_class``. Other queries on probabilities use the
+    ``ok`` rows only.
+    """
     past = read_table(spark, data_dir, "past_results")
     written = convert_results(past, work_folder(spark, "results"))
     return written.accepted.unionByName(written.quarantined.drop("probability"))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each run how often each class is taken for each other."""
+    """Count for each run how often each class is taken for each other.
+
+    25 rows per run. ``share_of_label`` is a cell's share of the rows with its true label.
+    """
     return results.confusion_cells(read_table(spark, data_dir, "past_results"))
 
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's precision, recall and F1 per class, with macro and weighted F1."""
+    """Give each run's precision, recall and F1 per class, with macro and weighted F1.
+
+    Five rows per run. A measure that would divide by zero is 0.
+    """
     return results.metrics_per_class(read_table(spark, data_dir, "past_results"))
 
 
 def probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's log loss, Brier score and top-two accuracy."""
+    """Give each run's log loss, Brier score and top-two accuracy.
+
+    Unlike accuracy, the first two also punish a run for being sure and wrong.
+    """
     return results.scoring_rules(_usable(spark, data_dir))
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each run's confidence with how often it is right, in ten bins."""
+    """Compare each run's confidence with how often it is right, in ten bins.
+
+    ``calibration_error`` is the run's mean distance between the two, weighted by the rows in each bin.
+    """
     return calibration.reliability_bins(_usable(spark, data_dir))
 
 
 def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact area under the ROC curve for each run and class."""
+    """Give the exact area under the ROC curve for each run and class.
+
+    Each class stands against the rest. The area is null if a run lacks the class or has nothing else.
+    """
     return calibration.one_against_rest_auc(_usable(spark, data_dir))
 
 
 def confidence_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the confidence from which on each run reaches a target accuracy, and its coverage."""
+    """Find the confidence from which on each run reaches a target accuracy, and its coverage.
+
+    Predictions from ``threshold`` on can be accepted unseen. It is null if no threshold reaches the
+    target.
+    """
     return calibration.accuracy_thresholds(_usable(spark, data_dir), TARGET_PERCENTS)
 
 
 def temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit for each run the temperature that best corrects its over- or underconfidence."""
+    """Fit for each run the temperature that best corrects its over- or underconfidence.
+
+    Above 1, the run was too sure of itself. The losses are the log loss before and after the
+    correction.
+    """
     return calibration.fit_temperatures(_usable(spark, data_dir))
 
 

@@ -18,13 +18,20 @@ SAMPLE_SIZE = 2000
 
 
 def saved_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each saved model a verdict: sound, or its first defect."""
+    """Give each saved model a verdict: sound, or its first defect.
+
+    Defects are ``bad_layers``, ``width_mismatch``, ``bad_labels``, ``weight_count`` and ``not_finite``.
+    """
     checked = check_models(Dataset(spark, data_dir).table("saved_models"))
     return checked.select("model_name", "verdict", "feature_width", "n_weights", "expected_weights")
 
 
 def mlp_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the kept test reviews with the production model: one row per review and class."""
+    """Score the kept test reviews with the production model: one row per review and class.
+
+    ``raw_score`` is the network's output before the softmax, and ``is_predicted`` marks the likeliest
+    class.
+    """
     data = Dataset(spark, data_dir)
     model, class_no = data.model(), F.col("class_no")
     per_class = model.predict(data.reviews("test")).select(
@@ -49,7 +56,10 @@ def score_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the production model in Spark ML's own format, and score the test reviews with that."""
+    """Save the production model in Spark ML's own format, and score the test reviews with that.
+
+    This is the form to hand to tools that serve Spark ML models. ``probability`` is in label order.
+    """
     data, location = Dataset(spark, data_dir), work_folder(spark, "model")
     to_spark_ml(spark, data.model()).save(location)
     scored = PipelineModel.load(location).transform(data.reviews("test"))
@@ -58,39 +68,59 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_score_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all raw files with the production model, write the result file and read it back."""
+    """Score all raw files with the production model, write the result file and read it back.
+
+    One row per kept record. ``label`` and ``prediction`` are positions in the model's label order, and
+    ``probability`` is text in the same order.
+    """
     data = Dataset(spark, data_dir)
     output = work_folder(spark, "scored")
     return score_lines(data.text_table("review_lines"), data.model(), output).accepted.drop("stars")
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every sound saved model and mark the best."""
+    """Test every sound saved model and mark the best.
+
+    One row per model, each with its own width, idf and label order. ``mean_abs_error`` is in stars.
+    """
     data = Dataset(spark, data_dir)
     models = sound_models(data.table("saved_models"), data.cleaner)
     return evaluation.rank_models(data.examples("test"), models)
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per category where the candidate model beats the production model, and the reverse."""
+    """Count per category where the candidate model beats the production model, and the reverse.
+
+    A ``mcnemar`` above 3.84 means that the difference is significant at the 5% level.
+    """
     data = Dataset(spark, data_dir)
     return evaluation.compare_models(data.examples("test"), data.model(), data.model("candidate"))
 
 
 def accuracy_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the production model's test accuracy down by category, rating, length and negation."""
+    """Break the production model's test accuracy down by category, rating, length and negation.
+
+    One row per ``dimension`` and ``slice``. The slices of each dimension add up to the row ``all``.
+    """
     data = Dataset(spark, data_dir)
     return evaluation.accuracy_per_slice(data.examples("test"), data.model())
 
 
 def refit_accuracy_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how refitting idf or labels on the test split distorts the production model's accuracy."""
+    """Show how refitting idf or labels on the test split distorts the production model's accuracy.
+
+    One row for each of the four combinations. ``gap`` is the distance from the accuracy without a
+    refit.
+    """
     data = Dataset(spark, data_dir)
     return evaluation.accuracy_after_refits(data.staged_examples("test"), data.model())
 
 
 def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List per category the ten most confident predictions that miss by two stars or more."""
+    """List per category the ten most confident predictions that miss by two stars or more.
+
+    The raw text is included, so that one can tell a wrong rating from a weakness of the model.
+    """
     data = Dataset(spark, data_dir)
     return evaluation.worst_misses(data.examples("test"), data.model(), k=10).select(
         "product_category",
@@ -104,25 +134,38 @@ def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the production model's test accuracy from a repeatable random sample."""
+    """Estimate the production model's test accuracy from a repeatable random sample.
+
+    One row. 2,000 examples are scored, which puts the standard error near one percentage point.
+    """
     data = Dataset(spark, data_dir)
     return evaluation.estimate_accuracy(data.examples("test"), data.model(), SAMPLE_SIZE)
 
 
 def product_rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each product's rating as predicted from its texts beside the rating that it was given."""
+    """Set each product's rating as predicted from its texts beside the rating that it was given.
+
+    ``mean_expected_stars`` weighs each rating by its probability, and ``mean_stars`` is over rated
+    reviews only.
+    """
     data = Dataset(spark, data_dir)
     return evaluation.product_ratings(data.reviews("train"), data.model())
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name for each kept test review the three words that its prediction depends on most."""
+    """Name for each kept test review the three words that its prediction depends on most.
+
+    ``probability_without`` is what the predicted rating would get if the word were left out.
+    """
     data = Dataset(spark, data_dir)
     return strongest_terms(data.cleaner.tokenize(data.reviews("test")), data.model())
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by week how far the feed's predicted ratings lie from the test split's."""
+    """Measure by week how far the feed's predicted ratings lie from the test split's.
+
+    ``psi`` is the population stability index. It needs no true ratings, so it warns before they arrive.
+    """
     data = Dataset(spark, data_dir)
     model = data.model()
     messages = score_messages(data.text_table("review_feed"), model, "written_at")
@@ -130,7 +173,10 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed in batches to a new table of current predictions, and return that table."""
+    """Apply the feed in batches to a new table of current predictions, and return that table.
+
+    One row per review whose last written version is kept. An edit that cleaning drops deletes the row.
+    """
     data = Dataset(spark, data_dir)
     table = PredictionTable(spark, work_folder(spark, "predictions"))
     table.catch_up(data.text_table("review_feed"), data.model())

@@ -11,17 +11,26 @@ from stargauge.sources.tables import read_table
 
 
 def search_space(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs of layer sizes that a search can draw at each width, with their chances."""
+    """List the pairs of layer sizes that a search can draw at each width, with their chances.
+
+    Widths below 10 cannot be searched. ``n_weights`` tells what a trial would cost.
+    """
     return size_pairs(read_table(spark, data_dir, "search_runs"))
 
 
 def search_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable plan of trials for every registered search."""
+    """Draw a repeatable plan of trials for every registered search.
+
+    One row per run and trial within its budget. A run's draws do not depend on any other run.
+    """
     return draw_sizes(planned_trials(read_table(spark, data_dir, "search_runs")))
 
 
 def trial_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the trial log in batches into a new table of current states, and return that table."""
+    """Merge the trial log in batches into a new table of current states, and return that table.
+
+    One row per trial, from its latest entry. A loss that is not finite becomes null.
+    """
     states = TrialStates(spark, work_folder(spark, "trials"))
     for _, entries in cut_into_batches(read_table(spark, data_dir, "trial_log"), "entry_id", 2):
         states.merge(entries)
@@ -29,16 +38,26 @@ def trial_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the best layer sizes of every search."""
+    """Pick the best layer sizes of every search.
+
+    Only trials whose latest entry is ``ok`` with a finite loss compete.
+    """
     return trials.best_trials(read_table(spark, data_dir, "trial_log"))
 
 
 def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the best loss through each search, to see whether more trials still pay."""
+    """Follow the best loss through each search, to see whether more trials still pay.
+
+    One row per finished trial, in trial order. ``improved`` marks those that set a new best.
+    """
     return trials.best_so_far(read_table(spark, data_dir, "trial_log"))
 
 
 def pending_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trials that each registered search has yet to finish, and why."""
+    """List the trials that each registered search has yet to finish, and why.
+
+    ``reason`` is ``not_started``, ``interrupted`` or ``failed``. The last two come with the sizes to
+    try again.
+    """
     runs = read_table(spark, data_dir, "search_runs")
     return trials.unfinished_trials(runs, read_table(spark, data_dir, "trial_log"))

@@ -17,14 +17,20 @@ from stargauge.streaming.scoring import (
 
 
 def stream_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse and clean raw lines as they land, appending the kept reviews to a table."""
+    """Parse and clean raw lines as they land, appending the kept reviews to a table.
+
+    One row per kept record. Bad lines are quarantined and never stop the stream.
+    """
     data, job = Dataset(spark, data_dir), CleanedLines(spark, work_folder(spark, "cleaned"))
     job.start(replay(data.text_table("review_lines"), "line_id"), data.cleaner).awaitTermination()
     return job.read().accepted
 
 
 def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each incoming message exactly once with the production model."""
+    """Score each incoming message exactly once with the production model.
+
+    One row per kept message. An edit is a message of its own, and a redelivery adds nothing.
+    """
     data, job = Dataset(spark, data_dir), ScoredMessages(spark, work_folder(spark, "scored"))
     model = data.model()
     job.start(_feed(data), model).awaitTermination()
@@ -32,7 +38,10 @@ def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the production model's accuracy per day, correcting days as late messages come."""
+    """Keep the production model's accuracy per day, correcting days as late messages come.
+
+    One row per UTC day of writing. ``n_late`` counts messages that took more than a day to arrive.
+    """
     data, job = Dataset(spark, data_dir), DailyAccuracy(spark, work_folder(spark, "days"))
     model = data.model()
     job.start(_feed(data), model).awaitTermination()
@@ -40,14 +49,20 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_idf_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the training split's document frequencies and idf current as messages arrive."""
+    """Keep the training split's document frequencies and idf current as messages arrive.
+
+    One row per bucket, equal to a single fit over the training examples and all kept messages.
+    """
     data, job = Dataset(spark, data_dir), LiveIdf(spark, work_folder(spark, "idf"))
     job.start(_feed(data), data.examples("train"), data.cleaner, FIXED_WIDTH).awaitTermination()
     return job.read()
 
 
 def stream_late_rating_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match predictions with the ratings that follow within a week, to learn which were right."""
+    """Match predictions with the ratings that follow within a week, to learn which were right.
+
+    One row per matching message and rating. Either may arrive first, by any margin.
+    """
     data, job = Dataset(spark, data_dir), LateRatingMatches(spark, work_folder(spark, "matches"))
     model = data.model()
     ratings = replay(data.table("late_ratings"), "arrived_at")
@@ -56,7 +71,11 @@ def stream_late_rating_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_product_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each product's predicted rating live through new reviews and edits."""
+    """Keep each product's predicted rating live through new reviews and edits.
+
+    One row per product, over the last written version of each review. ``n_negative`` counts one and two
+    stars.
+    """
     data, job = Dataset(spark, data_dir), ProductRatings(spark, work_folder(spark, "products"))
     model = data.model()
     job.start(_feed(data), model).awaitTermination()
@@ -64,7 +83,10 @@ def stream_product_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the production network batch by batch, testing it on each batch before it learns."""
+    """Update the production network batch by batch, testing it on each batch before it learns.
+
+    One row per batch. The ``frozen`` figures are those of the production model without updates.
+    """
     data, job = Dataset(spark, data_dir), OnlineTraining(spark, work_folder(spark, "online"))
     model = data.model()
     job.start(_feed(data), model).awaitTermination()

@@ -13,32 +13,48 @@ from stargauge.sources.storage import work_folder
 
 
 def union_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the training and test reviews by column name, each tagged with its split."""
+    """Stack the training and test reviews by column name, each tagged with its split.
+
+    The two tables differ in column order and rating type. Ratings become text; all rows stay.
+    """
     data = Dataset(spark, data_dir)
     return stack_splits(train=data.table("reviews_train"), test=data.table("reviews_test"))
 
 
 def split_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per split and language what each cleaning filter discards."""
+    """Count per split and language what each cleaning filter discards.
+
+    Of ``n_rows``, some have no body or no token; ``n_kept`` pass cleaning and ``n_examples`` also have
+    a valid rating.
+    """
     data = Dataset(spark, data_dir)
     return count_filter_losses(data.pool(), data.cleaner)
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the cleaned text to the English training reviews that have any left."""
+    """Add the cleaned text to the English training reviews that have any left.
+
+    All input columns and repeated rows stay. The cleaned text is ``feat_review_body``.
+    """
     data = Dataset(spark, data_dir)
     return data.cleaner.clean(data.reviews("train"))
 
 
 def cleaning_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every test review after each single cleaning step."""
+    """Show every test review after each single cleaning step.
+
+    Nothing is filtered, so this also explains why a review was dropped.
+    """
     data = Dataset(spark, data_dir)
     reviews = data.reviews("test").select("review_id", "review_body")
     return data.cleaner.trace(reviews).drop("review_body")
 
 
 def keep_negation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean with "not" kept, and mark the reviews that would otherwise end up empty."""
+    """Clean with "not" kept, and mark the reviews that would otherwise end up empty.
+
+    ``n_not`` counts the word in a review, and ``rescued`` is that mark.
+    """
     data = Dataset(spark, data_dir)
     kept = data.cleaner.keeping("not").tokenize(data.reviews("train"))
     return kept.select(
@@ -50,7 +66,10 @@ def keep_negation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concat_title_body(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean title and body together as one text."""
+    """Clean title and body together as one text.
+
+    ``joined_text`` is the text before cleaning. A review with a title alone can be kept.
+    """
     data = Dataset(spark, data_dir)
     cleaner = data.cleaner.with_title()
     kept = cleaner.tokenize(data.reviews("train"))
@@ -58,14 +77,21 @@ def concat_title_body(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List and count the tokens of each kept training review."""
+    """List and count the tokens of each kept training review.
+
+    Tokens are in text order and repeats stay, exactly as hashing receives them.
+    """
     data = Dataset(spark, data_dir)
     kept = data.cleaner.tokenize(data.reviews("train"))
     return kept.select("review_id", "words", F.size("words").alias("words_count"))
 
 
 def expand_contractions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out the English contractions in every training review, ahead of any filter."""
+    """Spell out the English contractions in every training review, ahead of any filter.
+
+    Plain cleaning turns "can't" into "ca" and misses capitals and curly apostrophes. This shows what
+    ``TextCleaner(full_contractions=True)`` starts from instead.
+    """
     reviews = Dataset(spark, data_dir).reviews("train")
     expanded = contractions.expand_contractions("review_body").alias("expanded_body")
     return reviews.select("review_id", "language", "review_body", expanded).withColumn(
@@ -74,7 +100,10 @@ def expand_contractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_stage_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean both splits into a new cache, then fetch them from it as a restarted job would."""
+    """Clean both splits into a new cache, then fetch them from it as a restarted job would.
+
+    One row per kept review. ``from_cache`` tells that the raw tables were not read for it.
+    """
     data, cache = Dataset(spark, data_dir), work_folder(spark, "cleaned")
 
     def read_pool() -> tuple[DataFrame, TextCleaner]:

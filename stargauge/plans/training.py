@@ -21,20 +21,30 @@ TRIALS_BEFORE_STOP = 4
 
 
 def train_evaluate_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the deep network on the raw training files and export its test predictions."""
+    """Train the deep network on the raw training files and export its test predictions.
+
+    One row per test example. Each split has its own label order and idf: ``label`` follows the test
+    split's order, and ``prediction`` and ``probability`` follow the training split's.
+    """
     data, output = Dataset(spark, data_dir), work_folder(spark, "training")
     report = train.train_and_export(data.lines("train"), data.lines("test"), data.cleaner, output)
     return report.predictions.drop("confidence")
 
 
 def pooled_corpus_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the compact network on both raw splits together, and count per rating how it fits."""
+    """Fit the compact network on both raw splits together, and count per rating how it fits.
+
+    The same examples are trained on and scored, so the counts say nothing about new reviews.
+    """
     data, output = Dataset(spark, data_dir), work_folder(spark, "pooled")
     return train.fit_on_pool(data.lines("train"), data.lines("test"), data.cleaner, output).fit
 
 
 def train_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the compact classifier, save it, and score the test reviews with the loaded copy."""
+    """Train the compact classifier, save it, and score the test reviews with the loaded copy.
+
+    One row per kept test review, rated or not. ``probability`` is in the training label order.
+    """
     data, location = Dataset(spark, data_dir), work_folder(spark, "model")
     model = TrainingSet.prepare(data.staged_examples("train"), data.cleaner).fit_compact()
     save_model(spark, model, location)
@@ -43,7 +53,11 @@ def train_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search two hidden layer sizes in ten trials, starting from the raw files."""
+    """Search two hidden layer sizes in ten trials, starting from the raw files.
+
+    One row per trial. ``loss`` is minus the test accuracy after two iterations, and the lowest
+    ``is_best``.
+    """
     data, output = Dataset(spark, data_dir), work_folder(spark, "tuning")
     search = tune.tune_from_lines(data.lines("train"), data.lines("test"), data.cleaner, output)
     run = ["run_name", "feature_width", "n_train", "n_test"]
@@ -52,7 +66,10 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a search after four trials, then finish it from nothing but its written history."""
+    """Stop a search after four trials, then finish it from nothing but its written history.
+
+    One row per trial. ``attempt`` tells whether it was fitted before or after the stop.
+    """
     data, history = Dataset(spark, data_dir), work_folder(spark, "history")
     training = TrainingSet.prepare(data.staged_examples("train"), data.cleaner)
     test = data.staged_examples("test")
@@ -65,19 +82,29 @@ def tune_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trial_objective(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate given pairs of layer sizes as a search would, including its fallback for size 0."""
+    """Evaluate given pairs of layer sizes as a search would, including its fallback for size 0.
+
+    One row per requested pair, with the ``layers`` that were fitted for it.
+    """
     data = Dataset(spark, data_dir)
     return experiments.compare_layer_sizes(*_staged_splits(data), data.cleaner, REQUESTED_SIZES)
 
 
 def tune_validate_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose layer sizes on a validation fold, refit the winner on everything and test it once."""
+    """Choose layer sizes on a validation fold, refit the winner on everything and test it once.
+
+    Ten ``search`` rows and a ``final`` one, whose accuracy is unbiased because no choice saw the test
+    split.
+    """
     data, output = Dataset(spark, data_dir), work_folder(spark, "tuning")
     return tune.tune_and_refit(_folds(data), data.examples("test"), data.cleaner, output)
 
 
 def adaptive_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run eight random trials and two waves of four that earlier ones steer, then test the best."""
+    """Run eight random trials and two waves of four that earlier ones steer, then test the best.
+
+    One row per fit, as in :func:`tune_validate_refit`. A ``steered`` trial never repeats earlier sizes.
+    """
     data, output = Dataset(spark, data_dir), work_folder(spark, "tuning")
     n_trials, n_random = 16, 8
     strategy = partial(tune.LayerSearch.run_adaptive, n_trials=n_trials, n_random=n_random, wave_size=4)
@@ -86,31 +113,46 @@ def adaptive_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train in rounds until the validation loss stops falling, and keep the best round."""
+    """Train in rounds until the validation loss stops falling, and keep the best round.
+
+    One row per round of ten iterations, with the log loss on training and validation examples.
+    """
     data, output = Dataset(spark, data_dir), work_folder(spark, "training")
     return refresh.train_until_no_gain(_folds(data), data.cleaner, output)
 
 
 def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take five saved gradient steps from the production model on the training split."""
+    """Take five saved gradient steps from the production model on the training split.
+
+    One row per step from 0. ``distance`` is how far the weights have moved from the original's.
+    """
     data, output = Dataset(spark, data_dir), work_folder(spark, "training")
     return refresh.continue_descent(data.examples("train"), data.model(), output)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the compact classifier's accuracy and its spread over five folds."""
+    """Estimate the compact classifier's accuracy and its spread over five folds.
+
+    One row per held-out fold. Equal cleaned texts share a fold, so copies cannot inflate the accuracy.
+    """
     data = Dataset(spark, data_dir)
     return experiments.cross_validation(_folds(data), data.cleaner)
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on one to all five folds, to see whether more reviews would still raise test accuracy."""
+    """Train on one to all five folds, to see whether more reviews would still raise test accuracy.
+
+    One row per number of folds. A wide gap between training and test accuracy also calls for more data.
+    """
     data = Dataset(spark, data_dir)
     return experiments.compare_training_sizes(_folds(data), data.staged_examples("test"), data.cleaner)
 
 
 def text_variant_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether keeping "not" or adding the title makes the classifier better."""
+    """Test whether keeping "not" or adding the title makes the classifier better.
+
+    One row per way of cleaning. Each keeps other reviews, so counts and widths differ too.
+    """
     data = Dataset(spark, data_dir)
     variants = {
         "body": data.cleaner,
@@ -121,19 +163,28 @@ def text_variant_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train at several hash widths, to see what collisions cost in accuracy."""
+    """Train at several hash widths, to see what collisions cost in accuracy.
+
+    One row per width. ``n_active`` counts the buckets that enough examples hit to get a weight.
+    """
     data = Dataset(spark, data_dir)
     return experiments.compare_widths(*_staged_splits(data), data.cleaner, SWEEP_WIDTHS)
 
 
 def architecture_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the deep, compact and search networks with a linear baseline."""
+    """Compare the deep, compact and search networks with a linear baseline.
+
+    One row per preset, all on the same features, with the accuracy on both splits.
+    """
     data = Dataset(spark, data_dir)
     return experiments.compare_architectures(*_staged_splits(data), data.cleaner, PRESETS)
 
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the product category from the text, and predict it for every kept test review."""
+    """Learn the product category from the text, and predict it for every kept test review.
+
+    Reviews without a category are predicted too, which is how missing ones can be filled in.
+    """
     data = Dataset(spark, data_dir)
     model = experiments.fit_other_label(
         data.reviews("train"), data.cleaner, "product_category", CATEGORY_WIDTH
@@ -148,14 +199,21 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_category_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a rating classifier per product category and compare each with one for all."""
+    """Train a rating classifier per product category and compare each with one for all.
+
+    One row per category in the test split. It has a model of its own from 200 training examples on.
+    """
     data, output = Dataset(spark, data_dir), work_folder(spark, "models")
     splits = _staged_splits(data, "product_category")
     return experiments.compare_group_models(*splits, data.cleaner, output)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain with the feed's rated reviews, and promote the result only if it tests better."""
+    """Retrain with the feed's rated reviews, and promote the result only if it tests better.
+
+    A review in the feed counts with its last written version, and with a late rating if it has no valid
+    one. One row for each of the two models; ``is_current`` marks the one in service.
+    """
     data, registry = Dataset(spark, data_dir), work_folder(spark, "registry")
     production = data.model()
     columns = ["review_id", "stars", *data.cleaner.input_columns]

@@ -13,7 +13,11 @@ FREQUENT_TERM_SHARE = 0.0015
 
 
 def hash_collision_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many training terms share a bucket, at the automatic and at fixed widths."""
+    """Measure how many training terms share a bucket, at the automatic and at fixed widths.
+
+    One row per width. ``n_muted`` counts buckets too rarely hit to get a weight, and
+    ``colliding_share`` is the share of all tokens that fall in a bucket with several terms.
+    """
     examples = Dataset(spark, data_dir).staged_examples("train")
     automatic = CorpusProfile.of(examples).longest
     sweep = vocabulary.collisions_by_width(examples, sorted({automatic, *COLLISION_WIDTHS} - {0}))
@@ -22,23 +26,36 @@ def hash_collision_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the three most frequent words behind each feature at the automatic width."""
+    """Name the three most frequent words behind each feature at the automatic width.
+
+    Hashing keeps no vocabulary, so this is what makes a feature's weight readable.
+    """
     return vocabulary.top_terms_per_bucket(Dataset(spark, data_dir).examples("train"), k=3)
 
 
 def rating_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the twenty words that point most strongly to each rating."""
+    """Find the twenty words that point most strongly to each rating.
+
+    A word counts once per example and must occur in five. Words rank by chi-square.
+    """
     return vocabulary.indicative_terms(Dataset(spark, data_dir).examples("train"), k=20)
 
 
 def stop_word_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which stop words go with higher or lower ratings, and so may be worth keeping."""
+    """Show which stop words go with higher or lower ratings, and so may be worth keeping.
+
+    One row per stop word in use, with the mean rating of the reviews that have it and of the others.
+    """
     data = Dataset(spark, data_dir)
     return vocabulary.rating_by_stop_word(data.reviews("train"), data.cleaner)
 
 
 def unseen_term_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track by week the share of the feed's tokens that training never saw."""
+    """Track by week the share of the feed's tokens that training never saw.
+
+    Hashing mixes such tokens with known ones without any error, so a rising share calls for retraining.
+    Weeks are UTC weeks of writing, and a redelivered message counts once.
+    """
     data = Dataset(spark, data_dir)
     feed = data.table("review_feed").select("message_id", "written_at", *data.cleaner.input_columns)
     messages = data.cleaner.tokenize(feed.distinct())
@@ -46,17 +63,26 @@ def unseen_term_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of distinct training terms, per product category and overall."""
+    """Estimate the number of distinct training terms, per product category and overall.
+
+    ``n_terms`` is the estimate, by which a hash width can be sized. The other counts are exact.
+    """
     return vocabulary.vocabulary_sizes(Dataset(spark, data_dir).examples("train"))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of review length, to see how far the longest review stands out."""
+    """Estimate percentiles of review length, to see how far the longest review stands out.
+
+    One row per split and percentile, in tokens. The longest training review sets the automatic width.
+    """
     data = Dataset(spark, data_dir)
     return vocabulary.length_percentiles(data.cleaner.examples(data.pool()), LENGTH_PERCENTILES)
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the most frequent terms that survive cleaning, as candidates for the stop list."""
+    """List the most frequent terms that survive cleaning, as candidates for the stop list.
+
+    A term is listed from 0.15% of all tokens on. The counts are exact.
+    """
     examples = Dataset(spark, data_dir).examples("train")
     return vocabulary.frequent_terms(examples, FREQUENT_TERM_SHARE)

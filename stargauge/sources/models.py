@@ -101,7 +101,7 @@ def save_models(
 ) -> None:
     """Write a catalogue. An existing one is replaced only on request, and only once all is saved."""
     folder = VersionedFolder(spark, location)
-    if not overwrite and folder.versions():
+    if not overwrite and folder.latest():
         raise ModelError(f"{location} already holds a model")
     rows = [_catalogue_row(name, model) for name, model in models.items()]
     folder.publish(local_table(spark, rows, _CATALOGUE_SCHEMA))

@@ -4,17 +4,30 @@ Every write goes to a new numbered subfolder, which counts only once Spark has p
 marker there. Nothing is overwritten or deleted, so a failed job leaves the last good output intact.
 """
 
+import math
+import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stargauge.errors import StargaugeError
 from stargauge.execution import local_table
 from stargauge.sources.storage import list_paths
 
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_VERSION_PATH = re.compile(r".*/v(-?\d+)_\w+")
+
+
+class Version(NamedTuple):
+    """One written table of a versioned folder."""
+
+    number: int
+    path: str
 
 
 @dataclass(frozen=True)
@@ -28,11 +41,28 @@ class VersionedFolder:
     location: str
     schema: str | None = None
 
-    def versions(self) -> dict[int, str]:
-        """The path of each complete version, by rising number."""
-        markers = list_paths(self.spark, f"{self.location}/v*_*/_SUCCESS")
-        paths = (marker.removesuffix("/_SUCCESS") for marker in markers)
-        return dict(sorted((int(path.rsplit("/v", 1)[1].split("_")[0]), path) for path in paths))
+    def newest_first(self, below: float = math.inf) -> Iterator[Version]:
+        """The complete versions below a number. Markers are looked up only as far as this is read."""
+        matches = map(_VERSION_PATH.fullmatch, list_paths(self.spark, f"{self.location}/v*"))
+        attempts = sorted((Version(int(match[1]), match[0]) for match in matches if match), reverse=True)
+        for number, same_number in groupby(attempts, key=lambda attempt: attempt.number):
+            if number < below:
+                complete = (one for one in same_number if list_paths(self.spark, f"{one.path}/_SUCCESS"))
+                yield from islice(complete, 1)
+
+    def latest(self, below: float = math.inf) -> Version | None:
+        """The newest complete version below a number, if there is one."""
+        return next(self.newest_first(below), None)
+
+    def find(self, number: int) -> Version | None:
+        """The version with this number, if it is complete."""
+        version = self.latest(below=number + 1)
+        return version if version and version.number == number else None
+
+    def next_number(self) -> int:
+        """The number after that of the newest complete version."""
+        latest = self.latest()
+        return latest.number + 1 if latest else 0
 
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a version and return it as read back."""
@@ -42,19 +72,19 @@ class VersionedFolder:
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the current version by writing the next, and return it as read back."""
-        return self.write(max(self.versions(), default=-1) + 1, rows, partition_by)
+        return self.write(self.next_number(), rows, partition_by)
 
     def current(self) -> DataFrame:
         """The rows of the newest complete version."""
-        return self.read(list(self.versions().values())[-1:])
+        return self.read(islice(self.newest_first(), 1))
 
     def history(self) -> DataFrame:
         """The rows of all complete versions together."""
-        return self.read(self.versions().values())
+        return self.read(self.newest_first())
 
-    def read(self, paths: Iterable[str]) -> DataFrame:
-        """The rows of the versions at the given paths."""
-        paths = list(paths)
+    def read(self, versions: Iterable[Version]) -> DataFrame:
+        """The rows of the given versions."""
+        paths = [version.path for version in versions]
         if paths:
             return _read(self.spark, paths, self.schema)
         if self.schema is None:
@@ -86,17 +116,18 @@ class MergedTable:
 
     def last_batch(self) -> int | None:
         """The number of the last batch that was applied in full."""
-        return max([*self._snapshots.versions(), *self._changes.versions()], default=None)
+        newest = filter(None, [self._snapshots.latest(), self._changes.latest()])
+        return max((version.number for version in newest), default=None)
 
     def apply(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Merge a batch in, unless that has been done, and return its changes as stored."""
-        applied = self._changes.versions()
-        if batch_no in applied:
-            return self._changes.read([applied[batch_no]])
-        if applied and batch_no < max(applied):
-            raise ValueError(f"batch {batch_no} comes after batch {max(applied)}")
+        last = self.last_batch()
+        if last is not None and batch_no <= last:
+            if applied := self._changes.find(batch_no):
+                return self._changes.read([applied])
+            raise StargaugeError(f"batch {batch_no} cannot be applied after batch {last}")
         changes = self._changes.write(batch_no, self._merge(rows))
-        if len(self._live_paths()) > self._compact_every:
+        if len(self._live_versions()) > self._compact_every:
             self._snapshots.write(batch_no, self.read())
         return changes
 
@@ -104,15 +135,15 @@ class MergedTable:
         """The table after all applied batches."""
         return self._merge(self.unmerged())
 
-    def unmerged(self, before: float = float("inf")) -> DataFrame:
+    def unmerged(self, before: float = math.inf) -> DataFrame:
         """The stored rows from before a batch, with possibly several for one key."""
-        return self._changes.read(self._live_paths(before))
+        return self._changes.read(self._live_versions(before))
 
-    def _live_paths(self, before: float = float("inf")) -> list[str]:
-        snapshots = {n: path for n, path in self._snapshots.versions().items() if n < before}
-        base = max(snapshots, default=float("-inf"))
-        changes = [path for n, path in self._changes.versions().items() if base < n < before]
-        return [snapshots[base], *changes] if snapshots else changes
+    def _live_versions(self, before: float = math.inf) -> list[Version]:
+        snapshot, changes = self._snapshots.latest(before), self._changes.newest_first(before)
+        if snapshot is None:
+            return list(changes)
+        return [snapshot, *takewhile(lambda change: change.number > snapshot.number, changes)]
 
 
 def _read(spark: SparkSession, paths: Sequence[str], schema: StructType | str | None) -> DataFrame:

@@ -50,7 +50,7 @@ class CleanedFiles(StreamJob):
         """Follow a folder into which complete files are moved."""
 
         def append(text: DataFrame, batch_no: int) -> None:
-            if batch_no not in self._batches().versions():
+            if not self._batches().find(batch_no):
                 line_id = F.col("line_id") + batch_no * self._IDS_PER_BATCH
                 lines = number_lines(text, files_per_batch).withColumn("line_id", line_id)
                 self._batches().write(batch_no, _clean(lines, cleaner))
@@ -78,10 +78,10 @@ class LiveIdf(StreamJob):
     ) -> StreamingQuery:
         """Follow the feed. The tokenised rows of ``base`` are counted on the first start only."""
         folder = VersionedFolder(self.spark, self.table_path, self.SCHEMA)
-        if not folder.versions():
+        if not folder.latest():
             with cached(base.select("words")) as documents:
                 folder.publish(idf_table(documents, width, documents.count()))
-        origin_path = folder.versions()[0]
+        origin_path = folder.find(0).path
 
         def publish(counts: DataFrame, _batch_no: int) -> None:
             origin = counts.sparkSession.read.schema(self.SCHEMA).parquet(origin_path)

@@ -35,7 +35,7 @@ class OnlineTraining(StreamJob):
         def learn(batch: DataFrame, batch_no: int) -> None:
             # Staging also reads a repeated batch to its end, which the state store needs to commit.
             examples = materialize(batch)
-            if batch_no in self._updates().versions():
+            if self._updates().find(batch_no):
                 return
             model = self.current_model(original)
             ranking = rank_models(examples, {"frozen": original, "live": model}).collect()

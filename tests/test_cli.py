@@ -1,6 +1,6 @@
 import pytest
 
-from stargauge.cli import main
+from stargauge.cli import main, ready_made_queries
 from stargauge.sources.models import load_model
 from stargauge.sources.versioned import VersionedFolder
 
@@ -59,6 +59,13 @@ def test_bad_input_fails_before_anything_is_written(run, files, tmp_path, caplog
     assert not (tmp_path / "out").exists()
 
 
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    printed = capsys.readouterr().out
+    assert all(query.__doc__.splitlines()[0] in printed for query in ready_made_queries().values())
+
+
 def test_checks_and_queries_print_their_rows(run, files, learnable_dir, capsys):
     assert run("check", "--input", files) == run("query", "label_index_fit", "--data", learnable_dir) == 0
     printed = capsys.readouterr().out

@@ -24,7 +24,7 @@ def test_cleaning_filters_at_the_scan_runs_once_and_stays_in_the_jvm(plan_of):
     plan = plan_of(text.tokenize)
     assert "EqualTo(language,en)" in plan
     assert "ReadSchema: struct<review_id:bigint,review_body:string,language:string>" in plan
-    assert plan.count("regexp_replace") == 1
+    assert plan.count("regexp_extract_all") == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -36,7 +36,7 @@ def test_scoring_is_one_arrow_pass_without_a_shuffle(plan_of):
 @pytest.mark.parametrize("query", [scoring.evaluate_saved_models, scoring.compare_saved_models])
 def test_several_models_share_one_scan_and_one_arrow_pass(plan_of, query):
     plan = plan_of(query)
-    assert plan.count("ArrowEvalPython") == plan.count("FileScan") == plan.count("regexp_replace") == 1
+    assert plan.count("ArrowEvalPython") == plan.count("FileScan") == plan.count("regexp_extract_all") == 1
 
 
 @pytest.mark.parametrize(

@@ -44,6 +44,15 @@ def test_a_failed_write_leaves_the_current_version(spark, tmp_path):
     assert (folder.current().count(), folder.history().count()) == (5, 8)
 
 
+def test_a_version_written_twice_counts_once_and_strangers_are_ignored(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for number in (2, 2, 1_000_000):
+        folder.write(number, spark.range(1))
+    spark.range(1).write.parquet(str(tmp_path / "various_notes"))
+    assert [version.number for version in folder.newest_first()] == [1_000_000, 2]
+    assert folder.find(2) and not folder.find(3)
+
+
 def test_merged_table_counts_each_batch_once_through_compactions(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))
