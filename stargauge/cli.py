@@ -27,7 +27,7 @@ from stargauge.plans import (
     vocabulary,
 )
 from stargauge.session import build_session
-from stargauge.sources.jsonl import read_lines
+from stargauge.sources.jsonl import read_lines, read_splits
 from stargauge.sources.models import DEFAULT_NAME, load_model
 from stargauge.sources.versioned import VersionedFolder
 from stargauge.streaming.ingest import CleanedFiles
@@ -166,7 +166,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a classifier, report its test accuracy, and export it with its predictions."""
     train.train_and_export(
-        *_read_splits(spark, args),
+        _split_lines(spark, args),
         _cleaner(spark, args),
         args.output,
         PRESETS[args.network],
@@ -178,7 +178,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search the sizes of two hidden layers."""
     search = tune.tune_from_lines(
-        *_read_splits(spark, args),
+        _split_lines(spark, args),
         _cleaner(spark, args),
         args.output,
         args.history,
@@ -193,8 +193,7 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _pool(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the compact classifier on both splits together."""
-    splits, cleaner = _read_splits(spark, args), _cleaner(spark, args)
-    report = train.fit_on_pool(*splits, cleaner, args.output, args.read_cache)
+    report = train.fit_on_pool(_split_lines(spark, args), _cleaner(spark, args), args.output, args.read_cache)
     report.fit.orderBy("model_set", "stars").show()
 
 
@@ -214,11 +213,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(_ROWS_SHOWN, truncate=60)
 
 
-def _read_splits(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
-    splits = [read_lines(spark, location) for location in (args.train, args.test)]
-    if args.head is None:
-        return splits
-    return [first_records(lines, args.head, fields=()).drop("record_no") for lines in splits]
+def _split_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lines = read_splits(spark, train=args.train, test=args.test)
+    return lines if args.head is None else first_records(lines, args.head, fields=()).drop("record_no")
 
 
 def _cleaner(spark: SparkSession, args: argparse.Namespace) -> TextCleaner:

@@ -13,13 +13,14 @@ from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.cleaning import TextCleaner, has_words
 from stargauge.operators.features import AUTOMATIC, FeatureSpace
 from stargauge.operators.labels import label_of
-from stargauge.operators.splits import one_split, stack_splits
+from stargauge.operators.splits import one_split
 from stargauge.operators.training import TrainingSet
 from stargauge.sources.jsonl import RECORD, parse_lines
 from stargauge.sources.versioned import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+SPLITS = ("train", "test")
 INVALID_RATING = "invalid_rating"
 
 _POOL_SCHEMA = """line_id bigint, file_name string, line_no bigint, kind string, reason string,
@@ -68,28 +69,24 @@ class EncodedSplits:
 
 
 def clean_pool(
-    train_lines: DataFrame,
-    test_lines: DataFrame,
-    cleaner: TextCleaner,
-    location: str,
-    read_cache: bool = False,
+    lines: DataFrame, cleaner: TextCleaner, location: str, read_cache: bool = False
 ) -> CleanedPool:
-    """Parse and clean both splits in one pass and publish the result at ``location``.
+    """Parse and clean a line table's ``train`` and ``test`` folders in one pass, and publish them.
 
     With ``read_cache``, a complete pool that is already there is used and the lines stay unread.
     """
-    folder = VersionedFolder(train_lines.sparkSession, location, _POOL_SCHEMA)
+    folder = VersionedFolder(lines.sparkSession, location, _POOL_SCHEMA)
     if read_cache and folder.latest():
         table = folder.current()
     else:
-        lines = stack_splits(train=train_lines, test=test_lines).drop("folder")
-        parsed = parse_lines(lines, ["review_id", "stars", *cleaner.input_columns])
+        both = lines.where(F.col("folder").isin(*SPLITS)).withColumnRenamed("folder", "model_set")
+        parsed = parse_lines(both, ["review_id", "stars", *cleaner.input_columns])
         bad_rating = F.when(is_rating(), None).otherwise(INVALID_RATING)
         rows = ingest.with_outcome(parsed, F.coalesce(ingest.bad_line_reason(), bad_rating))
         table = folder.publish(
             cleaner.with_words(rows).drop(*cleaner.input_columns), ["outcome", "model_set"]
         )
-    counts = [F.count_if(F.col("model_set") == name).alias(name) for name in ("train", "test")]
+    counts = [F.count_if(F.col("model_set") == name).alias(name) for name in SPLITS]
     n_records = table.where(F.col("kind") == RECORD).agg(*counts).first().asDict()
     log.info("%(train)d training records, %(test)d test records", n_records)
     examples = ingest.accepted(table).where(has_words())

@@ -1,4 +1,4 @@
-"""Training jobs that start from raw JSON Lines."""
+"""Training jobs that start from raw JSON Lines: a line table with ``train`` and ``test`` folders."""
 
 import logging
 from collections.abc import Callable
@@ -44,8 +44,7 @@ class PooledReport:
 
 
 def train_and_export(
-    train_lines: DataFrame,
-    test_lines: DataFrame,
+    lines: DataFrame,
     cleaner: TextCleaner,
     output: str,
     preset: Callable[[int], Architecture] = architectures.deep,
@@ -56,8 +55,8 @@ def train_and_export(
 
     Publishes ``cleaned`` (examples and quarantine), ``model`` and ``predictions`` under ``output``.
     """
-    spark = train_lines.sparkSession
-    pool = clean_pool(train_lines, test_lines, cleaner, f"{output}/cleaned")
+    spark = lines.sparkSession
+    pool = clean_pool(lines, cleaner, f"{output}/cleaned")
     splits = encode_splits(pool, width, refit_on_test)
     training = splits.training_set()
     model = training.fit(preset(training.width))
@@ -70,21 +69,17 @@ def train_and_export(
 
 
 def fit_on_pool(
-    train_lines: DataFrame,
-    test_lines: DataFrame,
-    cleaner: TextCleaner,
-    output: str,
-    read_cache: bool = False,
+    lines: DataFrame, cleaner: TextCleaner, output: str, read_cache: bool = False
 ) -> PooledReport:
     """Fit one label order, one idf and the compact network on both splits together.
 
     Publishes ``cleaned`` and ``model`` under ``output``. With ``read_cache``, an earlier
     ``cleaned`` is used if there is one.
     """
-    examples = clean_pool(train_lines, test_lines, cleaner, f"{output}/cleaned", read_cache).examples
+    examples = clean_pool(lines, cleaner, f"{output}/cleaned", read_cache).examples
     training = TrainingSet.prepare(examples, cleaner)
     model = training.fit_compact()
-    save_model(train_lines.sparkSession, model, f"{output}/model", overwrite=True)
+    save_model(lines.sparkSession, model, f"{output}/model", overwrite=True)
     probe = score_first(examples, model, "line_id").first()
     log.info("smoke check: rating %s predicted as %s", probe.stars, probe.predicted_stars)
     fit = (

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.cleaning import TextCleaner
@@ -49,9 +48,13 @@ class Dataset:
         """A split's examples, cleaned once for several passes."""
         return stage_examples(self.reviews(split), self.cleaner, *extra_columns)
 
-    def lines(self, folder: str) -> DataFrame:
-        """The raw JSON lines of one split."""
-        return self.text_table("review_lines").where(F.col("folder") == folder)
+    def lines(self) -> DataFrame:
+        """The raw JSON lines of all folders."""
+        return self.text_table("review_lines")
+
+    def feed(self) -> DataFrame:
+        """All messages of the review feed."""
+        return self.text_table("review_feed")
 
     def model(self, name: str = "production") -> TextClassifier:
         """A saved model. A missing or unsound one is an error."""

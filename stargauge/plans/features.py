@@ -146,8 +146,7 @@ def prepare_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per example and bucket that it hits. Both splits have the training split's automatic width.
     """
     data = Dataset(spark, data_dir)
-    location = work_folder(spark, "cleaned")
-    pool = clean_pool(data.lines("train"), data.lines("test"), data.cleaner, location)
+    pool = clean_pool(data.lines(), data.cleaner, work_folder(spark, "cleaned"))
     features = encode_splits(pool).features()
     cells = vector_cells(features, "line_id", "model_set", "label", tfidf="features")
     return cells.select("line_id", "bucket", "model_set", "label", "tfidf")

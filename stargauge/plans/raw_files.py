@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.jobs.ingest import ingest_lines
 from stargauge.operators.lines import check_files, first_records, profile_schema
+from stargauge.plans.dataset import Dataset
 from stargauge.sources.storage import work_folder
-from stargauge.sources.tables import read_table, read_text_table
 
 HEAD_RECORDS = 1000
 
@@ -16,8 +16,7 @@ def jsonl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per line that is exactly one standard JSON object. Missing keys are null, and a numeric
     rating becomes text.
     """
-    lines = read_text_table(spark, data_dir, "review_lines")
-    return ingest_lines(lines, work_folder(spark, "records")).accepted
+    return ingest_lines(Dataset(spark, data_dir).lines(), work_folder(spark, "records")).accepted
 
 
 def jsonl_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def jsonl_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per file. ``n_incomplete`` counts records without a body, language or rating, and
     ``n_bad_stars`` those whose rating is there but invalid.
     """
-    return check_files(read_text_table(spark, data_dir, "review_lines"))
+    return check_files(Dataset(spark, data_dir).lines())
 
 
 def jsonl_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def jsonl_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per folder, top-level key and type. ``n_missing`` counts the folder's records that lack the
     key, which shows drift in the export format.
     """
-    return profile_schema(read_text_table(spark, data_dir, "review_lines"))
+    return profile_schema(Dataset(spark, data_dir).lines())
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +43,5 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Bad lines take up no place, and nothing else is filtered. ``record_no`` is the place in the file.
     """
     fields = ["review_id", "stars", "language", "review_body"]
-    head = first_records(read_table(spark, data_dir, "review_lines"), HEAD_RECORDS, fields)
+    head = first_records(Dataset(spark, data_dir).table("review_lines"), HEAD_RECORDS, fields)
     return head.select("line_id", "file_name", "record_no", *fields)

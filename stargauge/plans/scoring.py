@@ -75,7 +75,7 @@ def batch_score_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     output = work_folder(spark, "scored")
-    return score_lines(data.text_table("review_lines"), data.model(), output).accepted.drop("stars")
+    return score_lines(data.lines(), data.model(), output).accepted.drop("stars")
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     model = data.model()
-    messages = score_messages(data.text_table("review_feed"), model, "written_at")
+    messages = score_messages(data.feed(), model, "written_at")
     return evaluation.weekly_drift(messages, model.predict(data.reviews("test")))
 
 
@@ -179,5 +179,5 @@ def prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     table = PredictionTable(spark, work_folder(spark, "predictions"))
-    table.catch_up(data.text_table("review_feed"), data.model())
+    table.catch_up(data.feed(), data.model())
     return table.read()

@@ -22,7 +22,7 @@ def stream_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per kept record. Bad lines are quarantined and never stop the stream.
     """
     data, job = Dataset(spark, data_dir), CleanedLines(spark, work_folder(spark, "cleaned"))
-    job.start(replay(data.text_table("review_lines"), "line_id"), data.cleaner).awaitTermination()
+    job.start(replay(data.lines(), "line_id"), data.cleaner).awaitTermination()
     return job.read().accepted
 
 
@@ -33,7 +33,7 @@ def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, job = Dataset(spark, data_dir), ScoredMessages(spark, work_folder(spark, "scored"))
     model = data.model()
-    job.start(_feed(data), model).awaitTermination()
+    job.start(_replayed_feed(data), model).awaitTermination()
     return job.read()
 
 
@@ -44,7 +44,7 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, job = Dataset(spark, data_dir), DailyAccuracy(spark, work_folder(spark, "days"))
     model = data.model()
-    job.start(_feed(data), model).awaitTermination()
+    job.start(_replayed_feed(data), model).awaitTermination()
     return job.read()
 
 
@@ -54,7 +54,7 @@ def stream_idf_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per bucket, equal to a single fit over the training examples and all kept messages.
     """
     data, job = Dataset(spark, data_dir), LiveIdf(spark, work_folder(spark, "idf"))
-    job.start(_feed(data), data.examples("train"), data.cleaner, FIXED_WIDTH).awaitTermination()
+    job.start(_replayed_feed(data), data.examples("train"), data.cleaner, FIXED_WIDTH).awaitTermination()
     return job.read()
 
 
@@ -66,7 +66,7 @@ def stream_late_rating_join(spark: SparkSession, data_dir: str) -> DataFrame:
     data, job = Dataset(spark, data_dir), LateRatingMatches(spark, work_folder(spark, "matches"))
     model = data.model()
     ratings = replay(data.table("late_ratings"), "arrived_at")
-    job.start(_feed(data), ratings, model).awaitTermination()
+    job.start(_replayed_feed(data), ratings, model).awaitTermination()
     return job.read()
 
 
@@ -78,7 +78,7 @@ def stream_product_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, job = Dataset(spark, data_dir), ProductRatings(spark, work_folder(spark, "products"))
     model = data.model()
-    job.start(_feed(data), model).awaitTermination()
+    job.start(_replayed_feed(data), model).awaitTermination()
     return job.read()
 
 
@@ -89,9 +89,9 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, job = Dataset(spark, data_dir), OnlineTraining(spark, work_folder(spark, "online"))
     model = data.model()
-    job.start(_feed(data), model).awaitTermination()
+    job.start(_replayed_feed(data), model).awaitTermination()
     return job.read()
 
 
-def _feed(data: Dataset) -> DataFrame:
-    return replay(data.text_table("review_feed"), "arrived_at")
+def _replayed_feed(data: Dataset) -> DataFrame:
+    return replay(data.feed(), "arrived_at")

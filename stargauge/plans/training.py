@@ -27,7 +27,7 @@ def train_evaluate_export(spark: SparkSession, data_dir: str) -> DataFrame:
     split's order, and ``prediction`` and ``probability`` follow the training split's.
     """
     data, output = Dataset(spark, data_dir), work_folder(spark, "training")
-    report = train.train_and_export(data.lines("train"), data.lines("test"), data.cleaner, output)
+    report = train.train_and_export(data.lines(), data.cleaner, output)
     return report.predictions.drop("confidence")
 
 
@@ -37,7 +37,7 @@ def pooled_corpus_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     The same examples are trained on and scored, so the counts say nothing about new reviews.
     """
     data, output = Dataset(spark, data_dir), work_folder(spark, "pooled")
-    return train.fit_on_pool(data.lines("train"), data.lines("test"), data.cleaner, output).fit
+    return train.fit_on_pool(data.lines(), data.cleaner, output).fit
 
 
 def train_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     ``is_best``.
     """
     data, output = Dataset(spark, data_dir), work_folder(spark, "tuning")
-    search = tune.tune_from_lines(data.lines("train"), data.lines("test"), data.cleaner, output)
+    search = tune.tune_from_lines(data.lines(), data.cleaner, output)
     run = ["run_name", "feature_width", "n_train", "n_test"]
     outcome = ["layer_left", "layer_right", "loss", "status", "is_best"]
     return search.trials().select("trial_no", *run, *outcome)

@@ -5,6 +5,7 @@ and every bad line can be traced to its place in a file. :func:`read_lines` make
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ RECORD_FIELDS = tuple(RECORD_TYPES)
 
 RECORD, BLANK, MALFORMED = "record", "blank", "malformed"
 
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _MAX_BROADCAST_SPLITS = 1_000_000
 
 
@@ -40,11 +42,28 @@ def read_json(spark: SparkSession, location: str, schema: str | None = None) ->
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read text files as a line table; ``folder`` is the name of each file's parent folder."""
+    """Read text files as a line table; ``folder`` is the name of each file's parent folder.
+
+    Numbering takes two scans that must split the files alike. Spark sizes splits by the cores that
+    are up at the moment unless ``spark.sql.files.minPartitionNum`` is set, so this sets it if need be.
+    """
+    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     text = spark.read.text(location, recursiveFileLookup=True)
     return number_lines(_with_origin(text), n_files=len(text.inputFiles()))
 
 
+def read_splits(spark: SparkSession, **locations: str) -> DataFrame:
+    """Read several splits as one line table, in which ``folder`` is the name given to each."""
+    tables = (
+        read_lines(spark, location).withColumns(
+            {"folder": F.lit(name), "line_id": F.col("line_id") * len(locations) + split_no}
+        )
+        for split_no, (name, location) in enumerate(locations.items())
+    )
+    return reduce(DataFrame.unionByName, tables)
+
+
 def watch_text(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
     """A stream of the text files that land in a folder. :func:`number_lines` takes its batches."""
     return _with_origin(file_stream(spark, files_per_batch).text(location, recursiveFileLookup=True))
@@ -63,18 +82,19 @@ def number_lines(text: DataFrame, n_files: int) -> DataFrame:
     in_file = Window.partitionBy("file_name").orderBy("split_start")
     overall = Window.orderBy("file_name", "split_start")
     shifts = splits.select(
-        "file_name",
-        "split_start",
+        "*",
         (F.sum("n_lines").over(in_file) - F.col("last_position")).alias("to_line_no"),
         (F.sum("n_lines").over(overall) - F.col("last_position")).alias("to_line_id"),
     )
     most_splits = n_files + text.rdd.getNumPartitions()
     shifts = broadcast_if_small(shifts, most_splits, _MAX_BROADCAST_SPLITS)
-    return lines.join(shifts, ["file_name", "split_start"]).select(
-        (F.col("position") + F.col("to_line_id")).alias("line_id"),
+    was_counted = F.expr("last_position - position BETWEEN 0 AND n_lines - 1")
+    position = F.when(was_counted, F.col("position")).otherwise(F.raise_error("files changed while read"))
+    return lines.join(shifts, ["file_name", "split_start"], "left").select(
+        (position + F.col("to_line_id")).alias("line_id"),
         "file_name",
         F.element_at(F.split("file_name", "/"), -2).alias("folder"),
-        (F.col("position") + F.col("to_line_no")).alias("line_no"),
+        (position + F.col("to_line_no")).alias("line_no"),
         "line",
     )
 

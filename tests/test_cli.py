@@ -45,6 +45,12 @@ def test_tune_on_the_head_of_each_file(run, files, tmp_path, caplog):
     assert len(list(tmp_path.glob("trials/model_run/*/*/_SUCCESS"))) == 2
 
 
+def test_pool_is_fitted_on_the_head_of_both_splits(spark, run, files, tmp_path, caplog):
+    assert run("pool", *splits(files), "--output", tmp_path, "--head", 40) == 0
+    assert "40 training records, 40 test records" in caplog.text and "smoke check" in caplog.text
+    assert VersionedFolder(spark, f"{tmp_path}/cleaned").current().select("line_id").distinct().count() == 80
+
+
 def test_ingest_and_watch_set_the_same_lines_aside(run, files, tmp_path, caplog):
     for command in ("ingest", "watch"):
         assert run(command, "--input", files, "--output", tmp_path / command) == 0

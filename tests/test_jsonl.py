@@ -113,6 +113,17 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert {row.folder for row in rows} == {"train"}
 
 
+def test_splits_do_not_depend_on_the_cores_that_are_up(spark, tmp_path):
+    (tmp_path / "a.json").write_text("{}\n" * 5000)
+
+    def tasks_with(cores: int) -> int:
+        settings = {"spark.sql.files.openCostInBytes": "1", "spark.sql.leafNodeDefaultParallelism": cores}
+        with default_settings(spark, settings):
+            return read_lines(spark, str(tmp_path)).rdd.getNumPartitions()
+
+    assert tasks_with(2) == tasks_with(50)
+
+
 def test_schema_is_inferred_and_a_malformed_line_fails(spark, tmp_path):
     (tmp_path / "good.json").write_text('{"stars": 4, "ok": true}\n\n{"stars": "5"}\n')
     assert [row.stars for row in read_json(spark, str(tmp_path)).collect()] == ["4", "5"]

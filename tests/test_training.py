@@ -47,14 +47,14 @@ def few_reviews(spark, rows):
 
 
 def test_pool_quarantines_bad_lines_and_ratings_and_can_be_reused(data, learnable, tmp_path):
-    pool = clean_pool(data.lines("train"), data.lines("test"), data.cleaner, str(tmp_path))
+    pool = clean_pool(data.lines(), data.cleaner, str(tmp_path))
     assert pool.n_records == {split: len(learnable[f"reviews_{split}"]) for split in ("train", "test")}
     reasons = Counter(row.reason for row in pool.quarantined.collect())
     assert reasons == {"blank": 1, "malformed": 2, "invalid_rating": 4}
-    nothing = data.lines("no such folder")
-    reused = clean_pool(nothing, nothing, data.cleaner, str(tmp_path), read_cache=True)
+    nothing = data.lines().limit(0)
+    reused = clean_pool(nothing, data.cleaner, str(tmp_path), read_cache=True)
     assert reused.n_records == pool.n_records
-    assert clean_pool(nothing, nothing, data.cleaner, str(tmp_path)).examples.count() == 0
+    assert clean_pool(nothing, data.cleaner, str(tmp_path)).examples.count() == 0
 
 
 def test_deep_network_exports_each_test_example(spark, learnable_dir, held_out, caplog):
