@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.errors import TrainingError
-from stargauge.execution import collect_bounded, concurrently, local_table
+from stargauge.execution import concurrently, local_table
 from stargauge.functions.randomness import N_FOLDS
 from stargauge.operators import architectures
 from stargauge.operators.architectures import Architecture
@@ -18,19 +18,11 @@ from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.evaluation import accuracy_of, share_correct
 from stargauge.operators.features import MIN_DOC_FREQ, CorpusProfile, document_frequencies
-from stargauge.operators.labels import class_position
 from stargauge.operators.search_space import Sizes
 from stargauge.operators.splits import hold_out, stage_examples
 from stargauge.operators.training import TrainingSet
-from stargauge.sources.models import save_model, save_models
 from stargauge.sources.storage import materialize
 
-MIN_GROUP_EXAMPLES = 200
-MAX_GROUP_MODELS = 10_000
-
-# Groups share the examples out among them, so many of their fits take little more memory than one.
-_CONCURRENT_GROUP_FITS = 16
-
 _SUMMARY_SCHEMA = "layers array<int>, n_weights bigint, n_train bigint, n_test bigint"
 
 
@@ -190,65 +182,6 @@ def fit_other_label(
     return training.fit(architectures.compact(training.width, n_classes))
 
 
-def compare_group_models(
-    train: DataFrame,
-    test: DataFrame,
-    cleaner: TextCleaner,
-    output: str,
-    group: str = "product_category",
-    min_examples: int = MIN_GROUP_EXAMPLES,
-) -> DataFrame:
-    """Per group of test examples, the accuracy of its own classifier and of one fitted on all.
-
-    Groups with ``min_examples`` get a classifier, saved in ``<output>/groups`` under the group's
-    name. Each is a distributed fit on its own partition of a staged table, so a large group is
-    never one task's job.
-    """
-    spark = train.sparkSession
-    training = TrainingSet.prepare(train, cleaner)
-    sizes = train.groupBy(group).agg(F.count("*").alias("n_train"))
-    large = sizes.where(F.col(group).isNotNull() & (F.col("n_train") >= min_examples))
-    n_own = dict(collect_bounded(large.orderBy(F.desc("n_train")), MAX_GROUP_MODELS, "group models"))
-    names = list(n_own)
-    own_train, own_test = (
-        materialize(rows.withColumn("model_no", class_position(names, group)), ["model_no"])
-        for rows in (train, test)
-    )
-
-    def attempt(name: str | None) -> tuple[TextClassifier, float | None]:
-        if name is None:
-            return training.fit_compact(), None
-        in_group = F.col("model_no") == names.index(name)
-        model = training.subset(own_train.where(in_group), n_own[name]).fit_compact()
-        return model, accuracy_of(model, own_test.where(in_group))
-
-    (global_model, _), *outcomes = concurrently(spark, attempt, [None, *names], _CONCURRENT_GROUP_FITS)
-    own_models = {name: model for name, (model, _) in zip(names, outcomes)}
-    save_model(spark, global_model, f"{output}/global", overwrite=True)
-    save_models(spark, own_models, f"{output}/groups", overwrite=True)
-
-    own = local_table(
-        spark,
-        [{"name": name, "own_accuracy": accuracy} for name, (_, accuracy) in zip(names, outcomes)],
-        "name string, own_accuracy double",
-    )
-    return (
-        global_model.score(test)
-        .groupBy(group)
-        .agg(F.count("*").alias("n_test"), share_correct().alias("global_accuracy"))
-        .join(sizes.withColumnRenamed(group, "trained"), F.col(group).eqNullSafe(F.col("trained")), "left")
-        .join(own, F.col(group) == F.col("name"), "left")
-        .select(
-            group,
-            F.zeroifnull("n_train").alias("n_train"),
-            "n_test",
-            F.col("name").isNotNull().alias("has_own_model"),
-            "own_accuracy",
-            "global_accuracy",
-        )
-    )
-
-
 def _fit_summary(training: TrainingSet, model: TextClassifier, n_test: int) -> dict:
     return {
         "layers": model.network.layers,

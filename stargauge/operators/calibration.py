@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.functions.probability import floored_log
@@ -13,8 +13,10 @@ from stargauge.operators.grouping import running_aggregates, with_quantile_block
 
 MAX_TEMPERATURE = 10.0
 
-# The number of steps between probed temperatures. Interpolation is then exact to about 1e-11.
-_TEMPERATURE_STEPS = 48
+# The probed temperatures, as powers of the greatest. These are Chebyshev points from -1 to 1, between
+# which the loss can be interpolated to about 1e-10. The middle one is 0, for a temperature of 1.
+_EXPONENTS = np.sin(np.linspace(-np.pi / 2, np.pi / 2, 49))
+_UNSCALED = len(_EXPONENTS) // 2
 
 
 def _confidences(usable: DataFrame) -> DataFrame:
@@ -103,22 +105,7 @@ def fit_temperatures(usable: DataFrame) -> DataFrame:
     and the minimum is read off the polynomial through them. An iterative solver would need a pass
     per step, and would have to send every run's current guess back to the tasks.
     """
-    points = np.sin(np.linspace(-np.pi / 2, np.pi / 2, _TEMPERATURE_STEPS + 1))
-    unscaled = _TEMPERATURE_STEPS // 2
-    temperatures = [float(MAX_TEMPERATURE**point) for point in points]
-
-    @F.arrow_udf("temperature double, loss double")
-    def minimum(curves: pa.Array) -> pa.Array:
-        found = []
-        for losses in curves.to_pylist():
-            curve = np.polynomial.Chebyshev.fit(points, losses, len(points) - 1)
-            turns = np.clip(curve.deriv().trim(1e-14).roots().real, -1, 1)
-            places = np.concatenate([[0.0], points, turns])
-            values = np.concatenate([[losses[unscaled]], losses, curve(turns).clip(min=0)])
-            best = np.argmax(values <= values.min() + 1e-13)
-            found.append({"temperature": MAX_TEMPERATURE ** places[best], "loss": values[best]})
-        return pa.array(found, pa.struct({"temperature": pa.float64(), "loss": pa.float64()}))
-
+    temperatures = [float(MAX_TEMPERATURE**exponent) for exponent in _EXPONENTS]
     truth = floored_log(F.get("probabilities", "label"))
     margins = {
         f"margin_{k}": floored_log(F.col("probabilities")[k]) - truth for k in range(N_CLASSES)
@@ -132,12 +119,31 @@ def fit_temperatures(usable: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.avg(loss).alias("loss"))
         .groupBy("run_tag", "n_rows")
         .agg(curve.alias("losses"))
-        .withColumn("best", minimum("losses"))
+        .withColumn("best", _lowest_point(F.col("losses")))
         .select(
             "run_tag",
             "n_rows",
             "best.temperature",
-            F.col("losses")[unscaled].alias("loss_before"),
+            F.col("losses")[_UNSCALED].alias("loss_before"),
             F.col("best.loss").alias("loss_after"),
         )
     )
+
+
+def _lowest_point(losses: Column) -> Column:
+    """The ``temperature`` and ``loss`` where a probed curve is lowest. A flat curve gives 1."""
+
+    def lowest(probed: list[float]) -> dict[str, float]:
+        curve = np.polynomial.Chebyshev.fit(_EXPONENTS, probed, len(probed) - 1)
+        turns = np.clip(curve.deriv().trim(1e-14).roots().real, -1, 1)
+        exponents = np.concatenate([[0.0], _EXPONENTS, turns])
+        values = np.concatenate([[probed[_UNSCALED]], probed, curve(turns).clip(min=0)])
+        best = np.argmax(values <= values.min() + 1e-13)
+        return {"temperature": MAX_TEMPERATURE ** exponents[best], "loss": values[best]}
+
+    @F.arrow_udf("temperature double, loss double")
+    def lowest_points(curves: pa.Array) -> pa.Array:
+        point = pa.struct({"temperature": pa.float64(), "loss": pa.float64()})
+        return pa.array([lowest(probed) for probed in curves.to_pylist()], point)
+
+    return lowest_points(losses)

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.execution import cached
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.features import hash_terms
 from stargauge.operators.labels import class_position
@@ -73,3 +74,14 @@ def step_down(
 ) -> TextClassifier:
     """The classifier after one step of gradient descent."""
     return model.with_weights(model.network.weights - step_size * gradient)
+
+
+def descend(
+    examples: DataFrame, model: TextClassifier, n_steps: int, step_size: float = STEP_SIZE
+) -> TextClassifier:
+    """The classifier after several steps on the same examples."""
+    with cached(descent_inputs(examples, model)) as inputs:
+        for _ in range(n_steps):
+            if slope := measure_slope(inputs, model):
+                model = step_down(model, slope.gradient, step_size)
+    return model

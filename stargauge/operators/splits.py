@@ -1,4 +1,4 @@
-"""Training, test and validation splits."""
+"""Ways to divide reviews: training and test splits, folds, samples and batches."""
 
 from dataclasses import replace
 from functools import reduce

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.jobs import experiments, refresh, train, tune
+from stargauge.jobs import experiments, group_models, refresh, train, tune
 from stargauge.operators import feed
 from stargauge.operators.architectures import PRESETS
 from stargauge.operators.splits import stage_examples, stage_folds
@@ -205,7 +205,7 @@ def per_category_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, output = Dataset(spark, data_dir), work_folder(spark, "models")
     splits = _staged_splits(data, "product_category")
-    return experiments.compare_group_models(*splits, data.cleaner, output)
+    return group_models.compare_group_models(*splits, data.cleaner, output)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:

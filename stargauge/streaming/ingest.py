@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stargauge.errors import StargaugeError
 from stargauge.execution import cached
 from stargauge.jobs import ingest
 from stargauge.operators.cleaning import TextCleaner, cleaned_text
@@ -81,10 +82,11 @@ class LiveIdf(StreamJob):
         if not folder.latest():
             with cached(base.select("words")) as documents:
                 folder.publish(idf_table(documents, width, documents.count()))
-        origin_path = folder.find(0).path
+        elif folder.current().count() != width:
+            raise StargaugeError(f"the counts in {self.location} are not of width {width}")
+        origin = folder.read([folder.find(0)])
 
         def publish(counts: DataFrame, _batch_no: int) -> None:
-            origin = counts.sparkSession.read.schema(self.SCHEMA).parquet(origin_path)
             with cached(counts):
                 n_docs = F.col("n_docs") + (counts.agg(F.max("count")).first()[0] or 0)
                 doc_freq = F.col("doc_freq") + F.zeroifnull("count")

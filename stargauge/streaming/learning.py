@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stargauge.execution import local_table
+from stargauge.execution import cached, local_table
 from stargauge.operators import descent
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.evaluation import rank_models
 from stargauge.operators.grouping import drop_copies
-from stargauge.sources.storage import materialize
 from stargauge.sources.versioned import VersionedFolder
 from stargauge.streaming.runner import StreamJob
 
@@ -33,27 +32,14 @@ class OnlineTraining(StreamJob):
         """Follow the feed. Figures and new weights are one row, so a batch is learned once."""
 
         def learn(batch: DataFrame, batch_no: int) -> None:
-            # Staging also reads a repeated batch to its end, which the state store needs to commit.
-            examples = materialize(batch)
-            if self._updates().find(batch_no):
-                return
-            model = self.current_model(original)
-            ranking = rank_models(examples, {"frozen": original, "live": model}).collect()
-            if not ranking:
-                return
-            frozen, live = sorted(ranking)
-            inputs = descent.descent_inputs(examples, model)
-            for _ in range(steps_per_batch):
-                model = descent.step_down(model, descent.measure_slope(inputs, model).gradient, step_size)
-            update = {
-                "batch_no": batch_no,
-                "n_examples": live.n_examples,
-                "accuracy": live.accuracy,
-                "log_loss": live.log_loss,
-                "frozen_accuracy": frozen.accuracy,
-                "frozen_log_loss": frozen.log_loss,
-                "weights": model.network.weights,
-            }
+            with cached(batch) as examples:
+                # Even a repeated batch is read to its end, which the state store needs to commit.
+                if not examples.count() or self._updates().find(batch_no):
+                    return
+                model = self.current_model(original)
+                figures = _test_figures(examples, model, original)
+                weights = descent.descend(examples, model, steps_per_batch, step_size).network.weights
+            update = {"batch_no": batch_no, **figures, "weights": weights}
             self._updates().write(batch_no, local_table(self.spark, [update], self.SCHEMA))
 
         rated = original.cleaner.examples(messages).select("message_id", "stars", "words")
@@ -70,3 +56,14 @@ class OnlineTraining(StreamJob):
 
     def _updates(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.table_path, self.SCHEMA)
+
+
+def _test_figures(examples: DataFrame, model: TextClassifier, original: TextClassifier) -> dict:
+    frozen, live = sorted(rank_models(examples, {"frozen": original, "live": model}).collect())
+    return {
+        "n_examples": live.n_examples,
+        "accuracy": live.accuracy,
+        "log_loss": live.log_loss,
+        "frozen_accuracy": frozen.accuracy,
+        "frozen_log_loss": frozen.log_loss,
+    }

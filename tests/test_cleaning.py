@@ -10,7 +10,7 @@ from stargauge.operators.cleaning import MAX_STOP_WORDS, TextCleaner, cleaned_te
 from stargauge.plans import text
 from tests import brute_force, made_up
 
-# Raw text, its cleaned form, and its cleaned form when "not" is kept.
+# Review text made up for the test, its cleaned form, and its cleaned form when "not" is kept.
 CLEANING_CASES = [
     ("It doesn't work at all!", "work", "not work"),
     ("I can't recommend it", "ca recommend", "ca not recommend"),

@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from stargauge.errors import StargaugeError
 from stargauge.plans import streams, streams_sql
 from stargauge.plans.dataset import Dataset
 from stargauge.session import default_settings
@@ -20,6 +21,7 @@ from tests.made_up import message, rating
 
 pytestmark = pytest.mark.slow
 
+# The model, the reviews and the broken line are made up for these tests.
 MODEL = made_up.classifier()
 LINES = made_up.lines(['{"review_body": "Good!", "language": "en"}', "{cut", '{"language": "en"}'] * 2)
 
@@ -117,6 +119,8 @@ def test_idf_survives_a_stop(spark, setup):
     job, base = LiveIdf(spark, setup.location), Dataset(spark, setup.data_dir).examples("train")
     setup.run(lambda: job.start(setup.stream("review_feed"), base, MODEL.cleaner, 4096))
     setup.assert_result(job.read(), streams_sql.REFRESHED_IDF)
+    with pytest.raises(StargaugeError, match="width 64"):
+        job.start(setup.stream("review_feed"), base, MODEL.cleaner, 64)
 
 
 def test_cleaning_and_its_quarantine_survive_a_stop(spark, setup):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from stargauge.errors import TrainingError
-from stargauge.jobs import experiments, refresh
+from stargauge.jobs import experiments, group_models, refresh
 from stargauge.jobs.prepare import clean_pool
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.splits import stage_examples, stage_folds
@@ -150,7 +150,7 @@ def test_one_class_cannot_be_learned(spark):
 
 def test_large_categories_get_a_saved_model_of_their_own(spark, data, train, held_out, tmp_path):
     splits = [data.staged_examples(split, "product_category") for split in ("train", "test")]
-    rows = experiments.compare_group_models(*splits, data.cleaner, str(tmp_path)).collect()
+    rows = group_models.compare_group_models(*splits, data.cleaner, str(tmp_path)).collect()
     assert {row.product_category for row in rows} == set(made_up.CATEGORY_CUES)
     overall, home = load_model(spark, f"{tmp_path}/global"), load_model(spark, f"{tmp_path}/groups", "home")
     n_train = Counter(example.get("product_category") for example in train)
@@ -162,6 +162,20 @@ def test_large_categories_get_a_saved_model_of_their_own(spark, data, train, hel
         assert row.own_accuracy == (brute_force.accuracy(home, tested) if row.has_own_model else None)
 
 
+def test_category_models_do_well_on_held_out_reviews(spark, learnable_dir, held_out):
+    rows = training.per_category_models(spark, learnable_dir).collect()
+    assert sum(row.n_test for row in rows) == len(held_out)
+    [home] = [row for row in rows if row.has_own_model]
+    assert min(home.own_accuracy, home.global_accuracy) > 0.9
+
+
+def test_early_stopping_reaches_a_low_validation_loss(spark, learnable_dir, train):
+    rows = training.train_early_stopping(spark, learnable_dir).collect()
+    [kept] = [row for row in rows if row.is_kept]
+    assert len(rows) == min(10, kept.round_no + 2)
+    assert kept.n_train + kept.n_validation == len(train) and kept.validation_loss < 0.5
+
+
 def test_early_stopping_keeps_the_best_round_and_does_not_repeat_work(spark, train, tmp_path):
     # With random ratings the network can only overfit, so the validation loss soon rises.
     rng = np.random.default_rng(0)
@@ -198,6 +212,14 @@ def test_descent_after_a_stop_matches_brute_force(spark, train, tmp_path):
     assert saved.network.weights == pytest.approx(model.network.weights, abs=1e-6)
 
 
+def test_continued_training_starts_at_the_production_model_and_descends(spark, learnable_dir, train):
+    steps = sorted(training.continue_training(spark, learnable_dir).collect())
+    assert [step[:2] for step in steps] == [(step_no, len(train)) for step_no in range(6)]
+    assert steps[0].loss == pytest.approx(brute_force.loss(made_up.production_model(), train))
+    assert [step.distance for step in steps[:2]] == pytest.approx([0, 0.2 * steps[0].gradient_norm])
+    assert steps[-1].loss < steps[0].loss
+
+
 def test_descent_without_examples_has_no_steps(spark, tmp_path):
     model = made_up.classifier()
     nothing = model.cleaner.examples(few_reviews(spark, []))
