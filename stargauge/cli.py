@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.errors import StargaugeError
+from stargauge.functions.ratings import RATINGS
 from stargauge.jobs import ingest, score, train, tune
 from stargauge.operators.architectures import PRESETS
 from stargauge.operators.cleaning import TextCleaner
@@ -100,7 +101,6 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--interval", help="such as '1 minute'; by default, stop when caught up")
     command = add("train", _train, splits, target, cleaning, shared)
     command.add_argument("--network", choices=PRESETS, default="deep")
-    command.add_argument("--width", type=int, default=AUTOMATIC, help="hash buckets; 0: automatic")
     command = add("tune", _tune, splits, target, cleaning, shared)
     command.add_argument("--history", help="folder of the trial history; default OUTPUT/history")
     command.add_argument("--trials", type=int, default=tune.N_TRIALS)
@@ -111,6 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("score", _score, source, target)
     command.add_argument("--model", required=True, help="model folder, or Parquet table of models")
     command.add_argument("--model-name", default=DEFAULT_NAME)
+    command.add_argument("--any-classes", action="store_true", help="do not require the five ratings")
     command = add("query", _query, epilog=_query_guide())
     command.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
     command.add_argument("--data", required=True, help="folder with the Parquet tables")
@@ -130,6 +131,7 @@ def _split_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--train", required=True, help="JSON Lines of the training split")
     options.add_argument("--test", required=True, help="JSON Lines of the test split")
+    options.add_argument("--width", type=int, default=AUTOMATIC, help="hash buckets; 0: automatic")
     options.add_argument("--head", type=int, help="trial run on this many records per file")
     return options
 
@@ -169,8 +171,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         _split_lines(spark, args),
         _cleaner(spark, args),
         args.output,
-        PRESETS[args.network],
-        args.width,
+        preset=PRESETS[args.network],
+        width=args.width,
         refit_on_test=not args.shared_features,
     )
 
@@ -181,10 +183,11 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
         _split_lines(spark, args),
         _cleaner(spark, args),
         args.output,
-        args.history,
-        args.trials,
-        args.run_name,
-        args.resume,
+        history=args.history,
+        n_trials=args.trials,
+        run_name=args.run_name,
+        run_id=args.resume,
+        width=args.width,
         refit_on_test=not args.shared_features,
     )
     trials = search.trials().select("trial_no", "layer_left", "layer_right", "loss", "is_best")
@@ -193,13 +196,14 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _pool(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the compact classifier on both splits together."""
-    report = train.fit_on_pool(_split_lines(spark, args), _cleaner(spark, args), args.output, args.read_cache)
+    lines, cleaner = _split_lines(spark, args), _cleaner(spark, args)
+    report = train.fit_on_pool(lines, cleaner, args.output, args.read_cache, args.width)
     report.fit.orderBy("model_set", "stars").show()
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score raw files with a saved model."""
-    model = load_model(spark, args.model, args.model_name)
+    model = load_model(spark, args.model, args.model_name, None if args.any_classes else RATINGS)
     written = score.score_lines(read_lines(spark, args.input), model, args.output)
     log.info("%d predictions, %d bad lines", written.accepted.count(), written.quarantined.count())
 

@@ -69,7 +69,7 @@ def train_and_export(
 
 
 def fit_on_pool(
-    lines: DataFrame, cleaner: TextCleaner, output: str, read_cache: bool = False
+    lines: DataFrame, cleaner: TextCleaner, output: str, read_cache: bool = False, width: int = AUTOMATIC
 ) -> PooledReport:
     """Fit one label order, one idf and the compact network on both splits together.
 
@@ -77,7 +77,7 @@ def fit_on_pool(
     ``cleaned`` is used if there is one.
     """
     examples = clean_pool(lines, cleaner, f"{output}/cleaned", read_cache).examples
-    training = TrainingSet.prepare(examples, cleaner)
+    training = TrainingSet.prepare(examples, cleaner, width)
     model = training.fit_compact()
     save_model(lines.sparkSession, model, f"{output}/model", overwrite=True)
     probe = score_first(examples, model, "line_id").first()

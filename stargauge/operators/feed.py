@@ -1,6 +1,6 @@
 """The review feed. A message is one version of a review, and may come late or more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.execution import broadcast_if_small
@@ -15,7 +15,7 @@ VERSION_SCHEMA = """review_id bigint, message_id bigint, product_id bigint, writ
 PRODUCT_TOTALS_SCHEMA = "product_id bigint, n_reviews bigint, n_negative bigint, star_sum bigint"
 
 MATCH_HOURS = 168
-MATCH_SALTS = 4
+MATCH_SALTS = 2
 MAX_NEGATIVE_STARS = 2
 
 _MAX_BROADCAST_IDS = 5_000_000
@@ -57,26 +57,29 @@ def match_late_ratings(
 ) -> DataFrame:
     """Pair each prediction with the ratings of its review that came within a week of its writing.
 
-    Works on two batches or two streams. A much-edited review is spread over many join keys: by the
-    week in which a message was written and by a salt. The ratings, which are the smaller side, are
-    offered to each salt of the two weeks that they can match.
+    Works on two batches or two streams. A review with very many messages or ratings is spread over
+    many join keys: by the week of writing, and over a grid of ``salts`` by ``salts``. A message goes
+    to one row of the grid and a rating to one column, so each pair meets in exactly one cell.
     """
-    week = MATCH_HOURS * 3600
-    dated = messages.where(F.col("written_at").isNotNull())
-    predictions = score_messages(dated, model, "review_id", "written_at").withColumns(
-        {
-            "week": F.floor(F.unix_seconds("written_at") / week),
-            "salt": F.pmod(F.hash("message_id"), salts),
-        }
+
+    def week_of(timestamp: str) -> Column:
+        return F.floor(F.unix_seconds(timestamp) / (MATCH_HOURS * 3600))
+
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    predictions = (
+        score_messages(messages.where(F.col("written_at").isNotNull()), model, "review_id", "written_at")
+        .withColumn("week", week_of("written_at"))
+        .withColumn("grid_row", F.pmod(F.hash("message_id"), salts))
+        .withColumn("grid_column", every_salt)
     )
-    rated_week = F.floor(F.unix_seconds("rated_at") / week)
     ratings = (
         drop_copies(_valid_ratings(late_ratings), "rating_id")
-        .withColumn("week", F.explode(F.array(rated_week - 1, rated_week)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumn("week", F.explode(F.array(week_of("rated_at") - 1, week_of("rated_at"))))
+        .withColumn("grid_row", every_salt)
+        .withColumn("grid_column", F.pmod(F.hash("rating_id"), salts))
     )
     return (
-        predictions.join(ratings, ["review_id", "week", "salt"])
+        predictions.join(ratings, ["review_id", "week", "grid_row", "grid_column"])
         .where(F.col("rated_at").between(F.col("written_at"), hours_after("written_at", MATCH_HOURS)))
         .select("message_id", "rating_id", "review_id", "stars", "predicted_stars")
         .withColumn("is_correct", is_correct())

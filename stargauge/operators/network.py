@@ -94,7 +94,8 @@ class Network:
         for matrix, bias in later:
             with np.errstate(over="ignore"):
                 hidden.append(1 / (1 + np.exp(-sums)))
-            sums = hidden[-1] @ matrix + bias
+            # Unlike a BLAS product, this rounds a row the same way wherever it stands in its batch.
+            sums = np.einsum("ri,io->ro", hidden[-1], matrix) + bias
         return [*hidden, sums]
 
 

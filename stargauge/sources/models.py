@@ -116,14 +116,17 @@ def save_model(
 
 def read_catalogue(spark: SparkSession, location: str) -> DataFrame:
     """The models in a folder written by :func:`save_models`, or in a plain Parquet table."""
-    if list_paths(spark, location) and not list_paths(spark, f"{location}/v*_*"):
+    folder = VersionedFolder(spark, location, _CATALOGUE_SCHEMA)
+    if folder.latest() is None and list_paths(spark, location):
         return spark.read.schema(_CATALOGUE_SCHEMA).parquet(location)
-    return VersionedFolder(spark, location, _CATALOGUE_SCHEMA).current()
+    return folder.current()
 
 
-def load_model(spark: SparkSession, location: str, name: str = DEFAULT_NAME) -> TextClassifier:
-    """Load a classifier of any classes from its folder."""
-    return pick_model(read_catalogue(spark, location), name, classes=None)
+def load_model(
+    spark: SparkSession, location: str, name: str = DEFAULT_NAME, classes: Sequence[str] | None = None
+) -> TextClassifier:
+    """Load a sound classifier from its folder. With ``classes``, it must predict exactly those."""
+    return pick_model(read_catalogue(spark, location), name, classes=classes)
 
 
 def _is_not_finite(value: Column) -> Column:

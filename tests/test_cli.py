@@ -39,10 +39,13 @@ def test_train_then_score_from_files(spark, run, files, tmp_path, caplog):
 
 
 def test_tune_on_the_head_of_each_file(run, files, tmp_path, caplog):
-    options = ["--history", tmp_path / "trials", "--trials", 2, "--head", 425]
+    options = ["--history", tmp_path / "trials", "--trials", 2, "--head", 425, "--width", 30]
     assert run("tune", *splits(files), "--output", tmp_path, *options) == 0
     assert "425 training records" in caplog.text and "best layer sizes" in caplog.text
-    assert len(list(tmp_path.glob("trials/model_run/*/*/_SUCCESS"))) == 2
+    [search] = (tmp_path / "trials" / "model_run").iterdir()
+    assert run("tune", *splits(files), "--output", tmp_path, *options, "--resume", search.name) == 0
+    history = VersionedFolder(spark, str(search)).history()
+    assert history.select("attempt", "feature_width").collect() == [(1, 30)] * 2
 
 
 def test_pool_is_fitted_on_the_head_of_both_splits(spark, run, files, tmp_path, caplog):
@@ -60,8 +63,10 @@ def test_ingest_and_watch_set_the_same_lines_aside(run, files, tmp_path, caplog)
 def test_bad_input_fails_before_anything_is_written(run, files, tmp_path, caplog):
     source, output = ["--input", files / "test.json"], ["--output", tmp_path / "out"]
     assert run("score", "--model", tmp_path / "none", *source, *output) == 1
+    made_up.write_rows(tmp_path / "m.parquet", "saved_models", [made_up.model_row("model", labels=["1"])])
+    assert run("score", "--model", tmp_path / "m.parquet", *source, *output) == 1
     assert run("ingest", "--strict", *source, *output) == 1
-    assert "is missing" in caplog.text and "malformed line" in caplog.text
+    assert all(reason in caplog.text for reason in ("is missing", "bad_labels", "malformed line"))
     assert not (tmp_path / "out").exists()
 
 

@@ -38,6 +38,12 @@ def test_scores_agree_with_spark_ml_and_brute_force(spark, layers):
         assert (row.predicted_stars, row.confidence) == (other.predicted_stars, max(row.probability))
 
 
+def test_equal_tokens_get_identical_scores_in_any_batch(spark):
+    texts = ["good solid box", "Box: solid, GOOD!"]
+    reviews = made_up.table(spark, "reviews_train", [made_up.review(k, texts[k % 2]) for k in range(203)])
+    assert made_up.classifier((32, 60, 30, 5)).predict(reviews).select("probability").distinct().count() == 1
+
+
 def test_a_network_unpickles_where_the_library_is_not_installed(tmp_path):
     script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'stargauge' not in sys.modules"
     shipped = cloudpickle.dumps(made_up.classifier().network)
@@ -90,6 +96,15 @@ def test_saved_model_comes_back_whole_and_is_replaced_only_on_request(spark, tmp
     assert np.array_equal(load_model(spark, location).idf, second.idf)
 
 
+def test_a_plain_table_loads_but_a_half_saved_model_does_not(spark, tmp_path):
+    rows = [made_up.model_row("model")]
+    made_up.write_rows(tmp_path / "plain" / "v1_models.parquet", "saved_models", rows)
+    made_up.write_rows(tmp_path / "stopped" / "v000000_ab12" / "part.parquet", "saved_models", rows)
+    assert load_model(spark, str(tmp_path / "plain")).cleaner == TextCleaner()
+    with pytest.raises(ModelError, match="missing"):
+        load_model(spark, str(tmp_path / "stopped"))
+
+
 def test_unsound_model_is_refused_but_never_fails_the_check(spark):
     huge = made_up.model_row("huge", layers=[32, *[2**31 - 1] * 5, 5])
     catalogue = made_up.table(spark, "saved_models", [huge])

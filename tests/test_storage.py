@@ -32,6 +32,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         work_folder(cluster_session({}), "x")
 
 
+def test_a_local_session_without_a_checkpoint_folder_gets_one():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(work_folder(session, "x")).parent == Path(work_folder(session, "y")).parent
+    assert Path(chosen[-1]).is_dir()
+
+
 def test_a_failed_write_leaves_the_current_version(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
