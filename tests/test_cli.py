@@ -3,6 +3,7 @@ import pytest
 from stargauge.cli import main, ready_made_queries
 from stargauge.sources.models import load_model
 from stargauge.sources.versioned import VersionedFolder
+from tests import made_up
 
 pytestmark = pytest.mark.slow
 
@@ -38,7 +39,7 @@ def test_train_then_score_from_files(spark, run, files, tmp_path, caplog):
     assert predictions.where("predicted_stars = stars").count() > 0.9 * predictions.count()
 
 
-def test_tune_on_the_head_of_each_file(run, files, tmp_path, caplog):
+def test_tune_on_the_head_of_each_file_and_resume(spark, run, files, tmp_path, caplog):
     options = ["--history", tmp_path / "trials", "--trials", 2, "--head", 425, "--width", 30]
     assert run("tune", *splits(files), "--output", tmp_path, *options) == 0
     assert "425 training records" in caplog.text and "best layer sizes" in caplog.text
