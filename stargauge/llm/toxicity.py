@@ -32,6 +32,10 @@ MAX_VOTERS = 22
 # only some of the lexicons, which the label model can tell from a unanimous vote.
 _N_FOLDS = 4
 _LEXICON_TERMS = 500
+_MIN_PRECISION = 0.7
+
+# Any long text holds one of several hundred mined terms by chance, so a single mention is no vote.
+_MINED_STRENGTH = 0.9
 
 # No text has this term. It gives a classifier without any other its one feature.
 _ABSENT_TERM = "*"
@@ -76,10 +80,10 @@ class ToxicityClassifier:
         texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
         weak_labels = votes.join(F.broadcast(posteriors), "pattern")
         sample = labelled_sample(texts, weak_labels, sample_rows, "doc_id", "text", "posterior")
-        [learnt] = telling_terms(sample, [[0]], min_precision=0.5, limit=max_terms)
+        [learnt] = telling_terms(sample, [[0]], _MIN_PRECISION, max_terms)
         given = (term for voter in voters if voter.side == TOXIC for term in voter.terms)
         terms = pa.array(sorted({_ABSENT_TERM, *learnt, *given}))
-        linear = fit_logistic(_with_features(sample, terms), len(terms), penalty=0.01)
+        linear = fit_logistic(_with_features(sample, terms), len(terms), penalty=0.03)
         return cls(tuple(voters), label_model, terms, linear)
 
     def score(self, text: Column | str) -> Column:
@@ -101,8 +105,8 @@ class ToxicityClassifier:
 def mine_lexicons(sample: DataFrame) -> list[Voter]:
     """One lexicon of terms that mark toxic texts for each two folds of a labelled sample."""
     bags = list(combinations(range(_N_FOLDS), 2))
-    mined = telling_terms(sample, bags, min_precision=0.7, limit=_LEXICON_TERMS)
-    return [Voter(f"mined_{first}{second}", tuple(terms)) for (first, second), terms in zip(bags, mined)]
+    mined = telling_terms(sample, bags, _MIN_PRECISION, _LEXICON_TERMS)
+    return [Voter(f"mined_{n}", tuple(terms), min_strength=_MINED_STRENGTH) for n, terms in enumerate(mined)]
 
 
 def _votes(voters: Sequence[Voter], text: str) -> Column:

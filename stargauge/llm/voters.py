@@ -14,12 +14,16 @@ CLEAN, TOXIC = 0, 1
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires for class ``side`` if a text has one of ``terms`` or matches ``pattern``, an RE2 expression."""
+    """Fires for class ``side`` if a text matches ``pattern``, an RE2 expression, or mentions ``terms``.
+
+    The strengths of those mentions must add up to more than ``min_strength``.
+    """
 
     name: str
     terms: tuple[str, ...] = ()
     pattern: str | None = None
     side: int = TOXIC
+    min_strength: float = 0.0
 
 
 def lexicon(name: str, terms: str, side: int = TOXIC) -> Voter:
@@ -44,13 +48,14 @@ ENGLISH_VOTERS = (
 
 def vote_patterns(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     """For each text, a number whose bit ``j`` says whether voter ``j`` fires."""
+    vocabulary = pa.array(sorted({term for voter in voters for term in voter.terms}), pa.string())
+    found = Terms.of(texts).mentions(vocabulary)
     patterns = np.zeros(len(texts), np.int64)
-    bits_of: dict[str, int] = {}
     for bit, voter in enumerate(voters):
+        listed = np.asarray(pc.is_in(vocabulary, pa.array(voter.terms, pa.string())))
+        strengths = np.bincount(found.texts, found.strengths * listed[found.terms], len(texts))
+        fires = strengths > voter.min_strength
         if voter.pattern:
-            patterns |= np.asarray(pc.match_substring_regex(texts, voter.pattern)).astype(np.int64) << bit
-        for term in voter.terms:
-            bits_of[term] = bits_of.get(term, 0) | 1 << bit
-    mentions = Terms.of(texts).mentions(pa.array(list(bits_of), pa.string()))
-    np.bitwise_or.at(patterns, mentions.texts, np.fromiter(bits_of.values(), np.int64)[mentions.terms])
+            fires |= np.asarray(pc.match_substring_regex(texts, voter.pattern))
+        patterns |= fires.astype(np.int64) << bit
     return patterns
