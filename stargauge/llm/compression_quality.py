@@ -47,9 +47,9 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries, and the calibration that turns their compressed sizes into a probability."""
+    """Dictionaries from each half of a sample, and the calibration of their evidence as a probability."""
 
-    dictionaries: Dictionaries
+    dictionaries: tuple[Dictionaries, ...]
     calibration: Logistic
 
     @classmethod
@@ -66,26 +66,15 @@ class CompressionClassifier:
     ) -> "CompressionClassifier":
         """Learn from at most ``sample_rows`` of the documents that ``labels`` marks good (1) or bad (0).
 
-        Half of the sample builds the dictionaries, from at most ``training_bytes`` of random blocks per
-        class, and the other half calibrates them. Null labels and ids are ignored. With one class only,
-        scores are near that class; without any labelled document they are all 0.5.
+        Each half of the sample builds dictionaries, from at most ``training_bytes`` of random blocks per
+        class, and is calibrated with those of the other half, which have not seen it. Null labels and ids
+        are ignored. With one class only, scores are near that class; without any label they are all 0.5.
         """
         sample = labelled_sample(docs, labels, sample_rows, id_col, text_col, label_col)
-        builds = F.pmod("key", F.lit(2)) == 0
-        good, bad = (
-            _dictionary(_random_blocks(sample.where(builds & in_class), training_bytes), dictionary_bytes)
-            for in_class in (F.col("label") > 0.5, F.col("label") < 0.5)
-        )
-        dictionaries = Dictionaries(good, bad)
-
-        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in text_slices(batches):
-                features = matrix_rows(dictionaries.evidence(rows["text"]))
-                yield rows.select(["key", "label"]).append_column("features", features)
-
-        weighed = sample.where(~builds).mapInArrow(weigh, "key long, label double, features array<double>")
-        weighed = weighed.withColumn("features", array_to_vector("features"))
-        return cls(dictionaries, fit_logistic(weighed, n_features=2, penalty=0.1))
+        halves = [sample.where(F.pmod("key", F.lit(2)) == half) for half in (0, 1)]
+        dictionaries = tuple(_train(half, training_bytes, dictionary_bytes) for half in halves)
+        unseen = _with_evidence(halves[0], dictionaries[1]).union(_with_evidence(halves[1], dictionaries[0]))
+        return cls(dictionaries, fit_logistic(unseen, n_features=2, penalty=0.1))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good.
@@ -96,7 +85,8 @@ class CompressionClassifier:
         dictionaries, (weights, intercept) = self.dictionaries, self.calibration
 
         def probabilities(texts: pa.Array) -> np.ndarray:
-            return sigmoid((dictionaries.evidence(texts) * weights).sum(axis=1) + intercept)
+            evidence = np.mean([pair.evidence(texts) for pair in dictionaries], axis=0)
+            return sigmoid((evidence * weights).sum(axis=1) + intercept)
 
         return per_text(probabilities, text, "double")
 
@@ -114,6 +104,21 @@ def _compressed_sizes(texts: list[list[bytes]], dictionary: bytes) -> np.ndarray
     return np.array([sum(len(compress(block)) - _FRAME_BYTES for block in blocks) for blocks in texts])
 
 
+def _with_evidence(sample: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            features = matrix_rows(dictionaries.evidence(rows["text"]))
+            yield rows.select(["key", "label"]).append_column("features", features)
+
+    weighed = sample.mapInArrow(weigh, "key long, label double, features array<double>")
+    return weighed.withColumn("features", array_to_vector("features"))
+
+
+def _train(sample: DataFrame, training_bytes: int, dictionary_bytes: int) -> Dictionaries:
+    good, bad = (_random_blocks(sample.where(f"label {side} 0.5"), training_bytes) for side in "><")
+    return Dictionaries(_dictionary(good, dictionary_bytes), _dictionary(bad, dictionary_bytes))
+
+
 def _random_blocks(sample: DataFrame, max_bytes: int) -> list[bytes]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
