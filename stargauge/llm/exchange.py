@@ -121,14 +121,16 @@ def _gains(bigrams: np.ndarray, contexts: np.ndarray, current: np.ndarray) -> np
     rest[words, :, current] -= before
     rest[words, current, :] -= after
     rest[words, current, current] -= loops[:, 0]
+    counts = after.sum(axis=1, keepdims=True) + loops
+    sizes = bigrams.sum(axis=1) - counts * np.eye(n_classes)[current]
 
-    base, diagonal, sizes = _x_log_x(rest), rest.diagonal(axis1=1, axis2=2), rest.sum(axis=2)
+    base, diagonal = _x_log_x(rest), rest.diagonal(axis1=1, axis2=2)
     gains = (_x_log_x(rest + after[:, None, :]) - base).sum(axis=2)
     gains += (_x_log_x(rest + before[:, :, None]) - base).sum(axis=1)
     # A class's own cell takes both neighbours at once, and the word's pairs with itself.
     gains += _x_log_x(diagonal + before + after + loops) + _x_log_x(diagonal)
     gains -= _x_log_x(diagonal + before) + _x_log_x(diagonal + after)
-    gains -= 2 * (_x_log_x(sizes + after.sum(axis=1, keepdims=True) + loops) - _x_log_x(sizes))
+    gains -= 2 * (_x_log_x(sizes + counts) - _x_log_x(sizes))
     gains[words, current] += 1e-6
     gains[:, BOUNDARY] = -np.inf
     return gains
