@@ -93,7 +93,7 @@ def judge_documents(
     estimates = fit_mcd(points, [statistic.floor for statistic in statistics])
 
     outlying = F.col("distance") ** 2 > chi_square_quantile(1 - false_alarm_rate, len(statistics))
-    judged = with_distances(rows, estimates, n_strata)
+    judged = with_distances(rows, estimates, n_strata, len(statistics))
     judged = judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outlying, F.lit(False)))
     return judged.drop("stratum", "own", "pool", "x", "log_det")
 

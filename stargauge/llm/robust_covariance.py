@@ -1,9 +1,10 @@
 """Minimum covariance determinant estimates for any number of strata, in Spark SQL alone.
 
 Concentration steps (Rousseeuw and Van Driessen, 1999) refit each stratum's mean and covariance to the
-share of its points that lie nearest, until the determinant stops falling. A floor on each variance keeps
-the covariance invertible when most points agree exactly (Boudt et al., 2020). All strata advance together,
-and each step is one aggregation over all points.
+share of its points that lie nearest. Several starts take a few such steps, and the one with the least
+determinant goes on until that stops falling. A floor on each variance keeps the covariance invertible
+when most points agree exactly (Boudt et al., 2020). All strata and starts advance together, and each step
+is one aggregation over all points.
 """
 
 import math
@@ -14,11 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.execution import broadcast_if_small
+from stargauge.operators.grouping import latest_per_key, top_per_group
 from stargauge.sources.storage import materialize
 
 # Estimates, of a few hundred bytes each, that may be sent to every executor.
 BROADCAST_STRATA = 100_000
 
+_START_COLUMNS = ("stratum", "start", "centre", "scatter")
+_SEEDED_STARTS = 9
+_TRIAL_STEPS = 2
 _RINGS_PER_E_FOLD = 64
 _SETTLED = 0.01
 _REWEIGHTED_SHARE = 0.975
@@ -31,30 +36,39 @@ def fit_mcd(
     """For each ``stratum``, the robust ``centre`` and flat ``precision`` matrix of its vectors ``x``.
 
     ``floors`` holds each coordinate's least standard deviation, and ``support`` is the share of points that
-    must be sound. The start takes exact quartiles, so coordinates must lie on a grid of bounded size.
+    must be sound. One start takes exact quartiles, so coordinates must lie on a grid of bounded size.
     """
-    estimates = materialize(_inverted(_quartile_start(points, len(floors)), floors, 1.0))
-    n_strata = estimates.count()
-    for step in range(max_steps):
-        moments = _nearest_moments(with_distances(points, estimates, n_strata), len(floors), support)
-        estimates = materialize(_inverted(_scatter(moments, len(floors)), floors, support))
-        if step and estimates.where(F.col("log_det") < F.col("last_log_det") - _SETTLED).isEmpty():
+    width = len(floors)
+    starts = _quartile_start(points, width).unionByName(_seeded_starts(points, width))
+    estimates = materialize(_inverted(starts, floors, 1.0))
+    n_estimates = estimates.count()
+
+    def concentrated(estimates: DataFrame) -> DataFrame:
+        moments = _nearest_moments(with_distances(points, estimates, n_estimates, width), width, support)
+        return materialize(_inverted(_scatter(moments, width), floors, support))
+
+    for _ in range(_TRIAL_STEPS):
+        estimates = concentrated(estimates)
+    ranked = estimates.withColumn("merit", -F.col("log_det"))
+    estimates = latest_per_key(ranked, ["stratum"], ["merit", "start"])
+    for _ in range(max_steps):
+        estimates = concentrated(estimates)
+        if estimates.where(F.col("log_det") < F.col("last_log_det") - _SETTLED).isEmpty():
             break
-    cutoff = chi_square_quantile(_REWEIGHTED_SHARE, len(floors))
-    sound = with_distances(points, estimates, n_strata).where(F.col("distance") ** 2 <= cutoff)
-    moments = _moments(sound, ["stratum"], len(floors))
-    return materialize(_inverted(_scatter(moments, len(floors)), floors, _REWEIGHTED_SHARE))
-
-
-def with_distances(points: DataFrame, estimates: DataFrame, n_strata: int) -> DataFrame:
-    """Add each point's Mahalanobis ``distance`` in its stratum, which is null without an estimate."""
-    estimates = estimates.select("stratum", "centre", "precision", "log_det")
-    squared = """aggregate(
-        transform(precision, (value, cell) -> value
-            * (x[cell div size(x)] - centre[cell div size(x)])
-            * (x[cell % size(x)] - centre[cell % size(x)])),
-        0d, (total, term) -> total + term)"""
-    joined = points.join(broadcast_if_small(estimates, n_strata, BROADCAST_STRATA), "stratum", "left")
+
+    cutoff = chi_square_quantile(_REWEIGHTED_SHARE, width)
+    sound = with_distances(points, estimates, n_estimates, width).where(F.col("distance") ** 2 <= cutoff)
+    reweighted = _scatter(_moments(sound, ["stratum"], width), width)
+    return materialize(_inverted(reweighted, floors, _REWEIGHTED_SHARE))
+
+
+def with_distances(points: DataFrame, estimates: DataFrame, n_estimates: int, width: int) -> DataFrame:
+    """Add each point's Mahalanobis ``distance`` under each estimate of its stratum; null if there is none."""
+    squared = " + ".join(
+        f"precision[{i * width + j}] * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}]) * {1 + (i != j)}"
+        for i, j in combinations_with_replacement(range(width), 2)
+    )
+    joined = points.join(broadcast_if_small(estimates, n_estimates, BROADCAST_STRATA), "stratum", "left")
     return joined.withColumn("distance", F.sqrt(F.abs(F.expr(squared)))).drop("centre", "precision")
 
 
@@ -82,9 +96,15 @@ def _quartile_start(points: DataFrame, width: int) -> DataFrame:
         f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILE_RANGE}, 2)" if i == j else "0d"
         for i, j in product(range(width), repeat=2)
     )
-    return quartiles.select(
-        "stratum", _array(f"q{i}[1]" for i in range(width)).alias("centre"), _array(cells).alias("scatter")
-    )
+    centre = _array(f"q{i}[1]" for i in range(width))
+    return quartiles.select("stratum", F.lit(0), centre, _array(cells)).toDF(*_START_COLUMNS)
+
+
+def _seeded_starts(points: DataFrame, width: int) -> DataFrame:
+    """Starts from as few points as span the space, which are the likeliest subsets to hold no outlier."""
+    drawn = top_per_group(points.distinct(), ["stratum"], [F.xxhash64("x")], _SEEDED_STARTS * (width + 1))
+    start = F.ceil(F.col("rank_no") / (width + 1)).alias("start")
+    return _scatter(_moments(drawn, ["stratum", start], width), width)
 
 
 def _moment_terms(width: int) -> dict[str, str]:
@@ -94,7 +114,7 @@ def _moment_terms(width: int) -> dict[str, str]:
 
 def _moments(points: DataFrame, keys: Sequence[Column | str], width: int) -> DataFrame:
     sums = (F.expr(f"sum({term}) AS {name}") for name, term in _moment_terms(width).items())
-    return points.groupBy(*keys, F.col("log_det").alias("last_log_det")).agg(*sums)
+    return points.groupBy(*keys).agg(*sums)
 
 
 def _nearest_moments(points: DataFrame, width: int, support: float) -> DataFrame:
@@ -104,20 +124,21 @@ def _nearest_moments(points: DataFrame, width: int, support: float) -> DataFrame
     The ring in which the share runs out counts in part, which also settles ties.
     """
     ring = F.floor(_RINGS_PER_E_FOLD * F.log1p(F.col("distance") ** 2)).alias("ring")
-    stratum = Window.partitionBy("stratum")
+    keys = ["stratum", "start", "last_log_det"]
+    stratum = Window.partitionBy(*keys)
     nearer = F.sum("n").over(stratum.orderBy("ring")) - F.col("n")
     room = F.ceil(support * F.sum("n").over(stratum)) - nearer
     part = F.least(room / F.col("n"), F.lit(1.0))
-    rings = _moments(points, ["stratum", ring], width).withColumn("part", part)
+    rings = _moments(points.withColumn("last_log_det", F.col("log_det")), [*keys, ring], width)
     sums = (F.expr(f"sum(part * {name}) AS {name}") for name in _moment_terms(width))
-    return rings.where("part > 0").groupBy("stratum", "last_log_det").agg(*sums)
+    return rings.withColumn("part", part).where("part > 0").groupBy(*keys).agg(*sums)
 
 
 def _scatter(moments: DataFrame, width: int) -> DataFrame:
     pairs = product(range(width), repeat=2)
     scatter = _array(f"(s{min(i, j)}_{max(i, j)} - s{i} * s{j} / n) / n" for i, j in pairs)
     centre = _array(f"s{i} / n" for i in range(width))
-    return moments.select("stratum", "last_log_det", centre.alias("centre"), scatter.alias("scatter"))
+    return moments.withColumns({"centre": centre, "scatter": scatter}).drop(*_moment_terms(width))
 
 
 def _inverted(estimates: DataFrame, floors: Sequence[float], share: float) -> DataFrame:
