@@ -5,6 +5,7 @@ and it exposes neither hidden sums nor gradients. Here the cost follows the numb
 """
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -12,6 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# The most numbers in one working array. Batches, and single rows of very many cells, are cut to fit.
+_WORKING_NUMBERS = 1 << 20
+
 
 @dataclass(frozen=True, eq=False)
 class SparseRows:
@@ -27,6 +31,21 @@ class SparseRows:
         flat = buckets.flatten().to_numpy()
         return cls(buckets.value_lengths().to_numpy(), flat, counts.flatten().to_numpy() * idf[flat])
 
+    def cells(self, start: int, end: int) -> "SparseRows":
+        """The same rows with only a range of the cells."""
+        ends = np.clip(np.cumsum(self.lengths), start, end)
+        return SparseRows(np.diff(ends, prepend=start), self.buckets[start:end], self.values[start:end])
+
+    def slices(self, size: int) -> Iterator[tuple[slice, "SparseRows"]]:
+        """Runs of at most ``size`` rows and cells together; a larger row is a run of its own."""
+        offsets = np.concatenate([[0], np.cumsum(self.lengths)])
+        costs, first = offsets + np.arange(len(offsets)), 0
+        while first < len(self.lengths):
+            last = max(first + 1, np.searchsorted(costs, costs[first] + size, side="right") - 1)
+            rows, cells = slice(first, last), slice(offsets[first], offsets[last])
+            yield rows, SparseRows(self.lengths[rows], self.buckets[cells], self.values[cells])
+            first = last
+
     def per_cell(self, row_values: np.ndarray) -> np.ndarray:
         """Repeat each row's value for each of its cells."""
         return np.repeat(row_values, self.lengths, axis=0)
@@ -49,30 +68,57 @@ class Network:
 
     def raw_scores(self, rows: SparseRows) -> np.ndarray:
         """The last layer's affine sums for each row."""
-        return self._propagate(rows.sum_per_row(self._contributions(rows)))[-1]
+        scores = np.empty((len(rows.lengths), self.layers[-1]))
+        for place, part in rows.slices(self._step):
+            scores[place] = self._propagate(self._first_sums(part))[-1]
+        return scores
 
     def raw_scores_without_each_cell(self, rows: SparseRows) -> np.ndarray:
         """For each cell, the scores of its row without it.
 
         The first layer is linear, so a cell is taken out by subtraction and not by scoring anew.
         """
-        contributions = self._contributions(rows)
-        return self._propagate(rows.per_cell(rows.sum_per_row(contributions)) - contributions)[-1]
+        scores = [np.empty((0, self.layers[-1]))]
+        for _, part in rows.slices(self._step):
+            sums = self._first_sums(part)
+            for cells in self._cell_steps(part):
+                scores.append(self._propagate(cells.per_cell(sums) - self._contributions(cells))[-1])
+        return np.concatenate(scores)
 
     def loss_and_gradient(self, rows: SparseRows, classes: np.ndarray) -> tuple[float, np.ndarray]:
         """The cross-entropy and its gradient, each summed over the rows."""
-        *hidden, scores = self._propagate(rows.sum_per_row(self._contributions(rows)))
+        gradient = Network(self.layers, np.zeros(len(self.weights)))
+        losses = [self._add_gradient(part, classes[at], gradient) for at, part in rows.slices(self._step)]
+        return sum(losses), gradient.weights
+
+    def _add_gradient(self, rows: SparseRows, classes: np.ndarray, total: "Network") -> float:
+        """Add the gradient of some rows to the weights of ``total``, and return their loss."""
+        *hidden, scores = self._propagate(self._first_sums(rows))
         truth = (np.arange(len(classes)), classes)
-        loss = (np.logaddexp.reduce(scores, axis=1) - scores[truth]).sum()
         error = softmax(scores)
         error[truth] -= 1
-        later_parts = []
-        for (matrix, _), inputs in zip(self._parameters()[:0:-1], hidden[::-1]):
-            later_parts = [(inputs.T @ error).ravel(), error.sum(axis=0), *later_parts]
+        (first_matrix, first_bias), *later = total._parameters()
+        backwards = zip(self._parameters()[::-1], later[::-1], hidden[::-1])
+        for (matrix, _), (matrix_total, bias_total), inputs in backwards:
+            matrix_total += inputs.T @ error
+            bias_total += error.sum(axis=0)
             error = (error @ matrix.T) * inputs * (1 - inputs)
-        first = np.zeros(self.layers[:2])
-        np.add.at(first, rows.buckets, rows.per_cell(error) * rows.values[:, None])
-        return loss, np.concatenate([first.ravel(), error.sum(axis=0), *later_parts])
+        first_bias += error.sum(axis=0)
+        for cells in self._cell_steps(rows):
+            np.add.at(first_matrix, cells.buckets, cells.per_cell(error) * cells.values[:, None])
+        return (np.logaddexp.reduce(scores, axis=1) - scores[truth]).sum()
+
+    @property
+    def _step(self) -> int:
+        """How many rows or cells fit in a working array."""
+        return max(1, _WORKING_NUMBERS // max(self.layers[1:]))
+
+    def _cell_steps(self, rows: SparseRows) -> Iterator[SparseRows]:
+        starts = range(0, max(len(rows.buckets), 1), self._step)
+        return (rows.cells(start, start + self._step) for start in starts)
+
+    def _first_sums(self, rows: SparseRows) -> np.ndarray:
+        return sum(cells.sum_per_row(self._contributions(cells)) for cells in self._cell_steps(rows))
 
     def _parameters(self) -> list[tuple[np.ndarray, np.ndarray]]:
         parameters, start = [], 0
