@@ -8,9 +8,32 @@ _APOSTROPHE = "(?:'|’|‘|ʼ|`|´)"
 # Words after which 's and 'd are verbs. After any other word, 's is taken as a possessive.
 _SUBJECTS = "i|you|he|she|it|we|they|that|there|here|who|what|where|when|why|how"
 
-# Following words which show that 's stands for "has" and 'd for "had".
-_AFTER_HAS = "been|got|gotten|had"
-_AFTER_HAD = f"{_AFTER_HAS}|better"
+# Past participles that are hardly ever passive or an adjective, so that 's before them is "has".
+_ACTIVE_PARTICIPLES = """arrived become been begun ceased come died exceeded failed fallen got gotten had
+    happened helped lasted proved quit seemed started stayed stopped survived worked"""
+
+# Other irregular past participles that differ from their infinitive.
+_IRREGULAR_PARTICIPLES = """bought broken brought built caught chosen done eaten felt forgotten found given
+    gone heard held kept known left lost made meant paid said seen sent sold spent taken thought thrown told
+    understood worn written"""
+
+# Infinitives that look like a participle. Before them, 'd is "would".
+_INFINITIVES = "become come embed quit shed shred bleed breed exceed feed need proceed speed succeed"
+
+_ADVERBS = "already also always even ever finally just never not now only really recently since"
+
+
+def _one_of(words: str) -> str:
+    return rf"(?:{'|'.join(words.split())})\b"
+
+
+_PARTICIPLE = rf"(?:{_one_of(_ACTIVE_PARTICIPLES)}|{_one_of(_IRREGULAR_PARTICIPLES)}|\p{{Alpha}}{{2,}}ed\b)"
+_ADVERB = f"(?:{_one_of(_ADVERBS)} )?"
+_OBJECT = _one_of("a an the me my us our its his her their")
+
+# What must follow for 's to stand for "has", and for 'd to stand for "had".
+_AFTER_HAS = f"{_ADVERB}(?:{_PARTICIPLE} {_OBJECT}|{_one_of(_ACTIVE_PARTICIPLES)})"
+_AFTER_HAD = rf"{_ADVERB}(?:better\b|(?!{_one_of(_INFINITIVES)}){_PARTICIPLE})"
 
 # Patterns and their expansions, applied in order: irregular forms first, then regular endings.
 _RULES = (
@@ -19,6 +42,7 @@ _RULES = (
     (r"^(sha)n't\b", "$1ll not"),
     (r"^(i) ain't\b", "$1 am not"),
     (r"^(you|we|they) ain't\b", "$1 are not"),
+    (r"^(?-i:A)in't\b", "Is not"),
     (r"^ain't\b", "is not"),
     (r"^(let)'s\b", "$1 us"),
     (r"^(y)'all\b", "$1ou all"),
@@ -33,11 +57,11 @@ _RULES = (
     (r"'ve\b", " have"),
 )
 
-# A word with inner apostrophes, together with a neighbouring word if that decides its meaning.
+# A word with inner apostrophes, together with the neighbouring words that decide its meaning.
 _CANDIDATE = (
     r"(?i)\b(?:(?:i|you|we|they) (?=ain't))?"
     r"(?:\p{Alpha}++(?:'\p{Alpha}++)++|cannot)"
-    rf"(?: (?:{_AFTER_HAD}))?\b"
+    rf"(?: (?:{_AFTER_HAS}|{_AFTER_HAD}))?\b"
 ).replace("'", _APOSTROPHE)
 
 
@@ -46,6 +70,10 @@ def expand_contractions(text: Column | str) -> Column:
 
     ``Won’t`` becomes ``Will not`` and ``DON'T`` becomes ``DO NOT``; possessives and names such as
     ``O'Neil`` stay. The rules run on the few words with an apostrophe, not on the whole text.
+
+    ``'d`` is "had" before a past participle or "better", and otherwise "would". ``'s`` before a participle
+    is ambiguous: it is "has" if the verb is hardly ever passive (``it's stopped``) or an object follows
+    (``it's made a mess``), and otherwise "is" (``it's broken``).
     """
     between = F.split(text, _CANDIDATE)
     expanded = F.transform(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), _expand_word)
