@@ -21,5 +21,9 @@ class ModelError(StargaugeError):
     """A model is missing, unsound, or would be replaced without permission."""
 
 
+class StaleStateError(StargaugeError):
+    """Saved progress belongs to other data or settings than those of the job that would resume it."""
+
+
 class SizeLimitError(StargaugeError):
     """Something that every task must hold in memory is too large for that."""

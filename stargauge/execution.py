@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stargauge.errors import SizeLimitError
+from stargauge.settings import MAX_LIST_ITEMS
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -31,7 +31,10 @@ def once(value: Column) -> Column:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Persist ``rows`` for a block. Lineage is kept, so lost partitions are recomputed."""
+    """Persist ``rows`` for a block, unless an outer one has. Lost partitions are recomputed from lineage."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
@@ -39,11 +42,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect model-sized state in full, or fail if there are more than ``limit`` rows."""
-    found = rows.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise SizeLimitError(f"more than {limit} {what}")
+def collect_bounded(rows: DataFrame, what: str) -> list[Row]:
+    """Collect model-sized state in full, or fail if it has more rows than the session allows."""
+    found = rows.limit(MAX_LIST_ITEMS.of(rows.sparkSession) + 1).collect()
+    MAX_LIST_ITEMS.check(rows.sparkSession, len(found), what)
     return found
 
 

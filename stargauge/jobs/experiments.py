@@ -17,7 +17,7 @@ from stargauge.operators.architectures import Architecture
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.evaluation import accuracy_of, share_correct
-from stargauge.operators.features import MIN_DOC_FREQ, CorpusProfile, document_frequencies
+from stargauge.operators.features import CorpusProfile
 from stargauge.operators.search_space import Sizes
 from stargauge.operators.splits import hold_out, stage_examples
 from stargauge.operators.training import TrainingSet
@@ -92,29 +92,41 @@ def compare_cleaners(
 def compare_widths(
     train: DataFrame, test: DataFrame, cleaner: TextCleaner, widths: Sequence[int]
 ) -> DataFrame:
-    """The test accuracy of a compact classifier at each hash width. The narrowest wins a tie."""
+    """The test accuracy of a compact classifier at each hash width. The narrowest wins a tie.
+
+    A fit caches its rows densely, so fits run side by side only within the memory of the widest alone.
+    """
     spark, n_test = train.sparkSession, test.count()
 
     def attempt(width: int) -> dict:
         training = TrainingSet.prepare(train, cleaner, width)
         model = training.fit_compact()
-        active = document_frequencies(train, width).where(F.col("doc_freq") >= MIN_DOC_FREQ)
         return {
             "feature_width": width,
             "n_train": training.n_examples,
             "n_test": n_test,
-            "n_active": active.count(),
+            "n_active": training.space.n_active,
             "n_weights": len(model.network.weights),
             "accuracy": accuracy_of(model, test),
         }
 
-    rows = concurrently(spark, attempt, sorted(widths))
+    rows = [row for wave in _waves(widths) for row in concurrently(spark, attempt, wave)]
     best = max(rows, key=lambda row: row["accuracy"] or 0)
     schema = """feature_width int, n_train bigint, n_test bigint, n_active int, n_weights bigint,
         accuracy double, is_best boolean"""
     return local_table(spark, [{**row, "is_best": row is best} for row in rows], schema)
 
 
+def _waves(widths: Sequence[int]) -> list[list[int]]:
+    """The widths in rising order, in runs that add up to no more than the greatest."""
+    waves: list[list[int]] = [[]]
+    for width in sorted(widths):
+        if sum(waves[-1]) + width > max(widths):
+            waves.append([])
+        waves[-1].append(width)
+    return waves
+
+
 def compare_architectures(
     train: DataFrame,
     test: DataFrame,
@@ -126,7 +138,7 @@ def compare_architectures(
     training = TrainingSet.prepare(train, cleaner)
     shapes = {name: preset(training.width) for name, preset in presets.items()}
     for shape in shapes.values():
-        shape.check()
+        shape.check(spark)
 
     def attempt(name: str) -> dict:
         model = training.fit(shapes[name])

@@ -1,35 +1,34 @@
 """One rating classifier per group of reviews, such as a product category, against one for all.
 
 Each group's classifier is a distributed fit on its own partition of a staged table, so a large group
-is never one task's job. All classifiers share the label order, width and idf of all examples.
+is never one task's job. It is stored as soon as it is done, and all are then tested in one pass, so their
+number is not limited. All classifiers share the label order, width and idf of all examples.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stargauge.execution import collect_bounded, concurrently, local_table
-from stargauge.operators.classifier import TextClassifier
+from stargauge.execution import concurrently
 from stargauge.operators.cleaning import TextCleaner
-from stargauge.operators.evaluation import accuracy_of, share_correct
+from stargauge.operators.evaluation import share_correct
+from stargauge.operators.features import hash_terms
 from stargauge.operators.labels import class_position
+from stargauge.operators.network import Network, SparseRows
 from stargauge.operators.training import TrainingSet
-from stargauge.sources.models import save_model, save_models
-from stargauge.sources.storage import materialize
+from stargauge.sources.models import CATALOGUE_SCHEMA, as_catalogue, save_catalogue, save_model
+from stargauge.sources.storage import materialize, work_folder
+from stargauge.sources.versioned import VersionedFolder
 
 MIN_GROUP_EXAMPLES = 200
-MAX_GROUP_MODELS = 10_000
 
 # Groups share the examples out among them, so many of their fits take no more memory than one on all.
 _CONCURRENT_FITS = 16
-
-
-@dataclass(frozen=True)
-class _GroupFit:
-    model: TextClassifier
-    accuracy: float | None
+_GROUPS_PER_PAGE = 1024
+_TEXTS_PER_TASK = 100_000
 
 
 def compare_group_models(
@@ -49,48 +48,72 @@ def compare_group_models(
     training = TrainingSet.prepare(train, cleaner)
     sizes = train.groupBy(F.col(group).alias("trained_group")).agg(F.count("*").alias("n_train"))
     large = sizes.dropna().where(F.col("n_train") >= min_examples).orderBy(F.desc("n_train"))
-    n_examples = dict(collect_bounded(large, MAX_GROUP_MODELS, "groups to fit"))
 
-    fits = [training.fit_compact, lambda: _fit_groups(training, train, test, group, n_examples)]
-    global_model, own = concurrently(spark, lambda fit: fit(), fits)
+    fits = [training.fit_compact, lambda: _fit_groups(training, train, group, large)]
+    global_model, fitted = concurrently(spark, lambda fit: fit(), fits)
     save_model(spark, global_model, f"{output}/global", overwrite=True)
-    save_models(spark, {name: fit.model for name, fit in own.items()}, f"{output}/groups", overwrite=True)
+    catalogue = save_catalogue(fitted, f"{output}/groups", overwrite=True)
 
-    own_accuracies = local_table(
-        spark,
-        [{"fitted_group": name, "own_accuracy": fit.accuracy} for name, fit in own.items()],
-        "fitted_group string, own_accuracy double",
-    )
+    own_accuracies = _own_accuracies(test.withColumn("model_name", F.col(group)), catalogue, training)
     return (
         global_model.score(test)
         .groupBy(group)
         .agg(F.count("*").alias("n_test"), share_correct().alias("global_accuracy"))
         .join(sizes, F.col(group).eqNullSafe(F.col("trained_group")), "left")
-        .join(own_accuracies, F.col(group) == F.col("fitted_group"), "left")
+        .join(own_accuracies, F.col(group) == F.col("model_name"), "left")
         .select(
             group,
             F.zeroifnull("n_train").alias("n_train"),
             "n_test",
-            F.col("fitted_group").isNotNull().alias("has_own_model"),
+            F.col("model_name").isNotNull().alias("has_own_model"),
             "own_accuracy",
             "global_accuracy",
         )
     )
 
 
-def _fit_groups(
-    training: TrainingSet, train: DataFrame, test: DataFrame, group: str, n_examples: Mapping[str, int]
-) -> dict[str, _GroupFit]:
-    names = list(n_examples)
+def _fit_groups(training: TrainingSet, train: DataFrame, group: str, groups: DataFrame) -> DataFrame:
+    """A staged catalogue with one model for each of ``groups``."""
+    spark = train.sparkSession
     # Partitions are named by number, because a group's name may not be a valid folder name.
-    own_train, own_test = (
-        materialize(rows.withColumn("group_no", class_position(names, group)), ["group_no"])
-        for rows in (train, test)
+    groups = materialize(groups.withColumn("group_no", F.monotonically_increasing_id()))
+    numbered = train.join(groups, F.col(group) == F.col("trained_group"))
+    examples = materialize(numbered.select("stars", "words", "group_no"), ["group_no"])
+    fitted = VersionedFolder(spark, work_folder(spark, "models"), CATALOGUE_SCHEMA)
+
+    def fit(one: Row) -> None:
+        model = training.subset(examples.where(F.col("group_no") == one.group_no), one.n_train).fit_compact()
+        fitted.write(one.group_no, as_catalogue(spark, {one.trained_group: model}))
+
+    for page in batched(groups.toLocalIterator(), _GROUPS_PER_PAGE):
+        concurrently(spark, fit, page, _CONCURRENT_FITS)
+    return fitted.history()
+
+
+def _own_accuracies(examples: DataFrame, catalogue: DataFrame, training: TrainingSet) -> DataFrame:
+    """Each model's accuracy on the examples with its ``model_name``, which meet it in bounded blocks."""
+    idf = training.space.idf
+
+    def score(texts: pa.Table, model: pa.Table) -> pa.Table:
+        network = Network(tuple(model["layers"][0].as_py()), model["weights"][0].values.to_numpy())
+        rows = SparseRows.weigh(texts["indices"].combine_chunks(), texts["values"].combine_chunks(), idf)
+        correct = network.raw_scores(rows).argmax(axis=1) == np.asarray(texts["class_no"])
+        return texts.select(["model_name", "count"]).append_column("correct", pa.array(correct))
+
+    hashed = hash_terms(examples, training.width).withColumn("tf", F.unwrap_udt("tf"))
+    class_no = class_position(training.space.labels).alias("class_no")
+    texts = hashed.select("model_name", class_no, "tf.indices", "tf.values")
+    texts = materialize(texts.groupBy(*texts.columns).count())
+    sizes = texts.groupBy("model_name").agg(F.ceil(F.count("*") / _TEXTS_PER_TASK).alias("n_blocks"))
+    sizes = materialize(sizes.join(catalogue, "model_name", "left_semi"))
+    texts = texts.join(sizes, "model_name").withColumn("block", F.pmod(F.xxhash64("indices"), "n_blocks"))
+    models = catalogue.join(sizes, "model_name").select(
+        "model_name", "layers", "weights", F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("block")
+    )
+    return (
+        texts.groupBy("model_name", "block")
+        .cogroup(models.groupBy("model_name", "block"))
+        .applyInArrow(score, "model_name string, count bigint, correct boolean")
+        .groupBy("model_name")
+        .agg(F.expr("sum(if(correct, count, 0)) / sum(count)").alias("own_accuracy"))
     )
-
-    def fit(name: str) -> _GroupFit:
-        in_group = F.col("group_no") == names.index(name)
-        model = training.subset(own_train.where(in_group), n_examples[name]).fit_compact()
-        return _GroupFit(model, accuracy_of(model, own_test.where(in_group)))
-
-    return dict(zip(names, concurrently(train.sparkSession, fit, names, _CONCURRENT_FITS)))

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.fingerprints import fingerprint, require_same
 from stargauge.functions.ratings import is_rating
 from stargauge.jobs import ingest
 from stargauge.operators.classifier import TextClassifier
@@ -24,8 +25,8 @@ SPLITS = ("train", "test")
 INVALID_RATING = "invalid_rating"
 
 _POOL_SCHEMA = """line_id bigint, file_name string, line_no bigint, kind string, reason string,
-    line string, review_id bigint, stars string, words array<string>, outcome string,
-    model_set string"""
+    line string, review_id bigint, stars string, words array<string>, cleaner string,
+    outcome string, model_set string"""
 
 
 @dataclass(frozen=True)
@@ -62,10 +63,13 @@ class EncodedSplits:
         train = one_split(self.pool.examples, "train")
         return TrainingSet.encode(train, self.pool.cleaner, self.train_space)
 
-    def score_test(self, model: TextClassifier) -> DataFrame:
-        """Score the test examples, with the idf and ``label`` of the test split's space."""
-        scored = replace(model, idf=self.test_space.idf).score(one_split(self.pool.examples, "test"))
-        return scored.withColumn("label", label_of(self.test_space.labels))
+    def test_examples(self) -> DataFrame:
+        """The test examples, with the ``label`` of the test split's space."""
+        return one_split(self.pool.examples, "test").withColumn("label", label_of(self.test_space.labels))
+
+    def for_test(self, model: TextClassifier) -> TextClassifier:
+        """A model with the idf of the test split's space."""
+        return replace(model, idf=self.test_space.idf)
 
 
 def clean_pool(
@@ -74,18 +78,20 @@ def clean_pool(
     """Parse and clean a line table's ``train`` and ``test`` folders in one pass, and publish them.
 
     With ``read_cache``, a complete pool that is already there is used and the lines stay unread.
+    One that another cleaner made is refused.
     """
     folder = VersionedFolder(lines.sparkSession, location, _POOL_SCHEMA)
+    cleaned_by = fingerprint(cleaner.settings())
     if read_cache and folder.latest():
         table = folder.current()
+        require_same((row.cleaner for row in table.select("cleaner").take(1)), cleaned_by, location)
     else:
         both = lines.where(F.col("folder").isin(*SPLITS)).withColumnRenamed("folder", "model_set")
         parsed = parse_lines(both, ["review_id", "stars", *cleaner.input_columns])
         bad_rating = F.when(is_rating(), None).otherwise(INVALID_RATING)
         rows = ingest.with_outcome(parsed, F.coalesce(ingest.bad_line_reason(), bad_rating))
-        table = folder.publish(
-            cleaner.with_words(rows).drop(*cleaner.input_columns), ["outcome", "model_set"]
-        )
+        rows = cleaner.with_words(rows).drop(*cleaner.input_columns).withColumn("cleaner", F.lit(cleaned_by))
+        table = folder.publish(rows, ["outcome", "model_set"])
     counts = [F.count_if(F.col("model_set") == name).alias(name) for name in SPLITS]
     n_records = table.where(F.col("kind") == RECORD).agg(*counts).first().asDict()
     log.info("%(train)d training records, %(test)d test records", n_records)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stargauge.errors import TrainingError
 from stargauge.execution import cached, local_table
+from stargauge.fingerprints import fingerprint, require_same, rows_fingerprint
 from stargauge.operators import architectures, descent
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.cleaning import TextCleaner
@@ -22,9 +23,9 @@ from stargauge.sources.versioned import VersionedFolder
 log = logging.getLogger(__name__)
 
 _ROUND_SCHEMA = """round_no int, n_train bigint, n_validation bigint, train_loss double,
-    validation_loss double, weights array<double>"""
+    validation_loss double, weights array<double>, fingerprint string"""
 _STEP_SCHEMA = """step_no int, n_examples bigint, loss double, gradient_norm double,
-    distance double, weights array<double>, gradient array<double>"""
+    distance double, weights array<double>, gradient array<double>, fingerprint string"""
 _POINTER_SCHEMA = "model_name string, catalogue string"
 
 
@@ -40,6 +41,7 @@ def train_until_no_gain(
 
     Each round's weights and losses go to ``<output>/rounds``, from where a stopped job goes on. The
     round with the lowest validation loss is saved as ``<output>/model``. Returns one row per round.
+    Progress that was saved for other examples or settings is refused.
     """
     spark = folds.sparkSession
     train, validation = hold_out(folds)
@@ -49,6 +51,8 @@ def train_until_no_gain(
     shape = replace(architectures.compact(training.width), max_iter=round_iter)
     folder = VersionedFolder(spark, f"{output}/rounds", _ROUND_SCHEMA)
     done = [row.asDict() for row in folder.history().orderBy("round_no").take(max_rounds)]
+    job = fingerprint(training.fingerprint(), rows_fingerprint(folds), round_iter)
+    require_same((state["fingerprint"] for state in done), job, folder.location)
 
     def best() -> dict:
         return min(done, key=lambda state: state["validation_loss"])
@@ -60,8 +64,9 @@ def train_until_no_gain(
             # The solver's objective weighs a short last block of rows a little more than the others,
             # so near the optimum the exact mean can rise. Such a round keeps the weights it had.
             if done and state["train_loss"] > done[-1]["train_loss"]:
+                log.warning("training loss rose to %s; keeping the earlier weights", state["train_loss"])
                 state = done[-1]
-            done.append({**state, "round_no": len(done) + 1})
+            done.append({**state, "round_no": len(done) + 1, "fingerprint": job})
             folder.write(len(done), local_table(spark, done[-1:], _ROUND_SCHEMA))
     kept = best()
     save_model(spark, training.classifier(shape, kept["weights"]), f"{output}/model", overwrite=True)
@@ -96,11 +101,14 @@ def continue_descent(
 
     Each step goes to ``<output>/steps``, from where a stopped job goes on, and the last one is saved
     as ``<output>/model``. Returns one row per step from 0, or none if there are no examples.
+    Steps that were saved for another model, step size or examples are refused.
     """
     spark = examples.sparkSession
     folder = VersionedFolder(spark, f"{output}/steps", _STEP_SCHEMA)
     state = folder.current().first()
     with cached(descent.descent_inputs(examples, original)) as inputs:
+        job = fingerprint(original.fingerprint(), rows_fingerprint(inputs), step_size)
+        require_same([state.fingerprint] if state else [], job, folder.location)
         for step_no in range(state["step_no"] + 1 if state else 0, n_steps + 1):
             model = original
             if state:
@@ -117,6 +125,7 @@ def continue_descent(
                 "distance": np.linalg.norm(model.network.weights - original.network.weights),
                 "weights": model.network.weights,
                 "gradient": slope.gradient,
+                "fingerprint": job,
             }
             folder.write(step_no, local_table(spark, [state], _STEP_SCHEMA))
     if state:

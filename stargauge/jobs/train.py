@@ -31,6 +31,7 @@ class TrainingReport:
     splits: EncodedSplits
     model: TextClassifier
     predictions: DataFrame
+    predictions_path: str
     accuracy: float | None
 
 
@@ -61,11 +62,12 @@ def train_and_export(
     training = splits.training_set()
     model = training.fit(preset(training.width))
     save_model(spark, model, f"{output}/model", overwrite=True)
-    results = splits.score_test(model).select(result_columns())
-    predictions = VersionedFolder(spark, f"{output}/predictions").publish(results)
+    results = splits.for_test(model).score(splits.test_examples()).select(result_columns())
+    folder = VersionedFolder(spark, f"{output}/predictions")
+    predictions = folder.publish(results)
     accuracy = label_accuracy(predictions)
     log.info("test accuracy %s", accuracy)
-    return TrainingReport(splits, model, predictions, accuracy)
+    return TrainingReport(splits, model, predictions, folder.current_path(), accuracy)
 
 
 def fit_on_pool(

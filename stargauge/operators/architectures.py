@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 from itertools import pairwise
 
-from stargauge.errors import SizeLimitError, TrainingError
-from stargauge.functions.ratings import N_CLASSES
+from pyspark.sql import SparkSession
 
-# Every task holds a copy of the weights (400 MB at this limit), and the optimiser about twenty.
-MAX_WEIGHTS = 50_000_000
+from stargauge.errors import TrainingError
+from stargauge.functions.ratings import N_CLASSES
+from stargauge.settings import MAX_WEIGHTS
 
 FALLBACK_LAYER_SIZE = 10
 
@@ -29,12 +29,11 @@ class Architecture:
         """Whether every layer has a unit."""
         return min(self.layers) >= 1
 
-    def check(self) -> None:
+    def check(self, spark: SparkSession) -> None:
         """Fail before any work is done if the network cannot be trained."""
         if not self.usable:
             raise TrainingError(f"feature width {self.layers[0]} leaves {self.layers} a layer empty")
-        if self.n_weights > MAX_WEIGHTS:
-            raise SizeLimitError(f"layers {self.layers} need {self.n_weights} weights")
+        MAX_WEIGHTS.check(spark, self.n_weights, f"weights of layers {self.layers}")
 
 
 def deep(width: int) -> Architecture:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.execution import once
+from stargauge.fingerprints import fingerprint
 from stargauge.operators.cleaning import TextCleaner, has_words
 from stargauge.operators.features import hash_terms
 from stargauge.operators.network import Network, SparseRows, arrow_lists, softmax
@@ -29,13 +30,15 @@ class TextClassifier:
 
     Scoring adds ``raw_scores`` and ``probability`` in label order, ``prediction`` (the position of
     the likeliest class, the first on ties), ``predicted_stars`` (that class) and ``confidence``
-    (its probability). It needs no shuffle and works on streams too.
+    (its probability). It needs no shuffle and works on streams too. ``training_partitions`` is what
+    a repeat of the fit must use, if it is known.
     """
 
     cleaner: TextCleaner
     labels: tuple[str, ...]
     idf: np.ndarray
     network: Network
+    training_partitions: int | None = None
 
     @property
     def width(self) -> int:
@@ -46,6 +49,11 @@ class TextClassifier:
         """The class of each output. One that training never saw has an output, but no name."""
         return [*self.labels, *[None] * (self.network.layers[-1] - len(self.labels))]
 
+    def fingerprint(self) -> str:
+        """A digest of everything that decides the scores."""
+        network = self.network
+        return fingerprint(self.cleaner.settings(), self.labels, self.idf, network.layers, network.weights)
+
     def with_weights(self, weights: ArrayLike) -> "TextClassifier":
         """The same classifier with other network weights."""
         return replace(self, network=Network(self.network.layers, np.asarray(weights)))
@@ -64,11 +72,17 @@ class TextClassifier:
         return self.score(tokenized).withColumns(only_kept)
 
 
+def with_term_counts(tokenized: DataFrame, width: int) -> DataFrame:
+    """Hash the tokens for models of one width, unless that has been done. Scoring then needs no ``words``."""
+    name = f"tf_{width}"
+    return tokenized if name in tokenized.columns else hash_terms(tokenized, width, output_col=name)
+
+
 def with_scores(tokenized: DataFrame, models: Sequence[TextClassifier]) -> DataFrame:
     """Add ``scores``, an array with one struct of score columns per model, in a single pass."""
     hashed = tokenized
     for width in sorted({model.width for model in models}):
-        hashed = hash_terms(hashed, width, output_col=f"tf_{width}")
+        hashed = with_term_counts(hashed, width)
     scores = [_score(model, F.unwrap_udt(f"tf_{model.width}")) for model in models]
     return hashed.select(*tokenized.columns, once(F.array(*scores)).alias("scores"))
 

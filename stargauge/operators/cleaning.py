@@ -12,8 +12,6 @@ from stargauge.functions import text
 from stargauge.functions.contractions import expand_contractions
 from stargauge.functions.ratings import is_rating
 
-MAX_STOP_WORDS = 100_000
-
 
 def has_words() -> Column:
     """Whether a tokenised row is kept: it has at least one token."""
@@ -49,8 +47,8 @@ class TextCleaner:
     @classmethod
     def from_table(cls, stop_words: DataFrame, language: str = "en") -> "TextCleaner":
         """A cleaner for one language of a ``(word, language)`` table of stop lists."""
-        words = stop_words.where(F.col("language") == language).select("word")
-        found = collect_bounded(words, MAX_STOP_WORDS, "stop words")
+        words = stop_words.where(F.col("language") == language).select("word").distinct()
+        found = collect_bounded(words, "stop words")
         return cls(frozenset(row.word for row in found), language=language)
 
     @classmethod

@@ -1,6 +1,6 @@
 """How well classifiers predict ratings. Examples carry ``stars`` as text and ``words``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,7 @@ from stargauge.operators.features import FeatureSpace
 from stargauge.operators.grouping import top_per_group
 from stargauge.operators.labels import class_position
 from stargauge.operators.splits import draw_sample
+from stargauge.sources.storage import materialize
 
 _RANKING_SCHEMA = """model_name string, n_examples bigint, n_correct bigint, accuracy double,
     mean_abs_error double, log_loss double, is_best boolean"""
@@ -62,16 +63,28 @@ def rank_models(examples: DataFrame, models: Mapping[str, TextClassifier]) -> Da
         )
         for k, (name, model) in enumerate(models.items())
     ]
-    best_first = Window.orderBy(F.desc("n_correct"), "model_name")
-    return (
+    return _with_best(
         with_scores(examples, list(models.values()))
         .select("stars", F.inline(F.array(*verdicts)))
         .groupBy("model_name")
         .agg(*_accuracy_figures(), F.avg("loss").alias("log_loss"))
-        .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
 
 
+def rank_model_groups(examples: DataFrame, groups: Iterable[Mapping[str, TextClassifier]]) -> DataFrame:
+    """Like :func:`rank_models`, with one pass for each group of models that fit in memory together."""
+    figures = None
+    for models in groups:
+        ranked = rank_models(examples, models)
+        figures = ranked if figures is None else _with_best(materialize(figures).unionByName(ranked))
+    return rank_models(examples, {}) if figures is None else figures
+
+
+def _with_best(figures: DataFrame) -> DataFrame:
+    best_first = Window.orderBy(F.desc("n_correct"), "model_name")
+    return figures.withColumn("is_best", F.row_number().over(best_first) == 1)
+
+
 def compare_models(
     examples: DataFrame,
     production: TextClassifier,

@@ -9,18 +9,15 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.errors import SizeLimitError
 from stargauge.execution import collect_bounded
 from stargauge.operators.labels import label_of
+from stargauge.settings import MAX_WIDTH
 
 # The width that stands for "as many buckets as the longest text has tokens".
 AUTOMATIC = 0
 # Buckets that fewer documents hit get a weight of 0.
 MIN_DOC_FREQ = 5
 
-MAX_WIDTH = 1 << 24
-MAX_CLASSES = 100_000
-
 
 @dataclass(frozen=True)
 class CorpusProfile:
@@ -35,7 +32,7 @@ class CorpusProfile:
         classes = rows.groupBy((F.col(label_col) if label_col else F.lit("")).alias("name")).agg(
             F.count("*").alias("n_rows"), F.max(F.size("words")).alias("longest")
         )
-        found = collect_bounded(classes, MAX_CLASSES, "classes")
+        found = collect_bounded(classes, "classes")
         longest = max((row.longest for row in found), default=0)
         return cls({row.name: row.n_rows for row in found}, longest)
 
@@ -51,12 +48,16 @@ class CorpusProfile:
 
 @dataclass(frozen=True, eq=False)
 class FeatureSpace:
-    """What is learned from a corpus before any network: its label order, width and idf."""
+    """What is learned from a corpus before any network: its label order, width and idf.
+
+    ``n_active`` counts the buckets that enough documents hit to be given a weight.
+    """
 
     labels: tuple[str, ...]
     idf: np.ndarray
     n_examples: int
     label_col: str | None = "stars"
+    n_active: int = 0
 
     @classmethod
     def fit(
@@ -69,13 +70,13 @@ class FeatureSpace:
         """Fit in two passes over ``rows``, which should therefore be staged or cached."""
         profile = CorpusProfile.of(rows, label_col)
         width = width or profile.longest
-        if width > MAX_WIDTH:
-            raise SizeLimitError(f"feature width {width} is above {MAX_WIDTH}")
-        idf = np.zeros(width)
-        if profile.n_rows:
-            estimator = IDF(minDocFreq=min_doc_freq, inputCol="tf", outputCol="features")
-            idf = estimator.fit(hash_terms(rows, width)).idf.toArray()
-        return cls(profile.labels, idf, profile.n_rows, label_col)
+        MAX_WIDTH.check(rows.sparkSession, width, "feature width")
+        if not profile.n_rows:
+            return cls(profile.labels, np.zeros(width), 0, label_col)
+        estimator = IDF(minDocFreq=min_doc_freq, inputCol="tf", outputCol="features")
+        fitted = estimator.fit(hash_terms(rows, width))
+        n_active = int(np.count_nonzero(fitted.docFreq))
+        return cls(profile.labels, fitted.idf.toArray(), profile.n_rows, label_col, n_active)
 
     @property
     def width(self) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.execution import shuffle_partitions
+from stargauge.settings import THIN_STREAM_COPIES
 
 Aggregate = Callable[[str], Column]
 
@@ -43,7 +44,7 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per value of a ``key`` that is never null, from a batch or a stream.
 
     On a batch, Spark drops copies inside each task before it shuffles. On a stream it would send all
-    copies of a row to one task, so they are thinned out first.
+    copies of a row to one task, so they are thinned out first, unless the session turns that off.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +52,7 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
             _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
             yield batch.take(firsts)
 
-    if rows.isStreaming:
+    if rows.isStreaming and THIN_STREAM_COPIES.of(rows.sparkSession):
         rows = rows.mapInArrow(thin_out, rows.schema)
     return rows.dropDuplicates([key])
 

@@ -10,32 +10,41 @@ from numpy.typing import ArrayLike
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stargauge.errors import TrainingError
 from stargauge.execution import cached
+from stargauge.fingerprints import fingerprint
 from stargauge.functions.randomness import SEED
 from stargauge.operators.architectures import Architecture, compact
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.features import AUTOMATIC, FeatureSpace
 from stargauge.operators.network import Network
+from stargauge.settings import TRAINING_PARTITIONS
 
 # Rows that Spark ML stacks into one matrix.
 BLOCK_SIZE = 128
 
-# Rows times weights below which a task costs more to schedule than to run.
-_MIN_WORK_PER_TASK = 50_000_000
-_MAX_DENSE_BYTES_PER_TASK = 256 << 20
+# Spark adds up the gradients of this many partitions without a further shuffle in each iteration.
+MIN_PARTITIONS = 5
+# Spark ML caches its input as dense matrices.
+_DENSE_BYTES_PER_PARTITION = 128 << 20
 
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Labelled feature vectors, with what is needed to turn a network into a text classifier."""
+    """Labelled feature vectors, with what is needed to turn a network into a text classifier.
+
+    Spark ML's result depends on how the rows are partitioned. ``features`` is therefore dealt into
+    ``partitions`` shares by the rows' content alone, whatever cores are up and however the input lies.
+    """
 
     cleaner: TextCleaner
     space: FeatureSpace
     features: DataFrame
     n_examples: int
+    partitions: int
 
     @classmethod
     def prepare(
@@ -44,27 +53,42 @@ class TrainingSet:
         cleaner: TextCleaner,
         width: int = AUTOMATIC,
         label_col: str = "stars",
+        partitions: int | None = None,
     ) -> "TrainingSet":
         """Fit label order, width and idf on staged examples that ``cleaner`` has tokenised."""
-        return cls.encode(examples, cleaner, FeatureSpace.fit(examples, width, label_col))
+        return cls.encode(examples, cleaner, FeatureSpace.fit(examples, width, label_col), partitions)
 
     @classmethod
-    def encode(cls, examples: DataFrame, cleaner: TextCleaner, space: FeatureSpace) -> "TrainingSet":
-        """Encode the examples that ``space`` was fitted on."""
-        features = space.encode(examples).select("label", "features")
-        return cls(cleaner, space, features, space.n_examples)
+    def encode(
+        cls, examples: DataFrame, cleaner: TextCleaner, space: FeatureSpace, partitions: int | None = None
+    ) -> "TrainingSet":
+        """Encode the examples that ``space`` was fitted on.
+
+        ``partitions`` defaults to the session's ``spark.stargauge.trainingPartitions``, and without that to
+        one per 128 MB of dense rows, but at least five.
+        """
+        for_memory = math.ceil(space.n_examples * space.width * 8 / _DENSE_BYTES_PER_PARTITION)
+        partitions = partitions or TRAINING_PARTITIONS.of(examples.sparkSession)
+        partitions = partitions or max(MIN_PARTITIONS, for_memory)
+        features = _dealt_by_content(space.encode(examples).select("label", "features"), partitions)
+        return cls(cleaner, space, features, space.n_examples, partitions)
 
     @property
     def width(self) -> int:
         return self.space.width
 
+    def fingerprint(self) -> str:
+        """A digest of the cleaning, label order, idf and number of the examples."""
+        return fingerprint(self.cleaner.settings(), self.space.labels, self.space.idf, self.n_examples)
+
     def subset(self, examples: DataFrame, n_examples: int) -> "TrainingSet":
-        """Some of the examples, with the label order and idf of all."""
-        return replace(self.encode(examples, self.cleaner, self.space), n_examples=n_examples)
+        """Some of the examples, with their share of the partitions and the label order and idf of all."""
+        partitions = math.ceil(self.partitions * n_examples / self.n_examples)
+        return replace(self.encode(examples, self.cleaner, self.space, partitions), n_examples=n_examples)
 
     @contextmanager
     def reused(self) -> Iterator["TrainingSet"]:
-        """Compute the vectors once for all fits in a block."""
+        """Compute and deal the vectors once for all fits in a block."""
         with cached(self.features):
             yield self
 
@@ -78,7 +102,7 @@ class TrainingSet:
         """Train with L-BFGS on all examples, from ``start`` or from seeded random weights."""
         if not self.n_examples:
             raise TrainingError("there are no examples to train on")
-        architecture.check()
+        architecture.check(self.features.sparkSession)
         estimator = MultilayerPerceptronClassifier(
             layers=list(architecture.layers),
             maxIter=architecture.max_iter,
@@ -87,7 +111,7 @@ class TrainingSet:
         )
         if start is not None:
             estimator.setInitialWeights(Vectors.dense(start))
-        fitted = estimator.fit(self.features.repartition(self._partitions(architecture)))
+        fitted = estimator.fit(self.features)
         return self.classifier(architecture, fitted.weights.toArray())
 
     def fit_compact(self) -> TextClassifier:
@@ -97,15 +121,23 @@ class TrainingSet:
     def classifier(self, architecture: Architecture, weights: ArrayLike) -> TextClassifier:
         """The text classifier for weights that were trained on these features."""
         network = Network(architecture.layers, np.asarray(weights))
-        return TextClassifier(self.cleaner, self.space.labels, self.space.idf, network)
-
-    def _partitions(self, architecture: Architecture) -> int:
-        """How many equal shares to train on. Every iteration waits for its slowest task.
-
-        Small fits use few tasks and large ones all cores. Spark ML caches its input as dense
-        matrices, so beyond that their size decides.
-        """
-        cores = self.features.sparkSession.sparkContext.defaultParallelism
-        for_speed = math.ceil(self.n_examples * architecture.n_weights / _MIN_WORK_PER_TASK)
-        for_memory = math.ceil(self.n_examples * self.width * 8 / _MAX_DENSE_BYTES_PER_TASK)
-        return max(min(for_speed, cores), for_memory)
+        return TextClassifier(self.cleaner, self.space.labels, self.space.idf, network, self.partitions)
+
+
+def _dealt_by_content(rows: DataFrame, partitions: int) -> DataFrame:
+    """The rows in partitions, and in an order within them, that only their values decide.
+
+    Equal rows are counted first and then go to the partitions in turn, so copies cannot crowd one.
+    """
+    count, turn = F.col("count"), F.col("turn")
+    copies = F.floor(count / partitions) + (turn < count % partitions).cast("int")
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("digest", F.xxhash64(*rows.columns))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(count, F.lit(partitions)) - 1)))
+        .repartitionById(partitions, ((F.pmod("digest", F.lit(partitions)) + turn) % partitions).cast("int"))
+        .sortWithinPartitions("digest")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .select(*rows.columns)
+    )

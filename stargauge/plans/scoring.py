@@ -11,7 +11,7 @@ from stargauge.operators.explain import strongest_terms
 from stargauge.operators.feed import score_messages
 from stargauge.operators.spark_ml import to_spark_ml
 from stargauge.plans.dataset import Dataset
-from stargauge.sources.models import check_models, sound_models
+from stargauge.sources.models import check_models, sound_model_groups
 from stargauge.sources.storage import work_folder
 
 SAMPLE_SIZE = 2000
@@ -84,8 +84,8 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per model, each with its own width, idf and label order. ``mean_abs_error`` is in stars.
     """
     data = Dataset(spark, data_dir)
-    models = sound_models(data.table("saved_models"), data.cleaner)
-    return evaluation.rank_models(data.examples("test"), models)
+    groups = sound_model_groups(data.table("saved_models"), data.cleaner)
+    return evaluation.rank_model_groups(data.examples("test"), groups)
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

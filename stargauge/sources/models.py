@@ -4,20 +4,20 @@ A row holds ``labels``, ``idf``, ``layers`` and ``weights``. Catalogues written
 cleaning settings with the stop list, so their folder alone is enough to score raw text.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, timezone
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.errors import ModelError, SizeLimitError
+from stargauge.errors import ModelError
 from stargauge.execution import local_table
 from stargauge.functions.ratings import RATINGS
-from stargauge.operators.architectures import MAX_WEIGHTS
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.network import Network
+from stargauge.settings import MAX_WEIGHTS
 from stargauge.sources.storage import list_paths
 from stargauge.sources.tables import SCHEMAS
 from stargauge.sources.versioned import VersionedFolder
@@ -25,7 +25,7 @@ from stargauge.sources.versioned import VersionedFolder
 SOUND = "sound"
 DEFAULT_NAME = "model"
 
-_CATALOGUE_SCHEMA = f"""{SCHEMAS["saved_models"]},
+CATALOGUE_SCHEMA = f"""{SCHEMAS["saved_models"]}, training_partitions int,
     cleaner struct<stop_words: array<string>, text_col: string, title_col: string,
                    language_col: string, language: string, full_contractions: boolean>"""
 
@@ -72,25 +72,57 @@ def pick_model(
     ``cleaner`` serves models that were stored without cleaning settings of their own.
     """
     named = check_models(catalogue.where(F.col("model_name") == name), classes)
-    fits = F.col("n_weights") <= MAX_WEIGHTS
+    fits = F.col("n_weights") <= MAX_WEIGHTS.of(catalogue.sparkSession)
     row = named.withColumn("weights", F.when(fits, F.col("weights"))).first()
     if row is None:
         raise ModelError(f"model {name!r} is missing")
     if row.verdict != SOUND:
         raise ModelError(f"model {name!r} is unsound: {row.verdict}")
-    if row.weights is None:
-        raise SizeLimitError(f"model {name!r} has more than {MAX_WEIGHTS} weights")
+    MAX_WEIGHTS.check(catalogue.sparkSession, row.n_weights, f"weights of model {name!r}")
     return _classifier(row, cleaner)
 
 
-def sound_models(
-    catalogue: DataFrame, cleaner: TextCleaner | None = None
-) -> dict[str, TextClassifier]:
-    """All sound rating models of a catalogue, by name."""
+def sound_model_groups(
+    catalogue: DataFrame, cleaner: TextCleaner | None = None, max_models: int = 32
+) -> Iterator[dict[str, TextClassifier]]:
+    """All sound rating models of a catalogue by name, loaded a group at a time.
+
+    A group keeps within the session's limit on weights, except that a larger model comes alone.
+    """
     sound = check_models(catalogue).where(F.col("verdict") == SOUND)
-    if (sound.agg(F.sum("n_weights")).first()[0] or 0) > MAX_WEIGHTS:
-        raise SizeLimitError(f"the sound models have more than {MAX_WEIGHTS} weights together")
-    return {row.model_name: _classifier(row, cleaner) for row in sound.collect()}
+
+    def load(names: list[str]) -> dict[str, TextClassifier]:
+        rows = sound.where(F.col("model_name").isin(names)).collect()
+        return {row.model_name: _classifier(row, cleaner) for row in rows}
+
+    budget, names, used = MAX_WEIGHTS.of(catalogue.sparkSession), [], 0
+    for name, n_weights in sorted(sound.select("model_name", "n_weights").collect()):
+        if names and (used + n_weights > budget or len(names) == max_models):
+            yield load(names)
+            names, used = [], 0
+        names.append(name)
+        used += n_weights
+    if names:
+        yield load(names)
+
+
+def as_catalogue(spark: SparkSession, models: Mapping[str, TextClassifier]) -> DataFrame:
+    """Some models as the rows of a catalogue."""
+    return local_table(spark, [_catalogue_row(*named) for named in models.items()], CATALOGUE_SCHEMA)
+
+
+def save_catalogue(catalogue: DataFrame, location: str, overwrite: bool = False) -> DataFrame:
+    """Write a catalogue if all its models are sound, and return it as read back.
+
+    An existing one is replaced only on request, and only once all is saved.
+    """
+    folder = VersionedFolder(catalogue.sparkSession, location)
+    if not overwrite and folder.latest():
+        raise ModelError(f"{location} already holds a model")
+    verdicts = check_models(catalogue, classes=None).select("model_name", "verdict")
+    if unsound := verdicts.where(F.col("verdict") != SOUND).first():
+        raise ModelError(f"model {unsound.model_name!r} is unsound: {unsound.verdict}")
+    return folder.publish(catalogue)
 
 
 def save_models(
@@ -99,12 +131,8 @@ def save_models(
     location: str,
     overwrite: bool = False,
 ) -> None:
-    """Write a catalogue. An existing one is replaced only on request, and only once all is saved."""
-    folder = VersionedFolder(spark, location)
-    if not overwrite and folder.latest():
-        raise ModelError(f"{location} already holds a model")
-    rows = [_catalogue_row(name, model) for name, model in models.items()]
-    folder.publish(local_table(spark, rows, _CATALOGUE_SCHEMA))
+    """Write some classifiers, by name, as one catalogue."""
+    save_catalogue(as_catalogue(spark, models), location, overwrite)
 
 
 def save_model(
@@ -116,9 +144,9 @@ def save_model(
 
 def read_catalogue(spark: SparkSession, location: str) -> DataFrame:
     """The models in a folder written by :func:`save_models`, or in a plain Parquet table."""
-    folder = VersionedFolder(spark, location, _CATALOGUE_SCHEMA)
+    folder = VersionedFolder(spark, location, CATALOGUE_SCHEMA)
     if folder.latest() is None and list_paths(spark, location):
-        return spark.read.schema(_CATALOGUE_SCHEMA).parquet(location)
+        return spark.read.schema(CATALOGUE_SCHEMA).parquet(location)
     return folder.current()
 
 
@@ -147,6 +175,7 @@ def _catalogue_row(name: str, model: TextClassifier) -> dict:
         "layers": model.network.layers,
         "weights": model.network.weights,
         "saved_at": datetime.now(timezone.utc),
+        "training_partitions": model.training_partitions,
         "cleaner": model.cleaner.settings(),
     }
 
@@ -156,4 +185,5 @@ def _classifier(row: Row, cleaner: TextCleaner | None) -> TextClassifier:
     if stored is not None:
         cleaner = TextCleaner.from_settings(stored.asDict())
     network = Network(tuple(row.layers), np.array(row.weights))
-    return TextClassifier(cleaner or TextCleaner(), tuple(row.labels), np.array(row.idf), network)
+    partitions = row.asDict().get("training_partitions")
+    return TextClassifier(cleaner or TextCleaner(), tuple(row.labels), np.array(row.idf), network, partitions)

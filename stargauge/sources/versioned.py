@@ -4,6 +4,7 @@ Every write goes to a new numbered subfolder, which counts only once Spark has p
 marker there. Nothing is overwritten or deleted, so a failed job leaves the last good output intact.
 """
 
+import logging
 import math
 import re
 import uuid
@@ -19,6 +20,8 @@ from stargauge.errors import StargaugeError
 from stargauge.execution import local_table
 from stargauge.sources.storage import list_paths
 
+log = logging.getLogger(__name__)
+
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION_PATH = re.compile(r".*/v(-?\d+)_\w+")
 
@@ -68,12 +71,19 @@ class VersionedFolder:
         """Write a version and return it as read back."""
         path = f"{self.location}/v{number:06d}_{uuid.uuid4().hex[:8]}"
         rows.write.options(**_WRITE_MARKER).partitionBy(*partition_by).parquet(path)
-        return _read(self.spark, [path], rows.schema).select(*rows.columns)
+        log.info("wrote %s", path)
+        return _read(self.spark, [path], rows.schema).select(*map(_quoted, rows.columns))
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the current version by writing the next, and return it as read back."""
         return self.write(self.next_number(), rows, partition_by)
 
+    def current_path(self) -> str:
+        """Where the newest complete version lies. Any Parquet reader can open it, and it never changes."""
+        if latest := self.latest():
+            return latest.path
+        raise StargaugeError(f"no complete output in {self.location}")
+
     def current(self) -> DataFrame:
         """The rows of the newest complete version."""
         return self.read(islice(self.newest_first(), 1))
@@ -146,5 +156,9 @@ class MergedTable:
         return [snapshot, *takewhile(lambda change: change.number > snapshot.number, changes)]
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _read(spark: SparkSession, paths: Sequence[str], schema: StructType | str | None) -> DataFrame:
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)

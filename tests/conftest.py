@@ -15,7 +15,7 @@ def spark():
     os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     # A zone far from UTC, with daylight saving time, shows results that depend on the session.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Los_Angeles"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | {"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

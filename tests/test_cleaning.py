@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from stargauge.errors import SizeLimitError
 from stargauge.functions.contractions import expand_contractions
-from stargauge.operators.cleaning import MAX_STOP_WORDS, TextCleaner, cleaned_text
+from stargauge.operators.cleaning import TextCleaner, cleaned_text
 from stargauge.plans import text
+from stargauge.session import default_settings
+from stargauge.settings import MAX_LIST_ITEMS
 from tests import brute_force, made_up
 
 # Review text made up for the test, its cleaned form, and its cleaned form when "not" is kept.
@@ -33,6 +35,11 @@ CONTRACTION_CASES = {
     "Won’t fit; DON'T BUY\nCAN’T": "Will not fit; DO NOT BUY\nCAN NOT",
     "It's fine, it's been fine, that's gotten old": "It is fine, it has been fine, that has gotten old",
     "I'd call, you'd better go, it's better": "I would call, you had better go, it is better",
+    "It's stopped working, it's never worked": "It has stopped working, it has never worked",
+    "It's made of tin, it's made a mess, it's red": "It is made of tin, it has made a mess, it is red",
+    "I'd bought two, we'd already used it": "I had bought two, we had already used it",
+    "I'd need one, he'd never come": "I would need one, he would never come",
+    "Ain't bad, AIN'T good": "Is not bad, IS NOT good",
     "I ain't, we ain’t, it ain't; I Cannot": "I am not, we are not, it is not; I Can not",
     "l'eau d'été, geht's": "l'eau d'été, geht's",
     "it's gothic": "it is gothic",
@@ -86,10 +93,14 @@ def test_long_text_is_cleaned_whole(spark):
     assert tuple(words.select(F.size("words"), F.element_at("words", -1)).first()) == (200_001, "end")
 
 
-def test_oversized_stop_list_is_refused(spark):
-    words = spark.range(MAX_STOP_WORDS + 1).selectExpr("string(id) AS word", "'en' AS language")
-    with pytest.raises(SizeLimitError):
-        TextCleaner.from_table(words)
+def test_the_stop_list_is_limited_in_words_and_not_in_rows(spark):
+    rows = spark.range(MAX_LIST_ITEMS.default + 1).selectExpr("id", "'en' AS language")
+    assert TextCleaner.from_table(rows.selectExpr("'the' AS word", "language")).stop_words == {"the"}
+    distinct = rows.selectExpr("string(id) AS word", "language")
+    with pytest.raises(SizeLimitError, match=MAX_LIST_ITEMS.key):
+        TextCleaner.from_table(distinct)
+    with default_settings(spark, {MAX_LIST_ITEMS.key: "200000"}):
+        assert len(TextCleaner.from_table(distinct).stop_words) == MAX_LIST_ITEMS.default + 1
 
 
 def test_contractions_are_spelled_out(spark):

@@ -55,14 +55,14 @@ def test_strict_encoding_fails_on_what_it_cannot_encode(spark, stars, status):
         encode_labels(rows, ["5", "1"], strict=True)
 
 
-def test_presets():
+def test_presets(spark):
     assert architectures.deep(100).layers == (100, 50, 25, 10, 25, 50, 10, 5)
     assert architectures.compact(100).n_weights == 790
     assert architectures.two_hidden(100, 0, 40).layers == (100, 10, 10, 5)
     with pytest.raises(TrainingError):
-        architectures.deep(9).check()
+        architectures.deep(9).check(spark)
     with pytest.raises(SizeLimitError):
-        architectures.deep(100_000).check()
+        architectures.deep(100_000).check(spark)
 
 
 def supplied_examples(folder, split):

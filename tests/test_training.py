@@ -1,4 +1,4 @@
-"""Trained weights depend on partitioning, so these tests check counts, rules and held-out accuracy."""
+"""No other solver gives the same weights, so these tests check counts, rules and held-out accuracy."""
 
 import hashlib
 import json
@@ -6,15 +6,20 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stargauge.errors import TrainingError
+from stargauge.errors import StaleStateError, TrainingError
 from stargauge.jobs import experiments, group_models, refresh
 from stargauge.jobs.prepare import clean_pool
+from stargauge.operators import architectures
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.splits import stage_examples, stage_folds
+from stargauge.operators.training import TrainingSet
 from stargauge.plans import training
 from stargauge.plans.dataset import Dataset
-from stargauge.sources.models import load_model
+from stargauge.session import default_settings
+from stargauge.settings import TRAINING_PARTITIONS
+from stargauge.sources.models import load_model, save_model
 from tests import brute_force, made_up
 
 pytestmark = pytest.mark.slow
@@ -54,9 +59,32 @@ def test_pool_quarantines_bad_lines_and_ratings_and_can_be_reused(data, learnabl
     nothing = data.lines().limit(0)
     reused = clean_pool(nothing, data.cleaner, str(tmp_path), read_cache=True)
     assert reused.n_records == pool.n_records
+    with pytest.raises(StaleStateError):
+        clean_pool(nothing, data.cleaner.keeping("not"), str(tmp_path), read_cache=True)
     assert clean_pool(nothing, data.cleaner, str(tmp_path)).examples.count() == 0
 
 
+def test_partitions_and_model_are_the_same_for_any_cores_and_layout(spark, train, tmp_path):
+    examples = stage_examples(few_reviews(spark, train + train[:1] * 400), TextCleaner())
+
+    def outcome(rows, cores: int):
+        settings = {"spark.sql.leafNodeDefaultParallelism": cores, "spark.sql.shuffle.partitions": cores}
+        with default_settings(spark, settings):
+            prepared = TrainingSet.prepare(rows, TextCleaner())
+            dealt = prepared.features.withColumn("partition", F.spark_partition_id()).collect()
+            return dealt, prepared.fit(architectures.two_hidden(prepared.width, max_iter=5))
+
+    dealt, model = outcome(examples.coalesce(1), cores=2)
+    dealt_again, again = outcome(examples.repartition(7), cores=13)
+    assert dealt == dealt_again and len(dealt) == len(train) + 400
+    assert max(Counter(row.partition for row in dealt).values()) < 0.25 * len(dealt)
+    assert model.network.weights == pytest.approx(again.network.weights, abs=1e-9)
+    save_model(spark, model, str(tmp_path))
+    assert load_model(spark, str(tmp_path)).training_partitions == 5
+    with default_settings(spark, {TRAINING_PARTITIONS.key: "3"}):
+        assert TrainingSet.prepare(examples, TextCleaner()).features.rdd.getNumPartitions() == 3
+
+
 def test_deep_network_exports_each_test_example(spark, learnable_dir, held_out, caplog):
     rows = training.train_evaluate_export(spark, learnable_dir).collect()
     assert "label orders differ" in caplog.text
@@ -191,6 +219,11 @@ def test_early_stopping_keeps_the_best_round_and_does_not_repeat_work(spark, tra
     saved = load_model(spark, f"{tmp_path}/model")
     assert brute_force.loss(saved, validation) == pytest.approx(kept.validation_loss)
     assert sorted(refresh.train_until_no_gain(folds, TextCleaner(), str(tmp_path)).collect()) == rows
+    other_ratings = stage_folds(few_reviews(spark, train), TextCleaner())
+    for other in ((other_ratings, TextCleaner()), (folds, TextCleaner().keeping("not"))):
+        with pytest.raises(StaleStateError):
+            refresh.train_until_no_gain(*other, str(tmp_path))
+    assert load_model(spark, f"{tmp_path}/model").fingerprint() == saved.fingerprint()
 
 
 def test_descent_after_a_stop_matches_brute_force(spark, train, tmp_path):
@@ -210,6 +243,9 @@ def test_descent_after_a_stop_matches_brute_force(spark, train, tmp_path):
         following = model.with_weights(model.network.weights - 0.2 * gradient)
     saved = load_model(spark, f"{tmp_path}/model")
     assert saved.network.weights == pytest.approx(model.network.weights, abs=1e-6)
+    for other in ((rows.limit(5), original), (rows, following)):
+        with pytest.raises(StaleStateError):
+            refresh.continue_descent(*other, str(tmp_path), n_steps=4)
 
 
 def test_continued_training_starts_at_the_production_model_and_descends(spark, learnable_dir, train):

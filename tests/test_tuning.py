@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 
 from stargauge.errors import TrainingError
@@ -70,6 +72,20 @@ def test_only_the_trials_that_a_failure_left_out_are_fitted_again(examples, unbr
         LayerSearch(TrainingSet.prepare(*examples, width=30), evaluate, 2, str(tmp_path), run_id=7)
 
 
+def test_a_search_computes_and_shuffles_its_features_once(spark, examples, tmp_path):
+    prepared, n_computed = TrainingSet.prepare(*examples), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    counted = replace(prepared, features=prepared.features.mapInArrow(count, prepared.features.schema))
+    search = LayerSearch(counted, lambda model: 0.5, 2, str(tmp_path), max_iter=1)
+    search.run_adaptive(n_trials=10, n_random=6, wave_size=2)
+    assert (search.n_recorded, n_computed.value) == (10, prepared.n_examples)
+
+
 def test_a_narrow_feature_space_cannot_be_searched(examples, tmp_path):
     with pytest.raises(TrainingError, match="below 10"):
         LayerSearch(TrainingSet.prepare(*examples, width=9), lambda model: 0.5, 2, str(tmp_path))
