@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stargauge.errors import StargaugeError
 from stargauge.functions.ratings import RATINGS
@@ -28,7 +29,7 @@ from stargauge.plans import (
     vocabulary,
 )
 from stargauge.session import build_session
-from stargauge.sources.jsonl import read_lines, read_splits
+from stargauge.sources.jsonl import infer_schema, read_lines, read_splits
 from stargauge.sources.models import DEFAULT_NAME, load_model
 from stargauge.sources.versioned import VersionedFolder
 from stargauge.streaming.ingest import CleanedFiles
@@ -93,25 +94,28 @@ def build_parser() -> argparse.ArgumentParser:
         action="store_true",
         help="encode the test split with the training split's label order and idf",
     )
+    strict = argparse.ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="fail on a blank or malformed line")
 
     add("check", _check, source)
-    command = add("ingest", _ingest, source, target)
-    command.add_argument("--strict", action="store_true", help="fail on a blank or malformed line")
+    command = add("ingest", _ingest, source, target, strict)
+    command.add_argument("--schema", help="such as 'id string, tags array<string>', or 'infer'")
     command = add("watch", _watch, source, target, cleaning)
     command.add_argument("--interval", help="such as '1 minute'; by default, stop when caught up")
-    command = add("train", _train, splits, target, cleaning, shared)
+    command = add("train", _train, splits, target, cleaning, shared, strict)
     command.add_argument("--network", choices=PRESETS, default="deep")
-    command = add("tune", _tune, splits, target, cleaning, shared)
+    command = add("tune", _tune, splits, target, cleaning, shared, strict)
     command.add_argument("--history", help="folder of the trial history; default OUTPUT/history")
     command.add_argument("--trials", type=int, default=tune.N_TRIALS)
     command.add_argument("--run-name", default=tune.RUN_NAME)
     command.add_argument("--resume", type=int, metavar="RUN_ID", help="finish a stopped search")
-    command = add("pool", _pool, splits, target, cleaning)
+    command = add("pool", _pool, splits, target, cleaning, strict)
     command.add_argument("--read-cache", action="store_true", help="reuse the cleaned pool")
     command = add("score", _score, source, target)
     command.add_argument("--model", required=True, help="model folder, or Parquet table of models")
     command.add_argument("--model-name", default=DEFAULT_NAME)
     command.add_argument("--any-classes", action="store_true", help="do not require the five ratings")
+    add("path", _path).add_argument("folder", help="folder that a command has published into")
     command = add("query", _query, epilog=_query_guide())
     command.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
     command.add_argument("--data", required=True, help="folder with the Parquet tables")
@@ -153,7 +157,10 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load raw files into a typed Parquet table and quarantine bad lines."""
-    written = ingest.ingest_lines(read_lines(spark, args.input), args.output, args.strict)
+    lines, schema = read_lines(spark, args.input), None
+    if args.schema:
+        schema = infer_schema(lines) if args.schema == "infer" else StructType.fromDDL(args.schema)
+    written = ingest.ingest_lines(lines, args.output, args.strict, schema)
     log.info("%d records, %d bad lines", written.accepted.count(), written.quarantined.count())
 
 
@@ -208,6 +215,11 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("%d predictions, %d bad lines", written.accepted.count(), written.quarantined.count())
 
 
+def _path(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print where the current version of an output lies, for any Parquet reader."""
+    print(VersionedFolder(spark, args.folder).current_path())
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of review tables."""
     result = ready_made_queries()[args.name](spark, args.data)
@@ -219,6 +231,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _split_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     lines = read_splits(spark, train=args.train, test=args.test)
+    if args.strict:
+        ingest.require_records(lines)
     return lines if args.head is None else first_records(lines, args.head, fields=()).drop("record_no")
 
 

@@ -5,12 +5,14 @@ therefore parsed inside an envelope, as the first of two array items. It is exac
 the parser gets through without an error and finds the end mark in second place.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ITEMS, _END, _ERROR = "__items", "__end", "__error"
+# The envelope's keys are drawn afresh by each process, so no line can be written to imitate them.
+_ITEMS, _END, _ERROR = (f"_{secrets.token_hex(8)}" for _ in range(3))
 
 # No extensions to the standard, and no size limits that would pass a valid line off as malformed.
 _STANDARD_JSON = {
@@ -26,7 +28,7 @@ _STRING_MARK = "s"
 
 def parse_fields(line: Column | str, names: Sequence[str]) -> Column:
     """An envelope with the named top-level keys as text, so no value's type can fail a line."""
-    fields = ", ".join(f"`{name}`: string" for name in [*names, _END])
+    fields = ", ".join(f"`{name.replace('`', '``')}`: string" for name in [*names, _END])
     return _parse(line, f"struct<{fields}>")
 
 

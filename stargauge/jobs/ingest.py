@@ -9,8 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stargauge.errors import BadLineError
+from stargauge.errors import BadLineError, StargaugeError
 from stargauge.operators.cleaning import TextCleaner, has_words
 from stargauge.operators.results import OK, parse_results
 from stargauge.sources.jsonl import RECORD, RECORD_FIELDS, parse_lines
@@ -19,13 +20,16 @@ from stargauge.sources.versioned import VersionedFolder
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "reason", "line")
 
+_LINE_COLUMNS = {*QUARANTINE_COLUMNS, "folder", "kind", "outcome", "split"}
+
 
 @dataclass(frozen=True)
 class Outcomes:
-    """The two parts of a written table, as read back."""
+    """The two parts of a written table, as read back, and the ``path`` at which a batch job wrote it."""
 
     accepted: DataFrame
     quarantined: DataFrame
+    path: str | None = None
 
 
 def with_outcome(rows: DataFrame, reason: Column, raw_col: str = "line") -> DataFrame:
@@ -73,29 +77,35 @@ def require_records(lines: DataFrame) -> None:
         raise BadLineError(f"{first.file_name}, line {first.line_no}: {first.kind} line")
 
 
-def ingest_lines(lines: DataFrame, location: str, strict: bool = False) -> Outcomes:
+def ingest_lines(
+    lines: DataFrame, location: str, strict: bool = False, schema: StructType | None = None
+) -> Outcomes:
     """Publish the typed records of a line table, partitioned by split, and its bad lines.
 
-    With ``strict``, a blank or malformed line fails the job before anything is written.
+    Records have the fields of ``schema``, by default those of a review. With ``strict``, a blank or
+    malformed line fails the job before anything is written.
     """
+    if taken := _LINE_COLUMNS & {field.name.lower() for field in schema or ()}:
+        raise StargaugeError(f"the keys {sorted(taken)} are needed to trace lines; leave them out")
     if strict:
         require_records(lines)
-    rows = with_outcome(parse_lines(lines), bad_line_reason()).drop("kind")
+    parsed = parse_lines(lines, RECORD_FIELDS if schema is None else schema)
+    rows = with_outcome(parsed, bad_line_reason()).drop("kind")
+    folder = VersionedFolder(lines.sparkSession, location)
     # Partitioning by a copy keeps values that a folder name cannot hold, such as the empty text.
-    table = VersionedFolder(lines.sparkSession, location).publish(
-        rows.withColumn("split", F.col("folder")), partition_by=["outcome", "split"]
-    )
-    return Outcomes(accepted(table).select("line_id", "folder", *RECORD_FIELDS), quarantined_lines(table))
+    table = folder.publish(rows.withColumn("split", F.col("folder")), partition_by=["outcome", "split"])
+    records = accepted(table).drop(*_LINE_COLUMNS - {"line_id", "folder"})
+    return Outcomes(records, quarantined_lines(table), folder.current_path())
 
 
 def convert_results(results: DataFrame, location: str) -> Outcomes:
     """Publish result rows with typed probabilities, partitioned by run, and the unusable ones."""
     rows = with_outcome(parse_results(results), F.nullif("verdict", F.lit(OK)), "probability")
-    table = VersionedFolder(results.sparkSession, location).publish(
-        rows.drop("reason").withColumn("run", F.col("run_tag")), partition_by=["outcome", "run"]
-    )
+    folder = VersionedFolder(results.sparkSession, location)
+    table = folder.publish(rows.drop("reason").withColumn("run", F.col("run_tag")), ["outcome", "run"])
     columns = ["run_tag", "prediction", "label", "probabilities", "verdict"]
-    return Outcomes(accepted(table).select(*columns), quarantined(table).select(*columns, "probability"))
+    unusable = quarantined(table).select(*columns, "probability")
+    return Outcomes(accepted(table).select(*columns), unusable, folder.current_path())
 
 
 def clean_with_cache(

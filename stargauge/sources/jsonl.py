@@ -7,12 +7,13 @@ and every bad line can be traced to its place in a file. :func:`read_lines` make
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType, StructType
 
 from stargauge.execution import broadcast_if_small, once
 from stargauge.functions import json_objects
-from stargauge.sources.storage import file_stream
+from stargauge.sources.storage import file_stream, materialize, work_folder
 
 # The declared schema of a review record. Ratings are text, so that 4 and "4" agree.
 RECORD_TYPES = {
@@ -29,7 +30,6 @@ RECORD_FIELDS = tuple(RECORD_TYPES)
 
 RECORD, BLANK, MALFORMED = "record", "blank", "malformed"
 
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _MAX_BROADCAST_SPLITS = 1_000_000
 
 
@@ -42,13 +42,7 @@ def read_json(spark: SparkSession, location: str, schema: str | None = None) ->
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read text files as a line table; ``folder`` is the name of each file's parent folder.
-
-    Numbering takes two scans that must split the files alike. Spark sizes splits by the cores that
-    are up at the moment unless ``spark.sql.files.minPartitionNum`` is set, so this sets it if need be.
-    """
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    """Read text files as a line table; ``folder`` is the name of each file's parent folder."""
     text = spark.read.text(location, recursiveFileLookup=True)
     return number_lines(_with_origin(text), n_files=len(text.inputFiles()))
 
@@ -73,9 +67,10 @@ def number_lines(text: DataFrame, n_files: int) -> DataFrame:
     """Make a line table of at most ``n_files`` whole files, straight from their scan.
 
     Large files are read in parallel splits. Each split numbers its own lines and adds the line
-    counts of the splits before it, so only those counts are shuffled and no text is.
+    counts of the splits before it, so only those counts are shuffled and no text is. The files are
+    read once and staged, so the numbers hold even if the files or the executors change afterwards.
     """
-    lines = text.withColumn("position", F.monotonically_increasing_id())
+    lines = materialize(text.withColumn("position", F.monotonically_increasing_id()))
     splits = lines.groupBy("file_name", "split_start").agg(
         F.max("position").alias("last_position"), F.count("*").alias("n_lines")
     )
@@ -88,8 +83,7 @@ def number_lines(text: DataFrame, n_files: int) -> DataFrame:
     )
     most_splits = n_files + text.rdd.getNumPartitions()
     shifts = broadcast_if_small(shifts, most_splits, _MAX_BROADCAST_SPLITS)
-    was_counted = F.expr("last_position - position BETWEEN 0 AND n_lines - 1")
-    position = F.when(was_counted, F.col("position")).otherwise(F.raise_error("files changed while read"))
+    position = F.col("position")
     return lines.join(shifts, ["file_name", "split_start"], "left").select(
         (position + F.col("to_line_id")).alias("line_id"),
         "file_name",
@@ -99,18 +93,27 @@ def number_lines(text: DataFrame, n_files: int) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+def infer_schema(lines: DataFrame) -> StructType:
+    """The keys of all records in a line table, each with a type that holds all its values."""
+    records = work_folder(lines.sparkSession, "records")
+    parse_records(lines, fields=()).select("line").write.text(records)
+    return read_json(lines.sparkSession, records).schema
+
+
+def parse_lines(lines: DataFrame, fields: Sequence[str] | StructType = RECORD_FIELDS) -> DataFrame:
     """Add each line's ``kind`` (record, blank or malformed) and the requested typed fields.
 
-    Fields are null on lines that are not records. One that the review schema does not declare is
-    read as text.
+    ``fields`` is a schema, or names with the types of a review; a name that reviews lack is read as
+    text. Fields are null on lines that are not records, and where a value does not fit the type.
     """
     envelope = F.col("envelope")
     is_record = json_objects.is_object(envelope)
     kind = F.when(is_record, RECORD).when(json_objects.is_blank("line"), BLANK).otherwise(MALFORMED)
-    typed = {
-        name: F.col("record")[name].try_cast(RECORD_TYPES.get(name, "string")) for name in fields
-    }
+    record = F.col("record")
+    if isinstance(fields, StructType):
+        typed = {field.name: _typed(record[field.name], field.dataType) for field in fields}
+    else:
+        typed = {name: record[name].try_cast(RECORD_TYPES.get(name, "string")) for name in fields}
     return (
         lines.withColumn("envelope", once(json_objects.parse_fields("line", list(typed))))
         .withColumns({"kind": kind, "record": F.when(is_record, json_objects.content(envelope))})
@@ -123,6 +126,10 @@ def parse_records(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Da
     return parse_lines(lines, fields).where(F.col("kind") == RECORD).drop("kind")
 
 
+def _typed(text: Column, kind: DataType) -> Column:
+    return text.try_cast(kind) if isinstance(kind, AtomicType) else F.from_json(text, kind)
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),

@@ -61,12 +61,19 @@ def test_ingest_and_watch_set_the_same_lines_aside(run, files, tmp_path, caplog)
     assert caplog.text.count(", 3 bad lines") == 2
 
 
+def test_ingest_takes_a_schema_and_its_path_opens_as_plain_parquet(spark, run, files, tmp_path, capsys):
+    assert run("ingest", "--input", files, "--output", tmp_path, "--schema", "review_id string") == 0
+    assert run("path", tmp_path) == 0
+    assert spark.read.parquet(capsys.readouterr().out.strip()).where("review_id = '1000'").count() == 1
+
+
 def test_bad_input_fails_before_anything_is_written(run, files, tmp_path, caplog):
     source, output = ["--input", files / "test.json"], ["--output", tmp_path / "out"]
     assert run("score", "--model", tmp_path / "none", *source, *output) == 1
     made_up.write_rows(tmp_path / "m.parquet", "saved_models", [made_up.model_row("model", labels=["1"])])
     assert run("score", "--model", tmp_path / "m.parquet", *source, *output) == 1
     assert run("ingest", "--strict", *source, *output) == 1
+    assert run("train", "--strict", *splits(files), *output) == run("path", tmp_path / "out") == 1
     assert all(reason in caplog.text for reason in ("is missing", "bad_labels", "malformed line"))
     assert not (tmp_path / "out").exists()
 

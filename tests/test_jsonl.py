@@ -6,11 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from stargauge.errors import BadLineError
+from stargauge.errors import BadLineError, StargaugeError
 from stargauge.jobs.ingest import ingest_lines
 from stargauge.operators.lines import first_records, profile_schema
 from stargauge.session import default_settings
-from stargauge.sources.jsonl import parse_lines, parse_records, read_json, read_lines
+from stargauge.sources.jsonl import infer_schema, parse_lines, parse_records, read_json, read_lines
 from stargauge.sources.versioned import VersionedFolder
 from tests import brute_force, made_up
 
@@ -21,6 +21,7 @@ TRICKY_LINES = [
     *['{"a":NaN}', '{"a":-Infinity}', '{"a":01}', '{"a":1.}', '{"a":+1}', '{"a":1,}', '{"a":[1,]}'],
     *['{"a":1}//c', '{"a":"\t"}', '{"a":"\\q"}', '{"stars":"a\\q,"x":1}', '{"stars":tru}', '{"a":1e999}'],
     *['{"stars":1,"stars":2}', '{"stars":{"a":1,"a":2}}', '{"review_id":"x"}', '{"review_id":1e40}'],
+    *['{"stars":5},{"__end":""}]} junk', '{}],"__items":[{"stars":5}'],
 ]
 
 
@@ -113,15 +114,36 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert {row.folder for row in rows} == {"train"}
 
 
-def test_splits_do_not_depend_on_the_cores_that_are_up(spark, tmp_path):
-    (tmp_path / "a.json").write_text("{}\n" * 5000)
+def test_line_numbers_hold_when_splits_change_and_the_session_is_left_alone(spark, tmp_path):
+    (tmp_path / "a.json").write_text("".join(f"{n}\n" for n in range(1, 5001)))
+    before = spark.conf.getAll
+    lines = read_lines(spark, str(tmp_path))
+    assert spark.conf.getAll == before
+    many_cores = {"spark.sql.files.openCostInBytes": "1", "spark.sql.leafNodeDefaultParallelism": "50"}
+    with default_settings(spark, many_cores):
+        assert lines.where("line = string(line_no)").count() == 5000
 
-    def tasks_with(cores: int) -> int:
-        settings = {"spark.sql.files.openCostInBytes": "1", "spark.sql.leafNodeDefaultParallelism": cores}
-        with default_settings(spark, settings):
-            return read_lines(spark, str(tmp_path)).rdd.getNumPartitions()
 
-    assert tasks_with(2) == tasks_with(50)
+def test_files_of_any_shape_load_with_their_inferred_schema(spark, tmp_path):
+    texts = [
+        '{"review_id": "x", "stars": 4, "tags": ["a"], "a.b`c": {"n": 1}}',
+        '{"cut',
+        '{"review_id": 7, "stars": 4.5, "ok": true}',
+        "",
+    ]
+    (tmp_path / "a.json").write_text("\n".join(texts) + "\n")
+    lines, output = read_lines(spark, str(tmp_path / "a.json")), str(tmp_path / "out")
+    schema = infer_schema(lines)
+    written = ingest_lines(lines, output, schema=schema)
+    assert [row.asDict(True) for row in written.accepted.drop("folder").orderBy("line_id").collect()] == [
+        {"line_id": 1, "review_id": "x", "stars": 4.0, "tags": ["a"], "a.b`c": {"n": 1}, "ok": None},
+        {"line_id": 3, "review_id": "7", "stars": 4.5, "tags": None, "a.b`c": None, "ok": True},
+    ]
+    assert dict(written.quarantined.select("line_no", "reason").collect()) == {2: "malformed", 4: "blank"}
+    with pytest.raises(BadLineError, match="line 2"):
+        ingest_lines(lines, output, strict=True, schema=schema)
+    with pytest.raises(StargaugeError, match="line_no"):
+        ingest_lines(lines, output, schema=schema.add("line_no", "string"))
 
 
 def test_schema_is_inferred_and_a_malformed_line_fails(spark, tmp_path):
