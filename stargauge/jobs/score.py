@@ -28,8 +28,10 @@ def score_lines(lines: DataFrame, model: TextClassifier, location: str) -> inges
     scored = model.score_or_null(ingest.kept_or_quarantined(lines, model.cleaner))
     trace = ["file_name", "line_no", "reason", "line", "outcome"]
     rows = scored.withColumn("label", label_of(model.labels)).select(*result_columns(), *trace)
-    table = VersionedFolder(lines.sparkSession, location).publish(rows, partition_by=["outcome"])
-    return ingest.Outcomes(ingest.accepted(table).drop(*trace), ingest.quarantined_lines(table))
+    folder = VersionedFolder(lines.sparkSession, location)
+    table = folder.publish(rows, partition_by=["outcome"])
+    results = ingest.accepted(table).drop(*trace)
+    return ingest.Outcomes(results, ingest.quarantined_lines(table), folder.current_path())
 
 
 class PredictionTable:
@@ -43,14 +45,17 @@ class PredictionTable:
         self._versions.apply(batch_no, feed.score_versions(messages, model))
 
     def catch_up(self, messages: DataFrame, model: TextClassifier, n_batches: int = 3) -> None:
-        """Apply, in order of arrival, the messages that came after the last finished batch.
+        """Apply, in order of arrival, the messages that are newer than the stored version of their review.
 
-        A batch is numbered by the arrival time at which it ends, so a later call carries on from
-        there, after a stop as well as after the feed has grown.
+        The table itself is thus the record of progress. A later call carries on after a stop, and takes
+        in whatever the feed has gained, whichever arrival time that bears.
         """
-        done = self._versions.last_batch()
-        for end, batch in cut_into_batches(messages, "arrived_at", n_batches, after=done):
-            self.apply(end, batch, model)
+        last = self._versions.last_batch()
+        if last is not None:
+            messages = feed.newer_messages(messages, self._versions.read())
+        batches = cut_into_batches(messages, "arrived_at", n_batches)
+        for batch_no, batch in enumerate(batches, start=0 if last is None else last + 1):
+            self.apply(batch_no, batch, model)
 
     def read(self) -> DataFrame:
         """The predictions. Deleted reviews stay stored, so that older versions cannot revive them."""

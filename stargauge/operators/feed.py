@@ -1,7 +1,14 @@
 """The review feed. A message is one version of a review, and may come late or more than once."""
 
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stargauge.execution import broadcast_if_small
 from stargauge.functions.dates import hours_after
@@ -9,25 +16,41 @@ from stargauge.functions.ratings import is_correct, is_rating, star_value
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.grouping import drop_copies, latest_per_key
 from stargauge.operators.splits import stars_as_text
+from stargauge.sources.storage import materialize
 
 VERSION_SCHEMA = """review_id bigint, message_id bigint, product_id bigint, written_at timestamp,
     predicted_stars string, confidence double"""
 PRODUCT_TOTALS_SCHEMA = "product_id bigint, n_reviews bigint, n_negative bigint, star_sum bigint"
 
 MATCH_HOURS = 168
-MATCH_SALTS = 2
+MATCH_SALTS = 8
+HOT_REVIEW_ROWS = 10_000
 MAX_NEGATIVE_STARS = 2
 
 _MAX_BROADCAST_IDS = 5_000_000
+_MAX_HOT_REVIEWS = 10_000
 _VERSION_ORDER = ("written_at", "message_id")
 _TOTALS = ("n_reviews", "n_negative", "star_sum")
 
+# A version that counts for no product has 0 stars, so that no field is ever null.
+_CURRENT_SCHEMA = "written bigint, message_id bigint, product_id bigint, stars bigint"
+_CHANGE_SCHEMA = "sign bigint, product_id bigint, stars bigint"
+
 
 def current_versions(messages: DataFrame) -> DataFrame:
     """Each review's last written message. An unknown time is oldest; ties go to the greater id."""
     return latest_per_key(messages, ["review_id"], _VERSION_ORDER)
 
 
+def newer_messages(messages: DataFrame, current: DataFrame) -> DataFrame:
+    """The messages that would replace their review's ``current`` version, or that are of a new review."""
+    stored = materialize(current.select("review_id", F.struct(*_VERSION_ORDER).alias("stored")))
+    is_newer = F.isnull("stored") | (F.struct(*_VERSION_ORDER) > F.col("stored"))
+    versions = messages.select("review_id", *_VERSION_ORDER).join(stored, "review_id", "left")
+    newer = materialize(versions.where(is_newer).select("message_id").distinct())
+    return messages.join(broadcast_if_small(newer, newer.count(), _MAX_BROADCAST_IDS), "message_id", "semi")
+
+
 def score_messages(messages: DataFrame, model: TextClassifier, *columns: str) -> DataFrame:
     """Each kept message once, with its prediction and the given columns. Works on streams too.
 
@@ -52,31 +75,45 @@ def with_best_rating(versions: DataFrame, late_ratings: DataFrame) -> DataFrame:
     return versions.join(late, "review_id", "left").withColumn("stars", stars).drop("late_stars")
 
 
+def find_hot_reviews(*tables: DataFrame, min_rows: int = HOT_REVIEW_ROWS) -> list[int]:
+    """The reviews with the most rows in some stored tables, if they have at least ``min_rows``."""
+    counts = reduce(DataFrame.union, (table.select("review_id") for table in tables)).groupBy("review_id")
+    hot = counts.count().where(F.col("count") >= min_rows).orderBy(F.desc("count"), "review_id")
+    return [row.review_id for row in hot.take(_MAX_HOT_REVIEWS)]
+
+
 def match_late_ratings(
-    messages: DataFrame, late_ratings: DataFrame, model: TextClassifier, salts: int = MATCH_SALTS
+    messages: DataFrame,
+    late_ratings: DataFrame,
+    model: TextClassifier,
+    hot_reviews: Sequence[int] = (),
+    salts: int = MATCH_SALTS,
 ) -> DataFrame:
     """Pair each prediction with the ratings of its review that came within a week of its writing.
 
-    Works on two batches or two streams. A review with very many messages or ratings is spread over
-    many join keys: by the week of writing, and over a grid of ``salts`` by ``salts``. A message goes
-    to one row of the grid and a rating to one column, so each pair meets in exactly one cell.
+    Works on two batches or two streams, and holds each message and rating once. Only ``hot_reviews`` are
+    copied, to spread them over many join keys: by the week of writing, and over a grid of ``salts`` by
+    ``salts``. A message goes to one row of the grid and a rating to one column, so each pair meets once.
     """
+    is_hot = F.col("review_id").isin(list(hot_reviews))
+    n_salts = F.when(is_hot, salts).otherwise(1)
 
-    def week_of(timestamp: str) -> Column:
-        return F.floor(F.unix_seconds(timestamp) / (MATCH_HOURS * 3600))
+    def week_of(timestamp: str, shift: int = 0) -> Column:
+        return F.when(is_hot, F.floor(F.unix_seconds(timestamp) / (MATCH_HOURS * 3600)) + shift).otherwise(0)
 
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     predictions = (
         score_messages(messages.where(F.col("written_at").isNotNull()), model, "review_id", "written_at")
         .withColumn("week", week_of("written_at"))
-        .withColumn("grid_row", F.pmod(F.hash("message_id"), salts))
+        .withColumn("grid_row", F.pmod(F.hash("message_id"), n_salts))
         .withColumn("grid_column", every_salt)
     )
+    weeks = F.array_distinct(F.array(week_of("rated_at", -1), week_of("rated_at")))
     ratings = (
         drop_copies(_valid_ratings(late_ratings), "rating_id")
-        .withColumn("week", F.explode(F.array(week_of("rated_at") - 1, week_of("rated_at"))))
+        .withColumn("week", F.explode(weeks))
         .withColumn("grid_row", every_salt)
-        .withColumn("grid_column", F.pmod(F.hash("rating_id"), salts))
+        .withColumn("grid_column", F.pmod(F.hash("rating_id"), n_salts))
     )
     return (
         predictions.join(ratings, ["review_id", "week", "grid_row", "grid_column"])
@@ -86,24 +123,42 @@ def match_late_ratings(
     )
 
 
-def product_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """What newly scored versions add to and take from each product's totals.
+def product_changes(versions: DataFrame) -> DataFrame:
+    """What a stream of scored versions adds to and takes from each product's totals.
 
-    For every review that ``arrived`` touches, the version that was current in ``stored`` counts
-    minus one and the version that is current now plus one. A stale arrival thus cancels out.
+    Each review's current version is kept as keyed state, so a batch touches only its own reviews. A newer
+    version counts plus one and the one that it replaces minus one; a stale arrival gives nothing.
     """
-    touched = broadcast_if_small(arrived.select("review_id"), arrived.count(), _MAX_BROADCAST_IDS)
-    earlier = stored.join(touched, "review_id", "left_semi").withColumn("is_new", F.lit(False))
-    version = F.struct(*_VERSION_ORDER, "product_id", star_value("predicted_stars").alias("stars"))
-    before, now = F.max(F.when(~F.col("is_new"), version)), F.max(version)
+    fields = {
+        "written": F.coalesce(F.unix_micros("written_at"), F.lit(-(2**63))),
+        "message_id": F.col("message_id"),
+        "product_id": F.zeroifnull("product_id"),
+        "stars": F.zeroifnull(F.when(F.isnotnull("product_id"), star_value("predicted_stars"))),
+    }
+    change_columns = pd.Index(["sign", "product_id", "stars"])
+
+    def newest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([("written", "descending"), ("message_id", "descending")])
+            yield batch.take(np.unique(batch["review_id"], return_index=True)[1])
+
+    def replace_current(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest = max(tuple(row[1:]) for part in parts for row in part.to_numpy().tolist())
+        current = state.getOption
+        if current is None or newest[:2] > current[:2]:
+            state.update(newest)
+            changes = [(sign, *version[2:]) for sign, version in ((1, newest), (-1, current)) if version]
+            yield pd.DataFrame(np.array(changes), columns=change_columns)
+
     sign, stars = F.col("sign"), F.col("stars")
     return (
-        earlier.unionByName(arrived.withColumn("is_new", F.lit(True)))
+        versions.select("review_id", *(value.cast("bigint").alias(name) for name, value in fields.items()))
+        .mapInArrow(newest_in_batch, f"review_id bigint, {_CURRENT_SCHEMA}")
         .groupBy("review_id")
-        .agg(F.create_map(F.lit(-1), before, F.lit(1), now).alias("versions"))
-        .select(F.explode("versions").alias("sign", "version"))
-        .select("sign", "version.product_id", "version.stars")
-        .dropna()
+        .applyInPandasWithState(
+            replace_current, _CHANGE_SCHEMA, _CURRENT_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
+        .where(stars > 0)
         .select(
             "product_id",
             sign.alias("n_reviews"),

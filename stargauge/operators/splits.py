@@ -14,6 +14,8 @@ from stargauge.sources.storage import materialize
 
 VALIDATION_FOLD = 1
 
+_QUANTILE_SAMPLE = 2000
+
 
 def tag_split(rows: DataFrame, name: str) -> DataFrame:
     """Put the name of the split in front of each row, as ``model_set``."""
@@ -82,24 +84,17 @@ def draw_sample(rows: DataFrame, key: str, size: int, n_rows: int, seed: int = S
     return rows.where(draw < (2 * size + 200) / max(n_rows, 1)).orderBy(draw, key).limit(size)
 
 
-def cut_into_batches(
-    rows: DataFrame, column: str, n_batches: int, after: int | None = None
-) -> list[tuple[int, DataFrame]]:
-    """Cut rows into equal ranges of an integer or timestamp column that is never null.
+def cut_into_batches(rows: DataFrame, column: str, n_batches: int) -> list[DataFrame]:
+    """Cut all rows into rising ranges of about equal size, by an integer or timestamp that is never null.
 
-    Returns the end of each range, in microseconds for a timestamp, with its rows. Rows up to
-    ``after`` are left out. A range is a plain filter, so a table stored in that order is read once.
+    The cuts are quantiles of a sample that the values alone decide, so neither a stray value nor the
+    layout of the table moves them. A range is a plain filter, so a table stored in order is read once.
     """
     is_time = dict(rows.dtypes)[column] == "timestamp"
-    number = F.unix_micros(column) if is_time else F.col(column)
-
-    def up_to(end: int) -> Column:
-        return F.col(column) <= (F.timestamp_micros(F.lit(end)) if is_time else end)
-
-    if after is not None:
-        rows = rows.where(~up_to(after))
-    first, last = rows.agg(F.min(number), F.max(number)).first()
-    if first is None:
+    numbers = rows.select((F.unix_micros(column) if is_time else F.col(column)).alias("number"))
+    sample = sorted(row.number for row in numbers.orderBy(F.xxhash64("number")).take(_QUANTILE_SAMPLE))
+    if not sample:
         return []
-    ends = sorted({first + (last - first) * k // n_batches for k in range(1, n_batches + 1)})
-    return [(end, rows.where(~up_to(start) & up_to(end))) for start, end in pairwise([first - 1, *ends])]
+    cuts = sorted({sample[len(sample) * k // n_batches] for k in range(1, n_batches)} - {sample[0]})
+    below = [F.col(column) < (F.timestamp_micros(F.lit(cut)) if is_time else cut) for cut in cuts]
+    return [rows.where(~start & end) for start, end in pairwise([F.lit(False), *below, F.lit(True)])]

@@ -32,7 +32,7 @@ def trial_history(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per trial, from its latest entry. A loss that is not finite becomes null.
     """
     states = TrialStates(spark, work_folder(spark, "trials"))
-    for _, entries in cut_into_batches(read_table(spark, data_dir, "trial_log"), "entry_id", 2):
+    for entries in cut_into_batches(read_table(spark, data_dir, "trial_log"), "entry_id", 2):
         states.merge(entries)
     return states.read(read_table(spark, data_dir, "search_runs"))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stargauge.operators.feed import find_hot_reviews
 from stargauge.plans.dataset import Dataset
 from stargauge.plans.features import FIXED_WIDTH
 from stargauge.sources.storage import work_folder
@@ -66,7 +67,8 @@ def stream_late_rating_join(spark: SparkSession, data_dir: str) -> DataFrame:
     data, job = Dataset(spark, data_dir), LateRatingMatches(spark, work_folder(spark, "matches"))
     model = data.model()
     ratings = replay(data.table("late_ratings"), "arrived_at")
-    job.start(_replayed_feed(data), ratings, model).awaitTermination()
+    hot_reviews = find_hot_reviews(data.table("review_feed"), data.table("late_ratings"))
+    job.start(_replayed_feed(data), ratings, model, hot_reviews).awaitTermination()
     return job.read()
 
 

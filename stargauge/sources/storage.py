@@ -40,6 +40,12 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def create_empty_file(spark: SparkSession, location: str) -> None:
+    """Create a file without content, unless there is one."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The total size of a file or folder."""
     file_system, path = _resolve(spark, location)

@@ -1,6 +1,5 @@
 """What all streaming jobs share: how they start, and how a stored table is replayed as a stream."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from stargauge.operators.splits import cut_into_batches
 from stargauge.session import default_settings
-from stargauge.sources.storage import file_stream, is_local, list_paths, work_folder
+from stargauge.sources.storage import create_empty_file, file_stream, is_local, list_paths, work_folder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -66,14 +65,15 @@ def watch_folder(
 
 
 def replay(rows: DataFrame, order: str, n_batches: int = 3) -> DataFrame:
-    """Stream a stored table, whole and unchanged, in about ``n_batches`` ranges of ``order``.
+    """Stream a stored table, whole and unchanged, as up to ``n_batches`` batches of one range of ``order``.
 
-    This backfills a streaming job from history. The ranges are delivered to a work folder one after
-    another, because a file stream cannot cut its batches inside a file.
+    This backfills a streaming job from history. A file stream cuts its batches by counting files, so the
+    ranges are written to a work folder one after another, each filled up with empty files to one count.
     """
     spark = rows.sparkSession
-    landing = work_folder(spark, "replay")
-    for _, batch in cut_into_batches(rows, order, n_batches) or [(0, rows)]:
-        batch.write.mode("append").parquet(landing)
-    n_files = len(list_paths(spark, f"{landing}/*.parquet"))
-    return watch_folder(spark, landing, rows.schema, math.ceil(n_files / n_batches))
+    landing, n_files = work_folder(spark, "replay"), spark.sparkContext.defaultParallelism
+    for batch_no, batch in enumerate(cut_into_batches(rows, order, n_batches) or [rows], start=1):
+        batch.coalesce(n_files).write.mode("append").option("maxRecordsPerFile", 0).parquet(landing)
+        for file_no in range(len(list_paths(spark, f"{landing}/*.parquet")), batch_no * n_files):
+            create_empty_file(spark, f"{landing}/filler-{file_no}.parquet")
+    return watch_folder(spark, landing, rows.schema, n_files)

@@ -1,9 +1,12 @@
 """Streams that score the review feed with a saved model and keep figures on its predictions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stargauge.execution import cached
 from stargauge.functions.dates import hours_after, utc_day
 from stargauge.functions.ratings import is_correct, is_rating
 from stargauge.operators import feed
@@ -71,10 +74,12 @@ class LateRatingMatches(StreamJob):
         messages: DataFrame,
         late_ratings: DataFrame,
         model: TextClassifier,
+        hot_reviews: Sequence[int] = (),
         salts: int = feed.MATCH_SALTS,
     ) -> StreamingQuery:
-        """Follow the feed and the stream of ratings. ``salts`` must stay the same across starts."""
-        return self._start_appending(feed.match_late_ratings(messages, late_ratings, model, salts))
+        """Follow both streams. ``hot_reviews`` and ``salts`` must stay the same across starts."""
+        pairs = feed.match_late_ratings(messages, late_ratings, model, hot_reviews, salts)
+        return self._start_appending(pairs)
 
     def read(self) -> DataFrame:
         """The pairs so far."""
@@ -86,21 +91,19 @@ class ProductRatings(StreamJob):
 
     def start(self, messages: DataFrame, model: TextClassifier) -> StreamingQuery:
         """Follow the feed."""
-        return self._start(feed.score_versions(messages, model).writeStream.foreachBatch(self._merge))
+        changes = feed.product_changes(feed.score_versions(messages, model))
+        return self._start(changes.writeStream.foreachBatch(self._merge))
 
     def read(self) -> DataFrame:
         """The products that have a counting review."""
         mean = (F.col("star_sum") / F.col("n_reviews")).alias("mean_predicted_stars")
         return self._products().read().select("product_id", "n_reviews", "n_negative", mean)
 
-    def _merge(self, versions: DataFrame, batch_no: int) -> None:
-        """Both tables skip a batch that they have, so a stop between the two writes is harmless."""
-        reviews = MergedTable(
-            self.spark, f"{self.location}/reviews", feed.VERSION_SCHEMA, feed.current_versions
-        )
-        arrived = reviews.apply(batch_no, versions)
-        changes = feed.product_changes(arrived, reviews.unmerged(before=batch_no))
-        self._products().apply(batch_no, changes)
+    def _merge(self, changes: DataFrame, batch_no: int) -> None:
+        """The table skips a batch that it has, but the state store needs that one read to its end too."""
+        with cached(changes):
+            changes.count()
+            self._products().apply(batch_no, changes)
 
     def _products(self) -> MergedTable:
         return MergedTable(

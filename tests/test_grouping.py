@@ -29,13 +29,15 @@ def test_running_aggregates_split_a_hot_key_of_nearly_equal_values(spark):
     assert max(Counter(row.block for row in found).values()) < len(rows) / 10
 
 
-def test_batches_cover_every_row_once(spark):
-    rows = spark.range(-5, 20)
-    batches = cut_into_batches(rows, "id", 3)
-    assert len(batches) == 3
-    assert [row.id for _, batch in batches for row in batch.collect()] == list(range(-5, 20))
-    assert [end for end, _ in cut_into_batches(rows, "id", 3, after=18)] == [19]
-    assert cut_into_batches(rows, "id", 3, after=19) == []
+def test_batches_cover_every_row_once_and_a_stray_value_leaves_them_balanced(spark):
+    def batches(rows):
+        return [sorted(row.id for row in batch.collect()) for batch in cut_into_batches(rows, "id", 3)]
+
+    rows = spark.range(9000).union(spark.range(-(10**15), 1 - 10**15))
+    found = batches(rows)
+    assert sum(found, []) == [-(10**15), *range(9000)] and found == batches(rows.repartition(7))
+    assert len(found) == 3 and all(2700 < len(batch) < 3300 for batch in found)
+    assert batches(spark.range(1)) == [[0]] and batches(spark.range(0)) == []
 
 
 def test_sample_is_exact_in_size_spread_out_and_independent_of_row_order(spark):

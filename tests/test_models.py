@@ -1,23 +1,30 @@
 import json
 import subprocess
 import sys
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 
 from stargauge.errors import ModelError
-from stargauge.jobs.ingest import accepted, quarantined
+from stargauge.jobs.ingest import accepted, convert_results, ingest_lines, quarantined
 from stargauge.jobs.score import PredictionTable, score_lines
+from stargauge.operators import architectures
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.descent import descent_inputs, measure_slope
 from stargauge.operators.explain import strongest_terms
+from stargauge.operators.network import SparseRows
 from stargauge.operators.spark_ml import to_spark_ml
 from stargauge.plans import scoring
+from stargauge.session import default_settings
+from stargauge.settings import MAX_WEIGHTS
 from stargauge.sources.models import check_models, load_model, pick_model, save_model
 from stargauge.sources.versioned import VersionedFolder
 from tests import brute_force, made_up
+from tests.comparison import assert_same_rows
 from tests.made_up import message
 
 REVIEWS = [
@@ -168,3 +175,70 @@ def test_prediction_table_catches_up_from_where_it_stopped(spark, tmp_path):
             5: brute_force.probabilities(second_model, ["junk"]).max(),
         }
     )
+
+
+def test_messages_that_arrived_at_or_before_the_last_batch_are_still_scored(spark, tmp_path):
+    first = [message(1, 1, "good", 1), message(2, 2, "good", 2)]
+    added = [message(3, 3, "tied", 2), message(4, 4, "backfilled", None, -50), message(5, 1, "edit", 2)]
+    table = PredictionTable(spark, str(tmp_path))
+    for messages in (first, first + added):
+        table.catch_up(made_up.table(spark, "review_feed", messages), made_up.classifier(), 1)
+    assert dict(table.read().select("review_id", "message_id").collect()) == {1: 5, 2: 2, 3: 3, 4: 4}
+
+
+def test_an_unsound_model_cannot_replace_a_sound_one(spark, tmp_path):
+    model = made_up.classifier()
+    save_model(spark, model, str(tmp_path))
+    with pytest.raises(ModelError, match="weight_count"):
+        save_model(spark, model.with_weights([1.0]), str(tmp_path), overwrite=True)
+    assert load_model(spark, str(tmp_path)).fingerprint() == model.fingerprint()
+
+
+def test_models_that_exceed_the_weight_budget_are_all_evaluated(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    together = scoring.evaluate_saved_models(spark, folder).collect()
+    with default_settings(spark, {MAX_WEIGHTS.key: "1000"}):
+        assert_same_rows(scoring.evaluate_saved_models(spark, folder).collect(), together)
+    assert len(together) > 2
+
+
+def test_the_path_of_a_repeated_export_holds_one_copy_for_any_reader(spark, tmp_path):
+    lines = made_up.table(spark, "review_lines", made_up.lines([json.dumps(made_up.review(1, "good"))] * 3))
+    results = made_up.table(spark, "past_results", [{"run_tag": "a"}] * 3)
+    exports = {
+        "scores": lambda folder: score_lines(lines, made_up.classifier(), folder),
+        "records": lambda folder: ingest_lines(lines, folder),
+        "results": lambda folder: convert_results(results, folder),
+    }
+    for name, export in exports.items():
+        first, second = (export(str(tmp_path / name)).path for _ in range(2))
+        assert first != second and spark.read.parquet(second).count() == pq.read_table(second).num_rows == 3
+
+
+def random_rows(n_rows: int, n_cells: int, width: int) -> SparseRows:
+    rng = np.random.default_rng(0)
+    lengths = rng.integers(2 * n_cells + 1, size=n_rows)
+    return SparseRows(lengths, rng.integers(width, size=lengths.sum()), rng.random(lengths.sum()))
+
+
+def all_outputs(network, rows: SparseRows) -> list:
+    slope = network.loss_and_gradient(rows, np.arange(len(rows.lengths)) % 5)
+    return [network.raw_scores(rows), network.raw_scores_without_each_cell(rows), *slope]
+
+
+def test_cutting_batches_and_long_rows_changes_no_value(monkeypatch):
+    network, rows = made_up.classifier().network, random_rows(200, 6, 32)
+    whole = all_outputs(network, rows)
+    monkeypatch.setattr("stargauge.operators.network._WORKING_NUMBERS", 40)
+    for found, expected in zip(all_outputs(network, rows), whole):
+        assert found == pytest.approx(expected)
+
+
+def test_a_full_batch_through_a_wide_layer_stays_within_a_fixed_memory():
+    width, first_hidden = architectures.deep(1024).layers[:2]
+    network, rows = made_up.classifier((width, first_hidden, 5)).network, random_rows(10_000, 15, width)
+    tracemalloc.start()
+    all_outputs(network, rows)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 80e6

@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 
 from stargauge.errors import StargaugeError
+from stargauge.operators import feed
 from stargauge.plans import streams, streams_sql
 from stargauge.plans.dataset import Dataset
 from stargauge.session import default_settings
 from stargauge.sources.tables import SCHEMAS
 from stargauge.streaming.ingest import CleanedFiles, CleanedLines, LiveIdf
 from stargauge.streaming.learning import OnlineTraining
-from stargauge.streaming.runner import watch_folder
+from stargauge.streaming.runner import StreamJob, replay, watch_folder
 from stargauge.streaming.scoring import DailyAccuracy, LateRatingMatches, ProductRatings, ScoredMessages
 from tests import brute_force, made_up
 from tests.comparison import assert_same_table, run_sql
@@ -175,3 +176,33 @@ def test_online_training_beats_the_frozen_model_on_the_supplied_feed(spark, data
     first, *_, last = sorted(streams.stream_online_training(spark, str(data_root / "sf0.01")).collect())
     assert first.log_loss == first.frozen_log_loss
     assert last.log_loss < last.frozen_log_loss
+
+
+def test_a_one_row_batch_touches_one_review_however_many_are_stored(spark, tmp_path):
+    job = ProductRatings(spark, str(tmp_path / "job"))
+    history = [message(n, n, "good") for n in range(500)]
+    for number, messages in enumerate([history, [message(500, 7, "good", 1, product_id=2**62 + 1)]]):
+        made_up.write_rows(tmp_path / "feed" / f"{number}.parquet", "review_feed", messages)
+        query = job.start(watch_folder(spark, str(tmp_path / "feed"), SCHEMAS["review_feed"]), MODEL)
+        query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (500, 1)
+    assert dict(job.read().select("product_id", "n_reviews").collect()) == {1: 499, 2**62 + 1: 1}
+
+
+def test_only_hot_reviews_are_salted_and_their_pairs_stay_the_same(spark, odd_dir):
+    data = Dataset(spark, odd_dir)
+    messages, ratings = data.feed(), data.table("late_ratings")
+    hot = feed.find_hot_reviews(messages, ratings, min_rows=80)
+    assert hot == [9]
+    pairs = feed.match_late_ratings(messages, ratings, data.model(), [*hot, 4], salts=3)
+    assert_same_table(pairs.toArrow(), run_sql(streams_sql.LATE_RATING_MATCHES, odd_dir))
+
+
+@pytest.mark.parametrize("n_partitions", [1, 5, 40])
+def test_a_replay_delivers_one_range_per_batch_whatever_the_layout(spark, tmp_path, n_partitions):
+    batches = []
+    writer = replay(spark.range(0, 90, 1, n_partitions), "id").writeStream
+    writer = writer.foreachBatch(lambda batch, _: batches.append(sorted(row.id for row in batch.collect())))
+    StreamJob(spark, str(tmp_path))._start(writer).awaitTermination()
+    assert batches == [list(range(start, start + 30)) for start in (0, 30, 60)]
