@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.jobs.ingest import convert_results
 from stargauge.operators import calibration, results
-from stargauge.sources.storage import work_folder
+from stargauge.sources.storage import materialize, work_folder
 from stargauge.sources.tables import read_table
 
 TARGET_PERCENTS = (60, 70, 80, 90)
@@ -66,7 +66,7 @@ def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each class stands against the rest. The area is null if a run lacks the class or has nothing else.
     """
-    return calibration.one_against_rest_auc(_usable(spark, data_dir))
+    return calibration.one_against_rest_auc(_staged(spark, data_dir))
 
 
 def confidence_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def confidence_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     Predictions from ``threshold`` on can be accepted unseen. It is null if no threshold reaches the
     target.
     """
-    return calibration.accuracy_thresholds(_usable(spark, data_dir), TARGET_PERCENTS)
+    return calibration.accuracy_thresholds(_staged(spark, data_dir), TARGET_PERCENTS)
 
 
 def temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +89,8 @@ def temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.usable_results(read_table(spark, data_dir, "past_results"))
+
+
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable results, parsed once for work that passes over them twice."""
+    return materialize(_usable(spark, data_dir).drop("probability"))

@@ -57,9 +57,8 @@ def unseen_term_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     Weeks are UTC weeks of writing, and a redelivered message counts once.
     """
     data = Dataset(spark, data_dir)
-    feed = data.table("review_feed").select("message_id", "written_at", *data.cleaner.input_columns)
-    messages = data.cleaner.tokenize(feed.distinct())
-    return vocabulary.unseen_terms_by_week(messages, data.examples("train"))
+    messages = data.cleaner.tokenize(data.feed()).select("message_id", "written_at", "words")
+    return vocabulary.unseen_terms_by_week(messages.dropDuplicates(["message_id"]), data.examples("train"))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
