@@ -11,7 +11,7 @@ import numpy as np
 
 from stargauge.llm.learning import sigmoid
 
-_STEPS = 25
+_STEPS = 100
 _NO_PARENT = -1
 
 # Before any data, a voter is taken to fire on this share of its own class and of the other, with the
@@ -39,17 +39,14 @@ class LabelModel:
         """Fit to rows of 0/1 ``votes`` that occur ``counts`` times.
 
         ``known`` is a row's label, or NaN for the rows that the model must label itself. ``sides`` is the
-        class for which each voter speaks. Voters are first taken as independent; the posteriors of that
-        model choose the tree.
+        class for which each voter speaks. The fit starts from the balance of votes, and every step
+        chooses the tree anew; else two copies of a voter could pass for the truth.
         """
         hidden = np.isnan(known)
-        positive = np.where(hidden, votes @ (2 * sides - 1) > 0, known)
-        parents = np.full(votes.shape[1], _NO_PARENT)
-        for step in range(2 * _STEPS):
+        positive = np.where(hidden, sigmoid(2.0 * (votes @ (2 * sides - 1)) - 3), known)
+        for _ in range(_STEPS):
             masses = np.stack([counts * (1 - positive), counts * positive])
-            if step == _STEPS:
-                parents = _dependence_tree(votes, masses)
-            model = cls._most_likely(votes, masses, parents, sides)
+            model = cls._most_likely(votes, masses, _dependence_tree(votes, masses), sides)
             positive = np.where(hidden, model.posterior(votes), known)
         return model
 
