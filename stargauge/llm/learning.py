@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import flat_lists, matrix_rows, text_slices, whole_text
 from stargauge.llm.signatures import MinHash
+from stargauge.operators.splits import draw_sample
 from stargauge.sources.storage import materialize
 
 _SKETCH_HASHES = 16
@@ -28,15 +29,10 @@ def labelled_sample(
     """
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("label"))
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
-    chosen = (
-        known.where("label BETWEEN 0 AND 1")
-        .groupBy("doc_id")
-        .agg(F.avg("label").alias("label"))
-        .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
-    sample = texts.join(F.broadcast(materialize(chosen)), "doc_id").withColumn("key", F.xxhash64("text"))
+    known = known.where("label BETWEEN 0 AND 1").groupBy("doc_id").agg(F.avg("label").alias("label"))
+    known = materialize(known.join(texts.select("doc_id").distinct(), "doc_id"))
+    chosen = draw_sample(known, "doc_id", max_rows, known.count())
+    sample = texts.join(F.broadcast(chosen), "doc_id").withColumn("key", F.xxhash64("text"))
     sample = materialize(sample.groupBy("key", "text").agg(F.avg("label").alias("label")))
     return sample.join(F.broadcast(_near_copies(sample)), "key", "left_anti")
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import flat_lists, matrix_rows, offsets_of, ranges
 from stargauge.operators.grouping import top_per_group
+from stargauge.operators.splits import draw_sample
 from stargauge.sources.storage import materialize
 
 _ROWS_PER_STEP = 1024
@@ -102,11 +103,11 @@ class PermutationIndex:
         search of it shows how deep reranking must go to reach ``target_recall``.
         """
         vectors = _usable(rows, id_col, vector_col)
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
+        lengths = vectors.groupBy(F.size("vector").alias("length")).agg(F.count_distinct("id").alias("count"))
         length, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = vectors.where(F.size("vector") == length)
-        sample = vectors.orderBy(F.xxhash64("id", "vector")).limit(sample_rows).toArrow()
-        sample = _matrix(sample["vector"], length)
+        keyed = vectors.withColumn("key", F.xxhash64("id", "vector"))
+        sample = _matrix(draw_sample(keyed, "key", sample_rows, n_vectors).toArrow()["vector"], length)
         sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
         pivots = Pivots(sample[:n_pivots], min(depth, n_pivots, len(sample)))
 
