@@ -20,6 +20,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links
 
 
+def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the ``root`` of each row's ``node``, which is the node itself if ``roots`` does not list it."""
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
     """Stored apart, because Spark splits a hot key's join only if no aggregation shares its shuffle."""
     return materialize(links.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("lowest")))

@@ -4,7 +4,9 @@ A bucket of ``m`` texts stands for ``m * (m - 1) / 2`` candidate pairs, which ar
 
 1. Texts with the same shingle set become one node.
 2. Each node is tested against the hub of each of its buckets. This joins most of a group in linear time.
-3. Buckets that still span several groups are cut into tiles, which test all remaining pairs between
+3. Nodes of buckets that stay crowded with unlinked texts, as a much-quoted passage makes them, are put
+   into new buckets by their rarest shingles. That parts most of them and no linked pair.
+4. Buckets that still span several groups are cut into tiles, which test all remaining pairs between
    different groups. No bucket is capped, so no link that would change a group is lost.
 
 A tile holds two blocks of bounded size. It sees signatures first, and texts only of nodes with a
@@ -16,19 +18,28 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import flat_bytes, flat_lists, list_array, offsets_of, text_slices, whole_text
-from stargauge.llm.components import connected_components
+from stargauge.llm.buckets import (
+    ANY_BAND,
+    band_members,
+    hub_tiles,
+    open_buckets,
+    rare_shingle_members,
+    remaining_tiles,
+)
+from stargauge.llm.components import connected_components, with_roots
 from stargauge.llm.rows import beside_texts, field, with_copies
 from stargauge.llm.signatures import MinHash
 from stargauge.sources.storage import materialize
 
-# A node weighs its shingles plus a fixed amount, so a block has at most about 500 nodes or 500,000 shingles.
+# A block has at most about 500 nodes or 500,000 shingles.
 BLOCK_WEIGHT = 500_000
-_NODE_WEIGHT = 1_000
-_ANY_BAND = -1
+
+# Beyond this many blocks of unlinked nodes, regrouping a bucket costs less than setting each against each.
+CROWDED_BLOCKS = 16
 
 
 def near_duplicate_groups(
@@ -37,41 +48,41 @@ def near_duplicate_groups(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_weight: int = BLOCK_WEIGHT,
+    crowded_blocks: int = CROWDED_BLOCKS,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (its group's least id) and ``kept``.
 
     Whole texts are compared, however long. A text with fewer words than a shingle has one shingle; a null
     or wordless text has none and is linked with nothing. Repeated rows each get their result, and rows
     that share only an id are grouped by their own texts. A null id counts as the greatest. An empty table
-    gives an empty result, and other columns are ignored.
+    gives an empty result, and other columns are ignored. The last two parameters only shape the work.
     """
-    return _grouped(docs, minhash, id_col, text_col, block_weight).drop("content")
+    return _grouped(docs, minhash, id_col, text_col, block_weight, crowded_blocks).drop("content")
 
 
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns. Of repeated rows, one stays."""
-    groups = _grouped(docs, minhash, id_col, text_col, BLOCK_WEIGHT)
+    groups = _grouped(docs, minhash, id_col, text_col, BLOCK_WEIGHT, CROWDED_BLOCKS)
     wanted = groups.groupBy("doc_id", "content").agg(
         F.count("*").alias("n_rows"), F.max("kept").cast("int").alias("copies")
     )
     return with_copies(docs, F.col(id_col), F.xxhash64(whole_text(text_col)), wanted)
 
 
-def _grouped(docs: DataFrame, minhash: MinHash, id_col: str, text_col: str, block_weight: int) -> DataFrame:
+def _grouped(
+    docs: DataFrame, minhash: MinHash, id_col: str, text_col: str, block_weight: int, crowded_blocks: int
+) -> DataFrame:
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     texts = texts.withColumn("content", F.xxhash64("text"))
     sketches = materialize(_sketch(texts, minhash))
     nodes = materialize(_distinct_sets(sketches))
-    members = materialize(_bucket_members(nodes, minhash))
+    members = materialize(band_members(nodes, minhash))
     candidates = materialize(_with_texts(nodes.join(members.select("node").distinct(), "node"), texts))
+    roots = _link(members, candidates, minhash, block_weight, crowded_blocks)
 
-    roots = connected_components(_confirmed_links(_hub_tiles(members, block_weight), candidates, minhash))
-    more_links = _confirmed_links(_remaining_tiles(members, roots, block_weight), candidates, minhash)
-    roots = connected_components(roots.unionByName(more_links))
-
-    rooted = _with_roots(nodes.select("node", "digest", "doc_id"), roots)
+    rooted = with_roots(nodes.select("node", "digest", "doc_id"), roots)
     least_ids = materialize(rooted.groupBy("root").agg(F.min("doc_id").alias("least_id")))
     least_ids = rooted.join(least_ids, "root").select("digest", "least_id")
     component_id = F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("doc_id"))
@@ -114,18 +125,6 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of each bucket that has several, with the least of them as its ``hub``."""
-    bands = (
-        F.xxhash64(F.lit(band), F.substring("signature", band * minhash.band_rows + 1, minhash.band_rows))
-        for band in range(minhash.n_bands)
-    )
-    weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
-    members = nodes.select("node", weight, F.posexplode(F.array(*bands)).alias("band", "bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n_members"))
-    return members.join(materialize(buckets.where("n_members > 1").drop("n_members")), "bucket")
-
-
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch one text for each node. Texts that share no bucket are left where they are."""
     nodes = materialize(nodes)
@@ -135,60 +134,24 @@ def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return found.join(nodes.select("node", "n_shingles", "signature"), "node")
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _block_among(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(n_blocks))
-
-
-def _hub_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles that set each hub against the members of its buckets, one block of them at a time."""
-    spokes = members.where("node != hub").select("hub", "node", "weight").distinct()
-    hubs = materialize(spokes.groupBy("hub").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks")))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    rows = spokes.join(hubs, "hub").select("hub", "node", _block_among("n_blocks").alias("block"))
-    return rows.union(hubs.select("hub", "hub", every_block)).select(
-        F.concat_ws(":", "hub", "block").alias("tile"),
-        F.lit(_ANY_BAND).alias("band"),
-        "node",
-        F.col("node").alias("root"),
-        (F.col("node") == F.col("hub")).alias("is_left"),
-        (F.col("node") != F.col("hub")).alias("is_right"),
-    )
-
+def _link(
+    members: DataFrame, candidates: DataFrame, minhash: MinHash, block_weight: int, crowded_blocks: int
+) -> DataFrame:
+    """The ``root`` of each linked ``node``, once all pairs that could join two groups have been tested."""
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles that cover each bucket's pairs between different groups.
+    def links(tiles: DataFrame) -> DataFrame:
+        return _confirmed_links(tiles, candidates, minhash)
 
-    The blocks of a bucket's largest group are numbered last, and meet only the blocks of the others.
-    """
-    members = _with_roots(members.where("node != hub"), roots)
-    largest = F.max(F.struct("weight", "root"))
-    buckets = (
-        members.groupBy("bucket", "root")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("bucket")
-        .agg(
-            largest["root"].alias("main_root"),
-            F.ceil(largest["weight"] / block_weight).alias("n_main"),
-            F.ceil((F.sum("weight") - largest["weight"]) / block_weight).alias("n_other"),
-        )
-        .where("n_other > 0")
-    )
-    in_main, n_other = F.col("root") == F.col("main_root"), F.col("n_other")
-    block = F.when(in_main, n_other + _block_among("n_main")).otherwise(_block_among("n_other"))
-    n_met = F.when(in_main, n_other).otherwise(n_other + F.col("n_main"))
-    rows = members.join(materialize(buckets), "bucket").withColumn("block", block)
-    return rows.withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1))).select(
-        F.concat_ws(":", "bucket", F.least("block", "met"), F.greatest("block", "met")).alias("tile"),
-        "band",
-        "node",
-        "root",
-        (F.col("block") <= F.col("met")).alias("is_left"),
-        (F.col("block") >= F.col("met")).alias("is_right"),
-    )
+    roots = connected_components(links(hub_tiles(members, block_weight)))
+    buckets = materialize(open_buckets(members, roots, block_weight))
+    crowded = buckets.where(F.col("n_other") > crowded_blocks).select("bucket")
+    if crowded.count():
+        crowd = candidates.join(members.join(crowded, "bucket").select("node").distinct(), "node")
+        regrouped = materialize(rare_shingle_members(crowd, minhash))
+        roots = connected_components(roots.unionByName(links(hub_tiles(regrouped, block_weight))))
+        members = members.join(crowded, "bucket", "left_anti").unionByName(regrouped)
+        buckets = materialize(open_buckets(members, roots, block_weight))
+    return connected_components(roots.unionByName(links(remaining_tiles(members, roots, buckets))))
 
 
 def _confirmed_links(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -215,7 +178,7 @@ def _prune_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
     possible = minhash.similar(np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right]))
     left, right = left[possible], right[possible]
     alive = minhash.survivors(signatures, left, right)
-    if (band := tile["band"][0].as_py()) != _ANY_BAND:
+    if (band := tile["band"][0].as_py()) != ANY_BAND:
         alive = alive[minhash.first_shared_band(signatures, left[alive], right[alive]) == band]
 
     involved, positions = np.unique([left[alive], right[alive]], return_inverse=True)

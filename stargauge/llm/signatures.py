@@ -11,6 +11,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from stargauge.errors import StargaugeError
 from stargauge.llm.arrays import Words, hash_strings, offsets_of, ranges, scramble, slice_bounds
@@ -114,7 +115,7 @@ class MinHash:
             alive, matches = alive[matches >= least], matches[matches >= least]
         return alive
 
-    def similar(self, n_shared: int | np.ndarray, n_either: int | np.ndarray) -> bool | np.ndarray:
+    def similar(self, n_shared: np.ndarray | Column, n_either: np.ndarray | Column) -> np.ndarray | Column:
         """Whether an intersection and a union of these sizes reach the threshold."""
         return 100 * n_shared >= self.percent * n_either
 

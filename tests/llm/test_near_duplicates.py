@@ -7,6 +7,7 @@ import pytest
 
 from stargauge.execution import local_table
 from stargauge.llm import queries
+from stargauge.llm.buckets import rare_shingle_members
 from stargauge.llm.components import connected_components
 from stargauge.llm.near_duplicates import near_duplicate_groups
 from stargauge.llm.signatures import MinHash, posterior_above
@@ -47,7 +48,8 @@ def test_groups_match_all_pairs_on_supplied_and_odd_rows(spark, corpus, corpus_d
     assert found == all_pairs_groups(corpus, 4)
 
 
-def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark):
+@pytest.mark.parametrize("crowded_blocks", [1, 1000])
+def test_no_link_is_lost_in_buckets_that_are_regrouped_or_span_many_tiles(spark, crowded_blocks):
     rng, base, passage = random.Random(1), made_up.prose(1, 150), made_up.prose(2, 60)
     borderline = [edited(base, rng.randint(1, 4), rng) for _ in range(120)]
     quoting = [f"{passage} {made_up.prose(100 + n, rng.randint(3, 30))}" for n in range(80)]
@@ -59,11 +61,21 @@ def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark):
     just_below = [" ".join(numbered[:83]).replace("w", "v"), " ".join(numbered[:104]).replace("w", "v")]
     texts = [*borderline, *quoting, *chain, *at_threshold, *just_below, *[borderline[0]] * 100]
     rows = made_up.rows_of(rng.sample(texts, len(texts)))
-    found = near_duplicate_groups(made_up.documents(spark, rows), block_weight=15_000).collect()
+    docs = made_up.documents(spark, rows)
+    found = near_duplicate_groups(docs, block_weight=15_000, crowded_blocks=crowded_blocks).collect()
     assert Counter(found) == all_pairs_groups(rows, 5)
     assert 20 < sum(row.kept for row in found) < 200
 
 
+def test_rare_shingles_part_the_texts_that_only_quote_the_same_passage(spark):
+    passage = made_up.prose(2, 100)
+    texts = [f"{passage} own{n} {made_up.prose(100 + n, 14 + n % 30)}" for n in range(300)]
+    texts.append(texts[7] + " again")
+    rows = [{"node": n, "n_shingles": len(shingles(text, 5)), "text": text} for n, text in enumerate(texts)]
+    nodes = local_table(spark, rows, "node long, n_shingles long, text string")
+    assert {row.node for row in rare_shingle_members(nodes, MinHash()).collect()} == {7, 300}
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
 
