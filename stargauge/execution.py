@@ -29,6 +29,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def quoted(name: str) -> str:
+    """A column name written so that dots and backticks in it mean nothing special."""
+    return f"`{name.replace('`', '``')}`"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Persist ``rows`` for a block, unless an outer one has. Lost partitions are recomputed from lineage."""

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stargauge.execution import quoted
+
 # The envelope's keys are drawn afresh by each process, so no line can be written to imitate them.
 _ITEMS, _END, _ERROR = (f"_{secrets.token_hex(8)}" for _ in range(3))
 
@@ -28,7 +30,7 @@ _STRING_MARK = "s"
 
 def parse_fields(line: Column | str, names: Sequence[str]) -> Column:
     """An envelope with the named top-level keys as text, so no value's type can fail a line."""
-    fields = ", ".join(f"`{name.replace('`', '``')}`: string" for name in [*names, _END])
+    fields = ", ".join(f"{quoted(name)}: string" for name in [*names, _END])
     return _parse(line, f"struct<{fields}>")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from stargauge.errors import StargaugeError
+from stargauge.execution import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +27,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, "stage")
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stargauge.errors import StargaugeError
-from stargauge.execution import local_table
+from stargauge.execution import local_table, quoted
 from stargauge.sources.storage import list_paths
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ class VersionedFolder:
         path = f"{self.location}/v{number:06d}_{uuid.uuid4().hex[:8]}"
         rows.write.options(**_WRITE_MARKER).partitionBy(*partition_by).parquet(path)
         log.info("wrote %s", path)
-        return _read(self.spark, [path], rows.schema).select(*map(_quoted, rows.columns))
+        return _read(self.spark, [path], rows.schema).select(*map(quoted, rows.columns))
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the current version by writing the next, and return it as read back."""
@@ -156,9 +156,5 @@ class MergedTable:
         return [snapshot, *takewhile(lambda change: change.number > snapshot.number, changes)]
 
 
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
 def _read(spark: SparkSession, paths: Sequence[str], schema: StructType | str | None) -> DataFrame:
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
