@@ -7,7 +7,6 @@ given, extra ones included, and every stage turns an empty table into an empty o
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.llm import queries
-from stargauge.llm.byte_pairs import encode_texts
 from stargauge.llm.mixing import cycled_weights, mix, plan_mixture
 from stargauge.llm.near_duplicates import drop_near_duplicates
 from stargauge.llm.secret_ledger import BlobLedger
@@ -37,8 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row, its BPE ``ids`` with their count and round-trip digests. A null text is an empty one."""
-    codec = queries.byte_pair_codec()
-    return queries.token_digests(encode_texts(docs, codec), codec)
+    return queries.encoded_with_digests(docs)
 
 
 STAGES = [

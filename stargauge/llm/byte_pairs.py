@@ -38,7 +38,7 @@ from stargauge.llm.rows import field
 # Each distinct word of a slice is encoded once, so larger slices repeat less work.
 _SLICE_BYTES = 8 << 20
 _BYTES_PER_CALL = 4 << 10
-_IDS_PER_DECODE = 1 << 20
+_IDS_PER_DECODE = 1 << 18
 
 # The split pattern looks at most this many characters around a place, and a character has up to four tokens.
 _PATTERN_REACH = 4
@@ -92,6 +92,10 @@ class BytePairCodec:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Unknown ids are skipped, and broken characters become U+FFFD."""
+        bounds = slice_bounds(pc.list_value_length(ids).fill_null(0), _IDS_PER_DECODE)
+        return pa.concat_arrays([self._decode_slice(ids[start:end]) for start, end in bounds])
+
+    def _decode_slice(self, ids: pa.Array) -> pa.Array:
         offsets, flat = flat_lists(ids)
         known = np.flatnonzero((flat >= 0) & (flat < len(self.token_bytes)))
         starts, data = flat_bytes(self.token_bytes.take(flat[known].astype(np.int32)))
@@ -148,18 +152,27 @@ def encode_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     leaf_size: int = 32_768,
+    round_trip: bool = False,
 ) -> DataFrame:
     """For each row: ``doc_id`` and the ``ids`` of its whole text, with no special tokens added.
 
     Texts of up to ``leaf_size`` bytes are encoded where they are read, and longer ones in parts of at most
     that many characters. A null or empty text has no ids. Null and repeated ids each get their own row, an
-    empty table gives none, and other columns are ignored.
+    empty table gives none, and other columns are ignored. ``round_trip`` adds the text that the ids decode
+    to, as ``decoded``, without sending them to a second Python process.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
-    encoded_schema = f"{field(texts, 'doc_id')}, ids array<int>"
+    encoded_schema = f"{field(texts, 'doc_id')}, ids array<int>" + (", decoded string" if round_trip else "")
     leaf_fields = f"{field(texts, 'doc_id')}, digest binary, leaf long"
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def result(doc_ids: pa.Array, ids: pa.Array) -> dict[str, pa.Array]:
+        return {"doc_id": doc_ids, "ids": ids} | ({"decoded": codec.decode(ids)} if round_trip else {})
+
+    def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, _SLICE_BYTES):
+            yield pa.record_batch(result(rows["doc_id"], codec.encode(rows["text"])))
+
+    def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
             yield rows.drop_columns("text").append_column("ids", codec.encode(rows["text"]))
 
@@ -173,7 +186,7 @@ def encode_texts(
     def concatenate(leaves: pa.Table) -> pa.Table:
         offsets, flat = flat_lists(leaves.sort_by("leaf")["ids"])
         ids = matrix_rows(codec.concatenate(np.split(flat, offsets[1:-1]))[None])
-        return pa.table({"doc_id": leaves["doc_id"][:1], "ids": ids, "count": leaves["count"][:1]})
+        return pa.table(result(leaves["doc_id"][:1], ids) | {"count": leaves["count"][:1]})
 
     is_long = F.octet_length("text") > leaf_size
     leaves = texts.where(is_long).mapInArrow(halve, f"{leaf_fields}, text string")
@@ -181,23 +194,17 @@ def encode_texts(
     long_texts = (
         leaves.groupBy(*leaves.columns)
         .count()
-        .mapInArrow(encode, f"{leaf_fields}, count long, ids array<int>")
+        .mapInArrow(encode_leaves, f"{leaf_fields}, count long, ids array<int>")
         .groupBy("doc_id", "digest")
         .applyInArrow(concatenate, f"{encoded_schema}, count long")
         .withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
     )
-    return texts.where(~is_long).mapInArrow(encode, encoded_schema).union(long_texts.drop("count"))
+    return texts.where(~is_long).mapInArrow(encode_whole, encoded_schema).union(long_texts.drop("count"))
 
 
 def decoded(ids: Column | str, codec: BytePairCodec) -> Column:
     """The text of a column of ids, with special tokens. Null lists, null ids and unknown ids add nothing."""
-
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        bounds = slice_bounds(pc.list_value_length(lists).fill_null(0), _IDS_PER_DECODE)
-        return pa.concat_arrays([codec.decode(lists[start:end]) for start, end in bounds])
-
-    return decode(ids)
+    return F.arrow_udf(lambda lists: codec.decode(lists), "string")(ids)
 
 
 def _halves(text: str, leaf_size: int) -> list[str]:

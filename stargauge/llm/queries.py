@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.llm.byte_pairs import BytePairCodec, decoded, encode_texts
+from stargauge.llm.byte_pairs import BytePairCodec, encode_texts
 from stargauge.llm.class_ngrams import ClassBigramModel
 from stargauge.llm.compression_quality import CompressionClassifier
 from stargauge.llm.mixing import cycled_weights, plan_mixture
@@ -113,21 +113,20 @@ def byte_pair_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return BytePairCodec.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
 
 
-def token_digests(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add the number of ``ids``, their digest, and the digest of the text that they decode to."""
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256),
-            "decoded_sha256": F.sha2(decoded("ids", codec), 256),
-        }
+def encoded_with_digests(docs: DataFrame) -> DataFrame:
+    """Each document's BPE ``ids``, their number and digest, and the digest of the text they decode to."""
+    return encode_texts(docs, byte_pair_codec(), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's BPE ids and of the text that they decode to."""
-    codec = byte_pair_codec()
-    return token_digests(encode_texts(_documents(spark, data_dir), codec), codec).drop("ids")
+    return encoded_with_digests(_documents(spark, data_dir)).drop("ids")
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
