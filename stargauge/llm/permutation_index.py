@@ -62,7 +62,7 @@ class InvertedFiles(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Pivots:
-    """Reference vectors, of which the nearest ``depth`` stand for a vector."""
+    """Fixed vectors, of which the nearest ``depth`` stand for a vector."""
 
     vectors: np.ndarray
     depth: int
