@@ -111,7 +111,9 @@ class TrainingSet:
         )
         if start is not None:
             estimator.setInitialWeights(Vectors.dense(start))
-        fitted = estimator.fit(self.features)
+        # Spark ML plans its input twice, and each plan would run the shuffles again.
+        with self.reused():
+            fitted = estimator.fit(self.features)
         return self.classifier(architecture, fitted.weights.toArray())
 
     def fit_compact(self) -> TextClassifier:
