@@ -71,7 +71,7 @@ def train_until_no_gain(
     kept = best()
     save_model(spark, training.classifier(shape, kept["weights"]), f"{output}/model", overwrite=True)
     is_kept = F.col("round_no") == kept["round_no"]
-    return folder.history().drop("weights").withColumn("is_kept", is_kept)
+    return folder.history().drop("weights", "fingerprint").withColumn("is_kept", is_kept)
 
 
 def _measure_round(folds: DataFrame, model: TextClassifier) -> dict:
@@ -130,7 +130,7 @@ def continue_descent(
             folder.write(step_no, local_table(spark, [state], _STEP_SCHEMA))
     if state:
         save_model(spark, original.with_weights(state["weights"]), f"{output}/model", overwrite=True)
-    return folder.history().drop("weights", "gradient")
+    return folder.history().drop("weights", "gradient", "fingerprint")
 
 
 def retrain_and_compare(

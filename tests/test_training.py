@@ -200,7 +200,7 @@ def test_category_models_do_well_on_held_out_reviews(spark, learnable_dir, held_
 def test_early_stopping_reaches_a_low_validation_loss(spark, learnable_dir, train):
     rows = training.train_early_stopping(spark, learnable_dir).collect()
     [kept] = [row for row in rows if row.is_kept]
-    assert len(rows) == min(10, kept.round_no + 2)
+    assert len(rows) == min(10, kept.round_no + 2) and "fingerprint" not in kept
     assert kept.n_train + kept.n_validation == len(train) and kept.validation_loss < 0.5
 
 
