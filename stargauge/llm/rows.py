@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from stargauge.execution import local_table
 from stargauge.sources.storage import materialize
 
-# Rows of a few fixed-width columns that may be sent to every executor: some 100 MB as a hash table.
-BROADCAST_ROWS = 1_000_000
+# The largest hash table that is sent to every executor, and what a row of a few numbers takes in one.
+BROADCAST_BYTES = 128 << 20
+_ROW_BYTES = 128
 
 # A monotonically increasing id holds the position within a partition in this many low bits.
 _POSITION_BITS = 33
 
 
-def beside_texts(keys: DataFrame, n_rows: int) -> DataFrame:
-    """Mark fixed-width ``keys`` for a join with texts, which then stay in place or at least go unsorted."""
-    return F.broadcast(keys) if n_rows <= BROADCAST_ROWS else keys.hint("shuffle_hash")
+def beside_texts(keys: DataFrame, n_rows: int, extra_bytes: int = 0) -> DataFrame:
+    """Mark ``keys`` for a join with texts, which then stay in place or at least go unsorted.
+
+    ``extra_bytes`` bounds what a row holds besides a few numbers.
+    """
+    fits = n_rows * (_ROW_BYTES + extra_bytes) <= BROADCAST_BYTES
+    return F.broadcast(keys) if fits else keys.hint("shuffle_hash")
 
 
 def field(rows: DataFrame, name: str) -> str:

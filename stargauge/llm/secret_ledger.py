@@ -24,6 +24,9 @@ from stargauge.sources.versioned import VersionedFolder
 
 _LEDGER_SCHEMA = "blob binary, rules array<long>, findings array<struct<start: long, end: long, rule: long>>"
 
+# What these take in a join's hash table.
+_ADDRESS_BYTES, _FINDING_BYTES, _VERSION_BYTES = 64, 64, 8
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -121,7 +124,8 @@ class BlobLedger:
 
         self._update(versions, path_cols, text_col)
         findings = self._findings()
-        findings = beside_texts(findings, findings.agg(F.sum(F.size("findings"))).first()[0] or 0)
+        n_findings = findings.agg(F.sum(F.size("findings"))).first()[0] or 0
+        findings = beside_texts(findings, n_findings, _ADDRESS_BYTES + _FINDING_BYTES)
         rows = packed(versions, blob=_address(text_col)).join(findings, "blob", "left")
         text = F.col("row")[text_col]
         affected_text = F.when(F.isnotnull("findings"), whole_text(text))
@@ -145,7 +149,8 @@ class BlobLedger:
         pending = materialize(blobs.select("blob", "path", unseen.alias("rules")).where(F.size("rules") > 0))
         if n_pending := pending.count():
             texts = versions.select(*keys, whole_text(text_col).alias("text"))
-            texts = texts.join(beside_texts(pending, n_pending), ["blob", "path"])
+            pending = beside_texts(pending, n_pending, _ADDRESS_BYTES + _VERSION_BYTES * len(self._rules))
+            texts = texts.join(pending, ["blob", "path"])
             self._entries.publish(_scanned(texts, self._rules).dropDuplicates(["blob"]))
         return addresses
 

@@ -62,9 +62,9 @@ def test_only_unseen_blobs_and_changed_rules_are_scanned(spark, tmp_path):
     assert scan(history[:1], BASE_RULES) == ([("a", 1)], 3 * 4)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_redaction_masks_overlaps_and_known_formats(spark, tmp_path, monkeypatch, broadcast_rows):
-    monkeypatch.setattr("stargauge.llm.rows.BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_redaction_masks_overlaps_and_known_formats(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("stargauge.llm.rows.BROADCAST_BYTES", broadcast_bytes)
     expected = {
         f"é token={HEX}XYZ, {HEX}!": "é #, #!",
         "a -----BEGIN PRIVATE KEY-----\nmade+up\n-----END PRIVATE KEY----- b": "a # b",
