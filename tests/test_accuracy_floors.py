@@ -1,6 +1,9 @@
 """On the supplied reviews, trained classifiers must clearly beat always guessing the commonest class."""
 
+import multiprocessing
+import os
 from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -8,6 +11,7 @@ import pytest
 
 from stargauge.execution import concurrently
 from stargauge.plans import training
+from stargauge.session import build_session
 from tests import brute_force
 
 pytestmark = pytest.mark.slow
@@ -36,12 +40,23 @@ def held_out(data_root, scale: str) -> list[dict]:
     return brute_force.examples(pq.read_table(data_root / scale / "reviews_test.parquet").to_pylist())
 
 
-@pytest.fixture(scope="module")
-def results(spark, data_root) -> dict[str, list]:
+def train_all(data_root) -> dict[str, list]:
+    os.environ.pop("JAVA_TOOL_OPTIONS", None)
+    spark = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    spark.sparkContext.setLogLevel("OFF")
+
     def run(query):
         return query.__name__, query(spark, str(data_root / SCALES[query])).collect()
 
-    return dict(concurrently(spark, run, SCALES))
+    with spark:
+        return dict(concurrently(spark, run, SCALES))
+
+
+@pytest.fixture(scope="module")
+def results(data_root) -> dict[str, list]:
+    """These fits get a JVM of their own, as they need the optimising compiler that other tests turn off."""
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
+        return process.submit(train_all, data_root).result()
 
 
 @pytest.fixture(scope="module")
