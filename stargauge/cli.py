@@ -31,6 +31,7 @@ from stargauge.plans import (
 from stargauge.session import build_session
 from stargauge.sources.jsonl import infer_schema, read_lines, read_splits
 from stargauge.sources.models import DEFAULT_NAME, load_model
+from stargauge.sources.storage import Scratch
 from stargauge.sources.versioned import VersionedFolder
 from stargauge.streaming.ingest import CleanedFiles
 
@@ -43,12 +44,14 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command, remove what it has staged, and return the exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stargauge").setLevel(logging.INFO)
+    spark = build_session(args.master)
     try:
-        args.command(build_session(args.master), args)
+        with Scratch(spark):
+            args.command(spark, args)
     except StargaugeError as error:
         log.error("%s", error)
         return 1

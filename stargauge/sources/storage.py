@@ -1,22 +1,75 @@
 """Shared storage: work folders, staged tables and file listings on any Hadoop file system."""
 
+import logging
 import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from stargauge.errors import StargaugeError
 from stargauge.execution import quoted
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The work folders of the innermost open ``Scratch``, and the folder behind each staged table.
+_open_folders: ContextVar[set[str] | None] = ContextVar("open_folders", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+class Scratch:
+    """A block whose work folders, those of staged tables included, are removed when it ends or fails.
+
+    Only folders that ``work_folder`` named within the block are ever removed. Outside any block they stay.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: set[str] = set()
+
+    def __enter__(self) -> "Scratch":
+        self._outer_folders = _open_folders.get()
+        _open_folders.set(self._folders)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _open_folders.set(self._outer_folders)
+        self.clear()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as a staged table that outlives this block. It passes to the enclosing one, if any."""
+        table = rows if rows in _table_folders else materialize(rows)
+        own = self._folders & {_table_folders[table]}
+        self._folders -= own
+        if self._outer_folders is not None:
+            self._outer_folders |= own
+        return table
+
+    def clear(self, but: DataFrame | None = None) -> None:
+        """Remove the folders made so far, except that of one staged table. Loops call this after a pass."""
+        spent = self._folders - (set() if but is None else {_table_folders[but]})
+        self._folders -= spent
+        for folder in spent:
+            try:
+                file_system, path = _resolve(self._spark, folder)
+                file_system.delete(path, True)
+            except Py4JError as error:
+                log.warning("could not remove %s: %s", folder, error)
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under the session's shared checkpoint folder."""
-    return f"{_checkpoint_root(spark).rstrip('/')}/stargauge/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_checkpoint_root(spark).rstrip('/')}/stargauge/{purpose}-{uuid.uuid4().hex}"
+    if (folders := _open_folders.get()) is not None:
+        folders.add(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +80,9 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, "stage")
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
+    _table_folders[table] = path
+    return table
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stargauge.session import build_session
+from stargauge.sources.storage import list_paths, work_folder
 from stargauge.sources.tables import SCHEMAS
 from tests import made_up
 
@@ -20,6 +21,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def new_work_folders(spark):
+    """A function that lists the work folders made since the test began and not removed."""
+    pattern = f"{work_folder(spark, 'any').rpartition('/')[0]}/*"
+    before = set(list_paths(spark, pattern))
+    return lambda: set(list_paths(spark, pattern)) - before
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

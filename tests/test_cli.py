@@ -27,7 +27,7 @@ def splits(files):
     return "--train", files / "train.json", "--test", files / "test.json"
 
 
-def test_train_then_score_from_files(spark, run, files, tmp_path, caplog):
+def test_train_then_score_from_files(spark, run, files, tmp_path, caplog, new_work_folders):
     options = ["--network", "linear", "--width", 64, "--keep", "not", "--shared-features"]
     assert run("train", *splits(files), "--output", tmp_path, *options) == 0
     assert "feature width 64" in caplog.text and "test accuracy" in caplog.text
@@ -37,6 +37,7 @@ def test_train_then_score_from_files(spark, run, files, tmp_path, caplog):
     assert run("score", "--model", model, "--input", files / "test.json", "--output", scored) == 0
     predictions = VersionedFolder(spark, str(scored)).current().where("outcome = 'accepted'")
     assert predictions.where("predicted_stars = stars").count() > 0.9 * predictions.count()
+    assert not new_work_folders()
 
 
 def test_tune_on_the_head_of_each_file_and_resume(spark, run, files, tmp_path, caplog):

@@ -6,10 +6,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stargauge.errors import StargaugeError
-from stargauge.execution import local_table
+from stargauge.execution import concurrently, local_table
 from stargauge.jobs.ingest import clean_with_cache
 from stargauge.operators.cleaning import TextCleaner
-from stargauge.sources.storage import CHECKPOINT_SETTING, work_folder
+from stargauge.sources.storage import CHECKPOINT_SETTING, Scratch, materialize, work_folder
 from stargauge.sources.versioned import MergedTable, VersionedFolder
 from tests import made_up
 
@@ -42,6 +42,36 @@ def test_a_local_session_without_a_checkpoint_folder_gets_one():
     assert Path(chosen[-1]).is_dir()
 
 
+def test_a_block_removes_only_what_it_staged_and_did_not_keep(spark, new_work_folders):
+    earlier = materialize(spark.range(4))
+    with Scratch(spark) as scratch:
+        parts = concurrently(spark, materialize, [earlier.where("id < 2"), earlier.where("id = 3")])
+        kept = scratch.keep(parts[0].union(parts[1]))
+        assert len(new_work_folders()) == 4
+    assert (len(new_work_folders()), earlier.count(), kept.count()) == (2, 4, 3)
+
+
+def test_a_kept_table_passes_to_the_enclosing_block_only_if_it_was_made_within(spark, new_work_folders):
+    earlier = materialize(spark.range(4))
+    with Scratch(spark):
+        with Scratch(spark) as inner:
+            own = materialize(spark.range(2))
+            assert inner.keep(own) is own and inner.keep(earlier) is earlier
+        assert own.count() == 2
+    assert (len(new_work_folders()), earlier.count()) == (1, 4)
+
+
+def test_a_loop_holds_one_pass_at_a_time_and_a_failure_leaves_nothing(spark, new_work_folders):
+    rows = spark.range(3)
+    with pytest.raises(PySparkException, match="lost"), Scratch(spark) as scratch:
+        for _ in range(3):
+            rows = materialize(rows.withColumn("id", F.col("id") + 1))
+            scratch.clear(but=rows)
+            assert len(new_work_folders()) == 1
+        materialize(rows.where(F.assert_true(F.col("id") < 5, "lost").isNull()))
+    assert not new_work_folders()
+
+
 def test_a_failed_write_leaves_the_current_version(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
