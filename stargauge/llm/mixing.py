@@ -2,7 +2,8 @@
 
 A source is repeated in full as often as its target allows. What remains of the target is a subset-sum
 problem over the source's histogram of document lengths, and a seeded order then picks as many documents
-of each length as its solution says.
+of each length as its solution says. One cut in that order per source and length thus describes the whole
+mixture, so texts are repeated or dropped where they are read.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.randomness import SEED
 from stargauge.llm.arrays import flat_bytes, per_text
-from stargauge.llm.rows import field, with_copies, with_row_numbers
+from stargauge.llm.rows import beside_texts, field, packed, repeated, with_row_numbers
 from stargauge.sources.storage import materialize
 
 # Words of a budget that are first left to the knapsack, and the size beyond which its table stops growing.
@@ -32,22 +33,21 @@ def plan_mixture(
     source_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``content``.
+    """For each row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
     The sources share ``budget_share`` of all words by their ``weight`` in ``weights``. No target exceeds
     ``max_repeats`` times its source; the excess goes to the others. A null source is a source, and one
     without a positive weight gets nothing. Null and empty texts have size 0 and are taken only with full
-    repeats of their source. Repeated rows are separate documents, ``content`` is a hash of a row's source
-    and text, an empty table gives no rows, and other columns are ignored.
+    repeats of their source. Repeated rows are separate documents, an empty table gives no rows, and other
+    columns are ignored. The ``seed`` and the row's ``draw``, its place in the seeded order, follow.
     """
     sizes = docs.select(
         F.col(id_col).alias("doc_id"),
         _source_key(source_col).alias("key"),
         per_text(_count_words, text_col, "long").alias("size"),
-        _content(source_col, text_col).alias("content"),
+        _draw(F.lit(seed), F.col(id_col), F.col(source_col), F.col(text_col)).alias("draw"),
     )
-    seeded = ["key", "size", F.xxhash64(F.lit(seed), "doc_id", "content"), "doc_id"]
-    numbered, _ = with_row_numbers(materialize(sizes), seeded, "row")
+    numbered, _ = with_row_numbers(materialize(sizes), ["key", "size", "draw", "doc_id"], "row")
     lengths = numbered.groupBy("key", "size")
     lengths = materialize(lengths.agg(F.count("*").alias("n_docs"), F.min("row").alias("first_row")))
 
@@ -59,9 +59,9 @@ def plan_mixture(
     quotas = quotas.groupBy("key").applyInArrow(_fit_source, f"{field(lengths, 'key')}, {quota_fields}")
 
     copies = F.col("repeats") + (F.col("row") < F.col("end_row")).cast("long")
-    return numbered.join(materialize(quotas), ["key", "size"]).select(
-        "doc_id", "key.source", "size", "source_size", "target", copies.alias("copies"), "content"
-    )
+    plan = numbered.join(materialize(quotas), ["key", "size"])
+    plan = plan.withColumns({"copies": copies, "seed": F.lit(seed)})
+    return plan.select("doc_id", "key.source", "size", "source_size", "target", "copies", "seed", "draw")
 
 
 def mix(
@@ -71,10 +71,20 @@ def mix(
     source_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
-    """The mixture itself: each row of ``docs``, with all its columns, as often as ``plan`` takes it."""
-    wanted = plan.groupBy("doc_id", "content")
-    wanted = wanted.agg(F.count("*").alias("n_rows"), F.sum("copies").alias("copies"))
-    return with_copies(docs, F.col(id_col), _content(source_col, text_col), wanted)
+    """Each row of ``docs``, with all its columns, as often as their plan from ``plan_mixture`` takes it.
+
+    The texts meet only the plan's cuts, whose number grows with sources and lengths and not with documents.
+    """
+    cuts = materialize(_cuts(plan))
+    n_cuts, n_tied = cuts.agg(F.count("*"), F.count("n_tied")).first()
+    rows = packed(docs, cell=_cell(source_col, per_text(_count_words, text_col, "long")))
+    rows = rows.join(beside_texts(cuts, n_cuts), "cell")
+    draw = _draw(F.col("seed"), *(F.col("row")[name] for name in (id_col, source_col, text_col)))
+    mixed = repeated(rows, F.col("repeats") + (draw < F.col("cut")).cast("long"))
+    if n_tied:
+        tied = rows.where(F.isnotnull("n_tied") & (draw == F.col("cut")))
+        mixed = mixed.union(repeated(tied.dropDuplicates(["cell"]), F.col("n_tied")))
+    return mixed
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
@@ -168,13 +178,31 @@ def _with_targets(sources: DataFrame, budget_share: float, max_repeats: int) ->
         per_weight, n_full = max(per_weight, left / open_weight), found
 
 
+def _cuts(plan: DataFrame) -> DataFrame:
+    """For each ``cell``: the ``repeats`` of all its rows, and the ``cut`` below which a draw adds a copy.
+
+    Repeated rows have the same draw. If a cut falls among them, ``n_tied`` of them add a copy too.
+    """
+    rows = plan.select(_cell("source", F.col("size")).alias("cell"), "seed", "copies", "draw")
+    first_without = F.min(F.struct(F.col("copies").alias("repeats"), F.col("draw").alias("cut")))
+    cuts = rows.groupBy("cell", "seed").agg(first_without.alias("first"))
+    cuts = materialize(cuts.select("cell", "seed", "first.*"))
+    tied = rows.withColumnRenamed("draw", "cut").join(cuts, ["cell", "cut"]).where("copies > repeats")
+    return cuts.join(tied.groupBy("cell").agg(F.count("*").alias("n_tied")), "cell", "left")
+
+
 def _source_key(source_col: str) -> Column:
     """A join key that is equal for null sources too."""
     return F.struct(F.col(source_col).alias("source"))
 
 
-def _content(source_col: str, text_col: str) -> Column:
-    return F.xxhash64(source_col, F.isnull(source_col), text_col)
+def _cell(source_col: str, size: Column) -> Column:
+    """A key of fixed size for a source and a length."""
+    return F.xxhash64(source_col, F.isnull(source_col), size)
+
+
+def _draw(seed: Column, doc_id: Column, source: Column, text: Column) -> Column:
+    return F.xxhash64(seed, doc_id, F.xxhash64(source, F.isnull(source), text))
 
 
 def _count_words(texts: pa.Array) -> np.ndarray:

@@ -45,6 +45,11 @@ def unpacked(rows: DataFrame, added: Mapping[str, Column] | None = None) -> Data
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
+def repeated(rows: DataFrame, copies: Column) -> DataFrame:
+    """The fields of each ``row`` as columns, ``copies`` times."""
+    return unpacked(rows.select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))))
+
+
 def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 in ``order``, and count them. Rows that tie are interchangeable.
 
@@ -76,6 +81,6 @@ def with_copies(docs: DataFrame, doc_id: Column, content: Column, wanted: DataFr
     rows = packed(docs, own_id=doc_id, own_content=content)
     rows = rows.join(beside_texts(changes, n_changes), same_row, "left").fillna({"n_rows": 1, "copies": 1})
     if n_repeated:
-        repeated = rows.where("n_rows > 1").dropDuplicates(["own_id", "own_content"])
-        rows = rows.where("n_rows = 1").unionByName(repeated)
-    return unpacked(rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
+        one_of_each = rows.where("n_rows > 1").dropDuplicates(["own_id", "own_content"])
+        rows = rows.where("n_rows = 1").unionByName(one_of_each)
+    return repeated(rows, F.col("copies"))

@@ -83,5 +83,22 @@ def test_the_mixture_repeats_odd_rows_as_planned_whatever_the_layout(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == expected
 
 
+@pytest.mark.parametrize(("budget_share", "n_rows"), [(0.3, 3), (1.7, 17)])
+def test_a_cut_may_fall_among_repeated_rows(spark, budget_share, n_rows):
+    docs = made_up.documents(spark, made_up.rows_of(["the same three"]) * 10)
+    assert mix(docs, plan_mixture(docs, cycled_weights(docs, [1]), budget_share)).count() == n_rows
+
+
+def test_texts_are_not_shuffled_when_the_documents_outgrow_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("stargauge.llm.rows.BROADCAST_BYTES", 1024)
+    docs = made_up.documents(spark, made_up.rows_of(made_up.prose(n, 5 + n % 4) for n in range(400)))
+    plan = plan_mixture(docs, cycled_weights(docs, [1]), budget_share=0.5)
+    mixed = mix(docs, plan)
+    assert sorted(row.doc_id for row in mixed.collect()) == sorted(
+        row.doc_id for row in plan.where("copies = 1").collect()
+    )
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table_has_an_empty_plan(no_docs):
     assert plan_mixture(no_docs, cycled_weights(no_docs, [1])).collect() == []
