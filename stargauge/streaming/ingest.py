@@ -11,6 +11,7 @@ from stargauge.operators.cleaning import TextCleaner, cleaned_text
 from stargauge.operators.features import buckets_hit, hash_terms, idf_table, idf_weight
 from stargauge.operators.grouping import drop_copies
 from stargauge.sources.jsonl import number_lines, watch_text
+from stargauge.sources.storage import Scratch
 from stargauge.sources.versioned import VersionedFolder
 from stargauge.streaming.runner import StreamJob
 
@@ -53,8 +54,9 @@ class CleanedFiles(StreamJob):
         def append(text: DataFrame, batch_no: int) -> None:
             if not self._batches().find(batch_no):
                 line_id = F.col("line_id") + batch_no * self._IDS_PER_BATCH
-                lines = number_lines(text, files_per_batch).withColumn("line_id", line_id)
-                self._batches().write(batch_no, _clean(lines, cleaner))
+                with Scratch(self.spark):
+                    lines = number_lines(text, files_per_batch).withColumn("line_id", line_id)
+                    self._batches().write(batch_no, _clean(lines, cleaner))
 
         return self._start(watch_text(self.spark, landing, files_per_batch).writeStream.foreachBatch(append))
 

@@ -131,7 +131,7 @@ def test_cleaning_and_its_quarantine_survive_a_stop(spark, setup):
     assert sorted(row.line_no for row in job.read().quarantined.collect()) == [2, 5]
 
 
-def test_landed_files_are_numbered_and_cleaned_once(spark, tmp_path):
+def test_landed_files_are_numbered_and_cleaned_once(spark, tmp_path, new_work_folders):
     job, landing = CleanedFiles(spark, str(tmp_path / "job")), tmp_path / "landing" / "train"
     landing.mkdir(parents=True)
     # The second file lands later, but bears a date of years before.
@@ -146,6 +146,7 @@ def test_landed_files_are_numbered_and_cleaned_once(spark, tmp_path):
     assert len({row.line_id for row in kept + bad}) == 8
     places = sorted((Path(row.file_name).stem, row.line_no) for row in bad)
     assert places == [("first", 2), ("first", 5), ("second", 2), ("second", 5)]
+    assert not new_work_folders()
 
 
 def test_copies_of_one_message_are_thinned_out_before_the_shuffle(spark, tmp_path):
