@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import matrix_rows, per_text, text_slices
 from stargauge.llm.learning import Logistic, fit_logistic, labelled_sample, sigmoid
+from stargauge.sources.storage import Scratch
 
 # A long text soon becomes its own best dictionary. Texts are therefore compressed in blocks of about
 # this size, so that every part of a text of any length weighs the same.
@@ -70,11 +71,12 @@ class CompressionClassifier:
         class, and is calibrated with those of the other half, which have not seen it. Null labels and ids
         are ignored. With one class only, scores are near that class; without any label they are all 0.5.
         """
-        sample = labelled_sample(docs, labels, sample_rows, id_col, text_col, label_col)
-        halves = [sample.where(F.pmod("key", F.lit(2)) == half) for half in (0, 1)]
-        dictionaries = tuple(_train(half, training_bytes, dictionary_bytes) for half in halves)
-        unseen = _with_evidence(halves[0], dictionaries[1]).union(_with_evidence(halves[1], dictionaries[0]))
-        return cls(dictionaries, fit_logistic(unseen, n_features=2, penalty=0.1))
+        with Scratch(docs.sparkSession):
+            sample = labelled_sample(docs, labels, sample_rows, id_col, text_col, label_col)
+            halves = [sample.where(F.pmod("key", F.lit(2)) == half) for half in (0, 1)]
+            dictionaries = tuple(_train(half, training_bytes, dictionary_bytes) for half in halves)
+            first, second = map(_with_evidence, halves, reversed(dictionaries))
+            return cls(dictionaries, fit_logistic(first.union(second), n_features=2, penalty=0.1))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stargauge.execution import broadcast_if_small, once
 from stargauge.llm.robust_covariance import BROADCAST_STRATA, chi_square_quantile, fit_mcd, with_distances
-from stargauge.sources.storage import materialize
+from stargauge.sources.storage import Scratch, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
@@ -89,8 +89,9 @@ def judge_documents(
     pooled = materialize(_pool_small_strata(rows.where("NOT base_failed"), min_stratum))
     n_strata = pooled.count()
     rows = rows.join(broadcast_if_small(pooled, n_strata, BROADCAST_STRATA), "own", "left")
-    points = materialize(rows.select("stratum", "x").dropna())
-    estimates = fit_mcd(points, [statistic.floor for statistic in statistics])
+    with Scratch(docs.sparkSession) as scratch:
+        points = materialize(rows.select("stratum", "x").dropna())
+        estimates = scratch.keep(fit_mcd(points, [statistic.floor for statistic in statistics]))
 
     outlying = F.col("distance") ** 2 > chi_square_quantile(1 - false_alarm_rate, len(statistics))
     judged = with_distances(rows, estimates, n_strata, len(statistics))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from stargauge.llm.arrays import flat_lists, owners_of, text_slices, whole_text
 from stargauge.llm.rows import beside_texts, packed, unpacked
-from stargauge.sources.storage import materialize
+from stargauge.sources.storage import Scratch, materialize
 from stargauge.sources.versioned import VersionedFolder
 
 _LEDGER_SCHEMA = "blob binary, rules array<long>, findings array<struct<start: long, end: long, rule: long>>"
@@ -122,7 +122,8 @@ class BlobLedger:
             pairs = zip(texts.to_pylist(), findings.to_pylist())
             return pa.array([spans and _masked(text, spans, mask) for text, spans in pairs], pa.string())
 
-        self._update(versions, path_cols, text_col)
+        with Scratch(versions.sparkSession):
+            self._update(versions, path_cols, text_col)
         findings = self._findings()
         n_findings = findings.agg(F.sum(F.size("findings"))).first()[0] or 0
         findings = beside_texts(findings, n_findings, _ADDRESS_BYTES + _FINDING_BYTES)

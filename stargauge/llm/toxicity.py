@@ -23,7 +23,7 @@ from stargauge.llm.label_model import LabelModel
 from stargauge.llm.learning import Logistic, fit_logistic, labelled_sample, sigmoid
 from stargauge.llm.terms import Terms, telling_terms
 from stargauge.llm.voters import ENGLISH_VOTERS, TOXIC, Voter, vote_patterns
-from stargauge.sources.storage import materialize
+from stargauge.sources.storage import Scratch, materialize
 
 # The label model holds one count per pattern of votes, so at most 2 to this power.
 MAX_VOTERS = 22
@@ -68,22 +68,23 @@ class ToxicityClassifier:
         anchor the label model; the classifier sees only posteriors. Null labels and ids are ignored, and
         an empty table gives a classifier that scores 0.5.
         """
-        anchors = None
-        if labels is not None:
-            anchors = labelled_sample(docs, labels, sample_rows, id_col, text_col, label_col)
-            voters = (*voters, *mine_lexicons(anchors))
-        if len(voters) > MAX_VOTERS:
-            raise SizeLimitError(f"more than {MAX_VOTERS} voters; merge lexicons that mean the same")
-        votes = materialize(docs.select(F.col(id_col).alias("doc_id"), _votes(voters, text_col)))
-        label_model, posteriors = _fit_label_model(voters, votes, anchors)
-
-        texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-        weak_labels = votes.join(F.broadcast(posteriors), "pattern")
-        sample = labelled_sample(texts, weak_labels, sample_rows, "doc_id", "text", "posterior")
-        [learnt] = telling_terms(sample, [[0]], _MIN_PRECISION, max_terms)
-        given = (term for voter in voters if voter.side == TOXIC for term in voter.terms)
-        terms = pa.array(sorted({_ABSENT_TERM, *learnt, *given}))
-        linear = fit_logistic(_with_features(sample, terms), len(terms), penalty=0.03)
+        with Scratch(docs.sparkSession):
+            anchors = None
+            if labels is not None:
+                anchors = labelled_sample(docs, labels, sample_rows, id_col, text_col, label_col)
+                voters = (*voters, *mine_lexicons(anchors))
+            if len(voters) > MAX_VOTERS:
+                raise SizeLimitError(f"more than {MAX_VOTERS} voters; merge lexicons that mean the same")
+            votes = materialize(docs.select(F.col(id_col).alias("doc_id"), _votes(voters, text_col)))
+            label_model, posteriors = _fit_label_model(voters, votes, anchors)
+
+            texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+            weak_labels = votes.join(F.broadcast(posteriors), "pattern")
+            sample = labelled_sample(texts, weak_labels, sample_rows, "doc_id", "text", "posterior")
+            [learnt] = telling_terms(sample, [[0]], _MIN_PRECISION, max_terms)
+            given = (term for voter in voters if voter.side == TOXIC for term in voter.terms)
+            terms = pa.array(sorted({_ABSENT_TERM, *learnt, *given}))
+            linear = fit_logistic(_with_features(sample, terms), len(terms), penalty=0.03)
         return cls(tuple(voters), label_model, terms, linear)
 
     def score(self, text: Column | str) -> Column:
