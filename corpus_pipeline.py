@@ -10,7 +10,7 @@ from stargauge.llm import queries
 from stargauge.llm.mixing import cycled_weights, mix, plan_mixture
 from stargauge.llm.near_duplicates import drop_near_duplicates
 from stargauge.llm.secret_ledger import BlobLedger
-from stargauge.sources.storage import materialize, work_folder
+from stargauge.sources.storage import Scratch, materialize, work_folder
 from stargauge.sources.tables import read_text_table
 
 
@@ -49,8 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data set's documents. Each result is written to shared storage and read back."""
+    """Apply the stages to a data set's documents.
+
+    Each result is written to shared storage, read back, and removed once the next is complete.
+    """
     docs = read_text_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with Scratch(spark) as scratch:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+            scratch.clear(but=docs)
+        return scratch.keep(docs)
