@@ -61,6 +61,7 @@ def test_deduplication_keeps_wordless_texts_and_one_of_repeated_rows(spark):
     assert "ONE " not in {row.text for row in kept}
 
 
-def test_an_empty_data_set_gives_no_rows(spark, tmp_path):
+def test_an_empty_data_set_gives_no_rows_and_only_the_result_stays(spark, tmp_path, new_work_folders):
     made_up.labels(spark, "quality", {}).write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, made_up.write_documents(spark, tmp_path, [])).collect() == []
+    assert len(new_work_folders()) == 1
