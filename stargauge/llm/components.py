@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.sources.storage import materialize
+from stargauge.sources.storage import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each linked ``node``, except the least of its component, to that least one, its ``root``.
 
     ``links`` has two integer columns. Every step is an aggregation and a join, so a node's neighbours
-    are never held as a list, and the number of links never grows. Each pass is written to shared storage.
+    are never held as a list, and the number of links never grows. Each pass is written to shared storage,
+    where it replaces the one before.
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where("node != root").distinct())
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    with Scratch(links.sparkSession) as scratch:
+        links = materialize(links.where("node != root").distinct())
+        while not _is_star_forest(links):
+            links = materialize(_small_star(_large_star(links)))
+            scratch.clear(but=links)
+        return scratch.keep(links)
 
 
 def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:

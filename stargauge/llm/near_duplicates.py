@@ -33,7 +33,7 @@ from stargauge.llm.buckets import (
 from stargauge.llm.components import connected_components, with_roots
 from stargauge.llm.rows import beside_texts, field, with_copies
 from stargauge.llm.signatures import MinHash
-from stargauge.sources.storage import materialize
+from stargauge.sources.storage import Scratch, materialize
 
 # A block has at most about 500 nodes or 500,000 shingles.
 BLOCK_WEIGHT = 500_000
@@ -57,14 +57,17 @@ def near_duplicate_groups(
     that share only an id are grouped by their own texts. A null id counts as the greatest. An empty table
     gives an empty result, and other columns are ignored. The last two parameters only shape the work.
     """
-    return _grouped(docs, minhash, id_col, text_col, block_weight, crowded_blocks).drop("content")
+    with Scratch(docs.sparkSession) as scratch:
+        groups = _grouped(docs, minhash, id_col, text_col, block_weight, crowded_blocks)
+        return scratch.keep(groups.drop("content"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns. Of repeated rows, one stays."""
-    groups = _grouped(docs, minhash, id_col, text_col, BLOCK_WEIGHT, CROWDED_BLOCKS)
+    with Scratch(docs.sparkSession) as scratch:
+        groups = scratch.keep(_grouped(docs, minhash, id_col, text_col, BLOCK_WEIGHT, CROWDED_BLOCKS))
     wanted = groups.groupBy("doc_id", "content").agg(
         F.count("*").alias("n_rows"), F.max("kept").cast("int").alias("copies")
     )

@@ -43,9 +43,9 @@ def edited(text: str, n_edits: int, rng: random.Random) -> str:
     return " ".join(words)
 
 
-def test_groups_match_all_pairs_on_supplied_and_odd_rows(spark, corpus, corpus_dir):
+def test_groups_match_all_pairs_on_supplied_and_odd_rows(spark, corpus, corpus_dir, new_work_folders):
     found = Counter(queries.near_duplicates(spark, corpus_dir).collect())
-    assert found == all_pairs_groups(corpus, 4)
+    assert found == all_pairs_groups(corpus, 4) and len(new_work_folders()) == 1
 
 
 @pytest.mark.parametrize("crowded_blocks", [1, 1000])
