@@ -17,13 +17,14 @@ _ROW_BYTES = 128
 _POSITION_BITS = 33
 
 
-def beside_texts(keys: DataFrame, n_rows: int, extra_bytes: int = 0) -> DataFrame:
-    """Mark ``keys`` for a join with texts, which then stay in place or at least go unsorted.
+def fits_broadcast(n_rows: int, extra_bytes: int = 0) -> bool:
+    """Whether rows of a few numbers and at most ``extra_bytes`` more may be sent to every executor."""
+    return n_rows * (_ROW_BYTES + extra_bytes) <= BROADCAST_BYTES
 
-    ``extra_bytes`` bounds what a row holds besides a few numbers.
-    """
-    fits = n_rows * (_ROW_BYTES + extra_bytes) <= BROADCAST_BYTES
-    return F.broadcast(keys) if fits else keys.hint("shuffle_hash")
+
+def beside_texts(keys: DataFrame, n_rows: int, extra_bytes: int = 0) -> DataFrame:
+    """Mark ``keys`` for a join with texts, which then stay in place or at least go unsorted."""
+    return F.broadcast(keys) if fits_broadcast(n_rows, extra_bytes) else keys.hint("shuffle_hash")
 
 
 def field(rows: DataFrame, name: str) -> str:

@@ -18,11 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stargauge.llm.arrays import flat_lists, owners_of, text_slices, whole_text
-from stargauge.llm.rows import beside_texts, packed, unpacked
+from stargauge.llm.rows import beside_texts, fits_broadcast, packed, unpacked
 from stargauge.sources.storage import Scratch, materialize
 from stargauge.sources.versioned import VersionedFolder
 
 _LEDGER_SCHEMA = "blob binary, rules array<long>, findings array<struct<start: long, end: long, rule: long>>"
+_IS_PENDING = "size(rules) > 0"
 
 # What these take in a join's hash table.
 _ADDRESS_BYTES, _FINDING_BYTES, _VERSION_BYTES = 64, 64, 8
@@ -146,15 +147,34 @@ class BlobLedger:
         addresses = materialize(versions.select(F.struct(*path_cols).alias("row"), *keys))
         seen = self._entries.history().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         unseen = F.array_except(self._versions(), F.coalesce("seen", F.array()))
-        blobs = addresses.groupBy("blob").agg(F.min("path").alias("path")).join(seen, "blob", "left")
-        pending = materialize(blobs.select("blob", "path", unseen.alias("rules")).where(F.size("rules") > 0))
-        if n_pending := pending.count():
-            texts = versions.select(*keys, whole_text(text_col).alias("text"))
-            pending = beside_texts(pending, n_pending, _ADDRESS_BYTES + _VERSION_BYTES * len(self._rules))
-            texts = texts.join(pending, ["blob", "path"])
-            self._entries.publish(_scanned(texts, self._rules).dropDuplicates(["blob"]))
+        blobs = addresses.groupBy("blob").agg(F.min("path").alias("path"), F.count("*").alias("n_paths"))
+        with Scratch(versions.sparkSession):
+            blobs = materialize(blobs.join(seen, "blob", "left").withColumn("rules", unseen).drop("seen"))
+            if not blobs.where(_IS_PENDING).isEmpty():
+                due = self._due(versions.select(*keys, whole_text(text_col).alias("text")), blobs)
+                self._entries.publish(_scanned(due, self._rules).dropDuplicates(["blob"]))
         return addresses
 
+    def _due(self, texts: DataFrame, blobs: DataFrame) -> DataFrame:
+        """The ``text`` of each pending ``blob``, with the ``rules`` that it has not met.
+
+        After a few new versions, the pending blobs are few, and texts are joined with those. In a first scan,
+        or after a rule has changed, most texts need the same rules. Then only the exceptions are listed:
+        blobs with other needs or several paths. Texts are shuffled only if neither list is small.
+        """
+        row_bytes = _ADDRESS_BYTES + _VERSION_BYTES * len(self._rules)
+        usual = blobs.where(_IS_PENDING).groupBy("rules").count().orderBy(F.desc("count")).first().rules
+        usual = F.lit(usual).cast("array<long>")
+        is_exception = (F.col("n_paths") > 1) | (F.col("rules") != usual)
+        n_pending, n_exceptions = blobs.agg(F.count_if(F.expr(_IS_PENDING)), F.count_if(is_exception)).first()
+        if n_exceptions < n_pending and fits_broadcast(n_exceptions, row_bytes):
+            exceptions = blobs.where(is_exception).select("blob", F.col("path").alias("chosen"), "rules")
+            rows = texts.join(F.broadcast(exceptions), "blob", "left")
+            rows = rows.where(f"chosen IS NULL OR (chosen = path AND {_IS_PENDING})")
+            return rows.select("blob", "text", F.coalesce("rules", usual).alias("rules"))
+        pending = beside_texts(blobs.where(_IS_PENDING), n_pending, row_bytes)
+        return texts.join(pending, ["blob", "path"]).select("blob", "text", "rules")
+
     def _findings(self) -> DataFrame:
         """The blobs in which the present rules found something, with those findings in order."""
         kinds = F.lit([rule.kind for rule in self._rules.values()])

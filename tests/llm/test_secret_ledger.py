@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 
 from stargauge.execution import local_table
-from stargauge.llm import queries
+from stargauge.llm import queries, secret_ledger
 from stargauge.llm.secret_ledger import BASE_RULES, BlobLedger
 from tests.llm import made_up
 
@@ -62,6 +62,26 @@ def test_only_unseen_blobs_and_changed_rules_are_scanned(spark, tmp_path):
     assert scan(history[:1], BASE_RULES) == ([("a", 1)], 3 * 4)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_each_unseen_pair_reaches_the_scanner_once(spark, tmp_path, monkeypatch, broadcast_bytes):
+    reached, scanned = Counter(), secret_ledger._scanned
+
+    def watched(due, rules):
+        reached.update((row.text, version) for row in due.collect() for version in row.rules)
+        return scanned(due, rules)
+
+    monkeypatch.setattr(secret_ledger, "_scanned", watched)
+    monkeypatch.setattr("stargauge.llm.rows.BROADCAST_BYTES", broadcast_bytes)
+    texts = [None, "", HEX, HEX, HEX, *(f"text {n}" for n in range(40))]
+    stricter = (*BASE_RULES[:2], replace(BASE_RULES[2], min_length=32))
+    expected = set()
+    for n_texts, rules in [(12, BASE_RULES), (13, BASE_RULES), (15, stricter), (45, stricter)]:
+        docs = made_up.documents(spark, made_up.rows_of(texts[:n_texts]))
+        BlobLedger(spark, str(tmp_path), rules).scan(docs)
+        expected |= {(text or "", rule.version) for text in texts[:n_texts] for rule in rules}
+        assert reached == Counter(expected)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_redaction_masks_overlaps_and_known_formats(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("stargauge.llm.rows.BROADCAST_BYTES", broadcast_bytes)
