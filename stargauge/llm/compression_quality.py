@@ -1,5 +1,6 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better."""
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,10 @@ _FRAME_BYTES = 9
 # Added to both sides of a ratio, so that a text of a few bytes is weak evidence.
 _PRIOR_BYTES = 64
 
+# The shortest line that counts as boilerplate, and the room that such lines get in each dictionary.
+_MIN_LINE_BYTES = 16
+_BOILERPLATE_BYTES = 16 << 10
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -36,13 +41,14 @@ class Dictionaries:
         """For each text, its normalised size difference in per cent, and the log of its compression ratio.
 
         The difference is positive if the good dictionary does better. It is near zero both for a text
-        that resembles neither class and for one that only repeats itself; the ratio tells these apart.
+        that resembles neither class and for one that only repeats itself. The ratio tells these apart; it
+        is taken without a dictionary, so that quoting a well-known line does not pass for repetition.
         """
         blocks = [_blocks(text) for text in texts.cast(pa.binary()).to_pylist()]
         raw = np.array([sum(map(len, text)) for text in blocks])
-        good, bad = _compressed_sizes(blocks, self.good), _compressed_sizes(blocks, self.bad)
+        good, bad, alone = (_compressed_sizes(blocks, known) for known in (self.good, self.bad, b""))
         difference = (bad - good) / (bad + good + _PRIOR_BYTES)
-        ratio = (np.minimum(good, bad) + _PRIOR_BYTES / 2) / (raw + _PRIOR_BYTES)
+        ratio = (alone + _PRIOR_BYTES / 2) / (raw + _PRIOR_BYTES)
         return np.column_stack([100 * difference, np.log(2 * ratio)])
 
 
@@ -118,7 +124,24 @@ def _with_evidence(sample: DataFrame, dictionaries: Dictionaries) -> DataFrame:
 
 def _train(sample: DataFrame, training_bytes: int, dictionary_bytes: int) -> Dictionaries:
     good, bad = (_random_blocks(sample.where(f"label {side} 0.5"), training_bytes) for side in "><")
-    return Dictionaries(_dictionary(good, dictionary_bytes), _dictionary(bad, dictionary_bytes))
+    boilerplate = _boilerplate(good, bad)
+    return Dictionaries(*(_dictionary(blocks, dictionary_bytes) + boilerplate for blocks in (good, bad)))
+
+
+def _boilerplate(good: list[bytes], bad: list[bytes]) -> bytes:
+    """The commonest lines that occur in blocks of both classes.
+
+    Training may take such a line into one dictionary only, which would then decide every short text that
+    quotes it. Appended to both, it favours neither.
+    """
+    shared = _line_counts(good) & _line_counts(bad)
+    rarest_first = sorted(shared, key=lambda line: (shared[line], line))
+    return b"\n".join([b"", *rarest_first, b""])[-_BOILERPLATE_BYTES:]
+
+
+def _line_counts(blocks: list[bytes]) -> Counter[bytes]:
+    lines = (line for block in blocks for line in set(block.split(b"\n")))
+    return Counter(line for line in lines if len(line) >= _MIN_LINE_BYTES)
 
 
 def _random_blocks(sample: DataFrame, max_bytes: int) -> list[bytes]:

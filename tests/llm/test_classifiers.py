@@ -68,6 +68,18 @@ def test_quality_weighs_whole_texts_and_scores_odd_ones(spark):
     assert odd[0] == odd[1] and all(0 <= score <= 1 for score in odd)
 
 
+def test_a_footer_that_both_classes_carry_does_not_sink_a_short_text(spark):
+    footer = "Subscribe by 14 July & get our weekly quiz, maps or crossword: www.example.org/join?ref=2731"
+    texts = [made_up.prose(n) if n % 3 else junk(n) for n in range(600)]
+    texts = [f"{text}\n{footer}" if n % 3 == 0 or n % 40 == 1 else text for n, text in enumerate(texts)]
+    labels = made_up.labels(spark, "quality", {n: int(n % 3 > 0) for n in range(600)})
+    docs = made_up.documents(spark, made_up.rows_of(texts))
+    classifier = CompressionClassifier.fit(docs, labels, dictionary_bytes=4 << 10)
+    tested = [f"{made_up.prose(700, 25)}\n{footer}", f"{junk(701, 25)}\n{footer}"]
+    good, bad = scores_of(spark, classifier, tested)
+    assert good > 0.9 and bad < 0.1
+
+
 def test_quality_of_one_class_is_that_class(spark):
     docs = made_up.documents(spark, made_up.rows_of(map(made_up.prose, range(5))))
     classifier = CompressionClassifier.fit(docs, made_up.labels(spark, "quality", dict.fromkeys(range(5), 1)))
