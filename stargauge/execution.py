@@ -83,7 +83,9 @@ def concurrently(
     """
     pool = ThreadPoolExecutor(max_workers=parallelism)
     try:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
