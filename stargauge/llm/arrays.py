@@ -41,6 +41,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) ->
     for batch in filter(len, batches):
         for start, end in slice_bounds(pc.binary_length(batch["text"]), budget):
             yield batch.slice(start, end - start)
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed arrays back to the system. A worker outlives its task, and would hold them in later ones."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

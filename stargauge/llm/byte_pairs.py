@@ -35,8 +35,8 @@ from stargauge.llm.arrays import (
 )
 from stargauge.llm.rows import field
 
-# Each distinct word of a slice is encoded once, so larger slices repeat less work.
-_SLICE_BYTES = 8 << 20
+# Each distinct word of a slice is encoded once, so larger slices repeat less work but need more memory.
+_SLICE_BYTES = 4 << 20
 _BYTES_PER_CALL = 4 << 10
 _IDS_PER_DECODE = 1 << 18
 
