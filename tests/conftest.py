@@ -22,11 +22,14 @@ def spark():
 
 
 @pytest.fixture
-def new_work_folders(spark):
-    """A function that lists the work folders made since the test began and not removed."""
-    pattern = f"{work_folder(spark, 'any').rpartition('/')[0]}/*"
-    before = set(list_paths(spark, pattern))
-    return lambda: set(list_paths(spark, pattern)) - before
+def new_work_folders(spark, monkeypatch):
+    """A function that lists the work folders that the test has made and not removed.
+
+    They get a subfolder of their own, as other sessions may share the checkpoint folder.
+    """
+    root = work_folder(spark, "test")
+    monkeypatch.setattr("stargauge.sources.storage._checkpoint_root", lambda _: root)
+    return lambda: set(list_paths(spark, f"{root}/stargauge/*"))
 
 
 @pytest.fixture(scope="session")
