@@ -22,6 +22,7 @@ ALWAYS_SPARSE = {DENSE_TRAINING_BYTES.key: "0"}
 # The iteration limit of each fit that a query makes.
 FITS = {
     training.feature_width_sweep: [100] * 4,
+    training.predict_product_category: [100],
 }
 
 
