@@ -23,6 +23,7 @@ ALWAYS_SPARSE = {DENSE_TRAINING_BYTES.key: "0"}
 FITS = {
     training.feature_width_sweep: [100] * 4,
     training.predict_product_category: [100],
+    training.adaptive_search: [10] * 16 + [50],
 }
 
 
