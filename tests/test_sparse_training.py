@@ -24,6 +24,7 @@ FITS = {
     training.feature_width_sweep: [100] * 4,
     training.predict_product_category: [100],
     training.adaptive_search: [10] * 16 + [50],
+    training.architecture_comparison: [2, 50, 100, 100],
 }
 
 
@@ -90,3 +91,8 @@ def test_the_steps_follow_a_curved_valley_to_its_lowest_point():
 def test_every_fit_of_a_query_stays_sparse_beyond_the_dense_limit(spark, learnable_dir, sparse_fits, query):
     assert query(spark, learnable_dir).collect()
     assert sorted(sparse_fits) == FITS[query]
+
+
+def test_a_linear_fit_equals_that_of_spark_ml(spark, examples):
+    prepared = TrainingSet.prepare(examples, TextCleaner())
+    assert_fits_agree(spark, prepared, replace(architectures.linear(prepared.width), max_iter=3))
