@@ -25,6 +25,7 @@ FITS = {
     training.predict_product_category: [100],
     training.adaptive_search: [10] * 16 + [50],
     training.architecture_comparison: [2, 50, 100, 100],
+    training.retrain_and_promote: [100],
 }
 
 
