@@ -26,6 +26,7 @@ FITS = {
     training.adaptive_search: [10] * 16 + [50],
     training.architecture_comparison: [2, 50, 100, 100],
     training.retrain_and_promote: [100],
+    training.tune_validate_refit: [10] * 10 + [50],
 }
 
 
