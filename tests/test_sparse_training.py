@@ -27,6 +27,7 @@ FITS = {
     training.architecture_comparison: [2, 50, 100, 100],
     training.retrain_and_promote: [100],
     training.tune_validate_refit: [10] * 10 + [50],
+    training.cross_validate: [100] * 5,
 }
 
 
@@ -98,3 +99,12 @@ def test_every_fit_of_a_query_stays_sparse_beyond_the_dense_limit(spark, learnab
 def test_a_linear_fit_equals_that_of_spark_ml(spark, examples):
     prepared = TrainingSet.prepare(examples, TextCleaner())
     assert_fits_agree(spark, prepared, replace(architectures.linear(prepared.width), max_iter=3))
+
+
+def test_many_blocks_and_tasks_summed_in_groups_give_the_same_fit(spark, examples, monkeypatch):
+    sizes = {"_BLOCK_ROWS": 20, "_MIN_TASK_ROWS": 1, "_MAX_COLLECTED_NUMBERS": 1, "_SUMS_PER_GROUP": 3}
+    for name, value in sizes.items():
+        monkeypatch.setattr(f"stargauge.operators.sparse_training.{name}", value)
+    prepared = TrainingSet.prepare(examples, TextCleaner())
+    assert_fits_agree(spark, prepared, architectures.two_hidden(prepared.width), block_size=32)
+    assert prepared._blocks.getNumPartitions() == 5 and prepared._blocks.count() > 10
