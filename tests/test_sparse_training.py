@@ -28,6 +28,7 @@ FITS = {
     training.retrain_and_promote: [100],
     training.tune_validate_refit: [10] * 10 + [50],
     training.cross_validate: [100] * 5,
+    training.learning_curve: [100] * 5,
 }
 
 
