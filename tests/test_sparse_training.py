@@ -29,6 +29,7 @@ FITS = {
     training.tune_validate_refit: [10] * 10 + [50],
     training.cross_validate: [100] * 5,
     training.learning_curve: [100] * 5,
+    training.text_variant_ablation: [100] * 3,
 }
 
 
