@@ -1,6 +1,7 @@
 """Training on sparse rows must take the steps that Spark ML takes on dense ones."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from stargauge.operators import architectures, lbfgs
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.network import SparseRows
+from stargauge.operators.sparse_training import pack_examples
 from stargauge.operators.training import TrainingSet
 from stargauge.plans import training
 from stargauge.plans.dataset import Dataset
@@ -110,3 +112,17 @@ def test_many_blocks_and_tasks_summed_in_groups_give_the_same_fit(spark, example
     prepared = TrainingSet.prepare(examples, TextCleaner())
     assert_fits_agree(spark, prepared, architectures.two_hidden(prepared.width), block_size=32)
     assert prepared._blocks.getNumPartitions() == 5 and prepared._blocks.count() > 10
+
+
+def test_a_resumed_search_packs_and_caches_its_rows_once(spark, learnable_dir, sparse_fits, monkeypatch):
+    releases = []
+
+    def watched(*arguments):
+        blocks = pack_examples(*arguments)
+        blocks.unpersist = Mock(wraps=blocks.unpersist)
+        releases.append(blocks.unpersist)
+        return blocks
+
+    monkeypatch.setattr("stargauge.operators.training.pack_examples", watched)
+    assert training.tune_resume(spark, learnable_dir).count() == 10
+    assert sparse_fits == [2] * 10 and [release.call_count for release in releases] == [1]
