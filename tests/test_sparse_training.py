@@ -32,6 +32,7 @@ FITS = {
     training.cross_validate: [100] * 5,
     training.learning_curve: [100] * 5,
     training.text_variant_ablation: [100] * 3,
+    training.per_category_models: [100] * 2,
 }
 
 
