@@ -33,6 +33,7 @@ FITS = {
     training.learning_curve: [100] * 5,
     training.text_variant_ablation: [100] * 3,
     training.per_category_models: [100] * 2,
+    training.train_evaluate_export: [50],
 }
 
 
@@ -127,3 +128,8 @@ def test_a_resumed_search_packs_and_caches_its_rows_once(spark, learnable_dir, s
     monkeypatch.setattr("stargauge.operators.training.pack_examples", watched)
     assert training.tune_resume(spark, learnable_dir).count() == 10
     assert sparse_fits == [2] * 10 and [release.call_count for release in releases] == [1]
+
+
+def test_a_deep_fit_equals_that_of_spark_ml(spark, examples):
+    prepared = TrainingSet.prepare(examples, TextCleaner())
+    assert_fits_agree(spark, prepared, replace(architectures.deep(prepared.width), max_iter=5))
