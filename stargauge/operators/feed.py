@@ -4,11 +4,9 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stargauge.execution import broadcast_if_small
 from stargauge.functions.dates import hours_after
@@ -34,7 +32,6 @@ _TOTALS = ("n_reviews", "n_negative", "star_sum")
 
 # A version that counts for no product has 0 stars, so that no field is ever null.
 _CURRENT_SCHEMA = "written bigint, message_id bigint, product_id bigint, stars bigint"
-_CHANGE_SCHEMA = "sign bigint, product_id bigint, stars bigint"
 
 
 def current_versions(messages: DataFrame) -> DataFrame:
@@ -126,8 +123,9 @@ def match_late_ratings(
 def product_changes(versions: DataFrame) -> DataFrame:
     """What a stream of scored versions adds to and takes from each product's totals.
 
-    Each review's current version is kept as keyed state, so a batch touches only its own reviews. A newer
-    version counts plus one and the one that it replaces minus one; a stale arrival gives nothing.
+    A review's versions are kept as keyed state, so a batch touches only its own reviews. Each bears the time
+    of its batch, which tells the newest before this batch from the newest now. A newer version counts plus
+    one and the one that it replaces minus one; a stale arrival gives nothing. Write it in update mode.
     """
     fields = {
         "written": F.coalesce(F.unix_micros("written_at"), F.lit(-(2**63))),
@@ -135,29 +133,29 @@ def product_changes(versions: DataFrame) -> DataFrame:
         "product_id": F.zeroifnull("product_id"),
         "stars": F.zeroifnull(F.when(F.isnotnull("product_id"), star_value("predicted_stars"))),
     }
-    change_columns = pd.Index(["sign", "product_id", "stars"])
 
     def newest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by([("written", "descending"), ("message_id", "descending")])
             yield batch.take(np.unique(batch["review_id"], return_index=True)[1])
 
-    def replace_current(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(tuple(row[1:]) for part in parts for row in part.to_numpy().tolist())
-        current = state.getOption
-        if current is None or newest[:2] > current[:2]:
-            state.update(newest)
-            changes = [(sign, *version[2:]) for sign, version in ((1, newest), (-1, current)) if version]
-            yield pd.DataFrame(np.array(changes), columns=change_columns)
+    def newest(seen: Column) -> Column:
+        return F.array_max(seen["version"])
 
+    # In a stream this is the time of the batch: one value for all its rows, also when it is run again.
+    batch_time = F.current_timestamp()
+    earlier = F.filter("seen", lambda one: one["batch_time"] != batch_time)
     sign, stars = F.col("sign"), F.col("stars")
     return (
         versions.select("review_id", *(value.cast("bigint").alias(name) for name, value in fields.items()))
         .mapInArrow(newest_in_batch, f"review_id bigint, {_CURRENT_SCHEMA}")
+        .withColumn("batch_time", batch_time)
         .groupBy("review_id")
-        .applyInPandasWithState(
-            replace_current, _CHANGE_SCHEMA, _CURRENT_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
+        .agg(F.collect_list(F.struct("batch_time", F.struct(*fields).alias("version"))).alias("seen"))
+        .select(newest(F.col("seen")).alias("now"), newest(earlier).alias("before"))
+        .where(~F.col("now").eqNullSafe(F.col("before")))
+        .select(F.stack(F.lit(2), F.lit(1), "now", F.lit(-1), "before").alias("sign", "version"))
+        .select(sign.cast("bigint"), "version.*")
         .where(stars > 0)
         .select(
             "product_id",

@@ -92,7 +92,7 @@ class ProductRatings(StreamJob):
     def start(self, messages: DataFrame, model: TextClassifier) -> StreamingQuery:
         """Follow the feed."""
         changes = feed.product_changes(feed.score_versions(messages, model))
-        return self._start(changes.writeStream.foreachBatch(self._merge))
+        return self._start(changes.writeStream.outputMode("update").foreachBatch(self._merge))
 
     def read(self) -> DataFrame:
         """The products that have a counting review."""

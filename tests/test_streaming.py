@@ -191,6 +191,23 @@ def test_a_one_row_batch_touches_one_review_however_many_are_stored(spark, tmp_p
     assert dict(job.read().select("product_id", "n_reviews").collect()) == {1: 499, 2**62 + 1: 1}
 
 
+def test_edits_are_taken_back_without_a_python_call_per_review(spark, tmp_path):
+    batches = [
+        [message(1, 1, "good", 10, product_id=1), message(2, 2, "good", 10, product_id=1)],
+        [message(3, 1, "good", 20, product_id=2), message(4, 1, "good", 30, product_id=3)],
+        [message(4, 1, "good", 30, product_id=3), message(5, 2, "good", 5, product_id=4)],
+    ]
+    for number, messages in enumerate(batches):
+        path = tmp_path / "feed" / f"{number}.parquet"
+        made_up.write_rows(path, "review_feed", messages)
+        os.utime(path, (1.7e9 + number, 1.7e9 + number))
+    job = ProductRatings(spark, str(tmp_path / "job"))
+    query = job.start(watch_folder(spark, str(tmp_path / "feed"), SCHEMAS["review_feed"], 1), MODEL)
+    query.awaitTermination()
+    assert [one.stateOperators[0].operatorName for one in query.recentProgress] == ["stateStoreSave"] * 3
+    assert dict(job.read().select("product_id", "n_reviews").collect()) == {1: 1, 3: 1}
+
+
 def test_only_hot_reviews_are_salted_and_their_pairs_stay_the_same(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     messages, ratings = data.feed(), data.table("late_ratings")
