@@ -34,6 +34,7 @@ FITS = {
     training.text_variant_ablation: [100] * 3,
     training.per_category_models: [100] * 2,
     training.train_evaluate_export: [50],
+    training.tune_classifier: [2] * 10,
 }
 
 
