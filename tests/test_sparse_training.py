@@ -35,6 +35,7 @@ FITS = {
     training.per_category_models: [100] * 2,
     training.train_evaluate_export: [50],
     training.tune_classifier: [2] * 10,
+    training.train_early_stopping: [10] * 3,
 }
 
 
@@ -134,3 +135,9 @@ def test_a_resumed_search_packs_and_caches_its_rows_once(spark, learnable_dir, s
 def test_a_deep_fit_equals_that_of_spark_ml(spark, examples):
     prepared = TrainingSet.prepare(examples, TextCleaner())
     assert_fits_agree(spark, prepared, replace(architectures.deep(prepared.width), max_iter=5))
+
+
+def test_a_fit_from_given_weights_equals_that_of_spark_ml(spark, examples):
+    prepared = TrainingSet.prepare(examples, TextCleaner())
+    shape = replace(architectures.compact(prepared.width), max_iter=4)
+    assert_fits_agree(spark, prepared, shape, start=np.sin(np.arange(shape.n_weights)).tolist())
