@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stargauge.operators import architectures, lbfgs
+from stargauge.operators import architectures, features, lbfgs
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.network import SparseRows
 from stargauge.operators.sparse_training import pack_examples
+from stargauge.operators.splits import stage_term_counts
 from stargauge.operators.training import TrainingSet
 from stargauge.plans import training
 from stargauge.plans.dataset import Dataset
@@ -38,6 +39,11 @@ FITS = {
     training.train_early_stopping: [10] * 3,
 }
 
+# How often a query hashes tokens: once for the training split, and for each use of the test split.
+HASHINGS = {
+    training.predict_product_category: 2,
+}
+
 
 @pytest.fixture(scope="module")
 def examples(spark, learnable_dir):
@@ -141,3 +147,18 @@ def test_a_fit_from_given_weights_equals_that_of_spark_ml(spark, examples):
     prepared = TrainingSet.prepare(examples, TextCleaner())
     shape = replace(architectures.compact(prepared.width), max_iter=4)
     assert_fits_agree(spark, prepared, shape, start=np.sin(np.arange(shape.n_weights)).tolist())
+
+
+@pytest.mark.parametrize("query", HASHINGS)
+def test_a_query_hashes_its_training_tokens_once(spark, learnable_dir, sparse_fits, monkeypatch, query):
+    monkeypatch.setattr(features, "HashingTF", Mock(wraps=features.HashingTF))
+    assert query(spark, learnable_dir).collect()
+    assert features.HashingTF.call_count == HASHINGS[query]
+
+
+@pytest.mark.parametrize("width", [features.AUTOMATIC, 1024])
+def test_staged_counts_give_the_training_set_of_their_tokens(examples, width):
+    expected = TrainingSet.prepare(examples, TextCleaner(), width)
+    found = TrainingSet.prepare(stage_term_counts(examples, width), TextCleaner(), width)
+    assert found.fingerprint() == expected.fingerprint()
+    assert found.features.collect() == expected.features.collect()
