@@ -42,6 +42,7 @@ FITS = {
 # How often a query hashes tokens: once for the training split, and for each use of the test split.
 HASHINGS = {
     training.predict_product_category: 2,
+    training.retrain_and_promote: 2,
 }
 
 
@@ -162,3 +163,10 @@ def test_staged_counts_give_the_training_set_of_their_tokens(examples, width):
     found = TrainingSet.prepare(stage_term_counts(examples, width), TextCleaner(), width)
     assert found.fingerprint() == expected.fingerprint()
     assert found.features.collect() == expected.features.collect()
+
+
+def test_sparse_rows_that_do_not_fit_in_memory_go_to_disk(spark, examples):
+    prepared = TrainingSet.prepare(examples, TextCleaner())
+    with default_settings(spark, ALWAYS_SPARSE), prepared.reused():
+        level = prepared._blocks.getStorageLevel()
+    assert level.useMemory and level.useDisk
