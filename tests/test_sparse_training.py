@@ -9,7 +9,7 @@ import pytest
 
 from stargauge.operators import architectures, features, lbfgs
 from stargauge.operators.cleaning import TextCleaner
-from stargauge.operators.network import SparseRows
+from stargauge.operators.network import IndexedRows, Network, SparseRows
 from stargauge.operators.sparse_training import pack_examples
 from stargauge.operators.splits import stage_term_counts
 from stargauge.operators.training import TrainingSet
@@ -170,3 +170,17 @@ def test_sparse_rows_that_do_not_fit_in_memory_go_to_disk(spark, examples):
     with default_settings(spark, ALWAYS_SPARSE), prepared.reused():
         level = prepared._blocks.getStorageLevel()
     assert level.useMemory and level.useDisk
+
+
+@pytest.mark.parametrize("layers", [(70_001, 5), (70_001, 7, 6, 5), (40, 20, 3, 5)])
+@pytest.mark.parametrize("lengths", [[0, 0], [1], [3, 0, 9000, *[12] * 900, 1]])
+def test_indexed_rows_give_the_gradient_of_plain_ones(layers, lengths):
+    rng = np.random.default_rng(0)
+    buckets = layers[0] - 1 - rng.integers(40, size=sum(lengths))
+    rows = SparseRows(np.array(lengths), buckets, rng.choice([0, 0.01, 0.3], sum(lengths)))
+    classes, shares = rng.integers(5, size=len(lengths)), rng.random(len(lengths))
+    network = Network(layers, rng.normal(size=architectures.Architecture(layers, 0).n_weights))
+    packed = IndexedRows.of(rows).pack(classes)
+    found = network.indexed_loss_and_gradient(*IndexedRows.unpack(packed), shares)
+    for one, expected in zip(found, network.loss_and_gradient(rows, classes, shares)):
+        np.testing.assert_allclose(one, expected, rtol=1e-10, atol=1e-10)
