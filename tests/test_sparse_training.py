@@ -43,6 +43,7 @@ FITS = {
 HASHINGS = {
     training.predict_product_category: 2,
     training.retrain_and_promote: 2,
+    training.learning_curve: 2,
 }
 
 
