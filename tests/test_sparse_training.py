@@ -185,3 +185,19 @@ def test_indexed_rows_give_the_gradient_of_plain_ones(layers, lengths):
     found = network.indexed_loss_and_gradient(*IndexedRows.unpack(packed), shares)
     for one, expected in zip(found, network.loss_and_gradient(rows, classes, shares)):
         np.testing.assert_allclose(one, expected, rtol=1e-10, atol=1e-10)
+
+
+def test_all_runs_of_a_wide_gradient_share_one_input_matrix(monkeypatch):
+    rng, shape, matrices = np.random.default_rng(0), architectures.two_hidden(240, 144, 120), []
+    rows = SparseRows(np.full(2000, 15), rng.integers(240, size=30_000), rng.random(30_000))
+    network, classes = Network(shape.layers, rng.normal(size=shape.n_weights)), rng.integers(5, size=2000)
+
+    def watched(*arguments, dense=SparseRows.dense):
+        matrices.append(dense(*arguments))
+        return matrices[-1]
+
+    monkeypatch.setattr(SparseRows, "dense", watched)
+    _, gradient = network.loss_and_gradient(rows, classes)
+    assert len(matrices) > 1 and all(np.shares_memory(one, matrices[0]) for one in matrices)
+    apart = sum(network.loss_and_gradient(part, classes[at])[1] for at, part in rows.runs(100))
+    np.testing.assert_allclose(gradient, apart, atol=1e-9)
