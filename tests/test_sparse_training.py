@@ -44,6 +44,7 @@ HASHINGS = {
     training.predict_product_category: 2,
     training.retrain_and_promote: 2,
     training.learning_curve: 2,
+    training.tune_validate_refit: 2,
 }
 
 
