@@ -45,6 +45,7 @@ HASHINGS = {
     training.retrain_and_promote: 2,
     training.learning_curve: 2,
     training.tune_validate_refit: 2,
+    training.architecture_comparison: 2,
 }
 
 
