@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from stargauge.execution import concurrently
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.evaluation import share_correct
-from stargauge.operators.features import hash_terms
+from stargauge.operators.features import CorpusProfile, hash_terms
 from stargauge.operators.labels import class_position
 from stargauge.operators.network import Network, SparseRows
+from stargauge.operators.splits import stage_term_counts
 from stargauge.operators.training import TrainingSet
 from stargauge.sources.models import CATALOGUE_SCHEMA, as_catalogue, save_catalogue, save_model
 from stargauge.sources.storage import materialize, work_folder
@@ -44,12 +45,16 @@ def compare_group_models(
     Groups with ``min_examples`` in ``train`` get a classifier, saved in ``<output>/groups`` under the
     group's name. The one fitted on all examples is saved in ``<output>/global``.
     """
-    spark = train.sparkSession
-    training = TrainingSet.prepare(train, cleaner)
+    spark, width = train.sparkSession, CorpusProfile.of(train).longest
     sizes = train.groupBy(F.col(group).alias("trained_group")).agg(F.count("*").alias("n_train"))
     large = sizes.dropna().where(F.col("n_train") >= min_examples).orderBy(F.desc("n_train"))
+    # Partitions are named by number, because a group's name may not be a valid folder name.
+    groups = materialize(large.withColumn("group_no", F.monotonically_increasing_id()))
+    numbered = train.join(groups, F.col(group) == F.col("trained_group"), "left")
+    examples = stage_term_counts(numbered.select("stars", "words", "group_no"), width, ["group_no"])
+    training = TrainingSet.prepare(examples, cleaner, width)
 
-    fits = [training.fit_compact, lambda: _fit_groups(training, train, group, large)]
+    fits = [training.fit_compact, lambda: _fit_groups(training, examples, groups)]
     global_model, fitted = concurrently(spark, lambda fit: fit(), fits)
     save_model(spark, global_model, f"{output}/global", overwrite=True)
     catalogue = save_catalogue(fitted, f"{output}/groups", overwrite=True)
@@ -72,13 +77,9 @@ def compare_group_models(
     )
 
 
-def _fit_groups(training: TrainingSet, train: DataFrame, group: str, groups: DataFrame) -> DataFrame:
-    """A staged catalogue with one model for each of ``groups``."""
-    spark = train.sparkSession
-    # Partitions are named by number, because a group's name may not be a valid folder name.
-    groups = materialize(groups.withColumn("group_no", F.monotonically_increasing_id()))
-    numbered = train.join(groups, F.col(group) == F.col("trained_group"))
-    examples = materialize(numbered.select("stars", "words", "group_no"), ["group_no"])
+def _fit_groups(training: TrainingSet, examples: DataFrame, groups: DataFrame) -> DataFrame:
+    """A staged catalogue with one model for each of ``groups``, fitted on the examples of its number."""
+    spark = examples.sparkSession
     fitted = VersionedFolder(spark, work_folder(spark, "models"), CATALOGUE_SCHEMA)
 
     def fit(one: Row) -> None:

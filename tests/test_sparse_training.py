@@ -46,6 +46,7 @@ HASHINGS = {
     training.learning_curve: 2,
     training.tune_validate_refit: 2,
     training.architecture_comparison: 2,
+    training.per_category_models: 3,
 }
 
 
