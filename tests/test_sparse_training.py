@@ -1,5 +1,6 @@
 """Training on sparse rows must take the steps that Spark ML takes on dense ones."""
 
+import tracemalloc
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -204,3 +205,18 @@ def test_all_runs_of_a_wide_gradient_share_one_input_matrix(monkeypatch):
     assert len(matrices) > 1 and all(np.shares_memory(one, matrices[0]) for one in matrices)
     apart = sum(network.loss_and_gradient(part, classes[at])[1] for at, part in rows.runs(100))
     np.testing.assert_allclose(gradient, apart, atol=1e-9)
+
+
+def test_a_trial_scores_copies_alike_and_without_a_vector_for_every_cell():
+    rng, shape = np.random.default_rng(0), architectures.two_hidden(240, 144, 120)
+    lengths = np.array([0, 700, *rng.integers(30, size=99)])
+    cells = (rng.integers(240, size=lengths.sum()), rng.random(lengths.sum()))
+    rows = SparseRows(*(np.tile(one, 30) for one in (lengths, *cells)))
+    network = Network(shape.layers, rng.normal(size=shape.n_weights))
+    tracemalloc.start()
+    scores = network.raw_scores(rows).reshape(30, -1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8e6 and (scores == scores[0]).all()
+    matrix = rng.normal(size=(240, 144))
+    np.testing.assert_allclose(rows.times(matrix), rows.dense(np.empty((3030, 240))) @ matrix, atol=1e-10)
