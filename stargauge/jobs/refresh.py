@@ -15,7 +15,8 @@ from stargauge.operators import architectures, descent
 from stargauge.operators.classifier import TextClassifier
 from stargauge.operators.cleaning import TextCleaner
 from stargauge.operators.evaluation import mean_log_loss, rank_models
-from stargauge.operators.splits import VALIDATION_FOLD, hold_out
+from stargauge.operators.features import CorpusProfile
+from stargauge.operators.splits import VALIDATION_FOLD, hold_out, stage_term_counts
 from stargauge.operators.training import TrainingSet
 from stargauge.sources.models import load_model, save_model, save_models
 from stargauge.sources.versioned import VersionedFolder
@@ -47,7 +48,10 @@ def train_until_no_gain(
     train, validation = hold_out(folds)
     if validation.isEmpty():
         raise TrainingError("the validation fold is empty")
-    training = TrainingSet.prepare(train, cleaner)
+    width = CorpusProfile.of(train).longest
+    counts = stage_term_counts(folds, width)
+    train, _ = hold_out(counts)
+    training = TrainingSet.prepare(train, cleaner, width)
     shape = replace(architectures.compact(training.width), max_iter=round_iter)
     folder = VersionedFolder(spark, f"{output}/rounds", _ROUND_SCHEMA)
     done = [row.asDict() for row in folder.history().orderBy("round_no").take(max_rounds)]
@@ -60,7 +64,7 @@ def train_until_no_gain(
     with training.reused():
         while not done or len(done) < min(max_rounds, best()["round_no"] + patience):
             model = training.fit(shape, start=done[-1]["weights"] if done else None)
-            state = _measure_round(folds, model)
+            state = _measure_round(counts, model)
             # The solver's objective weighs a short last block of rows a little more than the others,
             # so near the optimum the exact mean can rise. Such a round keeps the weights it had.
             if done and state["train_loss"] > done[-1]["train_loss"]:

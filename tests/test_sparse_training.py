@@ -48,6 +48,7 @@ HASHINGS = {
     training.tune_validate_refit: 2,
     training.architecture_comparison: 2,
     training.per_category_models: 3,
+    training.train_early_stopping: 1,
 }
 
 
