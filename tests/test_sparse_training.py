@@ -208,6 +208,34 @@ def test_all_runs_of_a_wide_gradient_share_one_input_matrix(monkeypatch):
     np.testing.assert_allclose(gradient, apart, atol=1e-9)
 
 
+def test_a_deep_gradient_multiplies_rare_buckets_only_in_the_runs_that_hit_them(monkeypatch):
+    rng, shape, widths = np.random.default_rng(0), architectures.deep(240), []
+    lengths = rng.permutation([0] * 1200 + [15] * 4000)
+    buckets = rng.integers(40, size=lengths.sum())
+    buckets[::150] = np.tile(np.arange(40, 240), 2)
+    rows = SparseRows(lengths, buckets, rng.random(len(buckets)))
+    classes, shares = rng.integers(5, size=len(lengths)), rng.random(len(lengths))
+    network = Network(shape.layers, rng.normal(size=shape.n_weights))
+
+    def watched(part, out, dense=SparseRows.dense):
+        widths.append(out.shape[1])
+        return dense(part, out)
+
+    monkeypatch.setattr(SparseRows, "dense", watched)
+    found = network.loss_and_gradient(rows, classes, shares)
+    assert min(widths) == 0 and sorted(widths)[-2:] == [40, 240]
+    monkeypatch.setattr("stargauge.operators.network._DENSE_MIN_UNITS", 1000)
+    for one, cell_by_cell in zip(found, network.loss_and_gradient(rows, classes, shares)):
+        np.testing.assert_allclose(one, cell_by_cell, rtol=1e-10, atol=1e-10)
+
+
+def test_cached_rows_come_back_with_the_float_type_that_numpy_adds_fast():
+    rows = SparseRows(np.array([1, 2]), np.array([4, 0, 4]), np.array([0.1, 0.2, 0.3]))
+    unpacked, _ = IndexedRows.unpack(IndexedRows.of(rows).pack(np.array([0, 1])))
+    values = unpacked.sparse().values
+    assert values.dtype is np.dtype(float) and values.tolist() == [0.1, 0.2, 0.3]
+
+
 def test_a_trial_scores_copies_alike_and_without_a_vector_for_every_cell():
     rng, shape = np.random.default_rng(0), architectures.two_hidden(240, 144, 120)
     lengths = np.array([0, 700, *rng.integers(30, size=99)])
